@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -10,6 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slotcast.session import broadcast_limit
+
+# By default Spark reads no less than this per task.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_WORTH_A_TASK_BYTES = 128 * 2**10
+_MORE_THAN_ANY_PARTITION_COUNT = 10**8
+
 
 def named(expressions: Mapping[str, str]) -> list[str]:
     """Named SQL expressions as arguments for ``selectExpr``."""
@@ -28,8 +36,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all that ``frame`` reads. A source of unknown size counts as enormous."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
+
+
+def fits_one_task(frame: DataFrame) -> bool:
+    """Whether ``frame`` reads so little that no key of it can be too much for one task."""
+    return input_bytes(frame) <= broadcast_limit(frame.sparkSession)
+
+
 def use_all_cores(rows: DataFrame, unique_key: str = "row_id") -> DataFrame:
-    """Rebalance rows that come from fewer files than there are cores, ahead of heavy row work."""
-    if len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism:
-        return rows.hint("rebalance", unique_key)
+    """Ahead of heavy row work, spread an input that Spark would read in fewer tasks than cores."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    if _WORTH_A_TASK_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(min(cores, math.ceil(size / _WORTH_A_TASK_BYTES)), unique_key)
     return rows
+
+
+def split_generated_code(frame: DataFrame) -> DataFrame:
+    """Start a new generated method here, without moving any row or changing any partition.
+
+    Spark fuses a chain of joins and projections into one Java method, and the JVM never compiles a
+    method of more than 8000 bytes. Coalescing to more partitions than there are ends the chain.
+    """
+    return frame.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)

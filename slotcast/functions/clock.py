@@ -24,25 +24,12 @@ HOUR_BANDS = {
     "is_late_night": [(22, 23)],
 }
 
-_CLOCK_PATTERN = r"\A(?:[01]?[0-9]|2[0-3]):[0-5][0-9]\z"
+_IS_CLOCK = r"time_text IS NOT NULL AND time_text RLIKE r'\A(?:[01]?[0-9]|2[0-3]):[0-5][0-9]\z'"
 
 
-def is_clock_text(text: Column) -> Column:
-    """Whether ``text`` is exactly H:MM or HH:MM in ASCII digits, 0:00 to 23:59. Never null."""
-    return text.isNotNull() & text.rlike(_CLOCK_PATTERN)
-
-
-def minute_of_day(text: Column) -> Column:
-    """Minutes since midnight. A malformed time fails the job that evaluates it."""
-    hour = F.substring_index(text, ":", 1).cast("int")
-    minute = F.substring_index(text, ":", -1).cast("int")
-    complaint = F.format_string("malformed time: '%s'", text)
-    return F.when(is_clock_text(text), hour * 60 + minute).otherwise(F.raise_error(complaint))
-
-
-def slot_of(text: Column) -> Column:
-    """The quarter hour of the day, 0 to 95."""
-    return (minute_of_day(text) / SLOT_MINUTES).cast("int")
+def is_clock_text() -> Column:
+    """Whether ``time_text`` is exactly H:MM or HH:MM in ASCII digits, 0:00 to 23:59. Never null."""
+    return F.expr(_IS_CLOCK)
 
 
 def slot_end_seconds(day_no: Column, slot: Column) -> Column:
@@ -52,14 +39,15 @@ def slot_end_seconds(day_no: Column, slot: Column) -> Column:
 
 
 def with_clock(frame: DataFrame) -> DataFrame:
-    """Add ``hour``, ``minute`` and ``slot``, parsing ``time_text`` once."""
-    parts = {
-        "hour": F.expr("int(_minutes div 60)"),
-        "minute": F.expr("_minutes % 60"),
-        "slot": F.expr(f"int(_minutes div {SLOT_MINUTES})"),
-    }
-    parsed = frame.withColumn("_minutes", minute_of_day(F.col("time_text")))
-    return parsed.withColumns(parts).drop("_minutes")
+    """Add ``hour``, ``minute`` and ``slot``. A malformed ``time_text`` fails the job."""
+    complaint = """format_string("malformed time: '%s'", time_text)"""
+    digits = f"if({_IS_CLOCK}, int(replace(time_text, ':')), raise_error({complaint}))"
+    return frame.selectExpr("*", f"{digits} AS _hhmm").selectExpr(
+        "* EXCEPT (_hhmm)",
+        "int(_hhmm div 100) AS hour",
+        "_hhmm % 100 AS minute",
+        f"int(_hhmm div 100 * {SLOTS_PER_HOUR} + _hhmm % 100 div {SLOT_MINUTES}) AS slot",
+    )
 
 
 def band_flag_sql(hour: str, band: str) -> str:

@@ -14,7 +14,7 @@ OK = "ok"
 def expectations(with_demand: bool = True) -> dict[str, Column]:
     """For each checked column, the condition that a good reading meets. None is ever null."""
     checks = {name: F.isnotnull(name) for name in ("row_id", "geohash", "day_no")}
-    checks["time_text"] = is_clock_text(F.col("time_text"))
+    checks["time_text"] = is_clock_text()
     if with_demand:
         checks["demand"] = in_unit_range(F.col("demand"))
     return checks

@@ -85,8 +85,8 @@ class Cases:
         candidates = []
         for size in range(1, len(self.models) + 1):
             for used in map(list, combinations(range(len(self.models)), size)):
-                ones = np.ones((size, 1))
-                system = np.block([[products[np.ix_(used, used)], ones], [ones.T, np.zeros((1, 1))]])
+                system = np.pad(products[np.ix_(used, used)], (0, 1), constant_values=1)
+                system[size, size] = 0
                 solution = np.linalg.lstsq(system, np.eye(size + 1)[size], rcond=None)[0][:size]
                 if (solution >= 0).all():
                     weights = np.zeros(len(self.models))
@@ -117,7 +117,8 @@ class Cases:
         exact = list(map(Fraction, weights))
         products = np.ndenumerate(self.error_products)
         error = sum(exact[i] * exact[j] * Fraction(value) for (i, j), value in products)
-        return self._scored(Blend(method, dict(zip(self.models, map(float, weights)))), float(error))
+        blend = Blend(method, dict(zip(self.models, map(float, weights))))
+        return self._scored(blend, float(error))
 
     def _scored(self, blend: Blend, error: float) -> Blend:
         r2 = 1 - error / self.demand_spread if self.demand_spread else None

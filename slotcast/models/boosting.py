@@ -93,7 +93,8 @@ class Booster:
         errors = self.model.evaluateEachIteration(learned_from.frame, "squared")
         at_start = learned_from.frame.agg(F.var_pop("target")).first()[0]
         reductions = np.maximum(-np.diff([at_start, *errors]), 0)
-        gains = reductions @ np.array([tree.featureImportances.toArray() for tree in self.model.trees])
+        by_tree = np.array([tree.featureImportances.toArray() for tree in self.model.trees])
+        gains = reductions @ by_tree
         return dict(zip(self.inputs, (gains / (gains.sum() or 1)).tolist(), strict=True))
 
     def save(self, folder: Folder) -> None:
@@ -128,7 +129,9 @@ def fit(learn_from: Examples, settings: TreeSettings) -> Booster:
     return Booster(estimator.fit(learn_from.frame), learn_from.inputs)
 
 
-def fit_with_early_stopping(learn_from: Examples, valid: DataFrame, settings: TreeSettings) -> Booster:
+def fit_with_early_stopping(
+    learn_from: Examples, valid: DataFrame, settings: TreeSettings
+) -> Booster:
     """Fit until ``patience`` rounds bring no lower error on ``valid``, and keep the best round.
 
     Spark ML cannot add trees to a model, and its own stopping rule has no patience. The rounds are
@@ -147,7 +150,7 @@ def fit_with_early_stopping(learn_from: Examples, valid: DataFrame, settings: Tr
 
 
 def best_round(curve: Sequence[float], patience: int) -> int:
-    """The earliest round, from 1, with the lowest error before ``patience`` rounds bring no lower."""
+    """The first round, from 1, with the lowest error before ``patience`` rounds bring no lower."""
     best = 0
     for index, error in enumerate(curve):
         if index - best > patience:
@@ -160,8 +163,9 @@ def best_round(curve: Sequence[float], patience: int) -> int:
 def with_predictions(matrix: DataFrame, boosters: Mapping[str, Booster]) -> DataFrame:
     """Add ``pred_<name>``, the demand that each of the models predicts."""
     for name, booster in boosters.items():
-        matrix = booster.with_score(matrix, f"pred_{name}")
-    return matrix.withColumns({f"pred_{name}": to_demand(F.col(f"pred_{name}")) for name in boosters})
+        scored = booster.with_score(matrix, f"pred_{name}")
+        matrix = scored.withColumn(f"pred_{name}", to_demand(F.col(f"pred_{name}")))
+    return matrix
 
 
 def _array(inputs: Mapping[str, str]) -> Column:
@@ -176,10 +180,10 @@ def _first_trees(spark: SparkSession, model: GBTRegressionModel, rounds: int) ->
     """The model as it was after ``rounds``. Only the JVM side offers a constructor from trees."""
     if rounds == model.getNumTrees:
         return model
-    jvm, whole = spark._jvm, model._java_obj
-    trees = jvm.java.util.Arrays.copyOf(whole.trees(), rounds)
-    weights = jvm.java.util.Arrays.copyOf(whole.treeWeights(), rounds)
-    constructor = jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    shorter = constructor(model.uid, trees, weights, model.numFeatures)
+    package, whole = spark._jvm.org.apache.spark.ml.regression, model._java_obj
+    trees = spark.sparkContext._gateway.new_array(package.DecisionTreeRegressionModel, rounds)
+    spark._jvm.System.arraycopy(whole.trees(), 0, trees, 0, rounds)
+    weights = whole.treeWeights()[:rounds]
+    shorter = package.GBTRegressionModel(model.uid, trees, weights, model.numFeatures)
     result = GBTRegressionModel(shorter.copy(whole.extractParamMap()))
     return result.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())

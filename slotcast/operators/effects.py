@@ -55,9 +55,8 @@ def joint_effects(train: DataFrame, penalty: float = SMOOTHING_ROWS) -> DataFram
 
 def _solve_slots(cells: DataFrame, penalty: float) -> tuple[float, dict[int, int], np.ndarray]:
     """The mean target, the row count of each slot that occurs, and all 96 slot effects."""
-    counts = F.expr(
-        f"transform(sequence(0, {SLOTS_PER_DAY - 1}), s -> coalesce(try_element_at(by_slot, s), 0D))"
-    )
+    every_slot = f"sequence(0, {SLOTS_PER_DAY - 1})"
+    counts = F.expr(f"transform({every_slot}, s -> coalesce(try_element_at(by_slot, s), 0D))")
     pull = F.col("n") / (F.col("n_rows") + penalty)
     sums = (
         cells.withColumn("by_slot", F.map_from_arrays("slots.slot", "slots.n"))

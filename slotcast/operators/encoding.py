@@ -8,6 +8,7 @@ ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,13 @@ from slotcast.operators.key_statistics import (
     key_moments,
     sum_of_earlier_days,
 )
-from slotcast.operators.lookups import Enrichment
+from slotcast.operators.lookups import Enrichment, Lookup
 from slotcast.operators.splits import other_folds
 
 # A smoothed mean counts the overall mean as this many extra readings.
 SMOOTHING_ROWS = 15
-_PICKED = "_encoding_"
+# The key sets whose standard deviation is a feature too.
+DEVIATION_KEY_SETS = (GEO, SLOT)
 
 
 def smoothed_mean_sql(
@@ -42,7 +44,7 @@ def plain_encoding(statistics: KeyStatistics) -> Enrichment:
         columns[f"{key_set.name}_mean"] = _picked(key_set, "demand_mean")
         if key_set == GEO:
             columns["geo_std"] = _picked(GEO, "demand_std")
-    return Enrichment(statistics.lookups(_PICKED), columns)
+    return Enrichment(_lookups(statistics, "demand_mean"), columns)
 
 
 def fold_encoding(folded: DataFrame, last_fold: int, first_fold: int = 1) -> Enrichment:
@@ -75,10 +77,10 @@ def smoothed_encoding(
         if leave_out_where:
             n, total = f"{n} - _own_rows", f"{total} - _own_demand"
         columns[f"{key_set.name}_mean"] = smoothed_mean_sql(total, n, "_overall_mean", strength)
-    for key_set in (GEO, SLOT):
+    for key_set in DEVIATION_KEY_SETS:
         if key_set in statistics.key_sets:
             columns[f"{key_set.name}_std"] = f"coalesce({_picked(key_set, 'demand_std')}, 0D)"
-    return Enrichment(statistics.lookups(_PICKED), columns, helpers)
+    return Enrichment(_lookups(statistics, "n_rows", "demand_mean"), columns, helpers)
 
 
 def past_day_statistics(rows: DataFrame, key_sets: Sequence[KeySet]) -> KeyStatistics:
@@ -101,13 +103,23 @@ def past_day_statistics(rows: DataFrame, key_sets: Sequence[KeySet]) -> KeyStati
 
 def area_backoff(train: DataFrame) -> Enrichment:
     """``grain``, ``n_rows`` and ``demand_mean`` of the narrowest known area around a row's cell."""
-    grains = {GEO: "geo", Q5: "q5", Q4: "q4", Q3: "q3", OVERALL: "global"}
-    known = (f"WHEN {_picked(key, 'n_rows')} > 0 THEN '{name}'" for key, name in grains.items())
-    columns = {"grain": f"CASE {' '.join(known)} END"}
-    for field in ("n_rows", "demand_mean"):
-        columns[field] = f"coalesce({', '.join(_picked(key_set, field) for key_set in grains)})"
-    return Enrichment(KeyStatistics.fit(train, list(grains)).lookups(_PICKED), columns)
+    grains = (GEO, Q5, Q4, Q3, OVERALL)
+    known = (f"WHEN {_picked(area, 'n_rows')} > 0 THEN '{area.name}'" for area in grains[:-1])
+    columns = {"grain": f"CASE {' '.join(known)} ELSE 'global' END"}
+    columns |= {field: first_known(grains, field) for field in ("n_rows", "demand_mean")}
+    statistics = KeyStatistics.fit(train, grains)
+    return Enrichment(_lookups(statistics, "n_rows", "demand_mean"), columns)
+
+
+def first_known(key_sets: Sequence[KeySet], field: str = "demand_mean") -> str:
+    """SQL, for use beside an encoding: ``field`` of the first key set that knows the row's key."""
+    return f"coalesce({', '.join(_picked(key_set, field) for key_set in key_sets)})"
+
+
+def _lookups(statistics: KeyStatistics, *fields: str) -> list[Lookup]:
+    wanted = [*product(statistics.key_sets, fields), *product(DEVIATION_KEY_SETS, ["demand_std"])]
+    return statistics.lookups({_picked(*pick): pick for pick in wanted})
 
 
 def _picked(key_set: KeySet, field: str) -> str:
-    return f"{_PICKED}{key_set.name}.{field}"
+    return f"_{key_set.name}_{field}"

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.frames import union_all
+from slotcast.frames import fits_one_task, union_all
 from slotcast.functions.attributes import missing_flags
 from slotcast.operators.lookups import Enrichment, Lookup, same_names
 from slotcast.operators.order_statistics import group_median, group_median_approx, group_mode
@@ -108,7 +108,7 @@ class Fills:
             size = (self.folder / f"level={level}").size_bytes()
             return Lookup(table.where(f"level = '{level}'"), size, keys, picks)
 
-        hourly = "try_element_at(entry.temperature_by_hour, hour)"
+        hourly = "if(temperature IS NULL, try_element_at(entry.temperature_by_hour, hour), NULL)"
         return [
             lookup("geo", same_names("geohash"), _geo_hour_temperature=hourly),
             lookup("global", {}),
@@ -139,4 +139,6 @@ def _stack_grains(train: DataFrame, grains: Mapping[str, Sequence[str]]) -> Data
 
 
 def _has_few_values(train: DataFrame, columns: Sequence[str]) -> bool:
+    if fits_one_task(train):
+        return True
     return max(train.agg(*map(F.approx_count_distinct, columns)).first()) <= FEW_VALUES

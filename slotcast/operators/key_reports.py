@@ -116,7 +116,7 @@ def naive_forecast_errors(train: DataFrame) -> DataFrame:
             "yesterday": F.when(was_seen_yesterday, F.lag(moments.mean()).over(days)),
         }
     )
-    methods = F.expr(f"if(key_set = '{GEO_SLOT.name}', array(key_set, 'previous_day'), array(key_set))")
+    methods = F.expr("if(key_set = 'geo_slot', array(key_set, 'previous_day'), array(key_set))")
     predicted = with_means.withColumn("method", F.explode(methods)).withColumn(
         "prediction", F.expr("if(method = 'previous_day', yesterday, earlier)")
     )
@@ -130,8 +130,9 @@ def naive_forecast_errors(train: DataFrame) -> DataFrame:
     is_overall = F.col("method") == OVERALL.name
     whole_day = F.struct(F.col("prediction").alias("fallback"), moments.spread().alias("spread"))
     error = F.sum(F.coalesce("error", moments.squared_error(F.col("day.fallback"))))
+    day = F.max(F.when(is_overall, whole_day)).over(Window.partitionBy("day_no"))
     return (
-        parts.withColumn("day", F.max(F.when(is_overall, whole_day)).over(Window.partitionBy("day_no")))
+        parts.withColumn("day", day)
         .where(~is_overall & F.isnotnull("day.fallback"))
         .groupBy("method", "day_no")
         .agg(

@@ -5,15 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from slotcast.functions.attributes import area_prefixes
-from slotcast.functions.clock import SLOTS_PER_HOUR, band_flag_sql
+from slotcast.functions.clock import SLOTS_PER_DAY, SLOTS_PER_HOUR, band_flag_sql
 
 
 @dataclass(frozen=True)
 class Member:
-    """One member of a key: a SQL expression over a single column of the readings."""
+    """One member of a key: a SQL expression over a single column of the readings.
+
+    If ``n_values`` is given, the member is a whole number from 0 to one less than that.
+    """
 
     column: str
     sql: str
+    n_values: int | None = None
 
 
 @dataclass(frozen=True)
@@ -38,11 +42,12 @@ class KeySet:
         return f"double({self.number.sql})" if self.number else "0D"
 
 
-_CELL, _ROAD, _LANES, _WEATHER, _SLOT = (
-    Member(column, column) for column in ("geohash", "road_type", "lanes", "weather", "slot")
+_CELL, _ROAD, _LANES, _WEATHER = (
+    Member(column, column) for column in ("geohash", "road_type", "lanes", "weather")
 )
-_HOUR = Member("slot", f"slot div {SLOTS_PER_HOUR}")
-_PEAK = Member("slot", band_flag_sql(_HOUR.sql, "is_peak_hour"))
+_SLOT = Member("slot", "slot", SLOTS_PER_DAY)
+_HOUR = Member("slot", f"slot div {SLOTS_PER_HOUR}", 24)
+_PEAK = Member("slot", band_flag_sql(_HOUR.sql, "is_peak_hour"), 2)
 
 OVERALL = KeySet("overall")
 GEO = KeySet("geo", _CELL)

@@ -7,7 +7,7 @@ apart in one table.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from slotcast.frames import union_all
 from slotcast.functions import moments
-from slotcast.functions.clock import SLOTS_PER_DAY
 from slotcast.operators.key_sets import KeySet
 from slotcast.operators.lookups import Lookup, same_names
+from slotcast.operators.packing import pack, unpack_sql
 from slotcast.sources.folders import Folder
 from slotcast.sources.scratch import store
 
@@ -83,8 +83,8 @@ class KeyStatistics:
     """Stored statistics, laid out so that key sets with the same text member share one join.
 
     A numeric member taken from the slot has at most 96 values, so such keys are packed into one
-    map per text value. A cell's entry answers ``geo``, ``geo_slot``, ``geo_hour`` and ``geo_peak``
-    together and holds at most 1 + 96 + 24 + 2 items, however many readings the cell has.
+    entry per text value. A cell's entry answers all four key sets of the cell together, and holds
+    at most 1 + 96 + 24 + 2 items, however many readings the cell has.
     """
 
     folder: Folder
@@ -126,24 +126,23 @@ class KeyStatistics:
         """Pack the given key sets of a `summarize` table."""
         places = []
         for family in _families(key_sets):
-            for index, key_set in enumerate(family):
+            for key_set in family:
                 packed, apart = ("key_number", "0D") if _packs(key_set) else ("0", "key_number")
                 places.append(
                     f"WHEN '{key_set.name}' THEN struct('{family[0].name}' AS family,"
-                    f" {apart} AS key_number, {_item_sql(index, packed)} AS item)"
+                    f" {apart} AS key_number, {_position_sql(family, key_set, packed)} AS item)"
                 )
-        items = "collect_list(struct(place.item, struct(n_rows, demand_mean, demand_std)))"
-        table = (
-            summary.where(F.col("key_set").isin([key_set.name for key_set in key_sets]))
-            .withColumn("place", F.expr(f"CASE key_set {' '.join(places)} END"))
-            .groupBy("place.family", *scope, "key_text", "place.key_number")
-            .agg(F.expr(f"map_from_entries({items}) AS entry"))
-        )
+        placed = summary.selectExpr("*", f"CASE key_set {' '.join(places)} END AS place")
+        wanted = placed.where(F.col("key_set").isin([key_set.name for key_set in key_sets]))
+        keys = ["place.family", *scope, "key_text", "place.key_number"]
+        table = pack(wanted, keys, "place.item", ("n_rows", "demand_mean", "demand_std"))
         return cls(store(table, "statistics", ["family"], folder), key_sets, scope)
 
-    def lookups(self, prefix: str) -> list[Lookup]:
-        """Lookups that pick ``<prefix><key set>`` for a row: null if its key is unseen, else a
-        struct of ``n_rows``, ``demand_mean`` and ``demand_std``."""
+    def lookups(self, wanted: Mapping[str, tuple[KeySet, str]]) -> list[Lookup]:
+        """Lookups that pick, by the ``wanted`` names, a field of the row's key in a key set.
+
+        The fields are ``n_rows``, ``demand_mean`` and ``demand_std``, null for an unseen key.
+        """
         table = self.folder.read_table()
         lookups = []
         for family in _families(self.key_sets):
@@ -154,16 +153,17 @@ class KeyStatistics:
             if not _packs(first):
                 keys["key_number"] = first.number_sql
             picks = {}
-            for index, key_set in enumerate(family):
-                item = _item_sql(index, key_set.number_sql if _packs(key_set) else "0")
-                picks[prefix + key_set.name] = f"try_element_at(entry, {item})"
+            for name, (key_set, field) in wanted.items():
+                if key_set in family:
+                    number = key_set.number_sql if _packs(key_set) else "0"
+                    picks[name] = unpack_sql(_position_sql(family, key_set, number), field)
             size = (self.folder / f"family={first.name}").size_bytes()
             lookups.append(Lookup(table.where(f"family = '{first.name}'"), size, keys, picks))
         return lookups
 
 
 def _packs(key_set: KeySet) -> bool:
-    return key_set.number is None or key_set.number.column == "slot"
+    return key_set.number is None or key_set.number.n_values is not None
 
 
 def _families(key_sets: Sequence[KeySet]) -> list[list[KeySet]]:
@@ -174,5 +174,7 @@ def _families(key_sets: Sequence[KeySet]) -> list[list[KeySet]]:
     return list(families.values())
 
 
-def _item_sql(index: int, number: str) -> str:
-    return f"{index * SLOTS_PER_DAY} + int({number})"
+def _position_sql(family: Sequence[KeySet], key_set: KeySet, number: str) -> str:
+    """A key's position in its entry: after all the positions of the key sets before its own."""
+    before = family[: family.index(key_set)]
+    return f"int({sum(each.number.n_values if each.number else 1 for each in before)} + {number})"

@@ -16,6 +16,7 @@ from slotcast.frames import union_all
 from slotcast.operators.key_sets import GEO, OVERALL, SLOT
 from slotcast.operators.key_statistics import KeyStatistics, key_moments, summarize
 from slotcast.operators.lookups import Enrichment, Lookup, look_up, same_names
+from slotcast.operators.packing import pack, unpack_sql
 from slotcast.operators.readings import POSITION, on_day
 from slotcast.operators.rolling import ALL_ROLLING, MEAN_4, MEAN_16, STD_4, Rolling, rolling_parts
 from slotcast.session import concurrently
@@ -103,7 +104,7 @@ class PreviousDay:
         return Enrichment([self._profiles((), ALL_ROLLING)], _previous_day_rolling_columns())
 
     def lags_and_rolling(self, fallback: str | None = None) -> Enrichment:
-        """Both of the above from one join. The SQL ``fallback`` replaces the means over all days."""
+        """Both of the above from one join. The SQL ``fallback`` replaces the stored means."""
         lookup = self._profiles(PREVIOUS_DAY_OFFSETS, ALL_ROLLING)
         columns = _previous_day_lag_columns() | _previous_day_rolling_columns()
         if fallback:
@@ -150,16 +151,15 @@ def _store_profiles(
     statistics: Sequence[Rolling],
     folder: Folder | None = None,
 ) -> Folder:
-    """Store one row per scope and cell: a map from each of its at most 96 slots to mean values.
+    """Store one row per scope and cell, with the mean values at each of its at most 96 slots.
 
     Every offset and rolling value is then read from the same entry, with one join in all.
     """
     keys = [*scope, "geohash"]
     names = ["demand", *(statistic.name for statistic in statistics)]
-    entry = F.map_from_entries(F.collect_list(F.struct("slot", F.struct(*names))))
-    means = [F.avg(name).alias(name) for name in names]
+    means = [F.expr(f"avg({name}) AS {name}") for name in names]
     profiles = union_all(
-        part.groupBy(*keys, "slot").agg(*means).groupBy(*keys).agg(entry.alias("entry"))
+        pack(part.groupBy(*keys, "slot").agg(*means), keys, "slot", names)
         for part in (rolling_parts(source, keys, statistics) if statistics else [source])
     )
     return store(profiles, "profiles", folder=folder)
@@ -168,24 +168,23 @@ def _store_profiles(
 def _profile_lookup(
     profiles: Folder, route: Mapping[str, str], offsets: Sequence[int], rolling: Sequence[Rolling]
 ) -> Lookup:
-    picks = {f"_lag_{k}": f"try_element_at(entry, slot - {k}).demand" for k in offsets}
-    if rolling:
-        picks["_same_slot"] = "try_element_at(entry, slot)"
+    picks = {f"_lag_{k}": unpack_sql(f"slot - {k}", "demand") for k in offsets}
+    picks |= {f"_{each.name}": unpack_sql("slot", each.name) for each in rolling}
     return Lookup.stored(profiles, {**route, "geohash": "geohash"}, picks)
 
 
-def _with_fallback(profiles: Lookup, means: KeyStatistics, columns: Mapping[str, str]) -> Enrichment:
+def _with_fallback(profiles: Lookup, means: KeyStatistics, columns: dict[str, str]) -> Enrichment:
     """An enrichment whose columns can refer to ``_fallback``."""
-    chain = ", ".join(f"_fallback_{key_set.name}.demand_mean" for key_set in FALLBACK_KEY_SETS)
-    lookups = [profiles, *means.lookups("_fallback_")]
-    return Enrichment(lookups, columns, helpers={"_fallback": f"coalesce({chain})"})
+    chain = {f"_fallback_{key_set.name}": (key_set, "demand_mean") for key_set in FALLBACK_KEY_SETS}
+    helpers = {"_fallback": f"coalesce({', '.join(chain)})"}
+    return Enrichment([profiles, *means.lookups(chain)], columns, helpers)
 
 
 def _single_day_enrichment(
     profiles: Folder, route: Mapping[str, str], fallback: KeyStatistics
 ) -> Enrichment:
     values = {f"lag_{k}": f"_lag_{k}" for k in SINGLE_DAY_OFFSETS}
-    values |= {each.name: f"_same_slot.{each.name}" for each in SINGLE_DAY_ROLLING}
+    values |= {each.name: f"_{each.name}" for each in SINGLE_DAY_ROLLING}
     values["lag_copy"] = values["lag_0"]
     columns = {name: f"coalesce({value}, _fallback)" for name, value in values.items()}
     lookup = _profile_lookup(profiles, route, SINGLE_DAY_OFFSETS, SINGLE_DAY_ROLLING)
@@ -199,5 +198,5 @@ def _previous_day_lag_columns() -> dict[str, str]:
 
 
 def _previous_day_rolling_columns() -> dict[str, str]:
-    columns = {each.name: f"coalesce(_same_slot.{each.name}, 0D)" for each in ALL_ROLLING}
+    columns = {each.name: f"coalesce(_{each.name}, 0D)" for each in ALL_ROLLING}
     return {**columns, "roll_range": f"{columns['roll_max_8']} - {columns['roll_min_8']}"}

@@ -14,12 +14,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.frames import named
+from slotcast.frames import named, split_generated_code
 from slotcast.operators.skew import PIECES, HotKeys, find_hot_keys
 from slotcast.session import broadcast_limit
 from slotcast.sources.folders import Folder
 from slotcast.sources.scratch import store
 
+# A rough measure of generated code, in which a pick is one step; see `split_generated_code`.
+_STEPS_PER_JOIN = 2
+_STEPS_PER_METHOD = 24
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -80,11 +84,17 @@ def enrich(rows: DataFrame, *enrichments: Enrichment) -> DataFrame:
         hot = find_hot_keys(rows, *large)
         for key, sharing_key in large.items():
             joined = _join_salted(joined, key, sharing_key, hot)
+    steps = 0
     for lookup in small:
         joined = _join_small(joined, lookup)
+        steps += _STEPS_PER_JOIN + len(lookup.picks)
+        if steps >= _STEPS_PER_METHOD:
+            joined, steps = split_generated_code(joined), 0
 
     helpers = {name: sql for each in enrichments for name, sql in each.helpers.items()}
     columns = {name: sql for each in enrichments for name, sql in each.columns.items()}
+    if steps + len(columns) > _STEPS_PER_METHOD:
+        joined = split_generated_code(joined)
     kept = [f"`{name}`" for name in rows.columns if name not in columns]
     return joined.selectExpr("*", *named(helpers)).selectExpr(*kept, *named(columns))
 
@@ -101,7 +111,7 @@ def _join_small(rows: DataFrame, lookup: Lookup) -> DataFrame:
     if lookup.keys:
         return _join(rows, F.broadcast(_keyed_table(lookup)), lookup)
     with_entry = rows.withColumn("entry", lookup.table.select("entry").scalar())
-    return with_entry.selectExpr("*", *named(lookup.picks)).drop("entry")
+    return with_entry.selectExpr("* EXCEPT (entry)", *named(lookup.picks))
 
 
 def _join_salted(
@@ -126,7 +136,7 @@ def _join(rows: DataFrame, table: DataFrame, lookup: Lookup, *also: str) -> Data
     table_key = _table_key(lookup)
     tests = [f"{column} = {sql}" for column, sql in zip(table_key, lookup.row_key())]
     joined = rows.join(table, F.expr(" AND ".join([*tests, *also])), "left")
-    return joined.selectExpr("*", *named(lookup.picks)).drop("entry", *table_key)
+    return joined.selectExpr(f"* EXCEPT (entry, {', '.join(table_key)})", *named(lookup.picks))
 
 
 def _table_key(lookup: Lookup) -> list[str]:

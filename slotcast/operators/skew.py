@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.frames import small_frame
+from slotcast.frames import fits_one_task, small_frame
 from slotcast.session import shuffle_partitions
 
 # A key is hot once it would fill a quarter of an average shuffle partition on its own.
@@ -46,6 +46,8 @@ def find_hot_keys(frame: DataFrame, *keys: Sequence[str]) -> HotKeys:
     Fewer than n values of a key can each hold more than 1/n of the rows. What is collected, and
     later broadcast, is therefore bounded by the number of shuffle partitions, not by the data.
     """
+    if fits_one_task(frame):
+        return HotKeys({}, MIN_PIECE_ROWS)
     n_pieces = PIECES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
     piece_rows = frame.selectExpr(f"greatest(ceil(count(*) / {n_pieces}), {MIN_PIECE_ROWS})")
     hot = (

@@ -111,15 +111,12 @@ class Holdout:
     @classmethod
     def of(cls, train: DataFrame) -> Holdout:
         """Find the boundary. Stops if either side would be empty."""
-        last_day, on_last_day, n_rows = (
-            train.groupBy("day_no")
-            .agg(F.count("*").alias("n"))
-            .agg(F.max("day_no"), F.max_by("n", "day_no"), F.sum("n"))
-            .first()
-        )
-        if n_rows == on_last_day:
+        rows_by_day = dict(train.groupBy("day_no").count().collect())
+        if len(rows_by_day) < 2:
             raise DataCheckError("the holdout leaves a side empty: train needs two or more days")
-        return cls(last_day, n_rows - on_last_day, on_last_day)
+        last_day = max(rows_by_day)
+        valid_rows = rows_by_day.pop(last_day)
+        return cls(last_day, sum(rows_by_day.values()), valid_rows)
 
     def is_history(self) -> Column:
         return F.col("day_no") < self.valid_day

@@ -26,7 +26,7 @@ def complete_cases(rows: DataFrame, scores: DataFrame, models: Sequence[str]) ->
 
 
 def blend_logged_scores(rows: DataFrame, scores: DataFrame, folder: Folder) -> DataFrame:
-    """Fit a ridge stack and a weight grid, and publish the better one's test forecast in ``folder``.
+    """Fit a ridge stack and a weight grid, and publish the better one's forecast in ``folder``.
 
     A test row's missing prediction counts as the mean demand of the fitting rows; ``n_missing``
     says how many it had.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.errors import DataCheckError
-from slotcast.frames import named, use_all_cores
+from slotcast.frames import named, split_generated_code, use_all_cores
 from slotcast.functions.attributes import attribute_features
 from slotcast.functions.clock import time_features
 from slotcast.functions.numbers import to_target
@@ -69,7 +69,8 @@ _IS_TRAIN = "origin = 'train'"
 
 def to_matrix(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Add the row-level features and cut the rows down to a matrix. Stops on an absent feature."""
-    rows = rows.selectExpr("*", *named(time_features() | attribute_features()))
+    row_level = named(time_features() | attribute_features())
+    rows = split_generated_code(rows).selectExpr("*", *row_level)
     present = set(rows.columns)
     absent = [name for name in features if name not in present]
     if absent:
@@ -77,7 +78,8 @@ def to_matrix(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) ->
     values = [f"float(coalesce({name}, {MISSING_VALUE})) AS {name}" for name in features]
     if "demand" not in present:
         return rows.selectExpr(*keys, *values)
-    return rows.selectExpr(*keys, *values, "demand").withColumn("target", to_target(F.col("demand")))
+    labelled = rows.selectExpr(*keys, *values, "demand")
+    return labelled.withColumn("target", to_target(F.col("demand")))
 
 
 def baseline_matrix(
@@ -205,7 +207,7 @@ def _filled_rows(
     defaults: Callable[[Fills], Enrichment],
     folds: Callable[[DataFrame, str], Enrichment] | None = None,
 ) -> DataFrame:
-    """Train and test with fills and ``own_fold``, written once as fitting and applying read them."""
+    """Train and test with fills and ``own_fold``, stored since several later steps read them."""
     fits = [lambda: defaults(Fills.fit(prepare(train)))]
     if folds:
         fits.append(lambda: folds(train, "own_fold"))
@@ -223,8 +225,10 @@ def _rows_per_fold(rows: DataFrame, n_folds: int) -> DataFrame:
 
 def _latest_day_of_folds(folded: DataFrame, n_folds: int) -> DataFrame:
     """By ``fold_no``, the readings of the latest day that the fold's training side has."""
-    sides = folded.withColumn("fold_no", F.explode(other_folds("own_fold", n_folds, TEST_FOLD)))
-    latest = dict(sides.groupBy("fold_no").agg(F.max("day_no")).collect())
+    learns_in = F.explode(other_folds("own_fold", n_folds, TEST_FOLD))
+    days = folded.select("own_fold", "day_no").distinct().withColumn("fold_no", learns_in)
+    latest = dict(days.groupBy("fold_no").max("day_no").collect())
+    sides = folded.withColumn("fold_no", learns_in)
     by_fold = F.lit([latest.get(fold) for fold in range(TEST_FOLD, n_folds + 1)])
     day_no = F.col("day_no")
     # The first condition follows from the second, but can be pushed down to the scan.

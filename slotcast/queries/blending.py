@@ -17,14 +17,15 @@ from slotcast.plans.ensemble import (
     blend_logged_scores,
     complete_cases,
 )
-from slotcast.queries.data import table
 from slotcast.sources.scratch import materialize, scratch_folder
+from slotcast.sources.tables import read_table
 
 
 def fold_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's forecast for each test row, from the mean of the folds that scored it."""
     rows, scores = _past_run(spark, data_dir)
-    return score_log.model_predictions(scores).join(rows.where(IS_TEST).select("past_id"), "past_id")
+    test_ids = rows.where(IS_TEST).select("past_id")
+    return score_log.model_predictions(scores).join(test_ids, "past_id")
 
 
 def r2_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,29 +69,29 @@ def ridge_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     if cases.n_rows:
         blend = cases.ridge()
         values = [blend.intercept, *blend.weights.values(), blend.r2]
-    schema = "n_rows bigint, intercept double, coef_a double, coef_b double, coef_c double, r2 double"
-    return small_frame(spark, [(cases.n_rows, *values)], schema)
+    doubles = "intercept double, coef_a double, coef_b double, coef_c double, r2 double"
+    return small_frame(spark, [(cases.n_rows, *values)], f"n_rows bigint, {doubles}")
 
 
 def ensemble_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the test rows by the better of ridge stack and grid, and write the prediction file."""
+    """Forecast the test rows by the better of ridge and grid, and write the prediction file."""
     return blend_logged_scores(*_past_run(spark, data_dir), scratch_folder(spark, "submission"))
 
 
 def submission_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each forecast file whether it has one value in range for exactly the test rows."""
-    expected = table(spark, data_dir, "past_rows").where(IS_TEST)
-    entries = table(spark, data_dir, "past_submissions")
+    expected = read_table(spark, data_dir, "past_rows").where(IS_TEST)
+    entries = read_table(spark, data_dir, "past_submissions")
     return check_forecasts(entries, expected, "past_id", by=["entry_name"])
 
 
 def submission_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level, spread and range of each forecast file, to spot one that is off."""
-    return profile_forecasts(table(spark, data_dir, "past_submissions"), by=["entry_name"])
+    return profile_forecasts(read_table(spark, data_dir, "past_submissions"), by=["entry_name"])
 
 
 def _past_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return table(spark, data_dir, "past_rows"), table(spark, data_dir, "past_scores")
+    return read_table(spark, data_dir, "past_rows"), read_table(spark, data_dir, "past_scores")
 
 
 def _grid_report(

@@ -97,7 +97,8 @@ FOLD_ACCURACY = _on_scores(
 SEGMENT_ERRORS = _on_scores(
     union(
         f"""
-        SELECT model_name, '{name}' AS segment_by, coalesce({value}::VARCHAR, '(missing)') AS segment,
+        SELECT model_name, '{name}' AS segment_by,
+               coalesce({value}::VARCHAR, '(missing)') AS segment,
                count(*) AS n_rows, avg(demand) AS demand_mean, avg(prediction - demand) AS bias,
                {rmse("prediction")} AS rmse
         FROM by_model JOIN actuals USING (past_id) GROUP BY model_name, segment
@@ -107,7 +108,9 @@ SEGMENT_ERRORS = _on_scores(
 )
 
 TWO_MODEL_GRID = _on_scores(
-    "SELECT *, row_number() OVER (ORDER BY round(r2, 12) DESC, percent_a) = 1 AS is_best FROM mixes",
+    """
+    SELECT *, row_number() OVER (ORDER BY round(r2, 12) DESC, percent_a) = 1 AS is_best FROM mixes
+    """,
     mixes=union(
         f"""SELECT {a} AS percent_a, count(*) AS n_rows, {r2("mix")} AS r2
             FROM (SELECT demand, ({a} * a + {100 - a} * b) / 100 AS mix FROM pairs)"""

@@ -5,31 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.operators.readings import prepare, with_origin
-from slotcast.session import tune
 from slotcast.sources.tables import read_table, table_path
 from slotcast.streaming.job import read_stream
 
 ROW_KEY = ("origin", "row_id")
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(tune(spark), data_dir, name)
-
-
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_stream(tune(spark), table_path(data_dir, name), name)
+    return read_stream(spark, table_path(data_dir, name), name)
 
 
 def train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return table(spark, data_dir, "demand_train"), table(spark, data_dir, "demand_test")
+    return read_table(spark, data_dir, "demand_train"), read_table(spark, data_dir, "demand_test")
 
 
 def prepared_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare(table(spark, data_dir, "demand_train"))
+    return prepare(read_table(spark, data_dir, "demand_train"))
 
 
 def prepared_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare(table(spark, data_dir, "demand_test"))
+    return prepare(read_table(spark, data_dir, "demand_test"))
 
 
 def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,14 +52,14 @@ class Rows:
         self._joins: dict[tuple, str] = {}
 
     def of_group(self, aggregate: str, source: str, on: dict[str, str]) -> str:
-        """``aggregate`` over the ``source`` rows whose ``on`` columns equal the row's expressions."""
+        """``aggregate`` over the ``source`` rows whose ``on`` columns equal the given values."""
         alias = self._joins.setdefault((aggregate, source, *on.items()), f"j{len(self._joins)}")
         return f"{alias}.v"
 
     def select(self, *columns: str) -> str:
         joins = (
-            f"""LEFT JOIN (SELECT {", ".join(f"{key} AS k_{key}" for key, _ in on)}, {aggregate} AS v
-                           FROM {source} GROUP BY ALL) {alias}
+            f"""LEFT JOIN (SELECT {", ".join(f"{key} AS k_{key}" for key, _ in on)},
+                                  {aggregate} AS v FROM {source} GROUP BY ALL) {alias}
                 ON {" AND ".join(f"{alias}.k_{key} = {value}" for key, value in on)}"""
             for (aggregate, source, *on), alias in self._joins.items()
         )

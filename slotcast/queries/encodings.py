@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.frames import use_all_cores
 from slotcast.operators import key_reports
 from slotcast.operators.effects import joint_effects
 from slotcast.operators.encoding import (
@@ -68,14 +69,15 @@ def encode_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_in_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each train row as a training row: once for each cell fold that learns from it."""
     train = prepared_train(spark, data_dir)
-    folded = enrich(train, cell_folds(train, "own_fold"))
+    needed = train.select("row_id", "geohash", "slot", "road_type", "lanes", "demand")
+    folded = materialize(enrich(use_all_cores(needed), cell_folds(train, "own_fold")), "folded")
     rows = folded.withColumn("fold_no", F.explode(other_folds("own_fold", CELL_FOLDS)))
     encoded = enrich(rows, fold_encoding(folded, CELL_FOLDS))
     return encoded.selectExpr("fold_no AS held_out_fold", "row_id", *PLAIN_ENCODINGS)
 
 
 def encode_past_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every row with what was known when its day began, which no backtest can leak through."""
+    """Encode every row with what was known when its day began, so that backtests cannot leak."""
     rows = prepared_rows(spark, data_dir)
     key_sets = (OVERALL, *PLACE_AND_TIME_KEY_SETS)
     encoded = enrich(rows, smoothed_encoding(past_day_statistics(rows, key_sets)))

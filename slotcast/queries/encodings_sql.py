@@ -50,7 +50,9 @@ def plain_columns(rows: Rows, source: str) -> str:
     return ", ".join([means[0], f"{deviation} AS geo_std", *means[1:]])
 
 
-def smoothed_means(rows: Rows, source: str, key_sets: Iterable[str], leave_out: bool = False) -> str:
+def smoothed_means(
+    rows: Rows, source: str, key_sets: Iterable[str], leave_out: bool = False
+) -> str:
     overall = f"(SELECT avg(s.demand) FROM {source} s)"
     own_demand, own_rows = ("r.demand", 1) if leave_out else (0, 0)
     return ", ".join(
@@ -125,7 +127,7 @@ PAST_DAYS = on_readings(
 AREA_BACKOFF = on_readings(
     """
     SELECT row_id, grain, n AS n_rows, total / n AS demand_mean
-    FROM test LEFT JOIN (SELECT * FROM candidates WHERE n > 0) USING (row_id)
+    FROM candidates WHERE n IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY width) = 1
     """,
     candidates=union(

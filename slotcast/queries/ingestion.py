@@ -7,30 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast.functions.validity import expectations
 from slotcast.operators.profiles import expectation_report
 from slotcast.plans.ingest import load_test_files, load_train_files
-from slotcast.queries.data import table
 from slotcast.sources.deliveries import check_headers
 from slotcast.sources.scratch import scratch_folder
+from slotcast.sources.tables import read_table
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a load, say of each delivered file whether its columns are usable, and if not why."""
     verdict = ("n_columns", "missing_names", "has_repeats", "leaks_demand", "passed")
-    files = table(spark, data_dir, "csv_files")
+    files = read_table(spark, data_dir, "csv_files")
     return check_headers(files).select("file_id", "file_kind", *verdict)
 
 
 def ingest_train_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load delivered train files, and return every line with its status and, if good, its values."""
-    files = table(spark, data_dir, "csv_files")
+    """Load delivered train files. Return every line with its status and, if good, its values."""
+    files = read_table(spark, data_dir, "csv_files")
     return load_train_files(files, scratch_folder(spark, "train_load")).lines()
 
 
 def ingest_test_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load delivered test files likewise. Those that reveal demand are refused whole."""
-    files, train = table(spark, data_dir, "csv_files"), table(spark, data_dir, "demand_train")
+    files, train = (read_table(spark, data_dir, name) for name in ("csv_files", "demand_train"))
     return load_test_files(files, train, scratch_folder(spark, "test_load")).lines()
 
 
 def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feed rows that break each input rule, with a first example to look at."""
-    return expectation_report(table(spark, data_dir, "demand_feed"), expectations(), "message_id")
+    feed = read_table(spark, data_dir, "demand_feed")
+    return expectation_report(feed, expectations(), "message_id")

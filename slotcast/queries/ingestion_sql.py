@@ -41,7 +41,7 @@ def _parsed_lines(kind: str, columns: dict[str, str]) -> str:
         for name, sort in columns.items()
         if sort in _NUMBERS
     )
-    typed = ", ".join(f"try_cast({texts[name]} AS {sort}) AS {name}" for name, sort in columns.items())
+    typed = ", ".join(f"try_cast({texts[name]} AS {columns[name]}) AS {name}" for name in columns)
     return with_steps(
         f"""
         SELECT file_id, line_no, status, {"day_defaulted," if kind == "test" else ""}

@@ -72,7 +72,7 @@ def lag_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily accuracy of four forecasts that need no model, for a model to be measured against."""
+    """The daily accuracy of four forecasts that need no model, to measure a model against."""
     return naive_forecast_errors(prepared_train(spark, data_dir))
 
 

@@ -43,7 +43,7 @@ def or_fallback(rows: Rows, value: str, source: str, last_resort: str | None = N
 
 
 def single_day_columns(rows: Rows, source: str, *fallbacks: str, **route: str) -> str:
-    """Lags from the `rolled` relation ``source``, which is also the fallback unless one is named."""
+    """Lags from the `rolled` relation ``source``, which is also the default fallback."""
 
     def mean(value: str, offset: int = 0) -> str:
         found = of_key(rows, f"avg({value})", source, "geo", slot=f"r.slot - {offset}", **route)
@@ -72,7 +72,8 @@ def previous_day_lag_columns(rows: Rows) -> str:
 
 def previous_day_rolling_columns(rows: Rows) -> str:
     """Needs the step ``rolled``."""
-    values = {name: f"coalesce({yesterday(rows, 'rolled', 0, f'avg({name})')}, 0)" for name in ROLLING}
+    found = {name: yesterday(rows, "rolled", aggregate=f"avg({name})") for name in ROLLING}
+    values = {name: f"coalesce({value}, 0)" for name, value in found.items()}
     values["roll_range"] = f"{values['roll_max_8']} - {values['roll_min_8']}"
     return ", ".join(f"{value} AS {name}" for name, value in values.items())
 

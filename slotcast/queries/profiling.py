@@ -9,8 +9,8 @@ from slotcast.frames import union_all
 from slotcast.functions.attributes import area_prefixes
 from slotcast.operators import profiles
 from slotcast.operators.readings import prepare
-from slotcast.queries.data import prepared_train, table
-from slotcast.sources.tables import table_path
+from slotcast.queries.data import prepared_train
+from slotcast.sources.tables import read_table, table_path
 
 
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,8 @@ def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether the last day, which models are judged on, looks like the days they learn from."""
-    return profiles.holdout_profile(table(spark, data_dir, "demand_train"))
+    """Show whether the last day, which judges the models, looks like the days they learn from."""
+    return profiles.holdout_profile(read_table(spark, data_dir, "demand_train"))
 
 
 def repeated_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:

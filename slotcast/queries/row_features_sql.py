@@ -10,9 +10,9 @@ TIME_COLUMNS = """
     (hour BETWEEN 17 AND 21)::INT AS is_evening,
     (hour BETWEEN 0 AND 5)::INT AS is_night,
     (hour BETWEEN 17 AND 20)::INT AS is_evening_rush,
+    peak AS is_peak_hour,
     (hour BETWEEN 11 AND 14)::INT AS is_midday,
-    (hour BETWEEN 22 AND 23)::INT AS is_late_night,
-    peak AS is_peak_hour
+    (hour BETWEEN 22 AND 23)::INT AS is_late_night
 """
 
 ATTRIBUTE_COLUMNS = """

@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.operators.lookups import enrich
 from slotcast.operators.splits import Holdout, cell_folds, day_folds
-from slotcast.queries.data import table
+from slotcast.sources.tables import read_table
 
 
 def folds_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five folds of similar size that keep each cell together, to validate on unknown places."""
-    train = table(spark, data_dir, "demand_train")
+    train = read_table(spark, data_dir, "demand_train")
     return enrich(train, cell_folds(train)).select("row_id", "geohash", "fold_no")
 
 
 def folds_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two folds of similar size that keep each day together. Stops with fewer than two days."""
-    train = table(spark, data_dir, "demand_train")
+    train = read_table(spark, data_dir, "demand_train")
     return enrich(train, day_folds(train)).select("row_id", "day_no", "fold_no")
 
 
 def temporal_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the last day 'valid' and the rest 'fit', as forecasting does. Stops on an empty side."""
-    train = table(spark, data_dir, "demand_train")
+    train = read_table(spark, data_dir, "demand_train")
     usage = Holdout.of(train).usage().alias("usage")
     return train.select("row_id", usage, "geohash", "day_no", "time_text", "demand")

@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from slotcast.operators.readings import latest_day
 from slotcast.plans.upkeep import EncodedTable, LagTable, TrainTable
-from slotcast.queries.data import ROW_KEY, table, train_and_test
+from slotcast.queries.data import ROW_KEY, train_and_test
 from slotcast.sources.scratch import scratch_folder
+from slotcast.sources.tables import read_table
 
 
 def train_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train after the feed's late readings and corrections, with what happened to each row."""
-    stored = TrainTable(scratch_folder(spark, "train")).create(table(spark, data_dir, "demand_train"))
-    return stored.merge(table(spark, data_dir, "demand_feed")).read().drop("sent_at")
+    train, feed = (read_table(spark, data_dir, name) for name in ("demand_train", "demand_feed"))
+    stored = TrainTable(scratch_folder(spark, "train")).create(train)
+    return stored.merge(feed).read().drop("sent_at")
 
 
 def encode_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test encodings made before train's last day, then refreshed from that day's readings alone."""
+    """Test encodings made before train's last day, then refreshed by reading that day alone."""
     train, test = train_and_test(spark, data_dir)
     is_new = F.col("day_no") == latest_day(train)
     stored = EncodedTable(scratch_folder(spark, "encoded")).create(test, train.where(~is_new))
@@ -31,5 +33,5 @@ def lag_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose stored previous-day lag the feed affects, with the value before and after."""
     train, test = train_and_test(spark, data_dir)
     stored = LagTable(scratch_folder(spark, "lags")).create(train, test)
-    repaired = stored.backfill(train, table(spark, data_dir, "demand_feed"))
-    return repaired.selectExpr(*ROW_KEY, "replaced_lag AS old_lag", "lag AS new_lag")
+    repaired = stored.backfill(train, read_table(spark, data_dir, "demand_feed"))
+    return repaired.selectExpr(*ROW_KEY, "uncorrected_lag AS old_lag", "lag AS new_lag")

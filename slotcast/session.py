@@ -14,12 +14,11 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A forecast plans hundreds of small queries; keep their generated code and build them quickly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Settings that affect speed only. Wide feature rows make Spark generate methods of more than
-# 8000 bytes, which the JVM never compiles; with this limit Spark splits the code instead.
-TUNING = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 MAX_CONCURRENT_JOBS = 10
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -31,15 +30,14 @@ def build_session(
     builder = SparkSession.builder.appName("slotcast")
     if master:
         builder = builder.master(master)
-    return tune(builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate())
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def tune(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> SparkSession:
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those of ``settings`` that the session's owner has not chosen a value for."""
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -91,14 +91,15 @@ class KeyedTable:
         numbers, compacted = self.changes.numbers(through), self._compacted.numbers(through)
         if not numbers:
             raise FileNotFoundError(f"no batch has been published in {self.folder.path}")
-        source, start = (self._compacted, compacted[-1]) if compacted else (self.changes, numbers[0])
-        base = source.batch(start)
+        start = compacted[-1] if compacted else numbers[0]
+        base = (self._compacted if compacted else self.changes).batch(start)
         later = [number for number in numbers if number > start]
         if not later:
             return base
 
         values = [name for name in base.columns if name not in self.keys]
         changes = self.changes.read(later)
-        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_no").alias("row"))
+        latest = F.max_by(F.struct(*values), "batch_no").alias("row")
+        newest = changes.groupBy(*self.keys).agg(latest)
         unchanged = base.join(changes, list(self.keys), "left_anti")
         return unchanged.unionByName(newest.select(*self.keys, "row.*")).select(*base.columns)

@@ -37,9 +37,10 @@ def check_headers(files: DataFrame) -> DataFrame:
     required = F.when(is_test, F.lit(in_test)).otherwise(F.lit(known))
     names = F.col("names")
     known_names = F.filter(names, lambda name: name.isin(known))
+    absent = F.filter(required, lambda name: ~F.array_contains(names, name))
     verdict = {
         "n_columns": F.size(names),
-        "missing_names": F.array_join(F.filter(required, lambda name: ~F.array_contains(names, name)), ","),
+        "missing_names": F.array_join(absent, ","),
         "has_repeats": F.size(known_names) > F.size(F.array_distinct(known_names)),
         "leaks_demand": is_test & F.array_contains(names, CSV_NAMES["demand"]),
     }
@@ -52,12 +53,12 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 
 def parse_train_files(checked: DataFrame) -> DataFrame:
-    """The non-empty lines of train files that passed `check_headers`, typed and with a ``status``."""
+    """The non-empty lines of train files that passed `check_headers`, typed, with a ``status``."""
     return _with_status(_typed_lines(checked, TRAIN_COLUMNS), TRAIN_COLUMNS)
 
 
 def parse_test_files(checked: DataFrame, default_day: Column) -> DataFrame:
-    """The same for test files. One without a day column gets ``default_day`` and ``day_defaulted``."""
+    """The same for test files. Without a day column: ``default_day``, and ``day_defaulted``."""
     lacks_day = ~F.array_contains("names", CSV_NAMES["day_no"])
     lines = _typed_lines(checked.withColumn("day_defaulted", lacks_day), TEST_COLUMNS)
     day_no = F.when(F.col("day_defaulted"), default_day).otherwise(F.col("day_no"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotcast.frames import union_all
 from slotcast.functions.attributes import area_prefixes
-from slotcast.functions.clock import slot_end_seconds, slot_of, with_clock
+from slotcast.functions.clock import slot_end_seconds, with_clock
 from slotcast.functions.validity import OK, reading_status
 from slotcast.operators.corrections import winning_messages
 from slotcast.session import concurrently
@@ -38,15 +38,13 @@ class FeedIngest(StreamJob):
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         is_ok = F.col("status") == OK
         slot_end = slot_end_seconds(F.col("day_no"), F.col("slot"))
-        good = (
-            batch.where(is_ok)
-            .withColumn("slot", slot_of(F.col("time_text")))
-            .withColumn("delay_seconds", F.try_subtract(F.unix_seconds("sent_at"), slot_end))
-        )
+        delay = F.try_subtract(F.unix_seconds("sent_at"), slot_end)
+        good = with_clock(batch.where(is_ok)).withColumn("delay_seconds", delay)
         outputs = {self.accepted: good, self.quarantine: batch.where(~is_ok)}
         batch.persist()
         try:
-            drain(batch)
+            if all(table.has(batch_no) for table in outputs):
+                drain(batch)
             appends = [partial(table.append, rows, batch_no) for table, rows in outputs.items()]
             concurrently(batch.sparkSession, appends)
         finally:
@@ -60,7 +58,7 @@ class FeedIngest(StreamJob):
 class DistrictHourly(StreamJob):
     """The count, mean and maximum of demand per district (q4), day and hour, under corrections.
 
-    Spark's state holds the winning message of each reading and passes on those that a batch touched.
+    Spark's state holds each reading's winning message and passes on those that a batch touched.
     A maximum cannot be taken back, so the hours that they enter or leave are summarised again.
     """
 
@@ -77,8 +75,8 @@ class DistrictHourly(StreamJob):
 
     def plan(self, feed: DataFrame) -> DataFrame:
         winners = winning_messages(feed, ("geohash", "day_no", "time_text", "demand"))
-        district = F.expr(area_prefixes()["q4"])
-        return with_clock(winners).withColumn("q4", district).select("row_id", *self.GROUP, "demand")
+        districts = with_clock(winners).withColumn("q4", F.expr(area_prefixes()["q4"]))
+        return districts.select("row_id", *self.GROUP, "demand")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         changed = land(batch, batch_no, self._winners)

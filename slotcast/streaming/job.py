@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slotcast.session import tune
+from slotcast.session import apply_defaults
 from slotcast.sources.batches import KeyedTable
 from slotcast.sources.folders import Folder
 from slotcast.sources.tables import TABLE_COLUMNS, schema_text
@@ -30,7 +30,7 @@ BATCH_BYTES_PER_CORE = 128 * 2**20
 def read_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet file, or the files arriving in a folder, by the schema declared for ``table``.
+    """Stream a Parquet file, or the files arriving in a folder, by the schema of ``table``.
 
     A backlog is worked off in batches of bounded size.
     """
@@ -93,7 +93,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Run a batch ``every`` interval, or else just until caught up."""
-        tune(self.folder.spark, STATE_SETTINGS)
+        apply_defaults(self.folder.spark, STATE_SETTINGS)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.plan(*streams)

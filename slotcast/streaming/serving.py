@@ -38,7 +38,7 @@ class _RowByRow(StreamJob):
 
     def plan(self, rows: DataFrame) -> DataFrame:
         if not (self.folder / "fitted").exists():
-            raise FileNotFoundError(f"nothing has been fitted in {self.folder.path}; call fit first")
+            raise FileNotFoundError(f"nothing is fitted in {self.folder.path}; call fit first")
         return rows
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:

@@ -36,7 +36,8 @@ class CellSlotEncoding(StreamJob):
         totals = self._totals.read()
         overall = totals.selectExpr("sum(demand_sum) / sum(n_rows)").scalar()
         smoothed = F.expr(smoothed_mean_sql("demand_sum", "n_rows", "overall"))
-        return totals.withColumn("overall", overall).withColumn("smoothed_mean", smoothed).drop("overall")
+        with_overall = totals.withColumn("overall", overall)
+        return with_overall.withColumn("smoothed_mean", smoothed).drop("overall")
 
 
 class RollingState(StreamJob):
