@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -15,7 +14,7 @@ from slotcast.session import broadcast_limit
 
 # By default Spark reads no less than this per task.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-_WORTH_A_TASK_BYTES = 128 * 2**10
+_WORTH_A_TASK_BYTES = 100 * 2**10
 _MORE_THAN_ANY_PARTITION_COUNT = 10**8
 
 
@@ -50,8 +49,9 @@ def fits_one_task(frame: DataFrame) -> bool:
 def use_all_cores(rows: DataFrame, unique_key: str = "row_id") -> DataFrame:
     """Ahead of heavy row work, spread an input that Spark would read in fewer tasks than cores."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
-    if _WORTH_A_TASK_BYTES < size < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(min(cores, math.ceil(size / _WORTH_A_TASK_BYTES)), unique_key)
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    if size < cores * _SMALLEST_SPLIT_BYTES / 2 and 0 < len(rows.inputFiles()) <= tasks / 2:
+        return rows.repartition(tasks, unique_key)
     return rows
 
 

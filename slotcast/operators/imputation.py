@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.frames import fits_one_task, union_all
+from slotcast.frames import fits_one_task, union_all, use_all_cores
 from slotcast.functions.attributes import missing_flags
 from slotcast.operators.lookups import Enrichment, Lookup, same_names
 from slotcast.operators.order_statistics import group_median, group_median_approx, group_mode
@@ -135,7 +135,7 @@ def _stack_grains(train: DataFrame, grains: Mapping[str, Sequence[str]]) -> Data
         for grain in grains[attribute]
     ]
     names = ", ".join([*_GROUP, "value"])
-    return train.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({names})")
+    return use_all_cores(train).selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({names})")
 
 
 def _has_few_values(train: DataFrame, columns: Sequence[str]) -> bool:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.frames import union_all
-from slotcast.operators.lags import REFERENCE_DAY
+from slotcast.operators.lags import REFERENCE_DAY, PreviousDay
 from slotcast.operators.lookups import Enrichment, Lookup, enrich, same_names
 from slotcast.operators.readings import POSITION, with_origin
 from slotcast.sources.scratch import store
@@ -86,6 +88,23 @@ def previous_day_matches(train: DataFrame, test: DataFrame) -> DataFrame:
     return union_all([matched, unmatched])
 
 
+def offset_correlations(train: DataFrame, offsets: Sequence[int] = range(17)) -> DataFrame:
+    """Per slot offset: the share of rows with a previous-day lag, and its correlation with demand.
+
+    The correlation is null where either side is constant. An offset that no row has is left out.
+    """
+    lagged = enrich(train, PreviousDay.fit(train, lags=False, rolling=False).unfilled_lags(offsets))
+    stacked = ", ".join(f"{offset}, lag_{offset}" for offset in offsets)
+    pairs = lagged.selectExpr("demand", f"stack({len(offsets)}, {stacked}) AS (slot_offset, lag)")
+    correlation = "try_divide(covar_pop(demand, lag), stddev_pop(demand) * stddev_pop(lag))"
+    return (
+        pairs.where("lag IS NOT NULL")
+        .groupBy("slot_offset")
+        .agg(F.count("*").alias("n_rows"), F.expr(correlation).alias("correlation"))
+        .withColumn("coverage", F.col("n_rows") / train.agg(F.count("*")).scalar())
+    )
+
+
 def _count_positions(train: DataFrame, test: DataFrame) -> DataFrame:
     counts = [F.expr(f"count_if(origin = '{name}') AS {name}_rows") for name in ("train", "test")]
     return with_origin(train, test).groupBy(*POSITION).agg(*counts)

@@ -111,6 +111,10 @@ class PreviousDay:
             return Enrichment([lookup], columns, helpers={"_fallback": fallback})
         return _with_fallback(lookup, self._means(), columns)
 
+    def unfilled_lags(self, offsets: Sequence[int]) -> Enrichment:
+        """``lag_<offset>`` for any offsets; null where the previous day has no reading."""
+        return Enrichment([self._profiles(offsets, ())], {f"lag_{k}": f"_lag_{k}" for k in offsets})
+
     def _profiles(self, offsets: Sequence[int], statistics: Sequence[Rolling]) -> Lookup:
         day_before = {"day_no": "day_no - 1"}
         return _profile_lookup(self.folder / "profiles", day_before, offsets, statistics)

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.frames import named, split_generated_code
+from slotcast.frames import named, split_generated_code, use_all_cores
 from slotcast.operators.skew import PIECES, HotKeys, find_hot_keys
 from slotcast.session import broadcast_limit
 from slotcast.sources.folders import Folder
@@ -84,6 +84,8 @@ def enrich(rows: DataFrame, *enrichments: Enrichment) -> DataFrame:
         hot = find_hot_keys(rows, *large)
         for key, sharing_key in large.items():
             joined = _join_salted(joined, key, sharing_key, hot)
+    elif len(small) > 1:
+        joined = use_all_cores(rows)
     steps = 0
     for lookup in small:
         joined = _join_small(joined, lookup)

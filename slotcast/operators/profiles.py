@@ -111,6 +111,26 @@ def demand_quantiles(
     return groups.selectExpr(*keys, "n_rows", *quantiles)
 
 
+def feature_drift(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature: its mean and deviation on the 'refit' and on the 'test' rows of a matrix.
+
+    ``shift`` is the difference of the means in refit deviations; null for a constant feature.
+    """
+    sides = ("refit", "test")
+    measures = [
+        F.expr(f"{aggregate}(value) FILTER (WHERE usage = '{side}') AS {side}_{name}")
+        for side in sides
+        for name, aggregate in (("mean", "avg"), ("std", "stddev_pop"))
+    ]
+    return (
+        matrix.where(F.col("usage").isin(*sides))
+        .unpivot("usage", list(features), "feature", "value")
+        .groupBy("feature")
+        .agg(*measures)
+        .withColumn("shift", F.expr("try_divide(test_mean - refit_mean, refit_std)"))
+    )
+
+
 def _one_pass_report(frame: DataFrame, rows: Sequence[Column]) -> DataFrame:
     """One output row per struct of aggregates, even if ``frame`` is empty."""
     return frame.agg(F.array(*rows).alias("report")).select(F.inline("report"))

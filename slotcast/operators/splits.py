@@ -20,6 +20,8 @@ DAY_FOLDS = 2
 
 # Up to this many groups of one size are ranked without looking for a way to split them.
 FEW_GROUPS = 10_000
+# A plan of up to this many turns, some 10 MB, is broadcast.
+BROADCAST_TURNS = 100_000
 
 
 class Turn(NamedTuple):
@@ -47,11 +49,11 @@ def balanced_folds(
     if n_groups < min_groups:
         raise DataCheckError(f"folds need {min_groups} or more values of {key}, found {n_groups}")
 
-    turns = small_frame(
-        readings.sparkSession,
-        plan_turns(histogram.items(), n_folds),
-        "turn_size bigint, first bigint, last bigint, folds array<int>",
-    )
+    plan = list(plan_turns(histogram.items(), n_folds))
+    schema = "turn_size bigint, first bigint, last bigint, folds array<int>"
+    turns = small_frame(readings.sparkSession, plan, schema)
+    if len(plan) <= BROADCAST_TURNS:
+        turns = F.broadcast(turns)
     few = max(histogram.values(), default=0) <= FEW_GROUPS
     ranked = running_totals(groups, ["size"], key, F.lit(1), small_groups=few)
     in_turn = F.expr("size = turn_size AND running_total >= first AND running_total <= last")

@@ -108,23 +108,16 @@ def _cut_hot_groups(
     ordinary = marked.where(F.isnull(PIECES)).drop(PIECES)
     crowded = marked.where(F.isnotnull(PIECES)).drop(PIECES)
 
-    place = F.struct(*keys, *order)
+    placed = crowded.withColumn("_place", F.struct(F.xxhash64(*keys), *order))
     stride = hot.piece_rows // CHUNKS_PER_PIECE
-    starts_chunk = F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0
-    cuts = crowded.where(starts_chunk).agg(F.sort_array(F.collect_list(place)))
-    n_cuts = CHUNKS_PER_PIECE * sum(hot.pieces.values())
-    chunked = crowded.withColumns({"_cuts": cuts.scalar(), "_place": place}).withColumn(
-        "_chunk", _count_up_to(F.col("_cuts"), F.col("_place"), 2 * n_cuts)
-    )
+    starts = placed.where(f"pmod(xxhash64(_place), {stride}) = 0")
+    cuts = starts.agg(F.sort_array(F.collect_list("_place"))).scalar()
+
+    # A binary search for the number of cuts up to the row, unrolled so that it is compiled.
+    chunked = placed.withColumns({"_cuts": cuts, "_chunk": F.lit(0)})
+    most_cuts = 2 * CHUNKS_PER_PIECE * sum(hot.pieces.values())
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = f"_chunk + {2**bit}"
+        step = f"if(try_element_at(_cuts, {further}) <= _place, {further}, _chunk)"
+        chunked = chunked.withColumn("_chunk", F.expr(step))
     return ordinary, chunked.drop("_cuts", "_place")
-
-
-def _count_up_to(sorted_values: Column, value: Column, max_size: int) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.lit([2**bit for bit in reversed(range(max_size.bit_length()))])
-
-    def advance(count: Column, step: Column) -> Column:
-        reached = F.try_element_at(sorted_values, count + step) <= value
-        return F.when(reached, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.errors import DataCheckError
-from slotcast.frames import named, split_generated_code, use_all_cores
+from slotcast.frames import named, split_generated_code
 from slotcast.functions.attributes import attribute_features
 from slotcast.functions.clock import time_features
 from slotcast.functions.numbers import to_target
@@ -194,7 +194,7 @@ class HistoryFeatures:
     def matrix(self, readings: DataFrame) -> DataFrame:
         """The readings' features by ``row_id`` and ``day_no``."""
         enriched = enrich(
-            prepare(use_all_cores(readings)),
+            prepare(readings),
             Fills(self.folder / "fills").global_defaults(),
             PreviousDay(self.folder / "previous_day").lags_and_rolling(),
         )
@@ -211,7 +211,7 @@ def _filled_rows(
     fits = [lambda: defaults(Fills.fit(prepare(train)))]
     if folds:
         fits.append(lambda: folds(train, "own_fold"))
-    rows = prepare(use_all_cores(with_origin(train, test)))
+    rows = prepare(with_origin(train, test))
     filled = enrich(rows, *concurrently(train.sparkSession, fits))
     return materialize(filled.drop("time_text", "temperature_from"), "filled")
 

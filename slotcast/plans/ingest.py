@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.frames import union_all
+from slotcast.frames import union_all, use_all_cores
 from slotcast.functions.validity import OK
 from slotcast.operators.readings import latest_day
 from slotcast.session import concurrently
@@ -45,16 +45,20 @@ class Load:
 
 def load_train_files(files: DataFrame, folder: Folder) -> Load:
     """Load the files of kind 'train' into ``folder``, unless that load has been done."""
-    checked = check_headers(files.where("file_kind = 'train'"))
+    checked = _checked(files, "train")
     return _publish(checked, parse_train_files(checked), TRAIN_COLUMNS, folder)
 
 
 def load_test_files(files: DataFrame, train: DataFrame, folder: Folder) -> Load:
     """The same for kind 'test'. Files without a day column are for the day after ``train``."""
-    checked = check_headers(files.where("file_kind = 'test'"))
+    checked = _checked(files, "test")
     return _publish(checked, parse_test_files(checked, latest_day(train) + 1), TEST_COLUMNS, folder)
 
 
+def _checked(files: DataFrame, kind: str) -> DataFrame:
+    return check_headers(use_all_cores(files.where(F.col("file_kind") == kind), "file_id"))
+
+
 def _publish(checked: DataFrame, lines: DataFrame, values: Collection[str], folder: Folder) -> Load:
     def fill(staging: Folder) -> None:
         is_ok = F.col("status") == OK

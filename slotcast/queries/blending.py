@@ -28,6 +28,16 @@ def fold_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_log.model_predictions(scores).join(test_ids, "past_id")
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's test forecast with a 90% interval, sized by the model's validation errors."""
+    rows, scores = _past_run(spark, data_dir)
+    predictions = score_log.model_predictions(scores).select("past_id", "model_name", "prediction")
+    stored = materialize(predictions, "predictions")
+    margins = score_log.error_margins(rows.where(IS_LABELLED), stored)
+    for_test = stored.join(rows.where(IS_TEST), "past_id", "left_semi")
+    return score_log.with_intervals(for_test, margins)
+
+
 def r2_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's out-of-fold accuracy overall and per fold, which shows how stable it is."""
     rows, scores = _past_run(spark, data_dir)

@@ -82,6 +82,20 @@ FOLD_AVERAGES = _on_scores("""
     WHERE past_id IN (SELECT past_id FROM past_rows WHERE split_name = 'test')
 """)
 
+PREDICTION_INTERVALS = _on_scores(
+    """
+    SELECT past_id, model_name, prediction, greatest(prediction - coalesce(margin, 1), 0) AS low,
+           least(prediction + coalesce(margin, 1), 1) AS high
+    FROM by_model LEFT JOIN margins USING (model_name)
+    WHERE past_id IN (SELECT past_id FROM past_rows WHERE split_name = 'test')
+    """,
+    margins="""
+        SELECT model_name,
+               list_sort(list(abs(prediction - demand)))[ceil((count(*) + 1) * 0.9)::INT] AS margin
+        FROM by_model JOIN actuals USING (past_id) GROUP BY model_name
+    """,
+)
+
 FOLD_ACCURACY = _on_scores(
     f"""
     SELECT model_name, overall, fold_no, count(*) AS n_cases, {r2(clip("(exp(x) - 1)"))} AS r2,

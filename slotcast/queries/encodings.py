@@ -23,7 +23,7 @@ from slotcast.operators.key_sets import (
 )
 from slotcast.operators.key_statistics import KeyStatistics, key_moments, summarize
 from slotcast.operators.lookups import enrich
-from slotcast.operators.splits import CELL_FOLDS, DAY_FOLDS, cell_folds, day_folds, other_folds
+from slotcast.operators.splits import CELL_FOLDS, DAY_FOLDS, balanced_folds, cell_folds, other_folds
 from slotcast.plans.features import PLAIN_ENCODINGS, SMOOTHED_ENCODINGS
 from slotcast.queries.data import ROW_KEY, prepared_rows, prepared_test, prepared_train
 from slotcast.sources.scratch import materialize
@@ -60,7 +60,7 @@ def encode_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each train row as a validation row: from the day fold that it is not in."""
     train = prepared_train(spark, data_dir)
-    folded = enrich(train, day_folds(train, "own_fold"))
+    folded = enrich(train, balanced_folds(train, "day_no", DAY_FOLDS, "own_fold"))
     rows = folded.withColumnRenamed("own_fold", "fold_no")
     encoded = enrich(rows, fold_encoding(folded, DAY_FOLDS))
     return encoded.select("row_id", "fold_no", *PLAIN_ENCODINGS)

@@ -71,6 +71,11 @@ def lag_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag_audits.leakage_audit(prepared_train(spark, data_dir), prepared_test(spark, data_dir))
 
 
+def lag_offset_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which previous-day offsets, up to four hours, tell enough to be worth a feature."""
+    return lag_audits.offset_correlations(prepared_train(spark, data_dir))
+
+
 def naive_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily accuracy of four forecasts that need no model, to measure a model against."""
     return naive_forecast_errors(prepared_train(spark, data_dir))

@@ -142,6 +142,16 @@ LEAKAGE_AUDIT = on_readings(
     """,
 )
 
+OFFSET_CORRELATIONS = on_readings(f"""
+    SELECT r.slot - s.slot AS slot_offset, count(*) AS n_rows,
+           nullif(corr(r.demand, s.mean), 'NaN') AS correlation,
+           count(*) / (SELECT count(*) FROM train) AS coverage
+    FROM train r
+    JOIN (SELECT geohash, day_no, slot, avg(demand) AS mean FROM train GROUP BY ALL) s
+      ON s.geohash = r.geohash AND {_YESTERDAY} AND r.slot - s.slot BETWEEN 0 AND 16
+    GROUP BY slot_offset
+""")
+
 NAIVE_FORECAST_ERRORS = on_readings(
     union(
         f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotcast.operators.profiles import feature_drift
 from slotcast.operators.splits import Holdout
 from slotcast.plans import features
 from slotcast.queries.data import train_and_test
@@ -28,3 +29,8 @@ def features_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
     """57 features for learning from history, validating on the last day, refitting and testing."""
     train, test = train_and_test(spark, data_dir)
     return features.temporal_matrix(train, test, Holdout.of(train)).drop("demand")
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which of the 57 features look different on test than on the rows the models learn."""
+    return feature_drift(features_temporal(spark, data_dir), features.TEMPORAL_FEATURES)

@@ -99,3 +99,14 @@ TEMPORAL_MATRIX = _on_filled(
     newest=f"SELECT * FROM filled_train WHERE day_no = {LAST_DAY}",
     rolled=lags_sql.rolled("train"),
 )
+
+FEATURE_DRIFT = f"""
+    SELECT feature,
+           avg(x) FILTER (usage = 'refit') AS refit_mean,
+           stddev_pop(x) FILTER (usage = 'refit') AS refit_std,
+           avg(x) FILTER (usage = 'test') AS test_mean,
+           stddev_pop(x) FILTER (usage = 'test') AS test_std,
+           (test_mean - refit_mean) / nullif(refit_std, 0) AS shift
+    FROM ({TEMPORAL_MATRIX}) UNPIVOT (x FOR feature IN ({", ".join(_TEMPORAL.split())}))
+    GROUP BY feature
+"""

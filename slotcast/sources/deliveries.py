@@ -36,16 +36,16 @@ def check_headers(files: DataFrame) -> DataFrame:
     in_test = [name for name in known if name not in _OPTIONAL_IN_TEST]
     required = F.when(is_test, F.lit(in_test)).otherwise(F.lit(known))
     names = F.col("names")
-    known_names = F.filter(names, lambda name: name.isin(known))
-    absent = F.filter(required, lambda name: ~F.array_contains(names, name))
+    n_known = F.size(F.filter(names, lambda name: name.isin(known)))
+    first_line = F.substring_index(F.substring_index("csv_text", "\r\n", 1), "\n", 1)
     verdict = {
         "n_columns": F.size(names),
-        "missing_names": F.array_join(absent, ","),
-        "has_repeats": F.size(known_names) > F.size(F.array_distinct(known_names)),
+        "missing_names": F.array_join(F.array_except(required, names), ","),
+        "has_repeats": n_known > F.size(F.array_intersect(names, F.lit(known))),
         "leaks_demand": is_test & F.array_contains(names, CSV_NAMES["demand"]),
     }
     return (
-        files.withColumn("header", F.split("csv_text", _LINE_END, 2)[0])
+        files.withColumn("header", first_line)
         .withColumn("names", F.expr("if(header <> '', split(header, ','), array())"))
         .withColumns(verdict)
         .withColumn("passed", F.expr("missing_names = '' AND NOT has_repeats AND NOT leaks_demand"))

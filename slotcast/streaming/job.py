@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slotcast.session import apply_defaults
+from slotcast.session import with_defaults
 from slotcast.sources.batches import KeyedTable
 from slotcast.sources.folders import Folder
 from slotcast.sources.tables import TABLE_COLUMNS, schema_text
@@ -23,6 +23,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
@@ -93,16 +94,19 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Run a batch ``every`` interval, or else just until caught up."""
-        apply_defaults(self.folder.spark, STATE_SETTINGS)
+        planned = self.plan(*streams)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.plan(*streams)
-            .writeStream.outputMode(self.output_mode)
+        writer = (
+            planned.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
-            .start()
         )
+        # State partitions are never coalesced, so their number should follow the cluster's size.
+        spark = planned.sparkSession
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with with_defaults(spark, STATE_SETTINGS | partitions):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

@@ -40,6 +40,7 @@ SQL_OF = {
     matrices.features_cell_folds: matrices_sql.CELL_FOLD_MATRIX,
     matrices.features_day_folds: matrices_sql.DAY_FOLD_MATRIX,
     matrices.features_temporal: matrices_sql.TEMPORAL_MATRIX,
+    matrices.feature_drift_report: matrices_sql.FEATURE_DRIFT,
     ingestion.csv_header_check: ingestion_sql.HEADER_VERDICTS,
     ingestion.ingest_train_csv: ingestion_sql.TRAIN_LINES,
     ingestion.ingest_test_csv: ingestion_sql.TEST_LINES,
@@ -75,8 +76,10 @@ SQL_OF = {
     lags.rolling_previous_day: lags_sql.PREVIOUS_DAY_ROLLING,
     lags.lag_matches_expanded: lags_sql.PREVIOUS_DAY_MATCHES,
     lags.lag_leakage_audit: lags_sql.LEAKAGE_AUDIT,
+    lags.lag_offset_correlation: lags_sql.OFFSET_CORRELATIONS,
     lags.naive_forecast_backtest: lags_sql.NAIVE_FORECAST_ERRORS,
     blending.fold_average_forecast: blending_sql.FOLD_AVERAGES,
+    blending.forecast_intervals: blending_sql.PREDICTION_INTERVALS,
     blending.r2_by_fold: blending_sql.FOLD_ACCURACY,
     blending.error_by_segment: blending_sql.SEGMENT_ERRORS,
     blending.blend_two_grid: blending_sql.TWO_MODEL_GRID,
@@ -102,7 +105,7 @@ NEED_TWO_DAYS = (
     matrices.features_temporal,
     splits.folds_by_day,
     splits.temporal_holdout,
-    encodings.encode_out_of_fold,
+    matrices.feature_drift_report,
 )
 DEFINED_WITHOUT_ROWS = (
     matrices.features_baseline,
