@@ -26,7 +26,9 @@ DEFAULT_CATEGORIES = {"road_type": "Residential", "weather": "Sunny"}
 # Up to this many distinct values in a column, no group's value counts need splitting.
 FEW_VALUES = 10_000
 
-_GROUP = ("attribute", "grain", "geohash", "hour")
+_LABELS = ("attribute", "grain", "geohash", "hour")
+# Sorting is fastest with the most varied column first.
+_GROUP = ("geohash", "hour", "grain", "attribute")
 _GRAIN_KEYS = {"geo_hour": "geohash, hour", "geo": "geohash, -1", "global": "'', -1"}
 
 
@@ -50,7 +52,7 @@ def typical_values(
         else:
             medians = group_median_approx(values, _GROUP, "value")
         parts.append(medians.withColumn("mode_value", F.lit(None).cast("string")))
-    return union_all(parts).select(*_GROUP, "mode_value", "median_value", "n_values")
+    return union_all(parts).select(*_LABELS, "mode_value", "median_value", "n_values")
 
 
 @dataclass(frozen=True)
@@ -134,7 +136,7 @@ def _stack_grains(train: DataFrame, grains: Mapping[str, Sequence[str]]) -> Data
         for attribute in grains
         for grain in grains[attribute]
     ]
-    names = ", ".join([*_GROUP, "value"])
+    names = ", ".join([*_LABELS, "value"])
     return use_all_cores(train).selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({names})")
 
 

@@ -18,6 +18,7 @@ from slotcast.operators.key_sets import GEO, GEO_SLOT, OVERALL, SLOT, KeySet
 from slotcast.operators.key_statistics import (
     COMPLETE_KEY,
     KEY,
+    days_of_key,
     key_moments,
     stack_keys,
     sum_of_earlier_days,
@@ -108,7 +109,7 @@ def naive_forecast_errors(train: DataFrame) -> DataFrame:
     Rows that a method cannot serve get the mean of all earlier rows, and count as ``n_fallback``.
     """
     by_day = key_moments(train, (GEO_SLOT, GEO, SLOT, OVERALL), ["day_no"])
-    days = Window.partitionBy(*KEY).orderBy("day_no")
+    days = days_of_key()
     was_seen_yesterday = F.lag("day_no").over(days) == F.col("day_no") - 1
     with_means = by_day.withColumns(
         {

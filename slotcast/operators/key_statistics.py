@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slotcast.frames import union_all
@@ -72,10 +72,13 @@ def summarize(moments_table: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def days_of_key() -> WindowSpec:
+    """A key's rows in `key_moments` by day, which are one per day, in order."""
+    return Window.partitionBy("key_text", "key_number", "key_set").orderBy("day_no")
+
+
 def sum_of_earlier_days(column: str) -> Column:
-    """On `key_moments` by day, which has one row per key and day: the sum over earlier days."""
-    by_day = Window.partitionBy(*KEY).orderBy("day_no")
-    return F.sum(column).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    return F.sum(column).over(days_of_key().rowsBetween(Window.unboundedPreceding, -1))
 
 
 @dataclass(frozen=True)
@@ -134,7 +137,7 @@ class KeyStatistics:
                 )
         placed = summary.selectExpr("*", f"CASE key_set {' '.join(places)} END AS place")
         wanted = placed.where(F.col("key_set").isin([key_set.name for key_set in key_sets]))
-        keys = ["place.family", *scope, "key_text", "place.key_number"]
+        keys = ["key_text", "place.key_number", *scope, "place.family"]
         table = pack(wanted, keys, "place.item", ("n_rows", "demand_mean", "demand_std"))
         return cls(store(table, "statistics", ["family"], folder), key_sets, scope)
 
@@ -147,11 +150,10 @@ class KeyStatistics:
         lookups = []
         for family in _families(self.key_sets):
             first = family[0]
-            keys = same_names(*self.scope)
-            if first.text:
-                keys["key_text"] = first.text_sql
+            keys = {"key_text": first.text_sql} if first.text else {}
             if not _packs(first):
                 keys["key_number"] = first.number_sql
+            keys |= same_names(*self.scope)
             picks = {}
             for name, (key_set, field) in wanted.items():
                 if key_set in family:

@@ -159,7 +159,7 @@ def _store_profiles(
 
     Every offset and rolling value is then read from the same entry, with one join in all.
     """
-    keys = [*scope, "geohash"]
+    keys = ["geohash", *scope]
     names = ["demand", *(statistic.name for statistic in statistics)]
     means = [F.expr(f"avg({name}) AS {name}") for name in names]
     profiles = union_all(
@@ -174,7 +174,7 @@ def _profile_lookup(
 ) -> Lookup:
     picks = {f"_lag_{k}": unpack_sql(f"slot - {k}", "demand") for k in offsets}
     picks |= {f"_{each.name}": unpack_sql("slot", each.name) for each in rolling}
-    return Lookup.stored(profiles, {**route, "geohash": "geohash"}, picks)
+    return Lookup.stored(profiles, {"geohash": "geohash", **route}, picks)
 
 
 def _with_fallback(profiles: Lookup, means: KeyStatistics, columns: dict[str, str]) -> Enrichment:
