@@ -8,7 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.frames import small_frame
+from slotcast.frames import small_frame, use_all_cores
 from slotcast.functions.clock import SLOTS_PER_DAY
 from slotcast.functions.numbers import to_target
 from slotcast.operators.encoding import SMOOTHING_ROWS
@@ -36,7 +36,7 @@ def joint_effects(train: DataFrame, penalty: float = SMOOTHING_ROWS) -> DataFram
         ),
         "cell_totals",
     )
-    mean, slot_rows, slot_effects = _solve_slots(cells, penalty)
+    mean, slot_rows, slot_effects = _solve_slots(use_all_cores(cells, "geohash"), penalty)
 
     effect_of = F.lit(slot_effects.tolist())
     explained = F.aggregate(

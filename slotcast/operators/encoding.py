@@ -18,7 +18,7 @@ from slotcast.operators.key_statistics import (
     COMPLETE_KEY,
     KEY,
     KeyStatistics,
-    key_moments,
+    key_moment_parts,
     sum_of_earlier_days,
 )
 from slotcast.operators.lookups import Enrichment, Lookup
@@ -89,16 +89,17 @@ def past_day_statistics(rows: DataFrame, key_sets: Sequence[KeySet]) -> KeyStati
     Rows without demand add nothing but do get their entry, so pass the rows to encode as well.
     Deviations are not carried forward.
     """
-    by_day = key_moments(rows, key_sets, ["day_no"]).where(COMPLETE_KEY)
     n_rows = sum_of_earlier_days("n_rows")
-    earlier = by_day.select(
-        "day_no",
-        *KEY,
+    earlier = (
         n_rows.alias("n_rows"),
         F.try_divide(sum_of_earlier_days("demand_sum"), n_rows).alias("demand_mean"),
         F.lit(None).cast("double").alias("demand_std"),
     )
-    return KeyStatistics.from_summary(earlier.where("n_rows > 0"), key_sets, ["day_no"])
+    summaries = [
+        by_day.where(COMPLETE_KEY).select("day_no", *KEY, *earlier).where("n_rows > 0")
+        for by_day in key_moment_parts(rows, key_sets, ["day_no"])
+    ]
+    return KeyStatistics.from_summaries(summaries, key_sets, ["day_no"])
 
 
 def area_backoff(train: DataFrame) -> Enrichment:

@@ -11,16 +11,15 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotcast.frames import small_frame
+from slotcast.frames import small_frame, union_all
 from slotcast.functions import metrics, moments
 from slotcast.operators.encoding import smoothed_mean_sql
 from slotcast.operators.key_sets import GEO, GEO_SLOT, OVERALL, SLOT, KeySet
 from slotcast.operators.key_statistics import (
     COMPLETE_KEY,
-    KEY,
+    aggregate_by_key,
     days_of_key,
     key_moments,
-    stack_keys,
     sum_of_earlier_days,
 )
 from slotcast.operators.readings import latest_day, on_day
@@ -51,7 +50,7 @@ def unseen_keys(rows: DataFrame, key_sets: Sequence[KeySet]) -> DataFrame:
     origins = ("train", "test")
     counts = [F.expr(f"count_if(origin = '{origin}') AS {origin}") for origin in origins]
     sums = [F.sum(origin).alias(origin) for origin in origins]
-    by_key = stack_keys(rows, key_sets, counts).groupBy(*KEY).agg(*sums)
+    by_key = union_all(aggregate_by_key(rows, key_sets, counts, sums))
     unseen = f"{COMPLETE_KEY} AND train = 0"
     report = by_key.groupBy("key_set").agg(
         F.expr("sum(test) AS test_rows"),
@@ -74,12 +73,8 @@ def smoothing_errors(
     )
     history = [F.count("history").alias("history_rows"), F.sum("history").alias("history_sum")]
     merged = [F.sum(name).alias(name) for name in ("history_rows", "history_sum")]
-    by_key = (
-        stack_keys(sides, key_sets, [*history, *moments.of_readings()])
-        .groupBy(*KEY)
-        .agg(*merged, *moments.merged())
-        .where("n_rows > 0")
-    )
+    aggregates, merges = history + moments.of_readings(), merged + moments.merged()
+    by_key = union_all(aggregate_by_key(sides, key_sets, aggregates, merges)).where("n_rows > 0")
 
     known_rows = f"if({COMPLETE_KEY}, history_rows, 0)"
     prediction = F.expr(smoothed_mean_sql("history_sum", known_rows, "overall_mean", "strength"))

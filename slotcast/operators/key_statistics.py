@@ -15,44 +15,69 @@ from pyspark.sql import functions as F
 
 from slotcast.frames import union_all
 from slotcast.functions import moments
-from slotcast.operators.key_sets import KeySet
+from slotcast.operators.key_sets import GEO, KeySet
 from slotcast.operators.lookups import Lookup, same_names
 from slotcast.operators.packing import pack, unpack_sql
 from slotcast.sources.folders import Folder
 from slotcast.sources.scratch import store
 
 KEY = ("key_set", "key_text", "key_number")
+FIELDS = ("n_rows", "demand_mean", "demand_std")
 COMPLETE_KEY = "key_text IS NOT NULL AND key_number IS NOT NULL"
 
 
-def stack_keys(
+def aggregate_by_key(
     readings: DataFrame,
     key_sets: Sequence[KeySet],
     aggregates: Sequence[Column],
+    merges: Sequence[Column],
     scope: Sequence[str] = (),
-) -> DataFrame:
-    """Partial ``aggregates``, labelled with the `KEY` they add to under each key set.
+) -> list[DataFrame]:
+    """``aggregates`` for every `KEY` that occurs, given the ``merges`` that combine their results.
 
-    Readings are first reduced to two fine grains, one for the keys made from the geohash and one
-    for the rest. Only those far fewer rows are repeated for each key set.
+    Readings are reduced to two fine grains, and only those far fewer rows are repeated for each
+    key set. The keys within a cell, which are nearly all keys, come back as a part of their own.
+    It is partitioned by cell, so further work per key or per cell needs no shuffle.
     """
-    by_place = [key_set for key_set in key_sets if "geohash" in key_set.columns]
-    others = [key_set for key_set in key_sets if key_set not in by_place]
-    parts = []
-    for family in filter(None, (by_place, others)):
+
+    def reduced(family: Sequence[KeySet]) -> DataFrame:
         grain = sorted({column for key_set in family for column in key_set.columns})
+        return readings.groupBy(*grain, *scope).agg(*aggregates)
+
+    def labelled(fine: DataFrame, family: Sequence[KeySet]) -> DataFrame:
         keys = ", ".join(f"'{each.name}', {each.text_sql}, {each.number_sql}" for each in family)
-        fine = readings.groupBy(*scope, *grain).agg(*aggregates)
-        stacked = fine.selectExpr("*", f"stack({len(family)}, {keys}) AS ({', '.join(KEY)})")
-        parts.append(stacked.drop(*grain))
-    return union_all(parts)
+        return fine.selectExpr("*", f"stack({len(family)}, {keys}) AS ({', '.join(KEY)})")
+
+    by_place = [key_set for key_set in key_sets if "geohash" in key_set.columns]
+    in_cell = [key_set for key_set in by_place if key_set.text == GEO.text]
+    areas = [key_set for key_set in by_place if key_set not in in_cell and not key_set.number]
+    others = [key_set for key_set in key_sets if key_set not in in_cell + areas]
+
+    parts, coarse = [], [labelled(reduced(others), others)] if others else []
+    if in_cell:
+        cells = reduced(in_cell).where("geohash IS NOT NULL")
+        by_cell = labelled(cells.repartition("geohash"), in_cell)
+        parts.append(by_cell.withColumn("key_text", F.col("geohash")))
+    if areas:
+        totals = cells.groupBy("geohash", *scope).agg(*merges) if in_cell else reduced(areas)
+        coarse.append(labelled(totals, areas))
+    if coarse:
+        parts.append(union_all(coarse))
+    return [part.groupBy(*scope, *KEY).agg(*merges) for part in parts]
+
+
+def key_moment_parts(
+    readings: DataFrame, key_sets: Sequence[KeySet], scope: Sequence[str] = ()
+) -> list[DataFrame]:
+    """`key_moments`, as the parts that `aggregate_by_key` returns."""
+    return aggregate_by_key(readings, key_sets, moments.of_readings(), moments.merged(), scope)
 
 
 def key_moments(
     readings: DataFrame, key_sets: Sequence[KeySet], scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The demand moments of every key that occurs, keys with a null member included."""
-    return merge_moments(stack_keys(readings, key_sets, moments.of_readings(), scope), scope)
+    """The demand moments of every key that occurs, keys with a missing attribute included."""
+    return union_all(key_moment_parts(readings, key_sets, scope))
 
 
 def merge_moments(parts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -102,8 +127,8 @@ class KeyStatistics:
         scope: Sequence[str] = (),
         folder: Folder | None = None,
     ) -> KeyStatistics:
-        summary = summarize(key_moments(readings, key_sets, scope), scope)
-        return cls.from_summary(summary, key_sets, scope, folder)
+        parts = [summarize(part, scope) for part in key_moment_parts(readings, key_sets, scope)]
+        return cls.from_summaries(parts, key_sets, scope, folder)
 
     @classmethod
     def pooled(
@@ -114,19 +139,21 @@ class KeyStatistics:
         The column ``part`` divides the readings, and ``serves`` lists the values of ``scope`` whose
         source includes a part. Readings are aggregated once; only their moments are repeated.
         """
-        by_part = key_moments(readings, key_sets, [part])
-        by_scope = merge_moments(by_part.withColumn(scope, F.explode(serves)), [scope])
-        return cls.from_summary(summarize(by_scope, [scope]), key_sets, [scope])
+        summaries = [
+            summarize(merge_moments(own.withColumn(scope, F.explode(serves)), [scope]), [scope])
+            for own in key_moment_parts(readings, key_sets, [part])
+        ]
+        return cls.from_summaries(summaries, key_sets, [scope])
 
     @classmethod
-    def from_summary(
+    def from_summaries(
         cls,
-        summary: DataFrame,
+        summaries: Sequence[DataFrame],
         key_sets: Sequence[KeySet],
         scope: Sequence[str] = (),
         folder: Folder | None = None,
     ) -> KeyStatistics:
-        """Pack the given key sets of a `summarize` table."""
+        """Pack ``key_sets`` from `summarize` tables. Those that share an entry share a table."""
         places = []
         for family in _families(key_sets):
             for key_set in family:
@@ -135,16 +162,19 @@ class KeyStatistics:
                     f"WHEN '{key_set.name}' THEN struct('{family[0].name}' AS family,"
                     f" {apart} AS key_number, {_position_sql(family, key_set, packed)} AS item)"
                 )
-        placed = summary.selectExpr("*", f"CASE key_set {' '.join(places)} END AS place")
-        wanted = placed.where(F.col("key_set").isin([key_set.name for key_set in key_sets]))
+        place = F.expr(f"CASE key_set {' '.join(places)} END")
+        wanted = F.col("key_set").isin([key_set.name for key_set in key_sets])
         keys = ["key_text", "place.key_number", *scope, "place.family"]
-        table = pack(wanted, keys, "place.item", ("n_rows", "demand_mean", "demand_std"))
+        table = union_all(
+            pack(summary.where(wanted).withColumn("place", place), keys, "place.item", FIELDS)
+            for summary in summaries
+        )
         return cls(store(table, "statistics", ["family"], folder), key_sets, scope)
 
     def lookups(self, wanted: Mapping[str, tuple[KeySet, str]]) -> list[Lookup]:
-        """Lookups that pick, by the ``wanted`` names, a field of the row's key in a key set.
+        """Lookups that pick, by the ``wanted`` names, one of the `FIELDS` for a key set each.
 
-        The fields are ``n_rows``, ``demand_mean`` and ``demand_std``, null for an unseen key.
+        All of them are null for a row whose key is unseen.
         """
         table = self.folder.read_table()
         lookups = []

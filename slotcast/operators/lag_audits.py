@@ -93,7 +93,8 @@ def offset_correlations(train: DataFrame, offsets: Sequence[int] = range(17)) ->
 
     The correlation is null where either side is constant. An offset that no row has is left out.
     """
-    lagged = enrich(train, PreviousDay.fit(train, lags=False, rolling=False).unfilled_lags(offsets))
+    history = PreviousDay.fit(train, fallbacks=False, rolling=False)
+    lagged = enrich(train, history.unfilled_lags(offsets))
     stacked = ", ".join(f"{offset}, lag_{offset}" for offset in offsets)
     pairs = lagged.selectExpr("demand", f"stack({len(offsets)}, {stacked}) AS (slot_offset, lag)")
     correlation = "try_divide(covar_pop(demand, lag), stddev_pop(demand) * stddev_pop(lag))"

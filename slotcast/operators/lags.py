@@ -68,7 +68,7 @@ def row_day_lags(train: DataFrame, reference_day: int = REFERENCE_DAY) -> Enrich
     def fit_fallback() -> KeyStatistics:
         means = key_moments(on_day(train, reference_day), [GEO, SLOT])
         summary = summarize(means.unionByName(key_moments(train, [OVERALL])))
-        return KeyStatistics.from_summary(summary, FALLBACK_KEY_SETS)
+        return KeyStatistics.from_summaries([summary], FALLBACK_KEY_SETS)
 
     profiles, fallback = concurrently(train.sparkSession, [store_profiles, fit_fallback])
     route = {"for_reference_day": f"day_no = {reference_day}"}
@@ -83,13 +83,17 @@ class PreviousDay:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, folder: Folder | None = None, lags: bool = True, rolling: bool = True
+        cls,
+        train: DataFrame,
+        folder: Folder | None = None,
+        fallbacks: bool = True,
+        rolling: bool = True,
     ) -> PreviousDay:
-        """Store what `lags` and `rolling` need, or what just one of them does."""
+        """Store each cell's days. Leave out the ``fallbacks`` or ``rolling`` values if unneeded."""
         folder = folder or scratch_folder(train.sparkSession, "previous_day")
         statistics = ALL_ROLLING if rolling else ()
         fits = [lambda: _store_profiles(train, ["day_no"], statistics, folder / "profiles")]
-        if lags:
+        if fallbacks:
             fits.append(lambda: KeyStatistics.fit(train, FALLBACK_KEY_SETS, (), folder / "means"))
         concurrently(train.sparkSession, fits)
         return cls(folder)

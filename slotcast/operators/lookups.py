@@ -63,11 +63,11 @@ def same_names(*columns: str) -> dict[str, str]:
     return {column: column for column in columns}
 
 
-def enrich(rows: DataFrame, *enrichments: Enrichment) -> DataFrame:
+def enrich(rows: DataFrame, *enrichments: Enrichment, row_id: str = "row_id") -> DataFrame:
     """Add the enrichments' columns to ``rows``, replacing stale columns of the same name.
 
-    Rows are neither dropped nor multiplied. They need a ``row_id``, from which salts are derived
-    so that a retried task sends every row to the same place again.
+    Rows are neither dropped nor multiplied. Salts are derived from the column ``row_id``, so
+    that a retried task sends every row to the same place again.
     """
     lookups = [lookup for enrichment in enrichments for lookup in enrichment.lookups]
     limit = broadcast_limit(rows.sparkSession)
@@ -83,9 +83,9 @@ def enrich(rows: DataFrame, *enrichments: Enrichment) -> DataFrame:
     if large:
         hot = find_hot_keys(rows, *large)
         for key, sharing_key in large.items():
-            joined = _join_salted(joined, key, sharing_key, hot)
+            joined = _join_salted(joined, key, sharing_key, hot, row_id)
     elif len(small) > 1:
-        joined = use_all_cores(rows)
+        joined = use_all_cores(rows, row_id)
     steps = 0
     for lookup in small:
         joined = _join_small(joined, lookup)
@@ -101,12 +101,15 @@ def enrich(rows: DataFrame, *enrichments: Enrichment) -> DataFrame:
     return joined.selectExpr("*", *named(helpers)).selectExpr(*kept, *named(columns))
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Mapping[str, str], row_id: str = "row_id"
+) -> DataFrame:
     """Left-join the other columns of ``table``, which has one row per key, to ``rows``."""
     values = [name for name in table.columns if name not in keys]
     folder = store(table.select(*keys, F.struct(*values).alias("entry")), "lookup")
     lookup = Lookup.stored(folder, keys, {"_found": "entry"})
-    return enrich(rows, Enrichment([lookup], {name: f"_found.{name}" for name in values}))
+    columns = {name: f"_found.{name}" for name in values}
+    return enrich(rows, Enrichment([lookup], columns), row_id=row_id)
 
 
 def _join_small(rows: DataFrame, lookup: Lookup) -> DataFrame:
@@ -117,14 +120,14 @@ def _join_small(rows: DataFrame, lookup: Lookup) -> DataFrame:
 
 
 def _join_salted(
-    rows: DataFrame, key: Sequence[str], lookups: Sequence[Lookup], hot: HotKeys
+    rows: DataFrame, key: Sequence[str], lookups: Sequence[Lookup], hot: HotKeys, row_id: str
 ) -> DataFrame:
     """Join lookups that share a key, with one copy of a hot key's entry for each of its salts."""
     if not hot:
         for lookup in lookups:
             rows = _join(rows, _keyed_table(lookup), lookup)
         return rows
-    salt = F.expr(f"int(pmod(xxhash64(row_id), coalesce({PIECES}, 1)))")
+    salt = F.expr(f"int(pmod(xxhash64({row_id}), coalesce({PIECES}, 1)))")
     every_salt = F.expr(f"explode(sequence(0, coalesce({PIECES}, 1) - 1))")
     rows = hot.mark(rows, key).withColumn("_salt", salt).drop(PIECES)
     for lookup in lookups:

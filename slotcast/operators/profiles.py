@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.clock import SLOTS_PER_DAY
+from slotcast.functions.numbers import to_target
 from slotcast.operators.readings import POSITION, latest_day
 
 # An approximate quantile is off by at most one in this many ranks.
@@ -42,7 +43,7 @@ def holdout_profile(train: DataFrame) -> DataFrame:
         values = (f"{sql} FILTER (WHERE {member}) AS {name}" for name, sql in measures.items())
         return F.expr(f"struct('{subset}' AS subset, {', '.join(values)})")
 
-    rows = train.withColumns({"target": F.log1p("demand"), "last_day": latest_day(train)})
+    rows = train.withColumns({"target": to_target(F.col("demand")), "last_day": latest_day(train)})
     return _one_pass_report(rows, [row(subset, member) for subset, member in subsets.items()])
 
 

@@ -56,7 +56,7 @@ def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_previous_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every row, the `rolling_stats` that its cell had exactly one day earlier."""
-    history = PreviousDay.fit(prepared_train(spark, data_dir), lags=False)
+    history = PreviousDay.fit(prepared_train(spark, data_dir), fallbacks=False)
     return _for_all_rows(spark, data_dir, history.rolling())
 
 

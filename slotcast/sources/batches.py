@@ -23,11 +23,16 @@ class BatchTable:
 
     folder: Folder
 
-    def numbers(self, through: int | None = None) -> list[int]:
-        """The published batches in ascending order, up to and including ``through``."""
+    def numbers(self) -> list[int]:
+        """The published batches in ascending order."""
         names = (name for name in self.folder.names() if name.startswith(_PREFIX))
-        numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names)
-        return [number for number in numbers if through is None or number <= through]
+        return sorted(int(name.removeprefix(_PREFIX)) for name in names)
+
+    def last_number(self) -> int:
+        numbers = self.numbers()
+        if not numbers:
+            raise FileNotFoundError(f"no batch has been published in {self.folder.path}")
+        return numbers[-1]
 
     def part(self, batch_no: int) -> Folder:
         return self.folder / f"{_PREFIX}{batch_no}"
@@ -43,25 +48,19 @@ class BatchTable:
         return self.part(batch_no).read_table()
 
     def latest(self) -> DataFrame:
-        return self.batch(self._published()[-1])
+        return self.batch(self.last_number())
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """All batches, or the given ones, together and with their ``batch_no``."""
-        parts = [self.part(number) for number in numbers or self._published()]
-        schema = parts[0].table_schema().add("batch_no", "long")
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(part.path for part in parts))
-
-    def _published(self) -> list[int]:
-        numbers = self.numbers()
-        if not numbers:
-            raise FileNotFoundError(f"no batch has been published in {self.folder.path}")
-        return numbers
+        example = self.part(0 if self.has(0) else self.last_number())
+        paths = [self.part(number).path for number in numbers] if numbers else [self.folder.path]
+        reader = self.folder.spark.read.schema(example.table_schema().add("batch_no", "long"))
+        return reader.option("basePath", self.folder.path).parquet(*paths)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, updated by batches that hold only the changed rows.
+    """One row per key, updated by batches 0, 1, 2, ... that hold only the changed rows.
 
     An update costs the size of the change. Every ``compact_every`` batches the current rows are
     written out whole, so that a reader never has more than that many batches to lay over them.
@@ -88,17 +87,15 @@ class KeyedTable:
 
     def read(self, through: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were after batch ``through``."""
-        numbers, compacted = self.changes.numbers(through), self._compacted.numbers(through)
-        if not numbers:
-            raise FileNotFoundError(f"no batch has been published in {self.folder.path}")
-        start = compacted[-1] if compacted else numbers[0]
-        base = (self._compacted if compacted else self.changes).batch(start)
-        later = [number for number in numbers if number > start]
-        if not later:
+        last = self.changes.last_number() if through is None else through
+        compactions = range(last - last % self.compact_every, 0, -self.compact_every)
+        start = next(filter(self._compacted.has, compactions), 0)
+        base = (self._compacted if start else self.changes).batch(start)
+        if start == last:
             return base
 
         values = [name for name in base.columns if name not in self.keys]
-        changes = self.changes.read(later)
+        changes = self.changes.read(range(start + 1, last + 1))
         latest = F.max_by(F.struct(*values), "batch_no").alias("row")
         newest = changes.groupBy(*self.keys).agg(latest)
         unchanged = base.join(changes, list(self.keys), "left_anti")

@@ -15,6 +15,7 @@ from slotcast.frames import named
 from slotcast.functions.validity import reading_status
 from slotcast.sources.tables import CSV_NAMES, TEST_COLUMNS, TRAIN_COLUMNS
 
+LONG_FILE_BYTES = 256 * 2**10
 _LINE_END = r"\r?\n"
 _OPTIONAL_IN_TEST = (CSV_NAMES["day_no"], CSV_NAMES["demand"])
 
@@ -78,10 +79,7 @@ def _typed_lines(checked: DataFrame, columns: Mapping[str, str]) -> DataFrame:
             values[name] = f"if({well_formed}, try_cast({text} AS {kind}), NULL)"
             bad_numbers.append(f"({text} IS NOT NULL AND {name} IS NULL)")
     return (
-        checked.where("passed")
-        .selectExpr("*", *named(places))
-        .select("*", F.posexplode(F.split("csv_text", _LINE_END)).alias("line_index", "raw_text"))
-        .where("line_index > 0 AND raw_text <> ''")
+        _data_lines(checked.where("passed").selectExpr("*", *named(places)))
         .withColumn("fields", F.split("raw_text", ","))
         .selectExpr("*", *named(texts))
         .selectExpr("*", *named(values))
@@ -89,6 +87,15 @@ def _typed_lines(checked: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _data_lines(files: DataFrame) -> DataFrame:
+    """The non-empty lines below each header. Those of a long file are spread over all tasks."""
+    numbered = F.posexplode(F.split("csv_text", _LINE_END)).alias("line_index", "raw_text")
+    lines = files.select("*", numbered).where("line_index > 0 AND raw_text <> ''")
+    is_long = F.octet_length("csv_text") > LONG_FILE_BYTES
+    short, long = (lines.where(test).drop("csv_text") for test in (~is_long, is_long))
+    return short.unionByName(long.repartition("file_id", "line_index"))
+
+
 def _with_status(lines: DataFrame, columns: Mapping[str, str], *per_file: str) -> DataFrame:
     status = (
         F.when(F.size("fields") != F.col("n_columns"), "fields")

@@ -50,3 +50,7 @@ def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
 def r2_of(demand, prediction) -> float:
     demand = np.asarray(demand)
     return 1 - np.mean((demand - np.asarray(prediction)) ** 2) / demand.var()
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()

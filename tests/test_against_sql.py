@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import pytest
@@ -33,7 +34,7 @@ from slotcast.queries import (
 )
 from slotcast.session import concurrently
 from tests import made_up
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, plan_of, run_sql
 
 SQL_OF = {
     matrices.features_baseline: matrices_sql.BASELINE_MATRIX,
@@ -145,7 +146,9 @@ def only_test_rows_dir(tmp_path_factory):
 
 
 def check(job, session, data_dir):
-    assert_same_rows(job(session, data_dir), run_sql(SQL_OF[job], data_dir))
+    result = job(session, data_dir)
+    assert_same_rows(result, run_sql(SQL_OF[job], data_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("job", SQL_OF)

@@ -9,6 +9,7 @@ from slotcast.errors import DataCheckError
 from slotcast.operators.readings import prepare
 from slotcast.plans.features import to_matrix
 from slotcast.plans.ingest import load_train_files
+from slotcast.sources.deliveries import LONG_FILE_BYTES, check_headers, parse_train_files
 from slotcast.sources.inputs import load_inputs
 from slotcast.sources.tables import CSV_NAMES
 from tests import made_up
@@ -81,3 +82,11 @@ def test_a_load_accounts_for_every_line_and_file(spark, folder):
     assert load.readings().select("line_no", "row_id", "demand").collect() == [(2, 1, 0.5)]
     assert load.quarantine().collect() == [(0, 4, "number", bad)]
     assert load.refused_files().select("file_id", "missing_names").collect() == [(1, "demand")]
+
+
+def test_a_long_file_is_parsed_whole(spark):
+    n_lines = LONG_FILE_BYTES // 20
+    text = "\n".join([TRAIN_HEADER, *(f"{n},u33dc0,48,7:15,,,,,,,0.5" for n in range(n_lines))])
+    files = [{"file_id": 1, "file_kind": "train", "csv_text": text}]
+    lines = parse_train_files(check_headers(made_up.frame(spark, files, "csv_files")))
+    assert lines.where("status = 'ok' AND line_no = row_id + 2").distinct().count() == n_lines

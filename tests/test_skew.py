@@ -15,7 +15,7 @@ from slotcast.operators.rolling import ALL_ROLLING, rolling_parts, with_rolling
 from slotcast.operators.skew import PIECES_PER_PARTITION, find_hot_keys
 from slotcast.operators.windows import running_totals
 from slotcast.session import shuffle_partitions
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 
 N_ROWS = 30_000
 # Dense ids, ids scattered over all of bigint, and dense ids with two far outliers.
@@ -38,10 +38,6 @@ def largest_share(frame) -> float:
     return max(sizes) / sum(sizes)
 
 
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def test_only_the_crowded_key_is_hot(large_scale):
     hot = find_hot_keys(skewed(large_scale), ["geohash"])
     all_pieces = PIECES_PER_PARTITION * shuffle_partitions(large_scale)

@@ -81,6 +81,7 @@ def test_a_stream_is_current_after_each_batch_and_survives_a_crash(
 ):
     tables, sql = JOBS[job]
     inbox = Inbox(tmp_path, tables)
+    # The SQL over readings always names the test table too.
     made_up.write_tables(Path(inbox.path), demand_test=[])
     inbox.put_third(awkward_dir, 0)
     assert_same_rows(inbox.run(job(folder)), run_sql(sql, inbox.path))
