@@ -17,7 +17,6 @@ _MOMENTS = {
     "demand_min": ("min(demand)", "min"),
     "demand_max": ("max(demand)", "max"),
 }
-NAMES = tuple(_MOMENTS)
 
 # Constant demand is tested for directly, as the subtraction would leave rounding noise.
 _SPREAD = """

@@ -20,7 +20,7 @@ from slotcast.sources.folders import Folder
 from slotcast.sources.scratch import shared_folder
 
 # Every partition sends one histogram per tree node, so partitions should be few but fit in memory.
-MIN_PARTITION_ROWS = 5_000
+MIN_PARTITION_ROWS = 15_000
 MAX_PARTITION_ROWS = 1_000_000
 
 COARSE_STEPS = 100

@@ -120,4 +120,5 @@ def _cut_hot_groups(
         further = f"_chunk + {2**bit}"
         step = f"if(try_element_at(_cuts, {further}) <= _place, {further}, _chunk)"
         chunked = chunked.withColumn("_chunk", F.expr(step))
-    return ordinary, chunked.drop("_cuts", "_place")
+    # A filter pushed through the steps would triple in size at each; none can pass a generator.
+    return ordinary, chunked.select(*frame.columns, F.explode(F.array("_chunk")).alias("_chunk"))

@@ -12,7 +12,7 @@ from slotcast.operators.lookups import look_up, same_names
 from slotcast.operators.order_statistics import group_median, group_mode
 from slotcast.operators.packing import pack, unpack_sql
 from slotcast.operators.rolling import ALL_ROLLING, rolling_parts, with_rolling
-from slotcast.operators.skew import PIECES_PER_PARTITION, find_hot_keys
+from slotcast.operators.skew import PIECES_PER_PARTITION, HotKeys, find_hot_keys
 from slotcast.operators.windows import running_totals
 from slotcast.session import shuffle_partitions
 from tests.compare import assert_same_rows, plan_of
@@ -107,6 +107,19 @@ def test_medians_of_continuous_values_are_exact(large_scale):
     np.testing.assert_array_equal(found.median_value.sort_index(), expected)
 
 
+def test_the_search_for_a_chunk_stays_small_with_a_million_pieces(large_scale, monkeypatch):
+    def on_a_vast_cluster(frame, keys):
+        hot = find_hot_keys(frame, keys)
+        return HotKeys(dict.fromkeys(hot.pieces, 10**6), hot.piece_rows)
+
+    readings = skewed(large_scale)
+    expected = group_median(readings, ["geohash"], "demand")
+    monkeypatch.setattr("slotcast.operators.windows.find_hot_keys", on_a_vast_cluster)
+    medians = group_median(readings, ["geohash"], "demand")
+    assert plan_of(medians).count("element_at") < 100
+    assert_same_rows(medians, expected)
+
+
 def test_a_mode_ignores_nulls_and_ties_go_to_the_smallest(spark):
     values = "array('y', 'x', 'y', 'x', 'a', NULL, NULL, NULL)"
     rows = spark.sql(f"SELECT 1 AS k, explode({values}) AS v")
