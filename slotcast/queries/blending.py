@@ -1,4 +1,4 @@
-"""Judging and combining the scores that models logged in an earlier run, and checking forecasts."""
+"""Assessing and combining what models logged in an earlier run, and checking forecasts."""
 
 from __future__ import annotations
 

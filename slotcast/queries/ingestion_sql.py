@@ -46,7 +46,7 @@ def _parsed_lines(kind: str, columns: dict[str, str]) -> str:
         f"""
         SELECT file_id, line_no, status, {"day_defaulted," if kind == "test" else ""}
                {", ".join(f"if(status = 'ok', {name}, NULL) AS {name}" for name in columns)}
-        FROM judged
+        FROM with_status
         """,
         files=_FILES,
         checked=_CHECKED,
@@ -60,7 +60,7 @@ def _parsed_lines(kind: str, columns: dict[str, str]) -> str:
             SELECT *, {typed}, {bad_number} AS bad_number
             FROM split WHERE line_no > 1 AND line <> ''
         """,
-        judged=f"""
+        with_status=f"""
             SELECT *, CASE WHEN len(fields) <> len(names) THEN 'fields'
                            WHEN bad_number THEN 'number'
                            WHEN NOT {KEY_OK} THEN 'key'

@@ -26,7 +26,7 @@ def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether the last day, which judges the models, looks like the days they learn from."""
+    """Show whether the validation day looks like the days that the models learn from."""
     return profiles.holdout_profile(read_table(spark, data_dir, "demand_train"))
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from slotcast.functions.attributes import area_prefixes
 from slotcast.functions.clock import slot_end_seconds, with_clock
 from slotcast.functions.validity import OK, reading_status
 from slotcast.operators.corrections import winning_messages
-from slotcast.session import concurrently
 from slotcast.sources.batches import BatchTable, KeyedTable
 from slotcast.streaming.job import StreamJob, drain, drop_repeats, land
 
@@ -45,8 +42,8 @@ class FeedIngest(StreamJob):
         try:
             if all(table.has(batch_no) for table in outputs):
                 drain(batch)
-            appends = [partial(table.append, rows, batch_no) for table, rows in outputs.items()]
-            concurrently(batch.sparkSession, appends)
+            for table, rows in outputs.items():
+                table.append(rows, batch_no)
         finally:
             batch.unpersist()
 
