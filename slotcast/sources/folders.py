@@ -33,6 +33,11 @@ class Folder:
     def file_system(self):
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def uri(self) -> str:
+        """The path with its scheme, for programs that do not know Spark's default file system."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -52,14 +57,17 @@ class Folder:
             return 0
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
-    def write_json(self, name: str, value: Any) -> None:
-        """Write a small new JSON file."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small new file."""
         stream = self.file_system.create((self / name).hadoop_path, False)
         try:
-            stream.write(json.dumps(value, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, name: str, value: Any) -> None:
+        self.write_bytes(name, json.dumps(value, indent=2).encode())
+
     def read_json(self, name: str) -> Any:
         stream = self.file_system.open((self / name).hadoop_path)
         try:
