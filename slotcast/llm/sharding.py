@@ -103,7 +103,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: Folder) -> Folder:
-    """Write the result of `assign_shards` as a new Parquet table with a subfolder for each shard."""
+    """Write the result of `assign_shards` as a new Parquet table with one subfolder per shard."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     return folder.write_table(in_order, partition_by=["shard"])
 
