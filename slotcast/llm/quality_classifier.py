@@ -36,12 +36,17 @@ _SHAPES = bytes.maketrans(
 
 @dataclass(frozen=True)
 class NeighbourVote:
-    """The ``basis`` by (term, dimension), and the labelled documents' unit vectors and labels."""
+    """The ``basis`` by (term, dimension), and the labelled documents' unit vectors and labels.
+
+    A neighbour's weight is its cosine to the power ``sharpness``. All texts share many terms, so
+    cosines crowd near 1, and it takes a high power to let the nearest count most.
+    """
 
     basis: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
     n_neighbours: int
+    sharpness: float
 
     @classmethod
     def fit(
@@ -52,6 +57,7 @@ class NeighbourVote:
         max_labelled: int = 8000,
         n_dimensions: int = 48,
         n_neighbours: int = 15,
+        sharpness: float = 64,
     ) -> NeighbourVote:
         """Learn from at most ``max_labelled`` documents, chosen by a hash of their ``doc_id``.
 
@@ -79,10 +85,11 @@ class NeighbourVote:
         weights = packed.reshape(-1, N_TERMS).astype(np.float32)
         basis = _leading_directions(weights, n_dimensions)
         vectors = _unit_rows((weights @ basis).astype(float))
-        return cls(basis.astype(float), vectors, sample["label"].to_numpy(), n_neighbours)
+        marks = sample["label"].to_numpy()
+        return cls(basis.astype(float), vectors, marks, n_neighbours, sharpness)
 
     def score(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add or replace ``score``: the neighbours' mean label, weighted by cosine. No shuffle.
+        """Add or replace ``score``: the neighbours' weighted mean label. Nothing is shuffled.
 
         Labelled documents that tie with the last neighbour all vote. A text that resembles none of
         them scores 0: that is a null or empty text, or any text if nothing was labelled. Texts of
@@ -108,9 +115,11 @@ class NeighbourVote:
             return np.zeros(len(texts))
         cosines = self.embed(texts) @ self.vectors.T
         last = max(len(self.labels) - self.n_neighbours, 0)
-        least = np.maximum(np.partition(cosines, last, axis=1)[:, [last]] - _TIE, _TIE)
-        cosines *= cosines >= least
-        return np.clip(cosines @ self.labels / np.maximum(cosines.sum(axis=1), _TIE), 0, 1)
+        nearest = np.partition(cosines, last, axis=1)[:, last:]
+        text, neighbour = np.nonzero(cosines >= np.maximum(nearest[:, :1] - _TIE, _TIE))
+        weights = (cosines[text, neighbour] / nearest.max(axis=1)[text]) ** self.sharpness
+        in_favour = np.bincount(text, weights * self.labels[neighbour], len(texts))
+        return in_favour / np.maximum(np.bincount(text, weights, len(texts)), 1)
 
 
 def _term_counts(text: bytes) -> np.ndarray:
@@ -135,8 +144,13 @@ def _trigram_hashes(values: np.ndarray) -> np.ndarray:
 
 
 def _term_weights(texts: pa.Array) -> np.ndarray:
-    """Roots of the terms' shares, which damp frequent terms and need no statistic of the corpus."""
-    return _unit_rows(np.sqrt([_term_counts(text) for text in texts.to_pylist()]))
+    """Roots of the terms' shares within their kind, so the three kinds weigh the same.
+
+    Roots damp frequent terms without needing any statistic of the corpus.
+    """
+    roots = np.sqrt([_term_counts(text) for text in texts.to_pylist()])
+    kinds = np.split(roots, [WORD_TERMS, WORD_TERMS + SHAPE_TERMS], axis=1)
+    return np.hstack([_unit_rows(kind) for kind in kinds])
 
 
 def _packed_weights(texts: pa.Array) -> Columns:
