@@ -6,8 +6,10 @@ integers: ``numpy.frombuffer(ids, ID_TYPE)`` reads it, and Spark can measure, cu
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -37,6 +39,17 @@ _ALPHANUMERIC = _byte_set([byte for byte in range(128) if chr(byte).isalnum()])
 _SPACES_AND_MARKS = _SPACES | (_VISIBLE & ~_ALPHANUMERIC)
 # The second-last UTF-8 bytes of the white space beyond ASCII.
 _IN_WIDE_SPACE = _byte_set([chr(c).encode()[-2] for c in range(0x80, 0x3001) if chr(c).isspace()])
+# Latin, Greek or Cyrillic letters, after at most one space.
+_PLAIN_WORD = re.compile(f" ?[{''.join(filter(str.isalpha, map(chr, range(0x530))))}]+")
+
+# The byte-level alphabet: a visible Latin-1 byte is itself, and the others follow from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+BYTE_CHARACTERS = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
+
+
+def as_characters(token: bytes) -> str:
+    """One of the `BYTE_CHARACTERS` for each byte."""
+    return codecs.charmap_decode(token, "strict", BYTE_CHARACTERS)[0]
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -113,11 +126,6 @@ def _load(definition: str) -> tuple[WordMemo, bool]:
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(words: list[bytes]) -> list[list[int]]:
-        texts = [word.decode() for word in words]
-        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     settings = json.loads(definition)
     splitter = settings["pre_tokenizer"] or {}
     by_words = (
@@ -127,7 +135,16 @@ def _load(definition: str) -> tuple[WordMemo, bool]:
         and not splitter["add_prefix_space"]
         and all(token["special"] for token in settings["added_tokens"])
     )
-    return WordMemo(encode), by_words
+    merge = tokenizer.model.tokenize
+
+    def encode(word: bytes) -> list[int]:
+        """A word that is sure to be one pre-token goes straight to the model, which is faster."""
+        text = word.decode()
+        if by_words and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in merge(as_characters(word))]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return WordMemo(lambda words: list(map(encode, words))), by_words
 
 
 def _word_cuts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
