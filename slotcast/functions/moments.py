@@ -6,7 +6,7 @@ at the readings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # For each moment: the aggregate over readings, and the function that merges two of them.
@@ -35,6 +35,19 @@ def merged() -> list[Column]:
     return [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _MOMENTS.items()]
 
 
+def merged_over(window: WindowSpec) -> list[Column]:
+    """For each row, the combined moments of the rows in its window."""
+    merges = {name: F.expr(f"{merge}({name})") for name, (_, merge) in _MOMENTS.items()}
+    return [merge.over(window).alias(name) for name, merge in merges.items()]
+
+
+def of_repeats(n_rows: Column) -> list[Column]:
+    """The moments of ``n_rows`` readings that all have this row's demand."""
+    demand = F.col("demand")
+    values = (n_rows, n_rows * demand, n_rows * demand * demand, demand, demand)
+    return [value.alias(name) for name, value in zip(_MOMENTS, values, strict=True)]
+
+
 def mean() -> Column:
     return F.try_divide("demand_sum", "n_rows")
 

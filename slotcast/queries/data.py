@@ -1,14 +1,26 @@
-"""The tables of a data folder, in the forms that the jobs start from."""
+"""The tables of a data folder, in the forms that the jobs start from, and where jobs write."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.operators.readings import prepare, with_origin
+from slotcast.sources.folders import Folder
+from slotcast.sources.scratch import scratch_folder
 from slotcast.sources.tables import read_table, table_path
 from slotcast.streaming.job import read_stream
 
 ROW_KEY = ("origin", "row_id")
+OUTPUT_SETTING = "slotcast.output.dir"
+
+
+def output_folder(spark: SparkSession, name: str) -> Folder:
+    """Where a job keeps what it writes beside its result: quarantines, models, prediction files.
+
+    That is under the session's `OUTPUT_SETTING`, or else a scratch folder that goes at exit.
+    """
+    kept_in = spark.conf.get(OUTPUT_SETTING, None)
+    return Folder(spark, kept_in) / name if kept_in else scratch_folder(spark, name)
 
 
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

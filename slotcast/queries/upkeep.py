@@ -6,32 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.operators.readings import latest_day
-from slotcast.plans.upkeep import EncodedTable, LagTable, TrainTable
-from slotcast.queries.data import ROW_KEY, train_and_test
-from slotcast.sources.scratch import scratch_folder
-from slotcast.sources.tables import read_table
+from slotcast.plans.upkeep import EncodedTable, LagTable, StatisticsTable, TrainTable
+from slotcast.queries.data import ROW_KEY, output_folder, train_and_test
+from slotcast.sources.tables import TRAIN_COLUMNS, read_table
 
 
 def train_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train after the feed's late readings and corrections, with what happened to each row."""
-    train, feed = (read_table(spark, data_dir, name) for name in ("demand_train", "demand_feed"))
-    stored = TrainTable(scratch_folder(spark, "train")).create(train)
-    return stored.merge(feed).read().drop("sent_at")
+    merged = _stored_train(spark, data_dir).merge(read_table(spark, data_dir, "demand_feed"))
+    return merged.read().select(*TRAIN_COLUMNS, "outcome", "message_id")
 
 
 def encode_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test encodings made before train's last day, then refreshed by reading that day alone."""
     train, test = train_and_test(spark, data_dir)
     is_new = F.col("day_no") == latest_day(train)
-    stored = EncodedTable(scratch_folder(spark, "encoded")).create(test, train.where(~is_new))
+    stored = EncodedTable(output_folder(spark, "encoded")).create(test, train.where(~is_new))
     stale = stored.read().selectExpr("row_id", "geo_mean AS old_geo_mean")
-    fresh = stored.add_days(train.where(is_new)).read()
+    fresh = stored.add_readings(train.where(is_new)).read()
     return fresh.select("row_id", "geo_mean", "slot_mean", "geo_slot_mean").join(stale, "row_id")
 
 
+def encode_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored statistics of every key, repaired for the feed's late readings and corrections."""
+    stored = StatisticsTable(output_folder(spark, "statistics"), _stored_train(spark, data_dir))
+    stored.create().train.merge(read_table(spark, data_dir, "demand_feed"))
+    stored.backfill()
+    return stored.read()
+
+
 def lag_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose stored previous-day lag the feed affects, with the value before and after."""
-    train, test = train_and_test(spark, data_dir)
-    stored = LagTable(scratch_folder(spark, "lags")).create(train, test)
-    repaired = stored.backfill(train, read_table(spark, data_dir, "demand_feed"))
-    return repaired.selectExpr(*ROW_KEY, "uncorrected_lag AS old_lag", "lag AS new_lag")
+    stored = LagTable(output_folder(spark, "lags"), _stored_train(spark, data_dir))
+    stored.create(read_table(spark, data_dir, "demand_test"))
+    stored.train.merge(read_table(spark, data_dir, "demand_feed"))
+    return stored.backfill().selectExpr(*ROW_KEY, "uncorrected_lag AS old_lag", "lag AS new_lag")
+
+
+def _stored_train(spark: SparkSession, data_dir: str) -> TrainTable:
+    train = read_table(spark, data_dir, "demand_train")
+    return TrainTable(output_folder(spark, "train")).create(train)

@@ -1,7 +1,7 @@
 """The results of `slotcast.queries.upkeep` as DuckDB SQL, computed afresh instead of by updates."""
 
 from slotcast.queries.data_sql import LAST_DAY, SLOT, WINNERS, Rows, on_readings, select, with_steps
-from slotcast.queries.encodings_sql import smoothed_means
+from slotcast.queries.encodings_sql import KEY_STATISTICS, smoothed_means
 from slotcast.queries.lags_sql import yesterday
 
 _MERGED = """
@@ -14,6 +14,20 @@ _MERGED = """
 """
 MERGED_TRAIN = with_steps(_MERGED, winners=WINNERS)
 
+REPAIRED_STATISTICS = with_steps(
+    """
+    SELECT *, (demand_sum + 15 * (SELECT avg(demand) FROM merged)) / (n_rows + 15) AS smoothed_mean
+    FROM (SELECT key_set, key_text, key_number, coalesce(old.n_rows, 0) AS old_rows,
+                 coalesce(new.n_rows, 0) AS n_rows, coalesce(new.demand_sum, 0) AS demand_sum,
+                 coalesce(new.demand_std, 0) AS demand_std
+          FROM old FULL JOIN new USING (key_set, key_text, key_number))
+    """,
+    winners=WINNERS,
+    merged=_MERGED,
+    old=KEY_STATISTICS,
+    new=KEY_STATISTICS.replace("demand_train", "merged"),
+)
+
 REFRESHED_ENCODINGS = on_readings(
     "SELECT fresh.*, stale.geo_mean AS old_geo_mean FROM fresh JOIN stale USING (row_id)",
     history=f"SELECT * FROM train WHERE day_no < {LAST_DAY}",

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.sources.folders import Folder
+from slotcast.sources.scratch import materialize
 
+COMPACT_SHARE = 0.25
 _PREFIX = "batch_no="
 
 
@@ -22,6 +24,7 @@ class BatchTable:
     """Numbered batches, used either as the parts of a growing table or as its whole versions."""
 
     folder: Folder
+    partition_by: Sequence[str] = ()
 
     def numbers(self) -> list[int]:
         """The published batches in ascending order."""
@@ -42,7 +45,8 @@ class BatchTable:
 
     def append(self, frame: DataFrame, batch_no: int) -> DataFrame:
         """Publish a batch unless it is there already, and return it as stored."""
-        return self.part(batch_no).publish(lambda staging: staging.write_table(frame)).read_table()
+        part = self.part(batch_no)
+        return part.publish(lambda to: to.write_table(frame, self.partition_by)).read_table()
 
     def batch(self, batch_no: int) -> DataFrame:
         return self.part(batch_no).read_table()
@@ -62,35 +66,43 @@ class BatchTable:
 class KeyedTable:
     """One row per key, updated by batches 0, 1, 2, ... that hold only the changed rows.
 
-    An update costs the size of the change. Every ``compact_every`` batches the current rows are
-    written out whole, so that a reader never has more than that many batches to lay over them.
+    An update costs the size of the change, and a reader lays the batches over the last whole copy.
+    Every ``compact_every`` batches a new copy is written, but only if the changes since the last
+    have reached `COMPACT_SHARE` of it, so compaction too costs in proportion to what changed.
     """
 
     folder: Folder
     keys: Sequence[str]
     compact_every: int = 20
+    partition_by: Sequence[str] = ()
 
     @property
     def changes(self) -> BatchTable:
-        return BatchTable(self.folder)
+        return BatchTable(self.folder, self.partition_by)
 
     @property
     def _compacted(self) -> BatchTable:
-        return BatchTable(self.folder / "_compacted")
+        return BatchTable(self.folder / "_compacted", self.partition_by)
 
     def upsert(self, changed: DataFrame, batch_no: int) -> DataFrame:
         """Apply a batch with one row per changed key, and return that batch as stored."""
         stored = self.changes.append(changed, batch_no)
-        if batch_no and batch_no % self.compact_every == 0:
+        if batch_no and batch_no % self.compact_every == 0 and self._is_worth_compacting(batch_no):
             self._compacted.append(self.read(through=batch_no), batch_no)
         return stored
 
+    def apply(self, changed: DataFrame) -> None:
+        """`upsert` as the next batch. Once the table exists, an empty change publishes nothing."""
+        if not self.changes.has(0):
+            self.upsert(changed, 0)
+        elif not (stored := materialize(changed, "changes")).isEmpty():
+            self.upsert(stored, self.changes.last_number() + 1)
+
     def read(self, through: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were after batch ``through``."""
         last = self.changes.last_number() if through is None else through
-        compactions = range(last - last % self.compact_every, 0, -self.compact_every)
-        start = next(filter(self._compacted.has, compactions), 0)
-        base = (self._compacted if start else self.changes).batch(start)
+        start, copy = self._last_copy(last)
+        base = copy.read_table()
         if start == last:
             return base
 
@@ -100,3 +112,14 @@ class KeyedTable:
         newest = changes.groupBy(*self.keys).agg(latest)
         unchanged = base.join(changes, list(self.keys), "left_anti")
         return unchanged.unionByName(newest.select(*self.keys, "row.*")).select(*base.columns)
+
+    def _last_copy(self, last: int) -> tuple[int, Folder]:
+        """The newest whole copy up to batch ``last``, and its number. Batch 0 is the first."""
+        compactions = range(last - last % self.compact_every, 0, -self.compact_every)
+        start = next(filter(self._compacted.has, compactions), 0)
+        return start, (self._compacted if start else self.changes).part(start)
+
+    def _is_worth_compacting(self, last: int) -> bool:
+        start, copy = self._last_copy(last)
+        changed = sum(self.changes.part(each).size_bytes() for each in range(start + 1, last + 1))
+        return changed >= COMPACT_SHARE * copy.size_bytes()

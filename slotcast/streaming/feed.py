@@ -9,7 +9,7 @@ from slotcast.frames import union_all
 from slotcast.functions.attributes import area_prefixes
 from slotcast.functions.clock import slot_end_seconds, with_clock
 from slotcast.functions.validity import OK, reading_status
-from slotcast.operators.corrections import winning_messages
+from slotcast.operators.corrections import newest
 from slotcast.sources.batches import BatchTable, KeyedTable
 from slotcast.streaming.job import StreamJob, drain, drop_repeats, land
 
@@ -55,44 +55,50 @@ class FeedIngest(StreamJob):
 class DistrictHourly(StreamJob):
     """The count, mean and maximum of demand per district (q4), day and hour, under corrections.
 
-    Spark's state holds each reading's winning message and passes on those that a batch touched.
-    A maximum cannot be taken back, so the hours that they enter or leave are summarised again.
+    Spark's state holds each reading's winning message and the groups that its messages have named,
+    so a correction can leave its old group without anything being looked up. A maximum cannot be
+    taken back, so the touched groups are summarised again, from the files of their own days.
     """
 
     output_mode = "update"
     GROUP = ["q4", "day_no", "hour"]
 
     @property
-    def _winners(self) -> KeyedTable:
-        return KeyedTable(self.folder / "winners", ["row_id"])
+    def _members(self) -> KeyedTable:
+        """Each reading in each group that it has been named in; its demand only where it is now."""
+        return KeyedTable(self.folder / "members", ["row_id", *self.GROUP], partition_by=["day_no"])
 
     @property
     def _hours(self) -> KeyedTable:
         return KeyedTable(self.folder / "hours", self.GROUP)
 
     def plan(self, feed: DataFrame) -> DataFrame:
-        winners = winning_messages(feed, ("geohash", "day_no", "time_text", "demand"))
-        districts = with_clock(winners).withColumn("q4", F.expr(area_prefixes()["q4"]))
-        return districts.select("row_id", *self.GROUP, "demand")
+        valid = with_clock(feed.where(reading_status() == OK))
+        districts = valid.withColumn("q4", F.expr(area_prefixes()["q4"]))
+        by_reading = districts.withColumn("place", F.struct(*self.GROUP)).groupBy("row_id")
+        readings = by_reading.agg(newest("place", "demand"), F.collect_set("place").alias("places"))
+        members = readings.select("row_id", "newest", F.explode("places").alias("place"))
+        demand = "if(place = newest.place, newest.demand, NULL) AS demand"
+        return members.selectExpr("row_id", "place.*", demand)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        changed = land(batch, batch_no, self._winners)
-        if batch_no == 0:
-            self._hours.upsert(self._summarize(changed), batch_no)
-            return
-        replaced = self._winners.read(through=batch_no - 1).join(changed, "row_id", "left_semi")
-        touched = changed.unionByName(replaced).select(*self.GROUP).distinct()
-        first_day = touched.agg(F.min("day_no")).first()[0]
-        recent = self._winners.read(through=batch_no).where(F.col("day_no") >= first_day)
-        self._hours.upsert(touched.join(self._summarize(recent), self.GROUP, "left"), batch_no)
-
-    def result(self) -> DataFrame:
-        # An hour that corrections have emptied stays in the table with a null count.
-        return self._hours.read().where("n_readings IS NOT NULL")
-
-    def _summarize(self, winners: DataFrame) -> DataFrame:
-        return winners.groupBy(*self.GROUP).agg(
-            F.count("*").alias("n_readings"),
+        # Sorted files let Parquet skip the hours of a day that a later batch does not touch.
+        changed = land(batch.sortWithinPartitions("day_no", "hour"), batch_no, self._members)
+        members = self._members_beside(changed, batch_no) if batch_no else changed
+        hours = members.groupBy(*self.GROUP).agg(
+            F.count("demand").alias("n_readings"),
             F.avg("demand").alias("demand_mean"),
             F.max("demand").alias("demand_max"),
         )
+        self._hours.upsert(hours, batch_no)
+
+    def result(self) -> DataFrame:
+        # An hour that corrections have emptied stays in the table with a count of 0.
+        return self._hours.read().where("n_readings > 0")
+
+    def _members_beside(self, changed: DataFrame, batch_no: int) -> DataFrame:
+        """All members of the groups that ``changed`` touches."""
+        days, hours = changed.agg(F.collect_set("day_no"), F.collect_set("hour")).first()
+        at_that_time = F.col("day_no").isin(days) & F.col("hour").isin(hours)
+        nearby = self._members.read(through=batch_no).where(at_that_time)
+        return nearby.join(changed.select(*self.GROUP).distinct(), self.GROUP, "left_semi")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,6 +58,26 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spread.drop("_salt").dropDuplicates(list(keys))
 
 
+def combine_in_tasks(stream: DataFrame, keys: Sequence[str], value: str | None = None) -> DataFrame:
+    """Merge rows with equal ``keys`` within each Arrow batch, without a shuffle or any state.
+
+    With a ``value``, merged rows get ``n_rows`` and its ``mean`` and population ``variance``. This
+    thins out a hot key ahead of a streaming join or deduplication, which combine nothing on the way
+    to their shuffle.
+    """
+    fields = [" ".join(name_and_type) for name_and_type in stream.select(*keys).dtypes]
+    measures = {"count": "n_rows bigint", "mean": "mean double", "variance": "variance double"}
+    aggregates = [(value, function) for function in measures] if value else []
+    fields += [measures[function] for _, function in aggregates]
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(keys, use_threads=False).aggregate(aggregates)
+            yield from merged.rename_columns([field.split()[0] for field in fields]).to_batches()
+
+    return stream.select(*keys, *filter(None, [value])).mapInArrow(combine, ", ".join(fields))
+
+
 def drain(batch: DataFrame) -> None:
     """Run a replayed batch whose output is already stored; its state is saved only if it runs."""
     batch.write.format("noop").mode("append").save()

@@ -131,6 +131,56 @@ def test_corrections_lower_a_maximum_and_empty_an_hour(folder, tmp_path):
     assert after(message(6, 30, 1, day_no=49), message(7, 30, 2, day_no=49)) == [(49, 2, 0.5)]
 
 
+def rows_scanned(frame) -> int:
+    """How many rows computing ``frame`` takes out of files."""
+    frame.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    again = frame.select("*")
+    again.collect()
+    leaves = again._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = [leaves.apply(index) for index in range(leaves.size())]
+    scans = [node for node in nodes if node.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.mark.parametrize("job", [DistrictHourly, ScoreBlend, ErrorMonitor])
+def test_the_cost_of_a_batch_does_not_grow_with_history(job, folder, tmp_path, monkeypatch):
+    """Each batch brings 20 new rows, and one late change to a row of the batch before."""
+    folder.spark.conf.set("spark.sql.shuffle.partitions", "1")
+    inbox = Inbox(tmp_path, JOBS[job][0])
+    for batch_no in range(10):
+        ids = range(20 * batch_no - 1, 20 * batch_no + 20)
+        score = {"model_name": "a", "fold_no": 1, "log_score": batch_no / 10}
+        tables = {
+            "demand_feed": [message(99 * batch_no + n, batch_no, n, day_no=batch_no) for n in ids],
+            "past_rows": [reading(None, past_id=n) for n in ids[1:]],
+            "past_scores": [score | {"past_id": n} for n in ids],
+        }
+        for table in inbox.tables:
+            inbox.put(table, made_up.arrow(table, tables[table]))
+
+    costs = []
+
+    def write_and_measure(to, frame, partition_by=(), write=Folder.write_table):
+        stored = write(to, frame, partition_by).read_table()
+        reads_tables = any(folder.path in file for file in frame.inputFiles())
+        costs.append((rows_scanned(frame) if reads_tables else 0, stored.count()))
+        return to
+
+    monkeypatch.setattr(Folder, "write_table", write_and_measure)
+    inbox.run(job(folder))
+    read, written = np.reshape(costs, (10, -1, 2)).sum(axis=1).T
+    assert read[-1] == read[2] < 100 and written[-1] == written[2] < 30
+
+
+def test_scores_of_any_fold_number_count(folder, tmp_path):
+    inbox, scores = Inbox(tmp_path, ["past_scores"]), [(1, 0.1), (9, 0.2), (9, 0.4), (-1, 0.5)]
+    for part in (scores[:2], scores[1:]):
+        logged = [{"past_id": 7, "model_name": "b", "fold_no": n, "log_score": x} for n, x in part]
+        inbox.put("past_scores", made_up.arrow("past_scores", logged))
+    (row,) = inbox.run(ScoreBlend(folder)).collect()
+    assert tuple(row) == (7, 1, None, pytest.approx(np.expm1(0.3)), None, None)
+
+
 def test_a_new_day_starts_the_rolling_state_afresh(folder, tmp_path):
     inbox = Inbox(tmp_path, ["demand_train"])
 
