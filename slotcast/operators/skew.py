@@ -49,15 +49,12 @@ def find_hot_keys(frame: DataFrame, *keys: Sequence[str]) -> HotKeys:
     if fits_one_task(frame):
         return HotKeys({}, MIN_PIECE_ROWS)
     n_pieces = PIECES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-    piece_rows = frame.selectExpr(f"greatest(ceil(count(*) / {n_pieces}), {MIN_PIECE_ROWS})")
-    hot = (
-        frame.select(F.explode(F.array(*map(_fingerprint, keys))).alias("fingerprint"))
-        .groupBy("fingerprint")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("piece_rows", piece_rows.scalar())
-        .where("n_rows > piece_rows")
-        .collect()
-    )
+    fingerprints = frame.select(F.explode(F.array(*map(_fingerprint, keys))).alias("fingerprint"))
+    counts = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("n_rows"))
+    # Taking the total from the counts lets Spark reuse their shuffle instead of scanning again.
+    even_piece = f"ceil(sum(n_rows) / {len(keys) * n_pieces})"
+    piece_rows = counts.selectExpr(f"greatest({even_piece}, {MIN_PIECE_ROWS})").scalar()
+    hot = counts.withColumn("piece_rows", piece_rows).where("n_rows > piece_rows").collect()
     pieces = {key.fingerprint: math.ceil(key.n_rows / key.piece_rows) for key in hot}
     return HotKeys(pieces, hot[0].piece_rows if hot else MIN_PIECE_ROWS)
 

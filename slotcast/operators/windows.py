@@ -106,7 +106,7 @@ def _cut_hot_groups(
         return frame, None
     marked = hot.mark(frame, keys)
     ordinary = marked.where(F.isnull(PIECES)).drop(PIECES)
-    crowded = marked.where(F.isnotnull(PIECES)).drop(PIECES)
+    crowded = materialize(marked.where(F.isnotnull(PIECES)).drop(PIECES), "hot_rows")
 
     placed = crowded.withColumn("_place", F.struct(F.xxhash64(*keys), *order))
     stride = hot.piece_rows // CHUNKS_PER_PIECE
