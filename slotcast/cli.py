@@ -10,15 +10,16 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast import queries
 from slotcast.errors import DataCheckError
-from slotcast.models.settings import Budget
+from slotcast.models.settings import FULL, Budget
 from slotcast.operators.lags import REFERENCE_DAY
 from slotcast.plans.forecast import SCHEMES, STAGES, run_forecast
-from slotcast.queries.data import stream
+from slotcast.queries.data import OUTPUT_SETTING, stream
 from slotcast.session import build_session
 from slotcast.sources.folders import Folder
 from slotcast.sources.inputs import FILE_FORMATS
@@ -58,7 +59,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made jobs of `slotcast.queries`, by name."""
     found = {}
     for _, topic, _ in pkgutil.iter_modules(queries.__path__):
-        if topic != "data" and not topic.endswith("_sql"):
+        if topic not in ("data", "previews") and not topic.endswith("_sql"):
             module = importlib.import_module(f"{queries.__name__}.{topic}")
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 if function.__module__ == module.__name__ and not name.startswith("_"):
@@ -79,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("job", choices=sorted(jobs()), metavar="job")
-    run.add_argument("--out", help="a new folder for the result; without it, show the first rows")
+    run.add_argument("--out", help="a new folder for all it writes; without it, show some rows")
 
     forecast = command("forecast", _forecast)
     forecast.add_argument("--train", required=True, help="readings with demand")
@@ -97,11 +98,17 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--data", required=True, help="the folder of <table>.parquet inputs")
     for each in (forecast, streaming):
         each.add_argument("--out", required=True, help="the job's folder; use it again to resume")
+    for each in (run, forecast, streaming):
         each.add_argument("--round-limit", type=int, help="default: each model's own limit")
-        each.add_argument("--min-refit-rounds", type=int, default=Budget().min_refit_rounds)
+        each.add_argument("--min-refit-rounds", type=int, default=FULL.min_refit_rounds)
+        each.add_argument("--partition-rows", type=int, default=FULL.partition_rows)
     return parser
 
 
+def _budget(options: argparse.Namespace) -> Budget:
+    return Budget(options.round_limit, options.min_refit_rounds, options.partition_rows)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in sorted(jobs().items()):
@@ -110,11 +117,18 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of tables."""
-    result = jobs()[options.job](build_session(), options.data)
-    if options.out:
-        result.write.parquet(options.out)
-    else:
-        result.show()
+    spark, job = build_session().newSession(), jobs()[options.job]
+    if "budget" in inspect.signature(job).parameters:
+        job = partial(job, budget=_budget(options))
+    if not options.out:
+        job(spark, options.data).show()
+        return
+    out = Folder(spark, options.out)
+    if out.exists():
+        raise DataCheckError(f"{out.path} exists already")
+    # Readers of the result skip a folder whose name starts with an underscore.
+    spark.conf.set(OUTPUT_SETTING, (out / "_files").path)
+    job(spark, options.data).write.mode("append").parquet(out.path)
 
 
 def _forecast(options: argparse.Namespace) -> None:
@@ -125,7 +139,7 @@ def _forecast(options: argparse.Namespace) -> None:
         options.train,
         options.test,
         options.out,
-        budget=Budget(options.round_limit, options.min_refit_rounds),
+        budget=_budget(options),
         reference_day=options.reference_day,
         file_format=options.format,
         stop_after=options.stop_after,
@@ -142,8 +156,7 @@ def _stream(options: argparse.Namespace) -> None:
     if isinstance(job, FeatureServing):
         job.fit(read_table(spark, options.data, "demand_train"))
     elif isinstance(job, ModelServing):
-        budget = Budget(options.round_limit, options.min_refit_rounds)
-        job.fit(read_table(spark, options.data, "demand_train"), budget=budget)
+        job.fit(read_table(spark, options.data, "demand_train"), budget=_budget(options))
     sources = (stream(spark, options.data, name) for name in tables)
     job.start(*sources, every=options.every).awaitTermination()
     job.result().show()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -15,73 +15,68 @@ from pyspark.sql import functions as F
 
 from slotcast.errors import DataCheckError
 from slotcast.functions.numbers import to_demand
-from slotcast.models.settings import TreeSettings
+from slotcast.models.settings import PARTITION_ROWS, TreeSettings
 from slotcast.sources.folders import Folder
 from slotcast.sources.scratch import shared_folder
 
-# Every partition sends one histogram per tree node, so partitions should be few but fit in memory.
-MIN_PARTITION_ROWS = 15_000
-MAX_PARTITION_ROWS = 1_000_000
-
-COARSE_STEPS = 100
 _VECTOR = "_features"
 
 
-def model_inputs(features: Sequence[str], coarse: Collection[str] = ()) -> dict[str, str]:
-    """The SQL by which each feature enters a model; ``coarse`` ones do so in steps of 0.01.
-
-    Within one key, a leave-one-out mean falls by a hair as the row's own demand rises. Trees that
-    may split that finely read the label off it, and then fail on rows they have not seen.
-    """
-    return {name: f"rint({name} * {COARSE_STEPS})" if name in coarse else name for name in features}
-
-
 @dataclass(frozen=True)
 class Examples:
     """Rows laid out for training; see `examples`."""
 
     frame: DataFrame
-    inputs: Mapping[str, str]
+    features: Sequence[str]
     n_rows: int
 
 
 @contextmanager
 def examples(
-    matrix: DataFrame, inputs: Mapping[str, str], concurrent_fits: int = 1
+    matrix: DataFrame, features: Sequence[str], partition_rows: int = PARTITION_ROWS
 ) -> Iterator[Examples]:
-    """Cache a matrix for fits that share the cluster with ``concurrent_fits`` in all.
+    """Cache a matrix for any number of fits, in partitions of about ``partition_rows``.
 
-    Row sampling goes by a row's place in its partition. Placing rows by ``row_id`` makes a fit
-    repeatable, and lets a lost partition be rebuilt exactly.
+    Row sampling goes by a row's place in its partition. Placing rows by ``row_id`` makes a fit the
+    same on any cluster, and lets a lost partition be rebuilt exactly.
     """
     n_rows = matrix.count()
     if not n_rows:
         raise DataCheckError("there are no rows to learn from")
-    cores = math.ceil(matrix.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
-    needed, useful = (math.ceil(n_rows / size) for size in (MAX_PARTITION_ROWS, MIN_PARTITION_ROWS))
-    placed = matrix.repartition(max(needed, min(useful, cores)), "row_id")
-    cached = placed.sortWithinPartitions("row_id").select(_array(inputs), "target").persist()
+    placed = matrix.repartition(math.ceil(n_rows / partition_rows), "row_id")
+    cached = placed.sortWithinPartitions("row_id").select(_array(features), "target").persist()
     try:
-        yield Examples(cached.withColumn(_VECTOR, array_to_vector(F.col(_VECTOR))), inputs, n_rows)
+        vectors = cached.withColumn(_VECTOR, array_to_vector(F.col(_VECTOR)))
+        yield Examples(vectors, list(features), n_rows)
     finally:
         cached.unpersist()
 
 
 @dataclass(frozen=True)
 class Booster:
-    """A fitted model, its inputs, and the validation RMSE after each round that was tried."""
+    """A fitted model and its features.
+
+    After early stopping, ``curve`` has the validation RMSE of each round that was run, and
+    ``stopped_by`` says whether 'patience' or the 'limit' of rounds ended them.
+    """
 
     model: GBTRegressionModel
-    inputs: Mapping[str, str]
+    features: Sequence[str]
     curve: Sequence[float] = ()
+    stopped_by: str = "limit"
 
     @property
     def rounds(self) -> int:
         return self.model.getNumTrees
 
+    def ending(self) -> dict[str, int | str]:
+        """How early stopping went, for reports."""
+        rounds = {"best_round": self.rounds, "rounds_run": len(self.curve)}
+        return {**rounds, "stopped_by": self.stopped_by}
+
     def with_score(self, matrix: DataFrame, name: str = "log_score") -> DataFrame:
         """Add the model's estimate of the target."""
-        scored = self.model.transform(_with_vector(matrix, self.inputs))
+        scored = self.model.transform(_with_vector(matrix, self.features))
         return scored.withColumnRenamed(self.model.getPredictionCol(), name).drop(_VECTOR)
 
     def importances(self, learned_from: Examples) -> dict[str, float]:
@@ -95,11 +90,12 @@ class Booster:
         reductions = np.maximum(-np.diff([at_start, *errors]), 0)
         by_tree = np.array([tree.featureImportances.toArray() for tree in self.model.trees])
         gains = reductions @ by_tree
-        return dict(zip(self.inputs, (gains / (gains.sum() or 1)).tolist(), strict=True))
+        return dict(zip(self.features, (gains / (gains.sum() or 1)).tolist(), strict=True))
 
     def save(self, folder: Folder) -> None:
         self.model.save((folder / "trees").path)
-        folder.write_json("booster.json", {"inputs": dict(self.inputs), "curve": list(self.curve)})
+        facts = {"features": self.features, "curve": self.curve, "stopped_by": self.stopped_by}
+        folder.write_json("booster.json", facts)
 
     @classmethod
     def load(cls, folder: Folder) -> Booster:
@@ -126,7 +122,7 @@ def fit(learn_from: Examples, settings: TreeSettings) -> Booster:
         featureSubsetStrategy=str(float(settings.share)),
         seed=settings.seed,
     )
-    return Booster(estimator.fit(learn_from.frame), learn_from.inputs)
+    return Booster(estimator.fit(learn_from.frame), learn_from.features)
 
 
 def fit_with_early_stopping(
@@ -134,19 +130,20 @@ def fit_with_early_stopping(
 ) -> Booster:
     """Fit until ``patience`` rounds bring no lower error on ``valid``, and keep the best round.
 
-    Spark ML cannot add trees to a model, and its own stopping rule has no patience. The rounds are
-    therefore doubled from one attempt to the next until the patience runs out within one.
+    Spark ML cannot add trees to a model, and its own stopping rule has no patience. A short first
+    attempt settles the fits that stop early. Any other runs once to the limit and is cut back.
     """
-    held_out = _with_vector(valid, learn_from.inputs)
-    rounds = settings.patience
-    while True:
-        rounds = min(2 * rounds, settings.max_rounds)
+    held_out = _with_vector(valid, learn_from.features)
+    for rounds in sorted({min(2 * settings.patience, settings.max_rounds), settings.max_rounds}):
         model = fit(learn_from, replace(settings, max_rounds=rounds)).model
         curve = [math.sqrt(error) for error in model.evaluateEachIteration(held_out, "squared")]
         best = best_round(curve, settings.patience)
-        if best + settings.patience <= rounds or rounds == settings.max_rounds:
-            tried = curve[: best + settings.patience]
-            return Booster(_first_trees(valid.sparkSession, model, best), learn_from.inputs, tried)
+        last = best + settings.patience
+        if last <= rounds:
+            break
+    kept = _first_trees(valid.sparkSession, model, best)
+    stopped_by = "patience" if last <= rounds else "limit"
+    return Booster(kept, learn_from.features, curve[:last], stopped_by)
 
 
 def best_round(curve: Sequence[float], patience: int) -> int:
@@ -168,12 +165,12 @@ def with_predictions(matrix: DataFrame, boosters: Mapping[str, Booster]) -> Data
     return matrix
 
 
-def _array(inputs: Mapping[str, str]) -> Column:
-    return F.expr(f"array({', '.join(f'double({sql})' for sql in inputs.values())}) AS {_VECTOR}")
+def _array(features: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'double({name})' for name in features)}) AS {_VECTOR}")
 
 
-def _with_vector(matrix: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
-    return matrix.withColumn(_VECTOR, array_to_vector(_array(inputs)))
+def _with_vector(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
+    return matrix.withColumn(_VECTOR, array_to_vector(_array(features)))
 
 
 def _first_trees(spark: SparkSession, model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from slotcast.functions.clock import SLOTS_PER_DAY
+
 # The greatest depth that Spark ML grows a tree to.
 DEPTH_LIMIT = 30
+# Every partition sends one histogram per tree node, so partitions should be few but fit in memory.
+PARTITION_ROWS = 100_000
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """One squared-error boosted-tree model. ``share`` applies to both rows and features."""
+    """One squared-error boosted-tree model. ``share`` applies to both rows and features.
+
+    The default ``max_bins`` is the least with which a split can separate any two slots.
+    """
 
     learning_rate: float
     share: float
@@ -20,7 +27,7 @@ class TreeSettings:
     max_rounds: int = 5000
     patience: int = 150
     seed: int = 42
-    max_bins: int = 64
+    max_bins: int = SLOTS_PER_DAY
 
     @property
     def depth(self) -> int:
@@ -45,10 +52,15 @@ SINGLE_MODEL = HOLDOUT_MODELS["b"]
 
 @dataclass(frozen=True)
 class Budget:
-    """How long to train. By default every model may use its own ``max_rounds``."""
+    """How long to train, and with how many rows to a task.
+
+    By default every model may use its own ``max_rounds``. Spark samples rows within partitions, so
+    ``partition_rows`` is part of what defines a model, as its seed is; the cluster's size is not.
+    """
 
     round_limit: int | None = None
     min_refit_rounds: int = 200
+    partition_rows: int = PARTITION_ROWS
 
     def limit(self, settings: TreeSettings) -> TreeSettings:
         if self.round_limit is None:
@@ -60,5 +72,4 @@ class Budget:
         return replace(settings, max_rounds=max(self.min_refit_rounds, best_rounds * 13 // 10))
 
 
-# Enough for a usable forecast in seconds, because a model's first tree enters at full weight.
-QUICK = Budget(round_limit=10, min_refit_rounds=10)
+FULL = Budget()

@@ -11,18 +11,18 @@ from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from slotcast.functions import moments
 from slotcast.operators.key_sets import GEO, OVERALL, PLAIN_KEY_SETS, Q3, Q4, Q5, SLOT, KeySet
 from slotcast.operators.key_statistics import (
-    COMPLETE_KEY,
     KEY,
     KeyStatistics,
+    earlier_days,
     key_moment_parts,
-    sum_of_earlier_days,
+    summarize,
 )
-from slotcast.operators.lookups import Enrichment, Lookup
-from slotcast.operators.splits import other_folds
+from slotcast.operators.lookups import Enrichment, Lookup, enrich
+from slotcast.operators.splits import DAY_FOLDS, balanced_folds, other_folds
 
 # A smoothed mean counts the overall mean as this many extra readings.
 SMOOTHING_ROWS = 15
@@ -54,6 +54,13 @@ def fold_encoding(folded: DataFrame, last_fold: int, first_fold: int = 1) -> Enr
     return plain_encoding(statistics)
 
 
+def out_of_fold_encoded(train: DataFrame) -> DataFrame:
+    """Train with the ``fold_no`` of each row's day, and `plain_encoding` from the other fold."""
+    folded = enrich(train, balanced_folds(train, "day_no", DAY_FOLDS, "own_fold"))
+    rows = folded.withColumnRenamed("own_fold", "fold_no")
+    return enrich(rows, fold_encoding(folded, DAY_FOLDS))
+
+
 def smoothed_encoding(
     statistics: KeyStatistics, leave_out_where: str | None = None, strength: float = SMOOTHING_ROWS
 ) -> Enrichment:
@@ -84,19 +91,13 @@ def smoothed_encoding(
 
 
 def past_day_statistics(rows: DataFrame, key_sets: Sequence[KeySet]) -> KeyStatistics:
-    """For each day on which a key occurs in ``rows``, its count and mean over all earlier days.
+    """For each day on which a key occurs in ``rows``, its statistics over all earlier days.
 
     Rows without demand add nothing but do get their entry, so pass the rows to encode as well.
-    Deviations are not carried forward.
     """
-    n_rows = sum_of_earlier_days("n_rows")
-    earlier = (
-        n_rows.alias("n_rows"),
-        F.try_divide(sum_of_earlier_days("demand_sum"), n_rows).alias("demand_mean"),
-        F.lit(None).cast("double").alias("demand_std"),
-    )
+    earlier = moments.merged_over(earlier_days())
     summaries = [
-        by_day.where(COMPLETE_KEY).select("day_no", *KEY, *earlier).where("n_rows > 0")
+        summarize(by_day.select("day_no", *KEY, *earlier).where("n_rows > 0"), ["day_no"])
         for by_day in key_moment_parts(rows, key_sets, ["day_no"])
     ]
     return KeyStatistics.from_summaries(summaries, key_sets, ["day_no"])

@@ -102,8 +102,12 @@ def days_of_key() -> WindowSpec:
     return Window.partitionBy("key_text", "key_number", "key_set").orderBy("day_no")
 
 
+def earlier_days() -> WindowSpec:
+    return days_of_key().rowsBetween(Window.unboundedPreceding, -1)
+
+
 def sum_of_earlier_days(column: str) -> Column:
-    return F.sum(column).over(days_of_key().rowsBetween(Window.unboundedPreceding, -1))
+    return F.sum(column).over(earlier_days())
 
 
 @dataclass(frozen=True)

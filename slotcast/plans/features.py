@@ -1,4 +1,4 @@
-"""The feature matrices of the four forecast schemes.
+"""The feature matrices of the forecast schemes.
 
 Each builder takes train and test readings and returns its key columns, the features as floats with
 -1 for a missing value, ``demand`` and ``target``. Fills are always fitted on all of train. The
@@ -18,11 +18,23 @@ from slotcast.frames import named, split_generated_code
 from slotcast.functions.attributes import attribute_features
 from slotcast.functions.clock import time_features
 from slotcast.functions.numbers import to_target
-from slotcast.operators.encoding import fold_encoding, plain_encoding, smoothed_encoding
+from slotcast.operators.encoding import (
+    first_known,
+    fold_encoding,
+    past_day_statistics,
+    plain_encoding,
+    smoothed_encoding,
+)
 from slotcast.operators.imputation import Fills
-from slotcast.operators.key_sets import ALL_KEY_SETS, OVERALL, PLAIN_KEY_SETS
+from slotcast.operators.key_sets import ALL_KEY_SETS, OVERALL, PLAIN_KEY_SETS, KeySet
 from slotcast.operators.key_statistics import KeyStatistics
-from slotcast.operators.lags import REFERENCE_DAY, PreviousDay, row_day_lags, single_day_lags
+from slotcast.operators.lags import (
+    FALLBACK_KEY_SETS,
+    REFERENCE_DAY,
+    PreviousDay,
+    row_day_lags,
+    single_day_lags,
+)
 from slotcast.operators.lookups import Enrichment, enrich
 from slotcast.operators.readings import on_day, prepare, with_origin
 from slotcast.operators.splits import (
@@ -166,12 +178,43 @@ def temporal_matrix(train: DataFrame, test: DataFrame | None, holdout: Holdout)
         train.sparkSession,
         [fill_and_encode, lambda: PreviousDay.fit(prepare(train)).lags_and_rolling()],
     )
-    usages = F.when(F.expr(_IS_TRAIN), F.array(holdout.usage(), F.lit("refit")))
-    used = rows.withColumn("usage", F.explode(usages.otherwise(F.lit(["test"]))))
-    used = used.withColumn("from_history", F.col("usage").isin("fit", "valid"))
+    from_history = F.col("usage").isin("fit", "valid")
+    used = _rows_per_usage(rows, holdout).withColumn("from_history", from_history)
     return to_matrix(enrich(used, encoding, history), ["usage", "row_id"], TEMPORAL_FEATURES)
 
 
+def guarded_matrix(train: DataFrame, test: DataFrame | None, holdout: Holdout) -> DataFrame:
+    """Like `temporal_matrix`, but each row's encodings and lags come from its earlier days alone.
+
+    Within one key, a leave-one-out mean falls by a hair as the row's own demand rises. Trees read
+    the label off that, and then fail on rows they have not seen. Earlier days give nothing away.
+    """
+    used = _rows_per_usage(filled_from_the_past(train, test), holdout)
+    return to_matrix(used, ["usage", "row_id"], TEMPORAL_FEATURES)
+
+
+def filled_from_the_past(train: DataFrame, test: DataFrame | None) -> DataFrame:
+    """Train and test rows with their fills, and `with_past_demand` for all key sets."""
+    return with_past_demand(_filled_rows(train, test, Fills.global_defaults), ALL_KEY_SETS)
+
+
+def with_past_demand(rows: DataFrame, key_sets: Sequence[KeySet]) -> DataFrame:
+    """Add encodings, lags and rolling values from those ``rows`` of earlier days that have demand.
+
+    A missing lag falls back to means of earlier days too, so no row depends on its own or a later
+    day's demand.
+    """
+    statistics, history = concurrently(
+        rows.sparkSession,
+        [
+            lambda: past_day_statistics(rows, (*key_sets, OVERALL)),
+            lambda: PreviousDay.fit(rows.where("demand IS NOT NULL"), fallbacks=False),
+        ],
+    )
+    lags = history.lags_and_rolling(fallback=first_known(FALLBACK_KEY_SETS))
+    return enrich(rows, smoothed_encoding(statistics), lags)
+
+
 @dataclass(frozen=True)
 class HistoryFeatures:
     """The stored fills and previous-day history from which any reading gets `HISTORY_FEATURES`."""
@@ -216,6 +259,12 @@ def _filled_rows(
     return materialize(filled.drop("time_text", "temperature_from"), "filled")
 
 
+def _rows_per_usage(rows: DataFrame, holdout: Holdout) -> DataFrame:
+    """Every train row as 'fit' or 'valid' and again as 'refit', and every test row once."""
+    usages = F.when(F.expr(_IS_TRAIN), F.array(holdout.usage(), F.lit("refit")))
+    return rows.withColumn("usage", F.explode(usages.otherwise(F.lit(["test"]))))
+
+
 def _rows_per_fold(rows: DataFrame, n_folds: int) -> DataFrame:
     """Every train row once per fold, as 'fit' or 'valid', and every test row once."""
     folds = F.expr(f"if({_IS_TRAIN}, sequence(1, {n_folds}), array({TEST_FOLD}))")

@@ -17,7 +17,8 @@ from slotcast.plans.ensemble import (
     blend_logged_scores,
     complete_cases,
 )
-from slotcast.sources.scratch import materialize, scratch_folder
+from slotcast.queries.data import output_folder
+from slotcast.sources.scratch import materialize
 from slotcast.sources.tables import read_table
 
 
@@ -85,7 +86,7 @@ def ridge_stack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the test rows by the better of ridge and grid, and write the prediction file."""
-    return blend_logged_scores(*_past_run(spark, data_dir), scratch_folder(spark, "submission"))
+    return blend_logged_scores(*_past_run(spark, data_dir), output_folder(spark, "submission"))
 
 
 def submission_checks(spark: SparkSession, data_dir: str) -> DataFrame:

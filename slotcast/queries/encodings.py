@@ -11,10 +11,12 @@ from slotcast.operators.effects import joint_effects
 from slotcast.operators.encoding import (
     area_backoff,
     fold_encoding,
+    out_of_fold_encoded,
     past_day_statistics,
     plain_encoding,
     smoothed_encoding,
 )
+from slotcast.operators.encoding_audits import encoding_leakage
 from slotcast.operators.key_sets import (
     ALL_KEY_SETS,
     OVERALL,
@@ -23,7 +25,7 @@ from slotcast.operators.key_sets import (
 )
 from slotcast.operators.key_statistics import KeyStatistics, key_moments, summarize
 from slotcast.operators.lookups import enrich
-from slotcast.operators.splits import CELL_FOLDS, DAY_FOLDS, balanced_folds, cell_folds, other_folds
+from slotcast.operators.splits import CELL_FOLDS, cell_folds, other_folds
 from slotcast.plans.features import PLAIN_ENCODINGS, SMOOTHED_ENCODINGS
 from slotcast.queries.data import ROW_KEY, prepared_rows, prepared_test, prepared_train
 from slotcast.sources.scratch import materialize
@@ -59,10 +61,7 @@ def encode_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each train row as a validation row: from the day fold that it is not in."""
-    train = prepared_train(spark, data_dir)
-    folded = enrich(train, balanced_folds(train, "day_no", DAY_FOLDS, "own_fold"))
-    rows = folded.withColumnRenamed("own_fold", "fold_no")
-    encoded = enrich(rows, fold_encoding(folded, DAY_FOLDS))
+    encoded = out_of_fold_encoded(prepared_train(spark, data_dir))
     return encoded.select("row_id", "fold_no", *PLAIN_ENCODINGS)
 
 
@@ -90,6 +89,11 @@ def encode_prefix_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("row_id", "grain", "n_rows", "demand_mean")
 
 
+def encoding_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of a train row's own demand each scheme and key set gives away."""
+    return encoding_leakage(prepared_train(spark, data_dir))
+
+
 def cell_slot_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate how busy each cell is from the times of day at which it happens to be observed."""
     return joint_effects(prepared_train(spark, data_dir))

@@ -24,6 +24,8 @@ KEY_MEMBERS = {
     "weather_slot": ("weather", "slot"),
     "road_hour": ("road_type", "hour"),
 }
+_PLAIN_KEYS = ("geo", "slot", "geo_slot", "q5", "q4", "geo_hour", "road_lanes")
+_PAST_DAY_KEYS = ("geo", "slot", "geo_slot", "geo_hour", "q5", "q4", "q3")
 
 
 def of_key(rows: Rows, aggregate: str, source: str, key_set: str, **shifted: str) -> str:
@@ -44,8 +46,7 @@ def has_key(key_set: str) -> str:
 
 
 def plain_columns(rows: Rows, source: str) -> str:
-    names = ("geo", "slot", "geo_slot", "q5", "q4", "geo_hour", "road_lanes")
-    means = [f"{of_key(rows, 'avg(demand)', source, name)} AS {name}_mean" for name in names]
+    means = [f"{of_key(rows, 'avg(demand)', source, name)} AS {name}_mean" for name in _PLAIN_KEYS]
     deviation = of_key(rows, "coalesce(stddev_samp(demand), 0)", source, "geo")
     return ", ".join([means[0], f"{deviation} AS geo_std", *means[1:]])
 
@@ -117,13 +118,38 @@ IN_FOLD = on_readings(
 _SMOOTHED_SO_FAR = ", ".join(
     f"""(coalesce({of_days("sum(s.demand)", "<", name)}, 0) + 15 * overall_mean)
         / ({of_days("count(*)", "<", name)} + 15) AS {name}_mean"""
-    for name in ("geo", "slot", "geo_slot", "geo_hour", "q5", "q4", "q3")
+    for name in _PAST_DAY_KEYS
 )
 PAST_DAYS = on_readings(
     f"SELECT origin, row_id, overall_mean, {_SMOOTHED_SO_FAR} FROM with_overall r",
     with_overall=f"SELECT *, {of_days('avg(s.demand)', '<')} AS overall_mean FROM readings r",
 )
 
+_SCHEMES = {
+    "plain": (f"FROM ({PLAIN}) WHERE origin = 'train'", _PLAIN_KEYS),
+    "leave_one_out": (LEAVE_ONE_OUT, KEY_MEMBERS),
+    "out_of_fold": (OUT_OF_FOLD, _PLAIN_KEYS),
+    "past_days": (f"FROM ({PAST_DAYS}) WHERE origin = 'train'", _PAST_DAY_KEYS),
+}
+DEMAND_CORRELATIONS = on_readings(
+    union(
+        f"""
+        SELECT '{scheme}' AS scheme, '{name}' AS key_set, count(*) AS n_cases,
+               if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS overall_corr,
+               if(bool_or(x > low_x) AND bool_or(y > low_y), corr(x - mean_x, y - mean_y), NULL)
+                   AS within_corr
+        FROM (SELECT {name}_mean AS x, min(x) OVER key AS low_x, avg(x) OVER key AS mean_x,
+                     demand AS y, min(y) OVER key AS low_y, avg(y) OVER key AS mean_y
+              FROM train JOIN {scheme} USING (row_id)
+              WHERE {name}_mean IS NOT NULL AND {has_key(name)}
+              WINDOW key AS (PARTITION BY {", ".join(filter(None, KEY_MEMBERS[name]))}))
+        """
+        for scheme, (_, names) in _SCHEMES.items()
+        for name in names
+    ),
+    **{scheme: sql for scheme, (sql, _) in _SCHEMES.items()},
+)
+
 AREA_BACKOFF = on_readings(
     """
     SELECT row_id, grain, n AS n_rows, total / n AS demand_mean

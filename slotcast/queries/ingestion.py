@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast.functions.validity import expectations
 from slotcast.operators.profiles import expectation_report
 from slotcast.plans.ingest import load_test_files, load_train_files
+from slotcast.queries.data import output_folder
 from slotcast.sources.deliveries import check_headers
-from slotcast.sources.scratch import scratch_folder
 from slotcast.sources.tables import read_table
 
 
@@ -22,13 +22,13 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_train_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load delivered train files. Return every line with its status and, if good, its values."""
     files = read_table(spark, data_dir, "csv_files")
-    return load_train_files(files, scratch_folder(spark, "train_load")).lines()
+    return load_train_files(files, output_folder(spark, "train_load")).lines()
 
 
 def ingest_test_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load delivered test files likewise. Those that reveal demand are refused whole."""
     files, train = (read_table(spark, data_dir, name) for name in ("csv_files", "demand_train"))
-    return load_test_files(files, train, scratch_folder(spark, "test_load")).lines()
+    return load_test_files(files, train, output_folder(spark, "test_load")).lines()
 
 
 def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

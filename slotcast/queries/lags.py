@@ -14,9 +14,16 @@ from slotcast.operators.lags import (
     with_other_days,
 )
 from slotcast.operators.lookups import Enrichment, enrich
-from slotcast.operators.readings import latest_day, on_day
+from slotcast.operators.readings import POSITION, latest_day, on_day
 from slotcast.operators.rolling import ALL_ROLLING, with_rolling
-from slotcast.queries.data import ROW_KEY, prepared_rows, prepared_test, prepared_train
+from slotcast.operators.strict_lags import LAGS, StrictLags
+from slotcast.queries.data import (
+    ROW_KEY,
+    output_folder,
+    prepared_rows,
+    prepared_test,
+    prepared_train,
+)
 
 
 def lags_reference_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +73,14 @@ def lag_matches_expanded(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag_audits.previous_day_matches(train, test)
 
 
+def lag_repeat_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Previous-day lags without averaging; a row that would need it goes to a quarantine."""
+    rows = prepared_rows(spark, data_dir).select(*ROW_KEY, *POSITION)
+    strict = StrictLags.fit(prepared_train(spark, data_dir))
+    both = strict.sort_out(rows, output_folder(spark, "strict_lags"))
+    return both.select(*ROW_KEY, "status", "n_repeated", "max_matches", *LAGS)
+
+
 def lag_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each lag scheme and day, how many rows it leaks to and how many it cannot serve."""
     return lag_audits.leakage_audit(prepared_train(spark, data_dir), prepared_test(spark, data_dir))

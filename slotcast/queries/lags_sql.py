@@ -142,15 +142,39 @@ LEAKAGE_AUDIT = on_readings(
     """,
 )
 
-OFFSET_CORRELATIONS = on_readings(f"""
-    SELECT r.slot - s.slot AS slot_offset, count(*) AS n_rows,
-           nullif(corr(r.demand, s.mean), 'NaN') AS correlation,
-           count(*) / (SELECT count(*) FROM train) AS coverage
-    FROM train r
-    JOIN (SELECT geohash, day_no, slot, avg(demand) AS mean FROM train GROUP BY ALL) s
-      ON s.geohash = r.geohash AND {_YESTERDAY} AND r.slot - s.slot BETWEEN 0 AND 16
-    GROUP BY slot_offset
-""")
+OFFSET_CORRELATIONS = on_readings(
+    """
+    SELECT k::INT AS slot_offset, count(mean) AS n_rows,
+           nullif(corr(demand, mean), 'NaN') AS correlation,
+           count(mean) / greatest((SELECT count(*) FROM train), 1) AS coverage
+    FROM range(17) offsets(k) LEFT JOIN pairs USING (k)
+    GROUP BY k
+    """,
+    pairs=f"""
+        SELECT r.slot - s.slot AS k, r.demand, s.mean
+        FROM train r
+        JOIN (SELECT geohash, day_no, slot, avg(demand) AS mean FROM train GROUP BY ALL) s
+          ON s.geohash = r.geohash AND {_YESTERDAY}
+    """,
+)
+
+_ONLY_MATCHES = ", ".join(
+    f"if(max(n) > 1, NULL, max(lag) FILTER (k = {k})) AS lag_{k}" for k in (0, 2, 4, 8, 12)
+)
+STRICT_LAGS = on_readings(
+    f"""
+    SELECT origin, row_id, if(max(n) > 1, 'refused', 'ok') AS status,
+           count_if(n > 1)::INT AS n_repeated, max(n) AS max_matches, {_ONLY_MATCHES}
+    FROM matches GROUP BY origin, row_id
+    """,
+    asked="SELECT *, unnest([0, 2, 4, 8, 12]) AS k FROM readings",
+    matches=f"""
+        SELECT r.origin, r.row_id, r.k, count(s.row_id) AS n, max(s.demand) AS lag
+        FROM asked r
+        LEFT JOIN train s ON s.geohash = r.geohash AND {_YESTERDAY} AND s.slot = r.slot - r.k
+        GROUP BY ALL
+    """,
+)
 
 NAIVE_FORECAST_ERRORS = on_readings(
     union(

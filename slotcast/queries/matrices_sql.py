@@ -106,7 +106,9 @@ FEATURE_DRIFT = f"""
            stddev_pop(x) FILTER (usage = 'refit') AS refit_std,
            avg(x) FILTER (usage = 'test') AS test_mean,
            stddev_pop(x) FILTER (usage = 'test') AS test_std,
-           (test_mean - refit_mean) / nullif(refit_std, 0) AS shift
+           (test_mean - refit_mean) / nullif(refit_std, 0) AS shift,
+           if(refit_std > 0, abs(shift) > 0.5, count(DISTINCT x) > 1) AS drifted
     FROM ({TEMPORAL_MATRIX}) UNPIVOT (x FOR feature IN ({", ".join(_TEMPORAL.split())}))
+    WHERE usage IN ('refit', 'test')
     GROUP BY feature
 """

@@ -1,0 +1,44 @@
+"""The jobs that train models, cut to a few rounds so that a whole job can be tried in a minute.
+
+Each has the name and the columns of the full job. Its results are usable, because a model's first
+tree enters at full weight, but its fits end at the limit, long before patience would end them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slotcast.models.settings import Budget
+from slotcast.queries import boosting, forecasts, streams
+
+PREVIEW = Budget(round_limit=10, min_refit_rounds=10)
+
+
+def _preview(job: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    @wraps(job)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return job(spark, data_dir, budget=PREVIEW)
+
+    return run
+
+
+forecast_baseline = _preview(forecasts.forecast_baseline)
+forecast_cell_folds = _preview(forecasts.forecast_cell_folds)
+forecast_day_folds = _preview(forecasts.forecast_day_folds)
+forecast_temporal_stack = _preview(forecasts.forecast_temporal_stack)
+forecast_guarded_stack = _preview(forecasts.forecast_guarded_stack)
+forecast_run_resume = _preview(forecasts.forecast_run_resume)
+forecast_test_accuracy = _preview(forecasts.forecast_test_accuracy)
+forecast_next_day = _preview(forecasts.forecast_next_day)
+boost_holdout_models = _preview(boosting.boost_holdout_models)
+boost_learning_curve = _preview(boosting.boost_learning_curve)
+boost_parameter_search = _preview(boosting.boost_parameter_search)
+boost_out_of_fold = _preview(boosting.boost_out_of_fold)
+boost_refit_and_score = _preview(boosting.boost_refit_and_score)
+boost_backtest = _preview(boosting.boost_backtest)
+feature_importance = _preview(boosting.feature_importance)
+validation_scheme_comparison = _preview(boosting.validation_scheme_comparison)
+stream_model_scoring = _preview(streams.stream_model_scoring)

@@ -40,6 +40,7 @@ TABLE_COLUMNS = {
     "demand_train": TRAIN_COLUMNS,
     "demand_test": TEST_COLUMNS,
     "demand_feed": {"message_id": "bigint", "sent_at": "timestamp", **TRAIN_COLUMNS},
+    "demand_actuals": {"row_id": "bigint", "demand": "double"},
     "csv_files": {"file_id": "bigint", "file_kind": "string", "csv_text": "string"},
     "past_rows": {
         "past_id": "bigint",

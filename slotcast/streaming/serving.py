@@ -10,7 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from slotcast.models.settings import SINGLE_MODEL, Budget, TreeSettings
+from slotcast.models.settings import FULL, SINGLE_MODEL, Budget, TreeSettings
 from slotcast.operators.encoding import smoothed_encoding
 from slotcast.operators.imputation import Fills, typical_values
 from slotcast.operators.key_sets import GEO, GEO_SLOT, OVERALL
@@ -89,7 +89,7 @@ class ModelServing(_RowByRow):
         self,
         train: DataFrame,
         settings: TreeSettings = SINGLE_MODEL,
-        budget: Budget = Budget(),
+        budget: Budget = FULL,
         tune_rounds: bool = True,
     ) -> ModelServing:
         """Train and save the forecaster, unless an earlier start has done so."""

@@ -66,6 +66,7 @@ SQL_OF = {
     encodings.encode_in_fold: encodings_sql.IN_FOLD,
     encodings.encode_past_days: encodings_sql.PAST_DAYS,
     encodings.encode_prefix_backoff: encodings_sql.AREA_BACKOFF,
+    encodings.encoding_leakage_audit: encodings_sql.DEMAND_CORRELATIONS,
     encodings.smoothing_sweep: encodings_sql.SMOOTHING_ERRORS,
     encodings.unseen_key_report: encodings_sql.UNSEEN_KEYS,
     lags.lags_reference_day: lags_sql.REFERENCE_DAY_LAGS,
@@ -76,6 +77,7 @@ SQL_OF = {
     lags.rolling_stats: lags_sql.ROLLING_STATISTICS,
     lags.rolling_previous_day: lags_sql.PREVIOUS_DAY_ROLLING,
     lags.lag_matches_expanded: lags_sql.PREVIOUS_DAY_MATCHES,
+    lags.lag_repeat_guard: lags_sql.STRICT_LAGS,
     lags.lag_leakage_audit: lags_sql.LEAKAGE_AUDIT,
     lags.lag_offset_correlation: lags_sql.OFFSET_CORRELATIONS,
     lags.naive_forecast_backtest: lags_sql.NAIVE_FORECAST_ERRORS,
@@ -91,6 +93,7 @@ SQL_OF = {
     blending.submission_profile: blending_sql.FORECAST_PROFILES,
     upkeep.train_upsert: upkeep_sql.MERGED_TRAIN,
     upkeep.encode_refresh: upkeep_sql.REFRESHED_ENCODINGS,
+    upkeep.encode_backfill: upkeep_sql.REPAIRED_STATISTICS,
     upkeep.lag_backfill: upkeep_sql.REPAIRED_LAGS,
     streams.stream_feed_ingest: streams_sql.MESSAGE_STATUS,
     streams.stream_district_hourly: streams_sql.DISTRICT_HOURS,
@@ -117,10 +120,13 @@ DEFINED_WITHOUT_ROWS = (
     encodings.smoothing_sweep,
     encodings.unseen_key_report,
     lags.lag_leakage_audit,
+    lags.lag_offset_correlation,
     blending.blend_two_grid,
     blending.blend_three_grid,
     blending.ridge_stack,
     upkeep.train_upsert,
+    upkeep.encode_backfill,
+    upkeep.lag_backfill,
     streams.stream_district_hourly,
 )
 

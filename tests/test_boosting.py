@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from slotcast.errors import DataCheckError
 from slotcast.models import boosting
 from slotcast.models.boosting import Booster
 from slotcast.models.settings import FOLD_MODELS, HOLDOUT_MODELS, Budget, TreeSettings
+from slotcast.session import concurrently
 from tests.compare import assert_same_rows
 
-INPUTS = boosting.model_inputs(["signal", "noise", "constant"])
+INPUTS = ["signal", "noise", "constant"]
 SMALL = TreeSettings(learning_rate=0.5, share=0.8, min_leaf_rows=2, max_depth=2, max_rounds=4)
 
 
@@ -62,23 +65,27 @@ def test_a_round_removes_the_learning_rate_of_what_its_tree_explains(spark):
         "id AS row_id", "id % 2 AS big", "id div 2 % 2 AS small", "10D * big + 2 * small AS target"
     )
     settings = TreeSettings(0.25, share=1, min_leaf_rows=1, max_depth=1, max_rounds=3)
-    booster = fitted(two_steps, settings, boosting.model_inputs(["big", "small"]))
+    booster = fitted(two_steps, settings, ["big", "small"])
     assert rmse(booster, two_steps) == pytest.approx(0.75**2)
 
 
 @pytest.mark.parametrize(("first_valid_id", "needs_more_attempts"), [(1000, False), (5000, True)])
 def test_early_stopping_keeps_the_best_round(spark, folder, first_valid_id, needs_more_attempts):
     valid = problem(spark, first_valid_id, 1000)
-    settings = replace(SMALL, max_depth=1, max_rounds=500, patience=2)
+    settings = replace(SMALL, max_depth=1, max_rounds=30, patience=2)
     with boosting.examples(problem(spark), INPUTS) as rows:
-        booster = boosting.fit_with_early_stopping(rows, valid, settings)
+        with patch.object(boosting, "fit", wraps=boosting.fit) as fit:
+            booster = boosting.fit_with_early_stopping(rows, valid, settings)
+    attempts = [call.args[1].max_rounds for call in fit.call_args_list]
+    assert attempts == ([4, 30] if needs_more_attempts else [4])
+    assert booster.stopped_by == "patience"
     assert (booster.rounds > settings.patience) == needs_more_attempts
     assert len(booster.curve) == booster.rounds + settings.patience
     assert booster.curve[booster.rounds - 1] == min(booster.curve)
     assert rmse(booster, valid) == pytest.approx(min(booster.curve))
 
     reloaded = Booster.load(folder.publish(booster.save))
-    assert (reloaded.rounds, reloaded.curve) == (booster.rounds, booster.curve)
+    assert (reloaded.ending(), reloaded.curve) == (booster.ending(), booster.curve)
     assert_same_rows(reloaded.with_score(valid), booster.with_score(valid))
 
 
@@ -88,6 +95,26 @@ def test_a_fit_does_not_depend_on_the_order_or_layout_of_its_input(spark):
     assert_same_rows(fitted(shuffled).with_score(matrix), fitted(matrix).with_score(matrix))
 
 
+def test_a_fit_does_not_depend_on_the_cluster_or_on_other_fits(spark, monkeypatch):
+    matrix = problem(spark, n_rows=40_000)
+
+    def scores():
+        with boosting.examples(matrix, INPUTS, partition_rows=15_000) as rows:
+            assert rows.frame.rdd.getNumPartitions() == 3
+            return boosting.fit(rows, SMALL).with_score(problem(spark)).toArrow()
+
+    alone = scores()
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    for beside_another in concurrently(spark, [scores, scores]):
+        assert_same_rows(beside_another, alone)
+
+
+def test_a_split_can_separate_any_two_slots(spark):
+    slots = spark.range(96 * 3).selectExpr("id AS row_id", "id % 96 AS slot", "1D * slot AS target")
+    settings = TreeSettings(1, share=1, min_leaf_rows=1, max_depth=7, max_rounds=1)
+    assert rmse(fitted(slots, settings, ["slot"]), slots) == 0
+
+
 def test_importance_goes_to_the_signal(spark):
     with boosting.examples(problem(spark), INPUTS) as rows:
         shares = boosting.fit(rows, SMALL).importances(rows)
@@ -95,15 +122,6 @@ def test_importance_goes_to_the_signal(spark):
     assert shares["signal"] > 0.8 and shares["constant"] == 0
 
 
-def test_coarse_inputs_hide_the_label_in_a_leave_one_out_mean(spark):
-    leaky = problem(spark).withColumn("others_mean", F.expr("0.2 - target / 10000"))
-    unseen = problem(spark, 1000).withColumn("others_mean", F.lit(0.2))
-    features, settings = ["signal", "others_mean"], replace(SMALL, share=1)
-    fine = fitted(leaky, settings, boosting.model_inputs(features))
-    coarse = fitted(leaky, settings, boosting.model_inputs(features, ["others_mean"]))
-    assert rmse(coarse, unseen) < 0.6 * rmse(fine, unseen)
-
-
 def test_there_must_be_rows_to_learn_from(spark):
     with pytest.raises(DataCheckError, match="no rows"):
         fitted(problem(spark, n_rows=0))

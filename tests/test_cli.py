@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from slotcast import cli
+from slotcast.models.settings import Budget
 from slotcast.sources.tables import table_path
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -21,6 +24,22 @@ def test_run_writes_the_result(spark, sample_dir, folder):
     assert spark.read.parquet(folder.path).count() == 3
 
 
+def test_run_keeps_what_a_job_writes_beside_its_result(spark, awkward_dir, folder, capsys):
+    command = ["run", "ingest_train_csv", "--data", awkward_dir, "--out", folder.path]
+    assert cli.main(command) == 0
+    quarantine = (folder / "_files/train_load/quarantine").read_table().select("raw_text")
+    assert quarantine.count() == spark.read.parquet(folder.path).where("status <> 'ok'").count() > 0
+    assert cli.main(command) == 1 and "exists already" in capsys.readouterr().err
+
+
+def test_jobs_train_at_full_length_unless_a_limit_is_given(spark, sample_dir, folder):
+    parameters = [inspect.signature(job).parameters for job in cli.jobs().values()]
+    assert {each["budget"].default for each in parameters if "budget" in each} == {Budget()}
+    command = ["run", "boost_learning_curve", "--data", sample_dir, "--out", folder.path]
+    assert cli.main([*command, "--round-limit=2"]) == 0
+    assert spark.read.parquet(folder.path).count() == 2
+
+
 def test_stream_catches_up_and_a_second_start_adds_nothing(sample_dir, folder, capsys):
     for _ in range(2):
         assert cli.main(["stream", "score_blend", "--data", sample_dir, "--out", folder.path]) == 0
