@@ -9,7 +9,6 @@ serialised straight from the ranks; nothing is trained.
 from __future__ import annotations
 
 import base64
-import codecs
 import struct
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -23,15 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.errors import DataCheckError
-from slotcast.llm.tasks import Columns, flatten, unflatten, utf8, with_computed
-from slotcast.llm.tokens import ID_TYPE, WordMemo
+from slotcast.llm.tasks import Columns, flatten, offsets_of, unflatten, utf8, with_computed
+from slotcast.llm.tokens import BYTE_CHARACTERS, ID_TYPE, WordMemo, as_characters
 
 # How the 50k byte-level vocabularies split a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Byte b is written as the letter U+0100 + b, to which sentencepiece gives no special meaning.
-_BYTE_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
-_LETTER_BYTES = {ord(letter): byte for byte, letter in enumerate(_BYTE_LETTERS)}
+_ENCODED = "ids binary, n_tokens bigint"
+_DECODED = "decoded binary"
+_BYTE_OF_CHARACTER = {ord(character): byte for byte, character in enumerate(BYTE_CHARACTERS)}
 
 # Field numbers and enum values of sentencepiece's model file, a protocol buffer.
 _MODEL = {"pieces": 1, "trainer_spec": 2, "normalizer_spec": 3}
@@ -71,31 +70,35 @@ class ByteBpe:
         of any length is encoded whole. Rows do not affect each other, so repeated rows, nulls in
         other columns and empty tables pass through. Columns of the added names are replaced.
         """
-
-        def encode_texts(texts: pa.Array) -> Columns:
-            split = regex.compile(self.pattern).findall
-            matches = (split(text.decode()) for text in texts.to_pylist())
-            pre_tokens = pa.array(matches, pa.large_list(pa.large_string()), size=len(texts))
-            ids, offsets = _memo(self.model).ids(pre_tokens.values)
-            starts = offsets[pre_tokens.offsets.to_numpy()]
-            return [unflatten(ids, starts), np.diff(starts)]
-
-        schema = "ids binary, n_tokens bigint"
-        return with_computed(documents, utf8(text_column), encode_texts, schema)
+        return with_computed(documents, utf8(text_column), self._encode, _ENCODED)
 
     def decode(self, encoded: DataFrame, ids_column: str = "ids") -> DataFrame:
         """Add or replace ``decoded``: bytes, since ids may end within a character.
 
         Null ids give no bytes. An id outside the vocabulary stops the job.
         """
+        return with_computed(encoded, F.coalesce(ids_column, F.lit(b"")), self._decode, _DECODED)
+
+    def round_trip(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
+        """`encode` and then `decode`, with one Python worker for each task instead of two."""
+
+        def both(texts: pa.Array) -> Columns:
+            ids, n_tokens = self._encode(texts)
+            return [ids, n_tokens, *self._decode(ids)]
 
-        def decode_ids(packed: pa.Array) -> Columns:
-            ids, starts = flatten(packed, ID_TYPE)
-            content, offsets = flatten(_token_bytes(self.model).take(ids))
-            return [unflatten(content, offsets[starts])]
+        return with_computed(documents, utf8(text_column), both, f"{_ENCODED}, {_DECODED}")
 
-        ids = F.coalesce(ids_column, F.lit(b""))
-        return with_computed(encoded, ids, decode_ids, "decoded binary")
+    def _encode(self, texts: pa.Array) -> Columns:
+        split = regex.compile(self.pattern).findall
+        pre_tokens = [pa.array(split(text.decode()), pa.string()) for text in texts.to_pylist()]
+        ids, offsets = _memo(self.model).ids(pa.concat_arrays(pre_tokens))
+        starts = offsets[offsets_of(list(map(len, pre_tokens)))]
+        return [unflatten(ids, starts), np.diff(starts)]
+
+    def _decode(self, packed: pa.Array) -> Columns:
+        ids, starts = flatten(packed, ID_TYPE)
+        content, offsets = flatten(_token_bytes(self.model).take(ids))
+        return [unflatten(content, offsets[starts])]
 
 
 @lru_cache(maxsize=1)
@@ -105,7 +108,7 @@ def _memo(model: bytes) -> WordMemo:
     whole = {token: [rank] for rank, token in enumerate(_token_bytes(model).to_pylist())}
 
     def encode(pre_tokens: list[bytes]) -> list[list[int]]:
-        merged = processor.encode(list(map(_as_letters, pre_tokens)), num_threads=1)
+        merged = processor.encode(list(map(as_characters, pre_tokens)), num_threads=1)
         return list(map(whole.get, pre_tokens, merged))
 
     return WordMemo(encode)
@@ -113,21 +116,17 @@ def _memo(model: bytes) -> WordMemo:
 
 @lru_cache(maxsize=1)
 def _token_bytes(model: bytes) -> pa.Array:
-    """The model's pieces by id, mapped back from letters to bytes."""
+    """The model's pieces by id, mapped back from characters to bytes."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     pieces = processor.id_to_piece(list(range(processor.unk_id())))
-    tokens = [piece.translate(_LETTER_BYTES).encode("latin-1") for piece in pieces]
+    tokens = [piece.translate(_BYTE_OF_CHARACTER).encode("latin-1") for piece in pieces]
     return pa.array(tokens, pa.large_binary())
 
 
-def _as_letters(token: bytes) -> str:
-    return codecs.charmap_decode(token, "strict", _BYTE_LETTERS)[0]
-
-
 def _serialise(tokens: Sequence[bytes]) -> bytes:
     """The unknown piece, which the format demands and no text can reach, comes last."""
     pieces = [
-        _message(_PIECE, piece=_as_letters(token).encode(), score=float(-rank))
+        _message(_PIECE, piece=as_characters(token).encode(), score=float(-rank))
         for rank, token in enumerate(tokens)
     ]
     pieces.append(_message(_PIECE, piece=b"<unk>", type=_UNKNOWN_PIECE))

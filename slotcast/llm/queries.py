@@ -44,7 +44,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests of its ids and of the decoded bytes."""
     bpe = ByteBpe.from_ranks(read_vocabulary(RANK_FILE))
-    return bpe.decode(bpe.encode(_documents(spark, data_dir))).select(
+    return bpe.round_trip(_documents(spark, data_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
