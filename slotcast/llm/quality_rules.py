@@ -7,11 +7,11 @@ and again to its fixed chunks, which finds junk that the rest of a document woul
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -112,12 +112,13 @@ def _count_words(text: bytes) -> tuple[int, ...]:
 
 
 def _count_repeated(words: Sequence[bytes]) -> int:
-    windows = list(zip(words, words[1:], words[2:]))
-    times = Counter(windows)
-    if len(times) == len(windows):
+    """Words are numbered, then their pairs and windows, so that equality is exact."""
+    if len(words) < 3:
         return 0
-    repeated = np.fromiter(map(times.get, windows), np.int64, len(windows)) > 1
-    return np.count_nonzero(np.convolve(repeated, [1, 1, 1]))
+    numbers = pd.factorize(np.array(words, object))[0]
+    pairs = pd.factorize(numbers[:-2] * len(words) + numbers[1:-1])[0]
+    windows = pd.factorize(pairs * len(words) + numbers[2:])[0]
+    return np.count_nonzero(np.convolve(np.bincount(windows)[windows] > 1, [1, 1, 1]))
 
 
 def _compress(text: bytes, compressor: zstandard.ZstdCompressor, rules: Rules) -> tuple:
