@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.tasks import Columns, map_batches, places_in_groups, runs_within, spread
@@ -35,9 +35,10 @@ class Tiles(NamedTuple):
     right_start: np.ndarray
     stop: np.ndarray
 
-    def sides(self) -> Iterator[tuple[slice, slice]]:
-        """The left and right rows of each tile; they are equal where a chunk meets itself."""
-        return zip(map(slice, self.start, self.left_stop), map(slice, self.right_start, self.stop))
+    def each(self) -> Iterator[tuple[slice, int, int]]:
+        """Each tile's rows, and within them where the left side stops and the right one starts."""
+        rows = map(slice, self.start, self.stop)
+        return zip(rows, self.left_stop - self.start, self.right_start - self.start)
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The row numbers of all pairs of all tiles, a bounded number at a time."""
@@ -51,20 +52,46 @@ class Tiles(NamedTuple):
 
 
 def compare_in_buckets(
-    entries: DataFrame, compare: Callable[[Tiles], Iterable[Columns]], schema: str
+    entries: DataFrame,
+    compare: Callable[[Tiles], Iterable[Columns]],
+    schema: str,
+    clique: Column | None = None,
 ) -> DataFrame:
     """Bring ``entries`` with the same ``bucket`` together, and return what ``compare`` yields.
 
     Within a bucket, ``node`` is unique. Rows reach ``compare`` in a fixed order, so a retried task
-    yields the same again.
+    yields the same again. Entries with the same ``clique`` that is not null need not meet, and
+    those of a large bucket's largest clique do not.
     """
-    n_chunks = F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("n_chunks")
-    large = entries.groupBy("bucket").agg(n_chunks).where("n_chunks > 1")
-    tiled = (
+
+    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in _whole_tiles(batches):
+            yield from compare(_tiles_of(rows))
+
+    tiled = _copy_to_tiles(entries, F.lit(None).cast("int") if clique is None else clique)
+    ordered = spread(tiled, _TILE).sortWithinPartitions(*_TILE, "right_only", "node")
+    return map_batches(ordered, compare_tiles, schema)
+
+
+def _copy_to_tiles(entries: DataFrame, clique: Column) -> DataFrame:
+    """A bucket's open chunks meet all its chunks; the closed ones after them hold its clique."""
+    by_clique = entries.groupBy("bucket", clique.alias("clique")).agg(F.count("*").alias("n"))
+    largest = F.expr("max(struct(n, clique)) FILTER (WHERE clique IS NOT NULL) AS largest")
+    sizes = by_clique.groupBy("bucket").agg(F.sum("n").alias("n"), largest)
+    large = sizes.where(F.col("n") > CHUNK_ROWS).selectExpr(
+        "bucket",
+        "largest.clique AS closed_clique",
+        f"int(ceil((n - zeroifnull(largest.n)) / {CHUNK_ROWS})) AS n_open",
+        f"int(ceil(largest.n / {CHUNK_ROWS})) AS n_closed",
+    )
+    chunk = "if(closed, n_open + pmod(xxhash64(node), n_closed), pmod(xxhash64(node), n_open))"
+    return (
         look_up(entries, large, {"bucket": "bucket"}, "node")
-        .fillna({"n_chunks": 1})
-        .withColumn("chunk", F.expr("int(pmod(xxhash64(node), n_chunks))"))
-        .withColumn("other", F.expr("explode(sequence(0, n_chunks - 1))"))
+        .fillna({"n_open": 1, "n_closed": 0})
+        .where("n_open > 0")
+        .withColumn("closed", clique == F.col("closed_clique"))
+        .withColumn("chunk", F.expr(chunk).cast("int"))
+        .withColumn("other", F.expr("explode(sequence(0, n_open + if(closed, 0, n_closed) - 1))"))
         .select(
             *entries.columns,
             F.least("chunk", "other").alias("low_chunk"),
@@ -73,13 +100,6 @@ def compare_in_buckets(
         )
     )
 
-    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows in _whole_tiles(batches):
-            yield from compare(_tiles_of(rows))
-
-    ordered = spread(tiled, _TILE).sortWithinPartitions(*_TILE, "right_only", "node")
-    return map_batches(ordered, compare_tiles, schema)
-
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold back each batch's last tile, which may go on in the next."""

@@ -68,6 +68,7 @@ def _merge(members: DataFrame, level: int, *per_node: Column) -> DataFrame:
 
     contract = partial(_contract, seed=level)
     if n_tasks == 1:
+        # The stars of a single task have no bridges between them, so this is the last level.
         above = map_batches(bridges.distinct().repartition(1), contract, STAR_SCHEMA)
     else:
         ranges = bridges.distinct().repartitionByRange(n_tasks, "root", "other")

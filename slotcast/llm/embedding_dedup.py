@@ -1,16 +1,15 @@
-"""Near-duplicate embeddings by Euclidean p-stable hashing (Datar et al., 2004).
+"""Near-duplicate embeddings: p-stable hashing finds candidates, and exact cosines decide.
 
-Between unit vectors, a high cosine is a short distance, and a Gaussian projection keeps short
-distances short. Each table cuts several projections into steps, and vectors on the same steps share
-a bucket. Those get an exact cosine check, so no link is false; enough tables make a miss rare.
+A crowd of near copies would meet in every table, pair by pair. But vectors within half the
+threshold's angle of one centre are sure to link with each other. Such a clique is counted instead
+of compared, and only has to meet the vectors outside it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,55 +18,19 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.buckets import Tiles, compare_in_buckets
 from slotcast.llm.components import STAR_SCHEMA, connected_components, stars
+from slotcast.llm.stable_hashing import StableHashing
 from slotcast.llm.tasks import Columns, with_computed
 from slotcast.operators.lookups import look_up
 from slotcast.sources.scratch import materialize
 
-# The width of a step, in distances at the threshold; near this, the fewest tables are needed.
-_WIDTH_IN_DISTANCES = 4.5
-_MIN_WIDTH = 0.05
-# Projections are added until about this many unrelated vectors share a bucket. One matrix product
-# over them costs about as much as shuffling them once more.
-_CHANCE_BUCKET_ROWS = 256
-_MIN_PROJECTIONS = 4
-_VECTORS_AT_ONCE = 1024
+# Crowds are looked for among so many rows. One that is overlooked costs time, but no link.
+CROWD_SAMPLE_ROWS = 2048
+_MIN_CROWD_ROWS = 4
+_NO_CLIQUE = -1
 
 _USABLE = "forall(vector, x -> abs(x) < double('Infinity')) AND exists(vector, x -> x != 0)"
 
 
-@dataclass(frozen=True)
-class StableHashing:
-    """``n_tables`` tables, each keyed by ``n_projections`` projections in steps of ``width``."""
-
-    width: float
-    n_projections: int
-    n_tables: int
-    seed: int = 0
-
-    @classmethod
-    def for_recall(cls, n_vectors: int, min_cosine: float, recall: float) -> StableHashing:
-        """Tables in which a pair at exactly ``min_cosine`` meets with probability ``recall``."""
-        distance = math.sqrt(2 - 2 * min_cosine)
-        width = max(_WIDTH_IN_DISTANCES * distance, _MIN_WIDTH)
-        unrelated = _same_step_probability(math.sqrt(2), width)
-        needed = math.log(_CHANCE_BUCKET_ROWS / max(n_vectors, 1), unrelated)
-        n_projections = max(math.ceil(needed), _MIN_PROJECTIONS)
-        miss = 1 - _same_step_probability(distance, width) ** n_projections
-        return cls(width, n_projections, math.ceil(math.log(1 - recall, miss)))
-
-    def buckets(self, matrix: np.ndarray) -> np.ndarray:
-        """The bucket numbers of the rows of ``matrix``, by (vector, table)."""
-        directions, shifts, multipliers, salts = _draw(self, matrix.shape[1])
-        unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-        buckets = np.empty((len(unit), self.n_tables), np.int64)
-        for first in range(0, len(unit), _VECTORS_AT_ONCE):
-            block = slice(first, first + _VECTORS_AT_ONCE)
-            steps = np.floor(unit[block] @ directions / self.width + shifts).astype(np.int64)
-            mixed = (steps * multipliers).reshape(-1, self.n_tables, self.n_projections)
-            buckets[block] = mixed.sum(axis=2) + salts
-        return buckets
-
-
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = 0.9,
@@ -76,9 +39,9 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """For each ``embedding``: its ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Two rows link if they meet in a table and their cosine, in double precision, is ``min_cosine``
-    or more. ``recall`` is the chance to meet at exactly that cosine, at any size of the table; it
-    is higher for closer pairs. ``hashing`` overrides the tables that follow from it. ``n_links``
+    Two rows link if they are found and their cosine, in double precision, is ``min_cosine`` or
+    more. ``recall`` is the chance of being found at exactly that cosine, at any size of the table;
+    it is higher for closer pairs. ``hashing`` overrides the tables that follow from it. ``n_links``
     counts the other rows linked directly. ``component_id`` is the smallest ``vec_id`` that links
     reach, the row's own included, and ``kept`` says that it is the row's own.
 
@@ -88,49 +51,136 @@ def near_duplicate_vectors(
     nothing. A null ``vec_id`` is never the smallest, and is kept only in a group without any id.
     Other columns are ignored, and an empty table gives no rows.
     """
-    if not (-1 < min_cosine <= 1 and 0 < recall < 1):
-        raise ValueError("min_cosine must lie in (-1, 1] and recall in (0, 1)")
+    if not (0 < min_cosine <= 1 and 0 < recall < 1):
+        raise ValueError("min_cosine must lie in (0, 1] and recall in (0, 1)")
     rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
-    by_vector = rows.where(_USABLE).groupBy("vector")
-    copies = by_vector.agg(F.min("vec_id").alias("label"), F.count("*").alias("n_rows"))
-    numbered = copies.withColumn("node", F.monotonically_increasing_id())
+    usable = rows.where(_USABLE)
     hashing = hashing or StableHashing.for_recall(rows.count(), min_cosine, recall)
-    hash_all = partial(_hash_all, hashing)
-    hashed = with_computed(numbered, F.col("vector"), hash_all, "buckets array<bigint>")
-    distinct = materialize(hashed, "vectors")
+    search = _Search(hashing, min_cosine, _crowd_centres(usable, min_cosine))
 
-    entries = distinct.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets")
-    schema = f"{STAR_SCHEMA}, label bigint, n_partners bigint"
-    members = compare_in_buckets(entries, partial(_verify, hashing, min_cosine), schema)
+    copies = usable.groupBy("vector").agg(F.expr("min(vec_id) AS label"), F.expr("count(*) AS n"))
+    numbered = copies.withColumn("node", F.monotonically_increasing_id())
+    distinct = materialize(search.place(numbered), "vectors")
+    members = search.stars(distinct).unionByName(_clique_stars(distinct))
     linked = connected_components(members, F.sum("n_partners").alias("n_partners"))
     shared = distinct.join(linked, "node", "left").select(
         "vector",
-        F.expr("n_rows - 1 + coalesce(n_partners, 0)").alias("n_links"),
+        F.expr("n - 1 + coalesce(n_partners, 0)").alias("n_links"),
         F.coalesce("smallest", "label").alias("smallest"),
     )
     found = look_up(rows, shared.where("n_links > 0"), {"vector": "vector"}, "vec_id")
     component_id = F.coalesce("smallest", "vec_id")
     return found.select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.zeroifnull("n_links").alias("n_links"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
 
 
-def _same_step_probability(distance: float, width: float) -> float:
-    ratio = width / max(distance, 1e-9)
-    tails = math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
-    return math.erf(ratio / math.sqrt(2)) - tails
-
-
-@lru_cache(maxsize=4)
-def _draw(hashing: StableHashing, n_dimensions: int) -> tuple[np.ndarray, ...]:
-    """Every task draws the same projections from the seed, so none are sent."""
-    rng = np.random.default_rng([hashing.seed, n_dimensions])
-    count = hashing.n_tables * hashing.n_projections
-    multipliers, salts = (rng.integers(2**63, size=size) for size in (count, hashing.n_tables))
-    return rng.standard_normal((n_dimensions, count)), rng.random(count), multipliers, salts
+@dataclass(frozen=True)
+class _Search:
+    """The steps over distinct vectors, each a ``node`` that stands for ``n`` rows."""
+
+    hashing: StableHashing
+    min_cosine: float
+    centres: Sequence[np.ndarray]
+
+    def place(self, nodes: DataFrame) -> DataFrame:
+        """Add each vector's ``buckets``, one for each table, and its ``clique`` if it has one."""
+        schema = "buckets array<bigint>, clique int"
+        return with_computed(nodes, F.col("vector"), self._place, schema)
+
+    def stars(self, placed: DataFrame) -> DataFrame:
+        """The stars of the links outside cliques, with the rows that each node links with there."""
+        by_table = F.posexplode("buckets").alias("table", "bucket")
+        entries = placed.select("*", by_table).drop("buckets")
+        schema = f"{STAR_SCHEMA}, label bigint, n_partners bigint"
+        return compare_in_buckets(entries, self._verify, schema, F.col("clique"))
+
+    def _place(self, vectors: pa.Array) -> Columns:
+        buckets = np.empty((len(vectors), self.hashing.n_tables), np.int64)
+        cliques = np.full(len(vectors), _NO_CLIQUE, np.int32)
+        # A little more than the cosine of half the angle, so that rounding cannot admit a vector.
+        near_centre = math.sqrt((1 + self.min_cosine) / 2) + 1e-9
+        for rows, unit in _units_by_length(vectors):
+            buckets[rows] = self.hashing.buckets(unit)
+            for number, centre in enumerate(self.centres):
+                if len(centre) == unit.shape[1]:
+                    cliques[rows[unit @ centre >= near_centre]] = number
+        by_vector = pa.FixedSizeListArray.from_arrays(buckets.ravel(), self.hashing.n_tables)
+        return [by_vector, pa.array(cliques, mask=cliques == _NO_CLIQUE)]
+
+    def _verify(self, tiles: Tiles) -> Iterator[Columns]:
+        nodes, tables, n_rows = (tiles.rows[name].to_numpy() for name in ("node", "table", "n"))
+        cliques = tiles.rows["clique"].fill_null(_NO_CLIQUE).to_numpy()
+        found = []
+        for tile, n_left, first_right in tiles.each():
+            matrix, clique = _matrix(tiles.rows["vector"][tile]), cliques[tile]
+            left, right = self._close_pairs(matrix, n_left, first_right)
+            new = (left < right) & ((clique[left] != clique[right]) | (clique[left] == _NO_CLIQUE))
+            left, right = self._not_met_before(matrix, left[new], right[new], tables[tile.start])
+            if len(left):
+                members, roots = stars(nodes[tile], left, right)
+                ends, other_ends = np.concatenate([left, right]), np.concatenate([right, left])
+                n_partners = np.bincount(ends, n_rows[tile][other_ends]).astype(np.int64)
+                found.append((members + tile.start, roots, n_partners[members]))
+        if found:
+            members, roots, n_partners = map(np.concatenate, zip(*found))
+            yield [nodes[members], roots, tiles.rows["label"].take(members), n_partners]
+
+    def _close_pairs(
+        self, matrix: np.ndarray, n_left: int, first_right: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        squares = np.square(matrix).sum(axis=1)
+        cosines = matrix[:n_left] @ matrix[first_right:].T
+        cosines /= np.sqrt(np.outer(squares[:n_left], squares[first_right:]))
+        left, right = np.nonzero(cosines >= self.min_cosine)
+        return left, right + first_right
+
+    def _not_met_before(
+        self, matrix: np.ndarray, left: np.ndarray, right: np.ndarray, table: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A pair counts in the first table where it meets, so links are counted without a list."""
+        if not len(left):
+            return left, right
+        involved = np.zeros(len(matrix), bool)
+        involved[left] = involved[right] = True
+        earlier = np.zeros((table, len(matrix)), np.int64)
+        earlier[:, involved] = self.hashing.buckets(_unit(matrix[involved]))[:, :table].T
+        for buckets in earlier:
+            apart = buckets[left] != buckets[right]
+            left, right = left[apart], right[apart]
+        return left, right
+
+
+def _crowd_centres(rows: DataFrame, min_cosine: float) -> list[np.ndarray]:
+    """The mean directions of the groups of linked vectors in a bounded sample, largest last."""
+    sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(CROWD_SAMPLE_ROWS).toArrow()
+    centres = []
+    for _, unit in _units_by_length(sample["vector"].combine_chunks()):
+        linked = unit @ unit.T >= min_cosine
+        while (sizes := linked.sum(axis=1)).max() >= _MIN_CROWD_ROWS:
+            crowd = np.flatnonzero(linked[sizes.argmax()])
+            centres.insert(0, _unit(unit[crowd].sum(axis=0)))
+            linked[:, crowd] = False
+    return centres
+
+
+def _clique_stars(placed: DataFrame) -> DataFrame:
+    """One star for each clique. There are fewer cliques to broadcast than rows in the sample."""
+    members = placed.where("clique IS NOT NULL")
+    cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("n").alias("size"))
+    sized = members.join(F.broadcast(cliques), "clique")
+    return sized.selectExpr("node", "root", "label", "size - n AS n_partners")
+
+
+def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs: the numbers of its rows, and their unit vectors."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, _unit(_matrix(vectors.take(rows)))
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -139,55 +189,5 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _hash_all(hashing: StableHashing, vectors: pa.Array) -> Columns:
-    lengths = vectors.value_lengths().to_numpy()
-    buckets = np.empty((len(vectors), hashing.n_tables), np.int64)
-    for length in np.unique(lengths):
-        buckets[lengths == length] = hashing.buckets(_matrix(vectors.filter(lengths == length)))
-    return [pa.FixedSizeListArray.from_arrays(buckets.ravel(), hashing.n_tables)]
-
-
-def _verify(hashing: StableHashing, min_cosine: float, tiles: Tiles) -> Iterator[Columns]:
-    """Each linked vector's star, and how many rows it links with in these tiles."""
-    nodes, tables, n_rows = (tiles.rows[name].to_numpy() for name in ("node", "table", "n_rows"))
-    found = []
-    for left_side, right_side in tiles.sides():
-        tile = slice(left_side.start, right_side.stop)
-        matrix = _matrix(tiles.rows["vector"][tile])
-        n_left, first_right = left_side.stop - tile.start, right_side.start - tile.start
-        left, right = _close_pairs(matrix, n_left, first_right, min_cosine)
-        if len(left):
-            left, right = _not_met_before(hashing, matrix, left, right, tables[tile.start])
-        if len(left):
-            members, roots = stars(nodes[tile], left, right)
-            ends, other_ends = np.concatenate([left, right]), np.concatenate([right, left])
-            n_partners = np.bincount(ends, n_rows[tile][other_ends]).astype(np.int64)
-            found.append((members + tile.start, roots, n_partners[members]))
-    if found:
-        members, roots, n_partners = map(np.concatenate, zip(*found))
-        yield [nodes[members], roots, tiles.rows["label"].take(members), n_partners]
-
-
-def _close_pairs(
-    matrix: np.ndarray, n_left: int, first_right: int, min_cosine: float
-) -> tuple[np.ndarray, np.ndarray]:
-    squares = np.square(matrix).sum(axis=1)
-    cosines = matrix[:n_left] @ matrix[first_right:].T
-    cosines /= np.sqrt(np.outer(squares[:n_left], squares[first_right:]))
-    left, right = np.nonzero(cosines >= min_cosine)
-    right += first_right
-    return left[left < right], right[left < right]
-
-
-def _not_met_before(
-    hashing: StableHashing, matrix: np.ndarray, left: np.ndarray, right: np.ndarray, table: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A pair counts in the first table in which it meets, so links are counted without a list."""
-    involved = np.zeros(len(matrix), bool)
-    involved[left] = involved[right] = True
-    earlier = np.zeros((table, len(matrix)), np.int64)
-    earlier[:, involved] = hashing.buckets(matrix[involved])[:, :table].T
-    for buckets in earlier:
-        apart = buckets[left] != buckets[right]
-        left, right = left[apart], right[apart]
-    return left, right
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)

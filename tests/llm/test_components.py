@@ -6,8 +6,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from slotcast.frames import small_frame
 from slotcast.llm import buckets, components
@@ -42,7 +44,8 @@ def test_long_chains_are_joined_when_no_task_may_see_all_bridges(spark, monkeypa
     assert counted(found, "node", "smallest") == expected
 
 
-def test_a_large_bucket_is_tiled_without_losing_or_repeating_a_pair(large_scale, monkeypatch):
+@pytest.mark.parametrize("clique", [range(0), range(20, 70)])
+def test_tiles_hold_each_pair_outside_a_clique_once(large_scale, monkeypatch, clique):
     monkeypatch.setattr(buckets, "CHUNK_ROWS", 8)
     session = large_scale.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
@@ -56,6 +59,9 @@ def test_a_large_bucket_is_tiled_without_losing_or_repeating_a_pair(large_scale,
             yield [bucket[left], *np.sort([node[left], node[right]], axis=0)]
 
     frame = small_frame(session, entries, "bucket bigint, node bigint")
-    found = buckets.compare_in_buckets(frame, list_pairs, "bucket bigint, low bigint, high bigint")
-    expected = [(key, *pair) for key, nodes in groups.items() for pair in combinations(nodes, 2)]
+    schema = "bucket bigint, low bigint, high bigint"
+    in_clique = F.when(F.col("node").isin(*clique), 1) if clique else None
+    found = buckets.compare_in_buckets(frame, list_pairs, schema, in_clique)
+    pairs = [(key, *pair) for key, nodes in groups.items() for pair in combinations(nodes, 2)]
+    expected = [(key, low, high) for key, low, high in pairs if low not in clique]
     assert counted(found, "*") == Counter(expected)

@@ -53,9 +53,11 @@ def test_chains_crowds_and_copies_link_as_all_pairs_would(session, request, monk
     chain = [loners[:1]]
     for _ in range(30):
         chain.append(turned(chain[-1], 0.94, rng))
-    crowd, copies = turned(loners[[1] * 150], 0.96, rng), loners[[2] * 200]
+    # A tight crowd, all linked, within a loose one that is linked only in part.
+    crowds = [turned(loners[[1] * 150], cosine, rng) for cosine in (0.995, 0.95)]
+    copies = np.concatenate([loners[[2] * 200], crowds[0][:9]])
     near_misses = turned(loners[50:], 0.899, rng)
-    vectors = np.concatenate([loners, *chain, crowd, copies, 3 * copies[:5], near_misses])
+    vectors = np.concatenate([loners, *chain, *crowds, copies, 3 * copies[:5], near_misses])
     vec_ids = rng.permutation(len(vectors)).tolist()
     frame = small_frame(request.getfixturevalue(session), zip(vec_ids, vectors), SCHEMA)
     found = near_duplicate_vectors(frame, recall=1 - 1e-7)
