@@ -17,7 +17,8 @@ from slotcast.sources.scratch import materialize
 from slotcast.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-MIN_LANGUAGE_SCORE = 0.5
+# Well below a half, so that a text in two known languages stays.
+MIN_LANGUAGE_SCORE = 0.35
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
