@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.tasks import Columns, flatten, utf8, with_computed
+from slotcast.sources.scratch import materialize
 
 WORD_TERMS = 1024
 SHAPE_TERMS = 1008
@@ -75,7 +76,7 @@ class NeighbourVote:
         )
         texts = (
             documents.select("doc_id", "text")
-            .join(F.broadcast(chosen), "doc_id")
+            .join(F.broadcast(materialize(chosen, "labels")), "doc_id")
             .groupBy("doc_id", "label")
             .agg(F.min("text").alias("text"))
         )

@@ -16,6 +16,7 @@ SYLLABLES = {
     "north": "th er ing wh ea nd st ble ou ly sh at ed on".split(),
     "south": "ción ll ar os ñ que do ja mi ra ez ta ue bo".split(),
     "east": "sch ung ei ö ach tz keit ver pf ü ge zu lich ß".split(),
+    "west": "é eau oi ç aux è ê ier vi pa ment eux ai elle".split(),
 }
 
 ODD_TEXTS = [

@@ -61,7 +61,7 @@ def test_the_whole_text_counts_by_its_share(model):
     parts = [prose(1000, 500, "south").encode(), prose(40_000, 501, "east").encode()]
     texts = [*parts, b" ".join(parts), parts[0] + parts[1][: len(parts[0])], parts[0].upper()]
     pooled = model.pooled_probabilities(pa.array(texts))
-    assert model.languages == ["east", "north", "south"]
+    assert model.languages == ["east", "north", "south", "west"]
     np.testing.assert_allclose(pooled[:, 0], [0, 1, 0.97, 0.5, 0], atol=0.1)
 
 
@@ -75,7 +75,7 @@ def test_odd_rows(model, odd_documents, no_documents):
     assert len(rows) == odd_documents.count()
     for row in rows:
         if any(map(str.isalpha, row.text or "")):
-            assert row.lang_pred in SYLLABLES and 1 / 3 <= row.score <= 1
+            assert row.lang_pred in SYLLABLES and 1 / len(SYLLABLES) <= row.score <= 1
         else:
             assert (row.lang_pred, row.score) == (UNDETERMINED, 0)
     assert LanguageModel.fit(odd_documents, Training(steps=1)).languages == ["north"]

@@ -17,6 +17,7 @@ FILTERS = [stage for _, stage in corpus_pipeline.STAGES[:-1]]
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, plain_ids):
     languages = [*SYLLABLES] * 15
     clean = [prose(100 + 20 * seed, seed, language) for seed, language in enumerate(languages)]
+    clean.append(f"{prose(100, 98, 'east')} {prose(100, 98, 'west')}")
     dropped = [
         "too short",
         " ".join(f"item-number-{number}" for number in range(500)),
@@ -25,7 +26,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, plai
         clean[3],
         f"{clean[44]} more",
     ]
-    frame = documents(spark, clean + dropped, languages=languages + [None] * len(dropped))
+    frame = documents(spark, clean + dropped, languages=languages + [None] * (1 + len(dropped)))
     frame.write.parquet(table_path(tmp_path, "documents"))
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     n_tokens = dict(pieces.groupBy("doc_id").agg(F.sum("length")).collect())
