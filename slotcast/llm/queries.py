@@ -80,8 +80,10 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's word statistics and compression ratios, and whether it passes the rules."""
-    return quality_rules.judge(_documents(spark, data_dir).select("doc_id", "text")).drop("text")
+    """Every document's word statistics and compression ratio, and whether it passes the rules."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality_rules.judge(_documents(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
