@@ -13,7 +13,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.buckets import Tiles, compare_in_buckets
@@ -30,6 +30,7 @@ MAX_DISTANCE = 4
 # More blocks are taken once this many unrelated fingerprints would share a bucket by chance.
 _CHANCE_BUCKET_ROWS = 64
 _SHINGLES_AT_ONCE = 2**16
+_ROW_KEY = ["id", "content"]
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -77,11 +78,11 @@ def drop_near_duplicates(
     hash of the text decides; among rows equal in both, any one stays.
     """
     groups = _groups(documents, shingle_words, max_distance)
-    first = groups.where("doc_id <=> component_id").groupBy("root", "doc_id")
-    keepers = first.agg(F.struct("doc_id", F.min("text_hash").alias("text_hash")).alias("identity"))
-    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    distinct = wrap(documents, identity=identity).dropDuplicates(["identity"])
-    return unwrap(distinct.join(keepers, "identity", "semi"), {})
+    first = groups.where("doc_id <=> component_id").groupBy("root")
+    keepers = first.agg(F.expr("min(zeroifnull(doc_id)) AS id"), F.min("content").alias("content"))
+    # Keys without nulls let the join reuse the one shuffle that removes repeated rows.
+    keyed = wrap(documents, id=F.zeroifnull("doc_id"), content=_content_hash())
+    return unwrap(keyed.dropDuplicates(_ROW_KEY).join(keepers, _ROW_KEY, "semi"), {})
 
 
 def block_masks(n_fingerprints: int, max_distance: int) -> np.ndarray:
@@ -97,6 +98,11 @@ def block_masks(n_fingerprints: int, max_distance: int) -> np.ndarray:
     return np.bitwise_or.reduce(list(combinations(blocks, n_equal)), axis=1)
 
 
+def _content_hash() -> Column:
+    """With the id, or 0 in place of none, this tells rows apart."""
+    return F.xxhash64(F.isnull("doc_id"), "text")
+
+
 def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     def fingerprints(texts: pa.Array) -> Columns:
         return [[fingerprint(text, shingle_words) for text in texts.to_pylist()]]
@@ -105,7 +111,7 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> Data
     hashed = with_computed(texts, utf8("text"), fingerprints, "fingerprint bigint").select(
         "doc_id",
         "fingerprint",
-        F.xxhash64("text").alias("text_hash"),
+        _content_hash().alias("content"),
         F.monotonically_increasing_id().alias("row_id"),
     )
     rows = materialize(hashed, "fingerprints")

@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from slotcast.llm import buckets, queries, simhash
+from tests.compare import plan_of
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.made_up import counted, documents, odd_rows, prose
 
@@ -76,6 +77,12 @@ def test_one_row_of_each_group_stays_whatever_its_id(odd_documents):
     assert counted(kept, "doc_id", "text") == expected and kept.dtypes == odd_documents.dtypes
 
 
+def test_texts_are_shuffled_once_when_duplicates_are_dropped(large_scale):
+    plan = plan_of(simhash.drop_near_duplicates(documents(large_scale, ["a", "b", "a"])))
+    # One shuffle by row key is that of the texts, and the other that of the keepers.
+    assert len(re.findall(r"Exchange hashpartitioning\(id#", plan)) == 2
+
+
 def test_the_sample(spark, corpus_dir, corpus):
     expected = plain_groups(corpus.index.tolist(), corpus.text)
     in_hex = [(doc_id, f"{bits % 2**64:016x}", smallest) for doc_id, bits, smallest in expected]
