@@ -12,9 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.frames import small_frame
 from slotcast.llm import gru
 from slotcast.llm.tasks import Columns, flatten, places_in_groups, utf8, with_computed
 
@@ -30,12 +31,13 @@ _WINDOWS_AT_ONCE = 2048
 class Training:
     """How a model is trained.
 
-    The sample holds one excerpt of `EXCERPT_BYTES` from each of at most ``max_per_language``
-    documents of a language, and ``max_documents`` in all. ``n_units`` is the size of the state in
-    each direction; the default suits a handful of languages.
+    The sample holds one excerpt of `EXCERPT_BYTES` from about ``per_language`` documents of each of
+    the ``max_languages`` most frequent languages, and never more than ``max_documents`` in all.
+    ``n_units`` is the size of the state in each direction; the default suits a few languages.
     """
 
-    max_per_language: int = 1000
+    per_language: int = 1000
+    max_languages: int = 256
     max_documents: int = 100_000
     n_units: int = 8
     steps: int = 150
@@ -125,27 +127,30 @@ def _sample(
 ) -> list[tuple[str, bytes]]:
     """Distinct excerpts with their language, sorted. Hashes choose the documents and the places.
 
-    Spark applies the limit per language within each partition first, so a language that holds most
-    of the corpus sends only that many rows of each partition to its task.
+    A row's ``draw`` is a hash between 0 and the size of its language. Keeping the low draws thins
+    out every language where its rows lie, so none of them meets in one task.
     """
-    has_letter = F.col(text_column).rlike(LETTER)
-    text = F.col(text_column).cast("binary")
+    language, text = F.col(language_column).cast("string"), F.col(text_column).cast("binary")
+    sizes = documents.where(language.isNotNull()).groupBy(language.alias("language")).count()
+    largest = sizes.orderBy(F.desc("count"), "language").limit(training.max_languages).collect()
+    size_of = small_frame(documents.sparkSession, largest, "language string, size bigint")
+
     start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - EXCERPT_BYTES + 1, F.lit(1)))
-    excerpts = documents.where(F.col(language_column).isNotNull() & has_letter).select(
-        F.col(language_column).cast("string").alias("language"),
+    excerpts = documents.where(F.col(text_column).rlike(LETTER)).select(
+        language.alias("language"),
         F.substring(text, (start + 1).cast("int"), F.lit(EXCERPT_BYTES)).alias("excerpt"),
         F.xxhash64("doc_id", text).alias("lot"),
     )
-    shuffled = Window.partitionBy("language").orderBy("lot", "excerpt")
     drawn = (
-        excerpts.withColumn("draw", F.row_number().over(shuffled))
-        .where(F.col("draw") <= training.max_per_language)
-        .orderBy("draw", "language")
-        .limit(training.max_documents)
+        excerpts.join(F.broadcast(size_of), "language")
+        .select(F.pmod("lot", "size").alias("draw"), "language", "excerpt")
+        .where(F.col("draw") < training.per_language)
+        .distinct()
     )
+    rows = drawn.orderBy(*drawn.columns).limit(training.max_documents).collect()
     # An excerpt may begin or end within a character.
-    whole = {(row.language, row.excerpt.decode(errors="ignore")) for row in drawn.collect()}
-    return sorted((language, excerpt.encode()) for language, excerpt in whole if excerpt)
+    whole = {(row.language, row.excerpt.decode(errors="ignore")) for row in rows}
+    return sorted((name, excerpt.encode()) for name, excerpt in whole if excerpt)
 
 
 def _batches(

@@ -12,7 +12,7 @@ from slotcast.llm import gru, queries
 from slotcast.llm.language_id import UNDETERMINED, LanguageModel, Training
 from tests.llm.made_up import SYLLABLES, documents, prose
 
-BRIEF = Training(steps=40, max_per_language=20)
+BRIEF = Training(steps=40, per_language=20)
 
 
 @pytest.fixture
