@@ -21,7 +21,11 @@ import slotcast
 from slotcast.session import shuffle_partitions
 from slotcast.sources.scratch import scratch_folder
 
-SLICE_BYTES = 4 * 2**20
+# Spark's own default lets a batch of texts take 64 MB, which the JVM and Python each hold twice.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+# Whatever the session sends, operators get no more than this at once.
+SLICE_BYTES = 6 * 2**20
 
 # Arrow arrays, NumPy arrays or lists of equal length: one for each field of a schema.
 Columns = Sequence[Sequence]
@@ -43,7 +47,7 @@ def with_computed(
     ``compute`` gets a slice of ``source`` and returns one row for each of its rows. No other column
     leaves the JVM.
     """
-    ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -65,7 +69,7 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """Turn the batches of each partition into any number of rows of ``schema``."""
-    ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -80,7 +84,7 @@ def map_groups(
     frame: DataFrame, keys: Sequence[str], transform: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Turn each group, which must be of bounded size, into any number of rows of ``schema``."""
-    ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -137,7 +141,14 @@ def unflatten(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session has chosen their size, and send the code."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors once, so that it need not be installed on them."""
     package = Path(slotcast.__file__).parent
     with _SHIPPING:
