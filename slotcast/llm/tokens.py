@@ -65,33 +65,31 @@ class WordMemo:
 
     def __init__(self, encode: Callable[[list[bytes]], Sequence[Sequence[int]]]):
         self._encode = encode
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._known = self._entries(pa.array([], pa.large_binary()))
 
     def ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` end to end, and the offset of each word in them."""
         coded = words.cast(pa.large_binary()).dictionary_encode()
         distinct = coded.dictionary
-        wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        wanted = np.flatnonzero(wanted_as >= 0)
-        place = np.full(len(distinct), -1)
-        place[wanted_as[wanted]] = wanted
-
-        new = np.flatnonzero(place < 0)
-        place[new] = len(self._words) + np.arange(len(new))
-        self._learn(distinct.take(new))
-        ids = self._ids.take(place)
-        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._words, self._ids = distinct, ids
-        return flatten(ids.take(coded.indices), ID_TYPE)
-
-    def _learn(self, words: pa.Array) -> None:
-        learned = []
-        for run in runs_within(pc.binary_length(words).to_numpy(), _ENCODE_BYTES):
-            lists = self._encode(words[run].to_numpy(zero_copy_only=False).tolist())
-            ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
-            learned.append(unflatten(ids, offsets_of(list(map(len, lists)))))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids = pa.concat_arrays([self._ids, *learned])
+        wanted_as = pc.index_in(self._known["word"], distinct)
+        found = wanted_as.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), found)
+
+        unknown = distinct.take(new)
+        runs = runs_within(pc.binary_length(unknown).to_numpy(), _ENCODE_BYTES)
+        learned = [self._entries(unknown[run]) for run in runs]
+        used = pa.concat_tables([self._known.filter(wanted_as.is_valid()), *learned])
+        # Joining tables copies nothing. A full memo starts over from the words in use.
+        self._known = pa.concat_tables([self._known, *learned])
+        if self._known.nbytes > MEMO_BYTES:
+            self._known = used
+        place = np.argsort(np.concatenate([found, new]))
+        return flatten(used["ids"].combine_chunks().take(place[coded.indices]), ID_TYPE)
+
+    def _entries(self, words: pa.Array) -> pa.Table:
+        lists = self._encode(words.to_numpy(zero_copy_only=False).tolist())
+        ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
+        return pa.table({"word": words, "ids": unflatten(ids, offsets_of(list(map(len, lists))))})
 
 
 @dataclass(frozen=True)
@@ -153,7 +151,7 @@ def _word_cuts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     It always cuts before white space that follows anything else, and between an ASCII letter or
     digit and a punctuation mark. It never looks across such a cut.
     """
-    at = np.flatnonzero(_SPACES_AND_MARKS.take(content[2:])) + 2
+    at = np.flatnonzero(_SPACES_AND_MARKS[content[2:]]) + 2
     last, second_last = content[at - 1], content[at - 2]
     ends_word = _VISIBLE[last] | ((last >= 0x80) & ~_IN_WIDE_SPACE[second_last])
     is_cut = np.zeros(len(content) + 1, bool)
