@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotcast.frames import one_pass_report, union_all
+from slotcast.frames import small_frame, union_all
 from slotcast.operators.lags import REFERENCE_DAY, PreviousDay
 from slotcast.operators.lookups import Enrichment, Lookup, enrich, same_names
 from slotcast.operators.readings import POSITION, with_origin
@@ -93,20 +93,19 @@ def offset_correlations(train: DataFrame, offsets: Sequence[int] = range(17)) ->
 
     Every offset gets a row. The correlation is null without rows, or where either side is constant.
     """
-
-    def report(offset: int) -> Column:
-        lag, demand = f"lag_{offset}", f"if(lag_{offset} IS NULL, NULL, demand)"
-        both_vary = f"min({lag}) < max({lag}) AND min({demand}) < max({demand})"
-        spreads = f"stddev_pop({demand}) * stddev_pop({lag})"
-        return F.expr(f"""struct(
-            {offset} AS slot_offset,
-            count({lag}) AS n_rows,
-            if({both_vary}, try_divide(covar_pop(demand, {lag}), {spreads}), NULL) AS correlation,
-            count({lag}) / greatest(count(*), 1) AS coverage)""")
-
     history = PreviousDay.fit(train, fallbacks=False, rolling=False)
     lagged = enrich(train, history.unfilled_lags(offsets))
-    return one_pass_report(lagged, list(map(report, offsets)))
+    stacked = ", ".join(f"{offset}, lag_{offset}" for offset in offsets)
+    pairs = lagged.selectExpr("demand", f"stack({len(offsets)}, {stacked}) AS (slot_offset, lag)")
+    correlation = "try_divide(covar_pop(demand, lag), stddev_pop(demand) * stddev_pop(lag))"
+    every_offset = small_frame(train.sparkSession, zip(offsets), "slot_offset int")
+    n_train = train.selectExpr("greatest(count(*), 1)").scalar()
+    return (
+        union_all([pairs.where("lag IS NOT NULL"), every_offset])
+        .groupBy("slot_offset")
+        .agg(F.count("lag").alias("n_rows"), F.expr(correlation).alias("correlation"))
+        .withColumn("coverage", F.col("n_rows") / n_train)
+    )
 
 
 def _count_positions(train: DataFrame, test: DataFrame) -> DataFrame:

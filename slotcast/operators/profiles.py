@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.frames import one_pass_report
 from slotcast.functions.clock import SLOTS_PER_DAY
 from slotcast.functions.numbers import to_target
 from slotcast.operators.readings import POSITION, latest_day
@@ -45,7 +44,7 @@ def holdout_profile(train: DataFrame) -> DataFrame:
         return F.expr(f"struct('{subset}' AS subset, {', '.join(values)})")
 
     rows = train.withColumns({"target": to_target(F.col("demand")), "last_day": latest_day(train)})
-    return one_pass_report(rows, [row(subset, member) for subset, member in subsets.items()])
+    return _one_pass_report(rows, [row(subset, member) for subset, member in subsets.items()])
 
 
 def expectation_report(frame: DataFrame, checks: Mapping[str, Column], key: str) -> DataFrame:
@@ -59,7 +58,7 @@ def expectation_report(frame: DataFrame, checks: Mapping[str, Column], key: str)
         )
         for name, met in checks.items()
     ]
-    return one_pass_report(frame, rows).withColumn("passed", F.col("n_failed") == 0)
+    return _one_pass_report(frame, rows).withColumn("passed", F.col("n_failed") == 0)
 
 
 def repeated_readings(readings: DataFrame) -> DataFrame:
@@ -118,18 +117,26 @@ def feature_drift(matrix: DataFrame, features: Sequence[str], max_shift: float =
 
     ``shift`` is the difference of the means in refit deviations; null for a constant feature. A
     feature has ``drifted`` if that exceeds ``max_shift``, or if it was constant and test has any
-    other value.
+    other value. Unpivoting is fused with the aggregation, and is far faster than hundreds of
+    aggregates side by side.
     """
+    sides = ("refit", "test")
+    measures = [
+        F.expr(f"{aggregate}(value) FILTER (WHERE usage = '{side}') AS {side}_{name}")
+        for side in sides
+        for name, aggregate in (("mean", "avg"), ("std", "stddev_pop"))
+    ]
+    return (
+        matrix.where(F.col("usage").isin(*sides))
+        .unpivot("usage", list(features), "feature", "value")
+        .groupBy("feature")
+        .agg(*measures, F.expr("min(value) < max(value) AS varies"))
+        .withColumn("shift", F.expr("try_divide(test_mean - refit_mean, refit_std)"))
+        .withColumn("drifted", F.coalesce(F.abs("shift") > max_shift, "varies"))
+        .drop("varies")
+    )
+
 
-    def report(name: str) -> Column:
-        refit, test = (f"if(usage = '{side}', {name}, NULL)" for side in ("refit", "test"))
-        varies = f"min({refit}) < max({refit})"
-        shift = f"try_divide(avg({test}) - avg({refit}), stddev_pop({refit}))"
-        return F.expr(f"""struct(
-            '{name}' AS feature,
-            avg({refit}) AS refit_mean, stddev_pop({refit}) AS refit_std,
-            avg({test}) AS test_mean, stddev_pop({test}) AS test_std,
-            if({varies}, {shift}, NULL) AS shift,
-            if({varies}, abs({shift}) > {max_shift}, min({name}) < max({name})) AS drifted)""")
-
-    return one_pass_report(matrix.where("usage IN ('refit', 'test')"), list(map(report, features)))
+def _one_pass_report(frame: DataFrame, rows: Sequence[Column]) -> DataFrame:
+    """One output row per struct of aggregates, even if ``frame`` is empty."""
+    return frame.agg(F.array(*rows).alias("report")).select(F.inline("report"))

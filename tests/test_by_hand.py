@@ -184,14 +184,19 @@ def test_each_line_gets_the_status_of_its_first_fault(spark, tmp_path):
 def test_a_single_day_covers_no_offset_but_lists_them_all(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path, demand_train=TRAIN[1:4])
     found = lags.lag_offset_correlation(spark, data_dir).collect()
-    assert found == [(offset, 0, None, 0.0) for offset in range(17)]
+    assert sorted(found) == [(offset, 0, None, 0.0) for offset in range(17)]
 
 
 def test_planted_drift_is_flagged_and_nothing_else(spark):
     rows = [("refit", 0, 0, 5, 5), ("refit", 2, 2, 5, 5), ("test", 1, 4, 5, 6), ("fit", 9, 9, 9, 9)]
     matrix = small_frame(spark, rows, "usage string, steady int, moved int, fixed int, woken int")
-    found = feature_drift(matrix, matrix.columns[1:]).select("shift", "drifted").collect()
-    assert found == [(0, False), (3, True), (None, False), (None, True)]
+    found = feature_drift(matrix, matrix.columns[1:]).collect()
+    assert {row.feature: (row.shift, row.drifted) for row in found} == {
+        "steady": (0, False),
+        "moved": (3, True),
+        "fixed": (None, False),
+        "woken": (None, True),
+    }
 
 
 def test_nine_in_ten_unseen_rows_fall_inside_their_interval(spark):
