@@ -1,5 +1,8 @@
 """Near-duplicate embeddings: p-stable hashing finds candidates, and exact cosines decide.
 
+Every row lies in many hash tables, so the tables hold small sketches instead of vectors. A vector
+travels only to those buckets in which its sketch has found new partners; most go to none.
+
 A crowd of near copies would meet in every table, pair by pair. But vectors within half the
 threshold's angle of one centre are sure to link with each other. Such a clique is counted instead
 of compared, and only has to meet the vectors outside it.
@@ -12,14 +15,16 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.llm import sign_sketch
 from slotcast.llm.buckets import Tiles, compare_in_buckets
 from slotcast.llm.components import STAR_SCHEMA, connected_components, stars
 from slotcast.llm.stable_hashing import StableHashing
-from slotcast.llm.tasks import Columns, with_computed
+from slotcast.llm.tasks import Columns, flatten, unflatten, with_computed
 from slotcast.operators.lookups import look_up
 from slotcast.sources.scratch import materialize
 
@@ -27,6 +32,8 @@ from slotcast.sources.scratch import materialize
 CROWD_SAMPLE_ROWS = 2048
 _MIN_CROWD_ROWS = 4
 _NO_CLIQUE = -1
+# Of the links that the recall allows to be missed, sketches may miss this share; tables the rest.
+_SKETCH_SHARE = 0.01
 
 _USABLE = "forall(vector, x -> abs(x) < double('Infinity')) AND exists(vector, x -> x != 0)"
 
@@ -55,8 +62,10 @@ def near_duplicate_vectors(
         raise ValueError("min_cosine must lie in (0, 1] and recall in (0, 1)")
     rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
     usable = rows.where(_USABLE)
-    hashing = hashing or StableHashing.for_recall(rows.count(), min_cosine, recall)
-    search = _Search(hashing, min_cosine, _crowd_centres(usable, min_cosine))
+    sketch_miss = _SKETCH_SHARE * (1 - recall)
+    hashing = hashing or StableHashing.for_recall(rows.count(), min_cosine, recall + sketch_miss)
+    max_bits = sign_sketch.bit_limit(min_cosine, sketch_miss)
+    search = _Search(hashing, min_cosine, max_bits, _crowd_centres(usable, min_cosine))
 
     copies = usable.groupBy("vector").agg(F.expr("min(vec_id) AS label"), F.expr("count(*) AS n"))
     numbered = copies.withColumn("node", F.monotonically_increasing_id())
@@ -84,42 +93,74 @@ class _Search:
 
     hashing: StableHashing
     min_cosine: float
+    max_bits: int
     centres: Sequence[np.ndarray]
 
     def place(self, nodes: DataFrame) -> DataFrame:
-        """Add each vector's ``buckets``, one for each table, and its ``clique`` if it has one."""
-        schema = "buckets array<bigint>, clique int"
+        """Add each vector's ``buckets``, one for each table, its ``sketch`` and any ``clique``."""
+        schema = "buckets array<bigint>, sketch binary, clique int"
         return with_computed(nodes, F.col("vector"), self._place, schema)
 
     def stars(self, placed: DataFrame) -> DataFrame:
         """The stars of the links outside cliques, with the rows that each node links with there."""
-        by_table = F.posexplode("buckets").alias("table", "bucket")
-        entries = placed.select("*", by_table).drop("buckets")
+        wanted = placed.drop("buckets", "sketch").join(self.meetings(placed), "node")
+        entries = materialize(wanted, "wanted").select("*", F.inline("meetings")).drop("meetings")
         schema = f"{STAR_SCHEMA}, label bigint, n_partners bigint"
         return compare_in_buckets(entries, self._verify, schema, F.col("clique"))
 
+    def meetings(self, placed: DataFrame) -> DataFrame:
+        """Each ``node`` that may have a link, and its ``meetings``: the buckets to verify it in.
+
+        Where a node finds the same partners in several tables, only the first is listed. The first
+        table of any pair stays, since no earlier set of partners has the other end in it.
+        """
+        by_table = F.posexplode("buckets").alias("table", "bucket")
+        entries = placed.select("node", "sketch", "clique", by_table)
+        schema = "node bigint, partners bigint, table int, bucket bigint"
+        found = compare_in_buckets(entries, self._screen, schema, F.col("clique"))
+        first = F.min(F.struct("table", "bucket")).alias("meeting")
+        firsts = found.groupBy("node", "partners").agg(first)
+        return firsts.groupBy("node").agg(F.collect_set("meeting").alias("meetings"))
+
     def _place(self, vectors: pa.Array) -> Columns:
         buckets = np.empty((len(vectors), self.hashing.n_tables), np.int64)
+        sketches = np.empty((len(vectors), sign_sketch.WORDS), np.uint64)
         cliques = np.full(len(vectors), _NO_CLIQUE, np.int32)
         # A little more than the cosine of half the angle, so that rounding cannot admit a vector.
         near_centre = math.sqrt((1 + self.min_cosine) / 2) + 1e-9
         for rows, unit in _units_by_length(vectors):
-            buckets[rows] = self.hashing.buckets(unit)
+            buckets[rows], sketches[rows] = self.hashing.buckets(unit), sign_sketch.sketches(unit)
             for number, centre in enumerate(self.centres):
                 if len(centre) == unit.shape[1]:
                     cliques[rows[unit @ centre >= near_centre]] = number
         by_vector = pa.FixedSizeListArray.from_arrays(buckets.ravel(), self.hashing.n_tables)
-        return [by_vector, pa.array(cliques, mask=cliques == _NO_CLIQUE)]
+        packed = unflatten(sketches.ravel(), np.arange(len(vectors) + 1) * sign_sketch.WORDS)
+        return [by_vector, packed, pa.array(cliques, mask=cliques == _NO_CLIQUE)]
+
+    def _screen(self, tiles: Tiles) -> Iterator[Columns]:
+        """The rows whose sketch is close to another in their tile, with a hash of all those."""
+        words, _ = flatten(tiles.rows["sketch"], "u8")
+        by_word = words.reshape(-1, sign_sketch.WORDS).T.copy()
+        cliques = tiles.rows["clique"].fill_null(_NO_CLIQUE).to_numpy()
+        # Only 0 hashes to 0, which would leave no trace in a sum.
+        hashes = pd.util.hash_array(tiles.rows["node"].to_numpy() + 1).view(np.int64)
+        partners = np.zeros(len(hashes), np.int64)
+        for left, right in tiles.pairs():
+            close = sign_sketch.differing_bits(by_word, left, right) <= self.max_bits
+            left, right = _across_cliques(cliques, left[close], right[close])
+            np.add.at(partners, left, hashes[right])
+            np.add.at(partners, right, hashes[left])
+        rows = tiles.rows.filter(partners != 0)
+        yield [rows["node"], partners[partners != 0], rows["table"], rows["bucket"]]
 
     def _verify(self, tiles: Tiles) -> Iterator[Columns]:
         nodes, tables, n_rows = (tiles.rows[name].to_numpy() for name in ("node", "table", "n"))
         cliques = tiles.rows["clique"].fill_null(_NO_CLIQUE).to_numpy()
         found = []
         for tile, n_left, first_right in tiles.each():
-            matrix, clique = _matrix(tiles.rows["vector"][tile]), cliques[tile]
-            left, right = self._close_pairs(matrix, n_left, first_right)
-            new = (left < right) & ((clique[left] != clique[right]) | (clique[left] == _NO_CLIQUE))
-            left, right = self._not_met_before(matrix, left[new], right[new], tables[tile.start])
+            matrix = _matrix(tiles.rows["vector"][tile])
+            close = _across_cliques(cliques[tile], *self._close_pairs(matrix, n_left, first_right))
+            left, right = self._not_met_before(matrix, *close, tables[tile.start])
             if len(left):
                 members, roots = stars(nodes[tile], left, right)
                 ends, other_ends = np.concatenate([left, right]), np.concatenate([right, left])
@@ -135,7 +176,7 @@ class _Search:
         squares = np.square(matrix).sum(axis=1)
         cosines = matrix[:n_left] @ matrix[first_right:].T
         cosines /= np.sqrt(np.outer(squares[:n_left], squares[first_right:]))
-        left, right = np.nonzero(cosines >= self.min_cosine)
+        left, right = np.nonzero(np.triu(cosines >= self.min_cosine, 1 - first_right))
         return left, right + first_right
 
     def _not_met_before(
@@ -154,6 +195,14 @@ class _Search:
         return left, right
 
 
+def _across_cliques(
+    cliques: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that no clique has counted already."""
+    across = (cliques[left] != cliques[right]) | (cliques[left] == _NO_CLIQUE)
+    return left[across], right[across]
+
+
 def _crowd_centres(rows: DataFrame, min_cosine: float) -> list[np.ndarray]:
     """The mean directions of the groups of linked vectors in a bounded sample, largest last."""
     sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(CROWD_SAMPLE_ROWS).toArrow()

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from slotcast.frames import small_frame
-from slotcast.llm import buckets, queries
+from slotcast.llm import buckets, embedding_dedup, queries, sign_sketch
 from slotcast.llm.embedding_dedup import StableHashing, near_duplicate_vectors
 from slotcast.sources.tables import table_path
 from tests.llm.brute_force import smallest_reachable
@@ -45,6 +45,36 @@ def test_pairs_on_the_threshold_meet_as_often_as_promised(n_vectors):
     assert meet.any(axis=1).mean() > 0.93
 
 
+@pytest.mark.parametrize("n_dimensions", [8, 64, 768])
+def test_sketches_pass_pairs_on_the_threshold_and_stop_distant_ones(n_dimensions):
+    rng = np.random.default_rng(0)
+    vectors, left = unit(rng.normal(size=(3000, n_dimensions))), np.arange(3000)
+
+    def share_passed(cosine: float) -> float:
+        by_word = sign_sketch.sketches(np.vstack([vectors, turned(vectors, cosine, rng)])).T
+        distances = sign_sketch.differing_bits(by_word, left, left + len(left))
+        return (distances <= sign_sketch.bit_limit(0.9, miss=1e-5)).mean()
+
+    assert (share_passed(0.9), share_passed(0.0)) == (1, 0)
+
+
+def test_a_vector_travels_only_to_meet_new_partners(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    loners = unit(rng.normal(size=(300, 128)))
+    vectors = np.vstack([loners, turned(loners[:20], 0.99, rng)])
+    travelled = []
+
+    def compare_and_count(entries, *arguments):
+        if "vector" in entries.columns:
+            travelled.extend(row.label for row in entries.select("label").collect())
+        return buckets.compare_in_buckets(entries, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "compare_in_buckets", compare_and_count)
+    found = near_duplicate_vectors(small_frame(spark, enumerate(vectors), SCHEMA))
+    assert counted(found, "n_links") == {(0,): 280, (1,): 40}
+    assert sorted(travelled) == [*range(20), *range(300, 320)]
+
+
 @pytest.mark.parametrize("session", ["spark", "large_scale"])
 def test_chains_crowds_and_copies_link_as_all_pairs_would(session, request, monkeypatch):
     monkeypatch.setattr(buckets, "CHUNK_ROWS", 64)
