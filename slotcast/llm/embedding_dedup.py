@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.frames import named
 from slotcast.llm import sign_sketch
 from slotcast.llm.buckets import Tiles, compare_in_buckets
 from slotcast.llm.components import STAR_SCHEMA, connected_components, stars
 from slotcast.llm.stable_hashing import StableHashing
 from slotcast.llm.tasks import Columns, flatten, unflatten, with_computed
-from slotcast.operators.lookups import look_up
+from slotcast.operators.lookups import look_up, same_names
 from slotcast.sources.scratch import materialize
 
 # Crowds are looked for among so many rows. One that is overlooked costs time, but no link.
@@ -36,6 +37,8 @@ _NO_CLIQUE = -1
 _SKETCH_SHARE = 0.01
 
 _USABLE = "forall(vector, x -> abs(x) < double('Infinity')) AND exists(vector, x -> x != 0)"
+# 128 bits that stand for a usable vector on the way back to its rows.
+_DIGEST = {"high": "xxhash64(0, vector)", "low": "xxhash64(1, vector)"}
 
 
 def near_duplicate_vectors(
@@ -72,12 +75,15 @@ def near_duplicate_vectors(
     distinct = materialize(search.place(numbered), "vectors")
     members = search.stars(distinct).unionByName(_clique_stars(distinct))
     linked = connected_components(members, F.sum("n_partners").alias("n_partners"))
-    shared = distinct.join(linked, "node", "left").select(
-        "vector",
+    digests = distinct.selectExpr("node", "label", "n", *named(_DIGEST))
+    shared = digests.join(linked, "node", "left").select(
+        *_DIGEST,
         F.expr("n - 1 + coalesce(n_partners, 0)").alias("n_links"),
         F.coalesce("smallest", "label").alias("smallest"),
     )
-    found = look_up(rows, shared.where("n_links > 0"), {"vector": "vector"}, "vec_id")
+    keyed = rows.withColumn("vector", F.expr(f"if({_USABLE}, vector, NULL)"))
+    keyed = materialize(keyed.selectExpr("vec_id", *named(_DIGEST)), "digests")
+    found = look_up(keyed, shared.where("n_links > 0"), same_names(*_DIGEST), "vec_id")
     component_id = F.coalesce("smallest", "vec_id")
     return found.select(
         "vec_id",
