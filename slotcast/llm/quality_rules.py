@@ -3,21 +3,25 @@
 Repetitive text compresses far better than prose, and encoded or random data far worse. Because
 short texts hardly compress at all, the limits depend on the length. They apply to the whole text
 and again to its fixed chunks, which finds junk that the rest of a document would average away.
+
+Fixed limits have to admit any kind of prose, and so let tables and padded text through.
+`Rules.fitted_to` draws the lower limits in to what is usual in one corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.tasks import Columns, utf8, with_computed
+from slotcast.llm.tasks import Columns, map_batches, text_runs, utf8, with_computed
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -36,9 +40,12 @@ PROSE_LIMITS = (
 
 _MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-    "n_repeat_words bigint, ratio double, min_ratio double, max_ratio double, "
-    "n_chunks bigint, n_repetitive_chunks bigint, n_incompressible_chunks bigint"
+    "n_repeat_words bigint, n_chunks bigint, n_repetitive_chunks bigint, "
+    "n_incompressible_chunks bigint, ratio double, min_ratio double, max_ratio double"
 )
+_CLASSES_PER_DOUBLING = 2
+_PASSAGE_BYTES = 24
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -47,17 +54,54 @@ class Rules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    limits: Sequence[tuple[int, float, float]] = PROSE_LIMITS
+    limits: Sequence[tuple[float, float, float]] = PROSE_LIMITS
     level: int = 3
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
 
-    def band(self, n_bytes: int) -> tuple[float, float]:
-        """The lowest and the highest ratio that passes at this length."""
+    def band(self, n_bytes: float | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest ratio that passes at one length, or at each of many."""
         sizes, lowest, highest = zip(*self.limits)
-        at, known = np.log(max(n_bytes, 1)), np.log(sizes)
+        at, known = np.log(np.maximum(n_bytes, 1)), np.log(sizes)
         return np.interp(at, known, lowest), np.interp(at, known, highest)
 
+    def compressor(self) -> zstandard.ZstdCompressor:
+        return zstandard.ZstdCompressor(level=self.level, write_content_size=False)
+
+    def fitted_to(
+        self,
+        documents: DataFrame,
+        text_column: str = "text",
+        fence: float = 2.0,
+        min_margin: float = 0.08,
+        min_texts: int = 50,
+    ) -> Rules:
+        """These rules, with lower limits raised to what is usual among all ``documents``.
+
+        Texts within the present band are put in classes by length. A class's new limit lies
+        ``fence`` interquartile ranges below its first quartile, and at least the share
+        ``min_margin`` below its median. Upper limits stay, since names and numbers make sound prose
+        harder to compress. No text is shuffled, and one row for each class is collected.
+
+        Texts that share their least-hashed passage count as one, so neither repeated rows nor a
+        crowd of near copies can set the standard. A class of fewer than ``min_texts`` keeps its
+        limit. Null and empty texts and other columns are ignored, long texts are read whole, and an
+        empty table changes nothing.
+        """
+        usual = _usual_ratios(documents.select(utf8(text_column).alias("text")), self)
+        fences = {
+            size_class: min(first - fence * (third - first), (1 - min_margin) * median)
+            for size_class, n_texts, (first, median, third) in usual.collect()
+            if n_texts >= min_texts
+        }
+        # A raised limit fades out towards the neighbouring classes.
+        classes = {size_class + step for size_class in fences for step in (-1, 0, 1)}
+        raised = {2 ** (each / _CLASSES_PER_DOUBLING): fences.get(each, 0) for each in classes}
+        sizes = sorted({*raised, *(size for size, _, _ in self.limits)})
+        lowest, highest = self.band(np.array(sizes))
+        lowest = np.maximum(lowest, [raised.get(size, 0) for size in sizes])
+        return replace(self, limits=tuple(zip(sizes, lowest.tolist(), highest.tolist())))
+
 
 def judge(documents: DataFrame, rules: Rules = Rules(), text_column: str = "text") -> DataFrame:
     """Add each document's measures and its verdict, in one pass without a shuffle.
@@ -79,11 +123,13 @@ def judge(documents: DataFrame, rules: Rules = Rules(), text_column: str = "text
     """
 
     def measure(texts: pa.Array) -> Columns:
-        compressor = zstandard.ZstdCompressor(level=rules.level, write_content_size=False)
-        rows = [
-            (*_count_words(text), *_compress(text, compressor, rules)) for text in texts.to_pylist()
-        ]
-        return list(zip(*rows))
+        compressor, (lowest, highest) = rules.compressor(), rules.band(rules.chunk_bytes)
+        rows = []
+        for text in texts.to_pylist():
+            chunks = [_ratio(chunk, compressor) for chunk in _chunks(text, rules.chunk_bytes)]
+            odd = sum(ratio < lowest for ratio in chunks), sum(ratio > highest for ratio in chunks)
+            rows.append((*_count_words(text), len(chunks), *odd, _ratio(text, compressor)))
+        return [*zip(*rows), *rules.band(pc.binary_length(texts).to_numpy())]
 
     too_short = F.col("n_words") < rules.min_words
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -121,16 +167,48 @@ def _count_repeated(words: Sequence[bytes]) -> int:
     return np.count_nonzero(np.convolve(np.bincount(windows)[windows] > 1, [1, 1, 1]))
 
 
-def _compress(text: bytes, compressor: zstandard.ZstdCompressor, rules: Rules) -> tuple:
+def _chunks(text: bytes, size: int) -> list[bytes]:
     """The last chunk ends with the text and may overlap the one before, so all are equally long."""
-    size = rules.chunk_bytes
     starts = [*range(0, len(text) - size, size), len(text) - size] if len(text) >= size else []
-    ratios = [len(compressor.compress(text[start : start + size])) / size for start in starts]
-    lowest, highest = rules.band(size)
+    return [text[start : start + size] for start in starts]
+
+
+def _ratio(text: bytes, compressor: zstandard.ZstdCompressor) -> float:
+    return len(compressor.compress(text)) / len(text) if text else 1.0
+
+
+def _usual_ratios(texts: DataFrame, rules: Rules) -> DataFrame:
+    """For each class of lengths: how many unrelated texts are within the band, and the quartiles.
+
+    Ratios are rounded, so the exact quartiles need only a bounded histogram.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        compressor = rules.compressor()
+        for run in text_runs(batches):
+            contents, n_bytes = run["text"].to_pylist(), pc.binary_length(run["text"]).to_numpy()
+            ratios = [_ratio(text, compressor) for text in contents]
+            yield [ratios, list(map(_least_passage, contents)), n_bytes, *rules.band(n_bytes)]
+
+    schema = "ratio double, passage bigint, n_bytes bigint, min_ratio double, max_ratio double"
+    size_class = F.round(_CLASSES_PER_DOUBLING * F.log2("n_bytes")).cast("int").alias("size_class")
     return (
-        len(compressor.compress(text)) / len(text) if text else 1.0,
-        *rules.band(len(text)),
-        len(ratios),
-        sum(ratio < lowest for ratio in ratios),
-        sum(ratio > highest for ratio in ratios),
+        map_batches(texts, measure, schema)
+        .where("passage IS NOT NULL AND ratio BETWEEN min_ratio AND max_ratio")
+        .groupBy(size_class, "passage")
+        .agg(F.round(F.min("ratio"), 3).alias("ratio"))
+        .groupBy("size_class")
+        .agg(F.count("*"), F.percentile("ratio", [0.25, 0.5, 0.75]))
     )
+
+
+def _least_passage(text: bytes) -> int | None:
+    """The least hash of any `_PASSAGE_BYTES` in a row, which near copies most likely share."""
+    if len(text) < _PASSAGE_BYTES:
+        return None
+    eight_bytes_from = np.ndarray(len(text) - 7, "<u8", text, strides=1)
+    hashes = np.zeros(len(text) - _PASSAGE_BYTES + 1, np.uint64)
+    for start in range(0, _PASSAGE_BYTES, 8):
+        hashes += eight_bytes_from[start : start + len(hashes)]
+        hashes *= _MULTIPLIER
+    return int(hashes.view(np.int64).min())

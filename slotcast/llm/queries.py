@@ -80,9 +80,10 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's word statistics and compression ratio, and whether it passes the rules."""
+    """Every document's word statistics and compression ratio, judged by the corpus's own bands."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality_rules.judge(_documents(spark, data_dir))
+    documents = _documents(spark, data_dir)
+    judged = quality_rules.judge(documents, quality_rules.Rules().fitted_to(documents))
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 
 

@@ -9,7 +9,7 @@ import re
 from slotcast.llm import queries
 from slotcast.llm.quality_rules import Rules, judge
 from tests.compare import plan_of
-from tests.llm.made_up import documents, prose
+from tests.llm.made_up import counted, documents, prose
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -60,6 +60,28 @@ def test_limits_fall_with_the_length():
     assert sorted(set(lowest))[::-1] == list(lowest) and sorted(set(highest))[::-1] == list(highest)
 
 
+def test_fitted_limits_reject_padded_text_that_fixed_limits_pass(spark):
+    clean = [prose(250 + seed, seed) for seed in range(350)]
+    padded = [prose(300, 300).replace(" ", "$$$ "), prose(350, 301).replace(" ", " | ")]
+    frame = documents(spark, clean + padded)
+    assert judge(frame).where("NOT kept").collect() == []
+    rejected = judge(frame, Rules().fitted_to(frame)).where("NOT kept")
+    assert counted(rejected, "doc_id", "reason") == {(200, "repetitive"): 1, (201, "repetitive"): 1}
+
+
+def test_a_crowd_of_near_copies_does_not_set_the_standard(spark):
+    clean, rng = [prose(400 + seed, seed) for seed in range(200)], random.Random(0)
+    dense = f"{prose(300, 300)} {base64.b64encode(rng.randbytes(1000)).decode()}"
+    frame = documents(spark, clean + [f"{dense} {number}" for number in range(2000)])
+    rules = Rules().fitted_to(frame)
+    assert rules != Rules() and rules == Rules().fitted_to(frame.repartition(3))
+    assert counted(judge(frame, rules), "kept") == {(True,): 2200}
+
+
+def test_too_few_texts_leave_the_limits_alone(odd_documents, no_documents):
+    assert Rules().fitted_to(odd_documents) == Rules().fitted_to(no_documents) == Rules()
+
+
 def test_odd_rows_are_counted_as_defined(odd_documents, no_documents):
     rows = judge(odd_documents).collect()
     assert len(rows) == odd_documents.count()
@@ -75,7 +97,8 @@ def test_a_filter_on_the_verdict_measures_once_and_shuffles_nothing(odd_document
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
-def test_the_sample_keeps_all_its_good_documents(spark, corpus_dir, corpus):
+def test_the_sample_keeps_all_its_good_documents_and_loses_junk(spark, corpus_dir, corpus):
     found = queries.quality_verdicts(spark, corpus_dir).toPandas().set_index("doc_id").sort_index()
     assert list(map(tuple, found[list(COUNTS)].values)) == list(map(plain_counts, corpus.text))
     assert found.kept[(corpus.quality == 1) & ~found.base_failed].all()
+    assert found.kept[(corpus.quality == 0) & ~found.base_failed].mean() < 0.8
