@@ -24,10 +24,11 @@ MIN_LANGUAGE_SCORE = 0.35
 def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what is too short, repetitive or incompressible, and so all null and empty texts.
 
-    Rows are judged whole and one by one: repeated rows and nulls in other columns make no
-    difference.
+    The compression bands are fitted to ``docs``, and each whole text is held against them. Repeated
+    rows and nulls in other columns make no difference.
     """
-    return quality_rules.judge(docs).where("kept").select(*DOCUMENT_COLUMNS)
+    rules = quality_rules.Rules().fitted_to(docs)
+    return quality_rules.judge(docs, rules).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
