@@ -110,6 +110,12 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """The packed sequences themselves: their token ``ids``, ``doc_ids`` and pieces' ``lengths``."""
+    pieces = packing.cut_pieces(documents, _tokenizer(), SEQUENCE_TOKENS)
+    return packing.sequences(packing.pack(pieces, SEQUENCE_TOKENS))
+
+
 def chat_digests(events: DataFrame) -> DataFrame:
     """Format a chat log, then read each conversation's turns and masked text back from the output.
 
