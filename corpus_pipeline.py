@@ -2,17 +2,24 @@
 
 Each stage takes (spark, docs, data_dir) and works on ``docs`` alone. The filters return the rows
 that they keep, unchanged and with `DOCUMENT_COLUMNS` only; an empty table passes through them all.
+
+    python corpus_pipeline.py --data tables/ --out corpus/
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.frames import use_all_cores
 from slotcast.llm import quality_rules, simhash
 from slotcast.llm.language_id import LETTER, LanguageModel
-from slotcast.llm.queries import packing_plan
+from slotcast.llm.queries import packing_plan, training_sequences
+from slotcast.session import build_session
+from slotcast.sources.folders import Folder
 from slotcast.sources.scratch import materialize
 from slotcast.sources.tables import table_path
 
@@ -67,8 +74,48 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each reads the Parquet table that the last one wrote."""
-    docs = use_all_cores(spark.read.parquet(table_path(data_dir, "documents")), "doc_id")
+    docs = _documents(spark, data_dir)
     *filters, (_, last) = STAGES
     for name, stage in filters:
         docs = materialize(stage(spark, docs, data_dir), name)
     return last(spark, docs, data_dir)
+
+
+def write_corpus(data_dir: str, out: Folder) -> dict[str, int]:
+    """Keep each filter's documents in ``out``, then the packed ``sequences`` with their token ids.
+
+    Every table is published whole or not at all, and one that is there already is not made again.
+    So a stopped run continues after its last finished stage, and new data need a new folder.
+    Returns the number of rows in each table.
+    """
+
+    def publish(name: str, stage: Callable[..., DataFrame], docs: DataFrame) -> DataFrame:
+        table = (out / name).publish(lambda to: to.write_table(stage(out.spark, docs, data_dir)))
+        return table.read_table()
+
+    docs, n_rows = _documents(out.spark, data_dir), {}
+    for name, stage in [*STAGES[:-1], ("sequences", _fill_sequences)]:
+        docs = publish(name, stage, docs)
+        n_rows[name] = docs.count()
+    return n_rows
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
+    parser.add_argument("--data", required=True, help="the folder with documents.parquet")
+    parser.add_argument("--out", required=True, help="a new folder, or that of a stopped run")
+    options = parser.parse_args(arguments)
+    for name, n_rows in write_corpus(options.data, Folder(build_session(), options.out)).items():
+        print(f"{name}: {n_rows} rows")
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(spark.read.parquet(table_path(data_dir, "documents")), "doc_id")
+
+
+def _fill_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    return training_sequences(docs)
+
+
+if __name__ == "__main__":
+    main()
