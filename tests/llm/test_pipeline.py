@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from slotcast.llm.tokens import ID_TYPE
 from slotcast.sources.tables import table_path
 from tests.llm.made_up import SYLLABLES, counted, documents, odd_rows, prose
 
@@ -33,6 +35,29 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, plai
     assert n_tokens == {doc_id: len(plain_ids(text)) for doc_id, text in enumerate(clean)}
 
 
+def test_a_stopped_run_continues_and_writes_every_token(
+    spark, tmp_path, folder, plain_ids, monkeypatch, capsys
+):
+    def stop(*arguments):
+        raise ConnectionError("the cluster went away")
+
+    texts = [prose(60 + seed, seed) for seed in range(12)]
+    documents(spark, texts + texts[:2] + ["short"]).write.parquet(table_path(tmp_path, "documents"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(corpus_pipeline, "training_sequences", stop)
+        corpus_pipeline.write_corpus(str(tmp_path), folder)
+
+    never_again = [(name, stop) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", never_again)
+    corpus_pipeline.main(["--data", str(tmp_path), "--out", folder.path])
+    assert "language_id: 14 rows\nnear_dedup: 12 rows" in capsys.readouterr().out
+    written = {}
+    for row in (folder / "sequences").read_table().collect():
+        pieces = np.split(np.frombuffer(row.ids, ID_TYPE), np.cumsum(row.lengths))
+        written |= {doc_id: ids.tolist() for doc_id, ids in zip(row.doc_ids, pieces)}
+    assert written == dict(enumerate(map(plain_ids, texts)))
+
+
 @pytest.mark.parametrize("stage", FILTERS)
 def test_filters_take_odd_and_empty_tables(spark, stage, odd_documents, no_documents):
     kept = stage(spark, odd_documents, "")
