@@ -29,7 +29,7 @@ def differing_bits(by_word: np.ndarray, left: np.ndarray, right: np.ndarray) ->
 
 
 def bit_limit(min_cosine: float, miss: float) -> int:
-    """The least distance that a pair at ``min_cosine`` exceeds with a chance of at most ``miss``."""
+    """The least distance that a pair at ``min_cosine`` exceeds with chance ``miss`` or less."""
     differs, beyond = math.acos(min_cosine) / math.pi, 0.0
     for limit in range(BITS, 0, -1):
         beyond += math.comb(BITS, limit) * differs**limit * (1 - differs) ** (BITS - limit)
