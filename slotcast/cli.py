@@ -10,6 +10,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made jobs of `slotcast.queries`, by name."""
     found = {}
     for _, topic, _ in pkgutil.iter_modules(queries.__path__):
-        if topic not in ("data", "previews") and not topic.endswith("_sql"):
+        if topic != "data" and not topic.endswith("_sql"):
             module = importlib.import_module(f"{queries.__name__}.{topic}")
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 if function.__module__ == module.__name__ and not name.startswith("_"):
@@ -85,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     forecast = command("forecast", _forecast)
     forecast.add_argument("--train", required=True, help="readings with demand")
     forecast.add_argument("--test", required=True, help="rows to forecast")
-    forecast.add_argument("--scheme", choices=SCHEMES, default="temporal_stack")
+    forecast.add_argument("--scheme", choices=SCHEMES, default="guarded_stack")
     forecast.add_argument("--format", choices=FILE_FORMATS, help="default: by the paths' endings")
     forecast.add_argument("--reference-day", type=int, default=REFERENCE_DAY)
     forecast.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
@@ -102,11 +103,13 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--round-limit", type=int, help="default: each model's own limit")
         each.add_argument("--min-refit-rounds", type=int, default=FULL.min_refit_rounds)
         each.add_argument("--partition-rows", type=int, default=FULL.partition_rows)
+        each.add_argument("--forest-step", type=float, default=FULL.forest_step)
+        each.add_argument("--stride", type=int, default=FULL.stride, help="for short trial runs")
     return parser
 
 
 def _budget(options: argparse.Namespace) -> Budget:
-    return Budget(options.round_limit, options.min_refit_rounds, options.partition_rows)
+    return Budget(**{each.name: getattr(options, each.name) for each in fields(Budget)})
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -6,7 +6,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """Aggregate: a text that changes with any value of distinct rows, but not with their order."""
+    return F.concat_ws(":", F.count("*"), F.hex(F.bit_xor(F.xxhash64(*columns))))
+
+
 def input_bytes(frame: DataFrame) -> int:
     """The size of all that ``frame`` reads. A source of unknown size counts as enormous."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()

@@ -1,83 +1,115 @@
-"""Fitting, stopping, saving and applying Spark ML's gradient-boosted trees."""
+"""Gradient-boosted trees for squared error: the rows they learn from, and the fitted model."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.errors import DataCheckError
+from slotcast.frames import row_digest
 from slotcast.functions.numbers import to_demand
-from slotcast.models.settings import PARTITION_ROWS, TreeSettings
+from slotcast.models.settings import PARTITION_ROWS
+from slotcast.models.trees import RESIDUAL, SCORE, VECTOR, vector_of
 from slotcast.sources.folders import Folder
-from slotcast.sources.scratch import shared_folder
-
-_VECTOR = "_features"
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows laid out for training; see `examples`."""
+    """Rows to learn from and, marked ``held_out``, any rows by which to judge each round.
+
+    ``start`` is the mean target of the former, which a model predicts before its first round.
+    ``digest`` changes with any value of any row.
+    """
 
     frame: DataFrame
     features: Sequence[str]
     n_rows: int
+    n_held_out: int
+    n_partitions: int
+    start: float
+    digest: str
 
-
-@contextmanager
-def examples(
-    matrix: DataFrame, features: Sequence[str], partition_rows: int = PARTITION_ROWS
-) -> Iterator[Examples]:
-    """Cache a matrix for any number of fits, in partitions of about ``partition_rows``.
-
-    Row sampling goes by a row's place in its partition. Placing rows by ``row_id`` makes a fit the
-    same on any cluster, and lets a lost partition be rebuilt exactly.
-    """
-    n_rows = matrix.count()
-    if not n_rows:
-        raise DataCheckError("there are no rows to learn from")
-    placed = matrix.repartition(math.ceil(n_rows / partition_rows), "row_id")
-    cached = placed.sortWithinPartitions("row_id").select(_array(features), "target").persist()
-    try:
-        vectors = cached.withColumn(_VECTOR, array_to_vector(F.col(_VECTOR)))
-        yield Examples(vectors, list(features), n_rows)
-    finally:
-        cached.unpersist()
+    @classmethod
+    def of(
+        cls,
+        matrix: DataFrame,
+        features: Sequence[str],
+        held_out: DataFrame | None = None,
+        partition_rows: int = PARTITION_ROWS,
+    ) -> Examples:
+        """Take rows of a stored matrix, which every stage of a fit reads again."""
+        columns = ["row_id", *features, "target"]
+        frame = matrix.select(*columns, F.lit(False).alias("held_out"))
+        if held_out is not None:
+            frame = frame.union(held_out.select(*columns, F.lit(True)))
+        n_rows, n_held_out, n_ids, start, digest = frame.agg(
+            F.count_if(~F.col("held_out")),
+            F.count_if("held_out"),
+            F.count_distinct("row_id"),
+            F.expr("double(float(avg(target) FILTER (WHERE NOT held_out)))"),
+            row_digest(frame.columns),
+        ).first()
+        if not n_rows:
+            raise DataCheckError("there are no rows to learn from")
+        if held_out is not None and not n_held_out:
+            raise DataCheckError("there are no rows to validate on")
+        if n_ids != n_rows + n_held_out:
+            raise DataCheckError("every row of a fit needs a row_id of its own")
+        n_partitions = math.ceil(n_rows / partition_rows)
+        return cls(frame, list(features), n_rows, n_held_out, n_partitions, start, digest)
+
+    def with_residuals(self, stored: DataFrame | None = None) -> DataFrame:
+        """The rows as vectors with their ``stored`` residuals, or with those before any round.
+
+        Row sampling goes by a row's place in its partition. Placing rows by ``row_id`` makes a fit
+        the same on any cluster, and lets a lost partition be rebuilt exactly.
+        """
+        if stored is None:
+            rows = self.frame.withColumn(RESIDUAL, F.col("target").cast("double") - self.start)
+        else:
+            rows = self.frame.join(stored, "row_id")
+        placed = rows.repartition(self.n_partitions, "row_id").sortWithinPartitions("row_id")
+        return placed.select("row_id", "held_out", vector_of(self.features).alias(VECTOR), RESIDUAL)
 
 
 @dataclass(frozen=True)
 class Booster:
-    """A fitted model and its features.
+    """A fitted model, whose score is ``start`` plus the weighted sum of its trees.
 
-    After early stopping, ``curve`` has the validation RMSE of each round that was run, and
-    ``stopped_by`` says whether 'patience' or the 'limit' of rounds ended them.
+    With held-out rows, ``errors`` has their mean squared error after each round that was run.
+    ``stopped_by`` names the stopping rule that ended the fit, or is 'limit' or 'pause'.
     """
 
     model: GBTRegressionModel
     features: Sequence[str]
-    curve: Sequence[float] = ()
+    start: float
+    errors: Sequence[float] = ()
     stopped_by: str = "limit"
 
     @property
     def rounds(self) -> int:
         return self.model.getNumTrees
 
+    @property
+    def curve(self) -> list[float]:
+        """The held-out RMSE after each round that was run."""
+        return [math.sqrt(error) for error in self.errors]
+
     def ending(self) -> dict[str, int | str]:
         """How early stopping went, for reports."""
-        rounds = {"best_round": self.rounds, "rounds_run": len(self.curve)}
+        rounds = {"best_round": self.rounds, "rounds_run": len(self.errors)}
         return {**rounds, "stopped_by": self.stopped_by}
 
     def with_score(self, matrix: DataFrame, name: str = "log_score") -> DataFrame:
         """Add the model's estimate of the target."""
-        scored = self.model.transform(_with_vector(matrix, self.features))
-        return scored.withColumnRenamed(self.model.getPredictionCol(), name).drop(_VECTOR)
+        scored = self.model.transform(matrix.withColumn(VECTOR, vector_of(self.features)))
+        return scored.withColumn(name, F.col(SCORE) + self.start).drop(VECTOR, SCORE)
 
     def importances(self, learned_from: Examples) -> dict[str, float]:
         """Each feature's share of the training error that the model removed.
@@ -85,8 +117,9 @@ class Booster:
         Spark's own figure adds up the trees' gains whatever their weights. Here a tree counts for
         as much as its round really lowered the error.
         """
-        errors = self.model.evaluateEachIteration(learned_from.frame, "squared")
-        at_start = learned_from.frame.agg(F.var_pop("target")).first()[0]
+        rows = learned_from.with_residuals().where("NOT held_out")
+        errors = self.model.evaluateEachIteration(rows, "squared")
+        at_start = rows.agg(F.var_pop(RESIDUAL)).first()[0]
         reductions = np.maximum(-np.diff([at_start, *errors]), 0)
         by_tree = np.array([tree.featureImportances.toArray() for tree in self.model.trees])
         gains = reductions @ by_tree
@@ -94,7 +127,7 @@ class Booster:
 
     def save(self, folder: Folder) -> None:
         self.model.save((folder / "trees").path)
-        facts = {"features": self.features, "curve": self.curve, "stopped_by": self.stopped_by}
+        facts = {name: value for name, value in vars(self).items() if name != "model"}
         folder.write_json("booster.json", facts)
 
     @classmethod
@@ -103,84 +136,9 @@ class Booster:
         return cls(model, **folder.read_json("booster.json"))
 
 
-def fit(learn_from: Examples, settings: TreeSettings) -> Booster:
-    """Fit exactly ``settings.max_rounds`` rounds."""
-    # With a checkpoint folder set, Spark ML cuts the lineage of its residuals every ten rounds.
-    shared_folder(learn_from.frame.sparkSession)
-    estimator = GBTRegressor(
-        featuresCol=_VECTOR,
-        labelCol="target",
-        predictionCol="_score",
-        lossType="squared",
-        maxIter=settings.max_rounds,
-        # Spark fits each tree to twice the residual, so half the rate gives the intended step.
-        stepSize=settings.learning_rate / 2,
-        maxDepth=settings.depth,
-        maxBins=settings.max_bins,
-        minInstancesPerNode=settings.min_leaf_rows,
-        subsamplingRate=settings.share,
-        featureSubsetStrategy=str(float(settings.share)),
-        seed=settings.seed,
-    )
-    return Booster(estimator.fit(learn_from.frame), learn_from.features)
-
-
-def fit_with_early_stopping(
-    learn_from: Examples, valid: DataFrame, settings: TreeSettings
-) -> Booster:
-    """Fit until ``patience`` rounds bring no lower error on ``valid``, and keep the best round.
-
-    Spark ML cannot add trees to a model, and its own stopping rule has no patience. A short first
-    attempt settles the fits that stop early. Any other runs once to the limit and is cut back.
-    """
-    held_out = _with_vector(valid, learn_from.features)
-    for rounds in sorted({min(2 * settings.patience, settings.max_rounds), settings.max_rounds}):
-        model = fit(learn_from, replace(settings, max_rounds=rounds)).model
-        curve = [math.sqrt(error) for error in model.evaluateEachIteration(held_out, "squared")]
-        best = best_round(curve, settings.patience)
-        last = best + settings.patience
-        if last <= rounds:
-            break
-    kept = _first_trees(valid.sparkSession, model, best)
-    stopped_by = "patience" if last <= rounds else "limit"
-    return Booster(kept, learn_from.features, curve[:last], stopped_by)
-
-
-def best_round(curve: Sequence[float], patience: int) -> int:
-    """The first round, from 1, with the lowest error before ``patience`` rounds bring no lower."""
-    best = 0
-    for index, error in enumerate(curve):
-        if index - best > patience:
-            break
-        if error < curve[best]:
-            best = index
-    return best + 1
-
-
 def with_predictions(matrix: DataFrame, boosters: Mapping[str, Booster]) -> DataFrame:
     """Add ``pred_<name>``, the demand that each of the models predicts."""
     for name, booster in boosters.items():
         scored = booster.with_score(matrix, f"pred_{name}")
         matrix = scored.withColumn(f"pred_{name}", to_demand(F.col(f"pred_{name}")))
     return matrix
-
-
-def _array(features: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'double({name})' for name in features)}) AS {_VECTOR}")
-
-
-def _with_vector(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
-    return matrix.withColumn(_VECTOR, array_to_vector(_array(features)))
-
-
-def _first_trees(spark: SparkSession, model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
-    """The model as it was after ``rounds``. Only the JVM side offers a constructor from trees."""
-    if rounds == model.getNumTrees:
-        return model
-    package, whole = spark._jvm.org.apache.spark.ml.regression, model._java_obj
-    trees = spark.sparkContext._gateway.new_array(package.DecisionTreeRegressionModel, rounds)
-    spark._jvm.System.arraycopy(whole.trees(), 0, trees, 0, rounds)
-    weights = whole.treeWeights()[:rounds]
-    shorter = package.GBTRegressionModel(model.uid, trees, weights, model.numFeatures)
-    result = GBTRegressionModel(shorter.copy(whole.extractParamMap()))
-    return result.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())

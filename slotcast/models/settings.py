@@ -10,6 +10,7 @@ from slotcast.functions.clock import SLOTS_PER_DAY
 DEPTH_LIMIT = 30
 # Every partition sends one histogram per tree node, so partitions should be few but fit in memory.
 PARTITION_ROWS = 100_000
+FOREST_STEP = 0.2
 
 
 @dataclass(frozen=True)
@@ -17,6 +18,10 @@ class TreeSettings:
     """One squared-error boosted-tree model. ``share`` applies to both rows and features.
 
     The default ``max_bins`` is the least with which a split can separate any two slots.
+
+    Passes over the rows are what boosting costs on a cluster, and a round at a small rate hardly
+    moves the residuals. So rounds are grown side by side, as a forest, for as long as their rates
+    add up to at most ``forest_step``. With 0, every tree sees the residuals of the one before.
     """
 
     learning_rate: float
@@ -28,6 +33,11 @@ class TreeSettings:
     patience: int = 150
     seed: int = 42
     max_bins: int = SLOTS_PER_DAY
+    forest_step: float = FOREST_STEP
+
+    @property
+    def forest_rounds(self) -> int:
+        return max(1, int(round(self.forest_step / self.learning_rate, 6)))
 
     @property
     def depth(self) -> int:
@@ -48,6 +58,8 @@ HOLDOUT_MODELS = {
     "c": TreeSettings(0.02, 0.9, 15, max_depth=10, max_leaves=127, seed=43),
 }
 SINGLE_MODEL = HOLDOUT_MODELS["b"]
+# For fits that have no rows to hold out, and so must be told how long to run.
+FIXED_LENGTH_MODEL = replace(FOLD_MODELS["b"], max_rounds=150)
 
 
 @dataclass(frozen=True)
@@ -56,20 +68,28 @@ class Budget:
 
     By default every model may use its own ``max_rounds``. Spark samples rows within partitions, so
     ``partition_rows`` is part of what defines a model, as its seed is; the cluster's size is not.
+    ``forest_step`` is that of `TreeSettings`. For a trial run of a few rounds, ``stride`` raises
+    the learning rates until one round goes as far as that many would.
     """
 
     round_limit: int | None = None
     min_refit_rounds: int = 200
     partition_rows: int = PARTITION_ROWS
+    forest_step: float = FOREST_STEP
+    stride: int = 1
 
     def limit(self, settings: TreeSettings) -> TreeSettings:
-        if self.round_limit is None:
-            return settings
-        return replace(settings, max_rounds=min(settings.max_rounds, self.round_limit))
+        return self._for(settings, min(settings.max_rounds, self.round_limit or settings.max_rounds))
 
     def refit(self, settings: TreeSettings, best_rounds: int) -> TreeSettings:
         """Settings for learning from all rows, which supports 30% more rounds than history did."""
-        return replace(settings, max_rounds=max(self.min_refit_rounds, best_rounds * 13 // 10))
+        return self._for(settings, max(self.min_refit_rounds, best_rounds * 13 // 10))
+
+    def _for(self, settings: TreeSettings, rounds: int) -> TreeSettings:
+        if self.stride != 1:
+            rate = 1 - (1 - settings.learning_rate) ** self.stride
+            settings = replace(settings, learning_rate=rate)
+        return replace(settings, max_rounds=rounds, forest_step=self.forest_step)
 
 
 FULL = Budget()

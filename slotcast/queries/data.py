@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.operators.readings import prepare, with_origin
 from slotcast.sources.folders import Folder
-from slotcast.sources.scratch import scratch_folder
+from slotcast.sources.scratch import application_folder, scratch_folder
 from slotcast.sources.tables import read_table, table_path
 from slotcast.streaming.job import read_stream
 
@@ -23,6 +23,16 @@ def output_folder(spark: SparkSession, name: str) -> Folder:
     return Folder(spark, kept_in) / name if kept_in else scratch_folder(spark, name)
 
 
+def common_folder(spark: SparkSession, name: str, identity: object = ()) -> Folder:
+    """An `output_folder` in which jobs of the same application find each other's finished work.
+
+    Jobs share a scratch folder if they give the same ``name`` and ``identity``.
+    """
+    if spark.conf.get(OUTPUT_SETTING, None):
+        return output_folder(spark, name)
+    return application_folder(spark).child_for(name, identity)
+
+
 def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, name), name)
 

@@ -1,9 +1,15 @@
-"""Folders on any file system that Spark can reach. Nothing here overwrites or deletes."""
+"""Folders on any file system that Spark can reach.
+
+Nothing here overwrites, and only folders that this very process has made can be removed.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import json
+import threading
 import uuid
+import weakref
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _SCHEMA_FILE = "_schema.json"
+_MADE_HERE: set[str] = set()
+_LOCKS = weakref.WeakValueDictionary()
+_FINDING_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -25,6 +34,34 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    def child_for(self, label: str, identity: Any) -> Folder:
+        """The folder inside that belongs to ``identity``, a value that its ``repr`` fully states."""
+        return self / f"{label}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:20]}"
+
+    def new_child(self, label: str) -> Folder:
+        """A path inside that nobody else can have chosen, and that `discard` may remove again."""
+        child = self / f"{label}-{uuid.uuid4().hex}"
+        _MADE_HERE.add(child.path)
+        return child
+
+    def discard(self) -> bool:
+        """Remove this folder if `new_child` of this process made it, and say whether it did."""
+        if self.path not in _MADE_HERE:
+            return False
+        self.file_system.delete(self.hadoop_path, True)
+        _MADE_HERE.discard(self.path)
+        return True
+
+    @cached_property
+    def lock(self) -> threading.RLock:
+        """Lets the threads of this process take turns at writing here."""
+        with _FINDING_LOCK:
+            return _LOCKS.setdefault(self.path, threading.RLock())
+
     @cached_property
     def hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -95,11 +132,12 @@ class Folder:
         before the rename leaves only staging files, which readers skip. Like Spark's streaming
         checkpoints, this needs a file system whose rename is atomic.
         """
-        if self.exists():
-            return self
-        parent = self.file_system.makeQualified(self.hadoop_path).getParent().toString()
-        staging = Folder(self.spark, parent) / "_staging" / uuid.uuid4().hex
-        fill(staging)
-        if self.exists() or not self.file_system.rename(staging.hadoop_path, self.hadoop_path):
-            raise OSError(f"could not publish {self.path}; is another job writing there?")
+        with self.lock:
+            if self.exists():
+                return self
+            parent = self.file_system.makeQualified(self.hadoop_path).getParent().toString()
+            staging = Folder(self.spark, parent) / "_staging" / uuid.uuid4().hex
+            fill(staging)
+            if self.exists() or not self.file_system.rename(staging.hadoop_path, self.hadoop_path):
+                raise OSError(f"could not publish {self.path}; is another job writing there?")
         return self

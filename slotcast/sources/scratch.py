@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SET_UP = threading.Lock()
+_SET_UP = threading.RLock()
+_APPLICATION_PATHS = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -45,6 +47,14 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return own / label
 
 
+def application_folder(spark: SparkSession) -> Folder:
+    """The one scratch folder that all jobs of this application have in common."""
+    with _SET_UP:
+        if spark.sparkContext not in _APPLICATION_PATHS:
+            _APPLICATION_PATHS[spark.sparkContext] = scratch_folder(spark, "common").path
+        return Folder(spark, _APPLICATION_PATHS[spark.sparkContext])
+
+
 def store(
     frame: DataFrame, label: str, partition_by: Sequence[str] = (), folder: Folder | None = None
 ) -> Folder:

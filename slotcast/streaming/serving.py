@@ -93,7 +93,8 @@ class ModelServing(_RowByRow):
         tune_rounds: bool = True,
     ) -> ModelServing:
         """Train and save the forecaster, unless an earlier start has done so."""
-        Forecaster.train(train, self.folder / "fitted", settings, budget, tune_rounds)
+        fitted, fits = self.folder / "fitted", self.folder / "fits"
+        Forecaster.train(train, fitted, settings, budget, tune_rounds, fits)
         return self
 
     @cached_property
