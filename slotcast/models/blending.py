@@ -60,7 +60,7 @@ class Cases:
     @classmethod
     def of(cls, frame: DataFrame, models: Sequence[str]) -> Cases:
         errors = [f"(pred_{model} - demand)" for model in models]
-        products = _matrix(errors, errors, "zeroifnull(sum({} * {}))")
+        products = aggregate_matrix(errors, errors, "zeroifnull(sum({} * {}))")
         row = frame.agg(F.count("*"), F.avg("demand"), metrics.demand_spread(), products).first()
         return cls(frame, tuple(models), row[0], row[1], row[2], np.array(row[3]))
 
@@ -70,10 +70,7 @@ class Cases:
 
     def grid(self, candidates: Sequence[Sequence[int]]) -> list[Blend]:
         """One blend for each tuple of percentages."""
-        return [
-            self._convex("grid", [Fraction(percent, 100) for percent in percents])
-            for percents in candidates
-        ]
+        return [self._convex("grid", percent_weights(percents)) for percents in candidates]
 
     def best_convex(self) -> Blend:
         """The best of all non-negative weights that sum to 1.
@@ -100,31 +97,45 @@ class Cases:
         Its values can leave [0, 1], so the error after clipping takes a pass of its own.
         """
         columns = [f"pred_{model}" for model in self.models]
-        averages = F.array(*map(F.avg, columns))
-        covariances = _matrix(columns, [*columns, "demand"], "covar_pop({}, {})")
-        means, covariance = map(np.array, self.frame.agg(averages, covariances).first())
-        shrunk = covariance[:, :-1] + penalty / self.n_rows * np.eye(len(columns))
-        weights = np.linalg.solve(shrunk, covariance[:, -1])
-        intercept = float(self.mean_demand - means @ weights)
-        blend = Blend("ridge", dict(zip(self.models, weights.tolist())), intercept)
+        averages = F.array(*map(F.avg, [*columns, "demand"]))
+        products = aggregate_matrix(columns, [*columns, "demand"], "covar_pop({}, {}) * count(*)")
+        means, scatter = map(np.array, self.frame.agg(averages, products).first())
+        blend = solve_ridge(self.models, means, scatter, penalty)
         return self._scored(blend, self.frame.agg(metrics.squared_error(blend.column())).first()[0])
 
     def _convex(self, method: str, weights: Sequence[Fraction | float]) -> Blend:
-        """Non-negative weights that sum to 1 never need clipping, so the error is a quadratic form.
-
-        It is evaluated in exact fractions, so that interchangeable models really tie.
-        """
-        exact = list(map(Fraction, weights))
-        products = np.ndenumerate(self.error_products)
-        error = sum(exact[i] * exact[j] * Fraction(value) for (i, j), value in products)
         blend = Blend(method, dict(zip(self.models, map(float, weights))))
-        return self._scored(blend, float(error))
+        return self._scored(blend, mix_error(weights, self.error_products))
 
     def _scored(self, blend: Blend, error: float) -> Blend:
         r2 = 1 - error / self.demand_spread if self.demand_spread else None
         return replace(blend, squared_error=error, r2=r2)
 
 
+def percent_weights(percents: Sequence[int]) -> list[Fraction]:
+    return [Fraction(percent, 100) for percent in percents]
+
+
+def mix_error(weights: Sequence[Fraction | float], error_products: np.ndarray) -> float:
+    """Non-negative weights that sum to 1 never need clipping, so the error is a quadratic form.
+
+    It is evaluated in exact fractions, so that interchangeable models really tie.
+    """
+    exact, products = list(map(Fraction, weights)), np.ndenumerate(error_products)
+    return float(sum(exact[i] * exact[j] * Fraction(value) for (i, j), value in products))
+
+
+def solve_ridge(
+    models: Sequence[str], means: np.ndarray, scatter: np.ndarray, penalty: float
+) -> Blend:
+    """The ridge stack from the means and centred sums of products of predictions, then demand.
+
+    ``scatter`` has one row for each model.
+    """
+    weights = np.linalg.solve(scatter[:, :-1] + penalty * np.eye(len(models)), scatter[:, -1])
+    return Blend("ridge", dict(zip(models, weights.tolist())), float(means[-1] - means[:-1] @ weights))
+
+
 def highest_r2(blends: Sequence[Blend]) -> Blend:
     """The first blend with the highest R2; the first of all where demand is constant."""
     return max(blends, key=lambda blend: blend.r2 or 0.0)
@@ -143,6 +154,7 @@ def ridge_and_grid(cases: Cases) -> dict[str, Blend]:
     return {"ridge": ridge, "grid": grid, "final": final}
 
 
-def _matrix(rows: Sequence[str], columns: Sequence[str], aggregate: str) -> Column:
+def aggregate_matrix(rows: Sequence[str], columns: Sequence[str], aggregate: str) -> Column:
+    """Aggregate: the SQL template ``aggregate`` for each pair of expressions, as nested arrays."""
     cells = (", ".join(aggregate.format(row, column) for column in columns) for row in rows)
     return F.expr(f"array({', '.join(f'array({row})' for row in cells)})")

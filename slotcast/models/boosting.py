@@ -18,6 +18,9 @@ from slotcast.models.settings import PARTITION_ROWS
 from slotcast.models.trees import RESIDUAL, SCORE, VECTOR, vector_of
 from slotcast.sources.folders import Folder
 
+# A smaller partition spends longer on sending its histograms than on filling them.
+_MIN_PARTITION_ROWS = 5000
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -42,8 +45,12 @@ class Examples:
         features: Sequence[str],
         held_out: DataFrame | None = None,
         partition_rows: int = PARTITION_ROWS,
+        min_partitions: int = 3,
     ) -> Examples:
-        """Take rows of a stored matrix, which every stage of a fit reads again."""
+        """Take rows of a stored matrix, which every stage of a fit reads again.
+
+        ``min_partitions`` lets a small fit use several cores, as far as its rows are worth it.
+        """
         columns = ["row_id", *features, "target"]
         frame = matrix.select(*columns, F.lit(False).alias("held_out"))
         if held_out is not None:
@@ -61,7 +68,8 @@ class Examples:
             raise DataCheckError("there are no rows to validate on")
         if n_ids != n_rows + n_held_out:
             raise DataCheckError("every row of a fit needs a row_id of its own")
-        n_partitions = math.ceil(n_rows / partition_rows)
+        least = min(min_partitions, n_rows // _MIN_PARTITION_ROWS)
+        n_partitions = max(math.ceil(n_rows / partition_rows), least)
         return cls(frame, list(features), n_rows, n_held_out, n_partitions, start, digest)
 
     def with_residuals(self, stored: DataFrame | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.models.blending import Cases, ridge_and_grid
@@ -19,10 +19,12 @@ IS_LABELLED = "split_name = 'valid' AND demand IS NOT NULL"
 IS_TEST = "split_name = 'test'"
 
 
-def complete_cases(rows: DataFrame, scores: DataFrame, models: Sequence[str]) -> DataFrame:
+def complete_cases(
+    rows: DataFrame, scores: DataFrame, models: Sequence[str], *also: Column
+) -> DataFrame:
     """The validation rows that have a demand and a prediction from each of ``models``."""
     actuals = rows.where(IS_LABELLED).select("past_id", "demand")
-    return actuals.join(predictions_by_row(scores, models), "past_id").dropna()
+    return actuals.join(predictions_by_row(scores, models, *also), "past_id").dropna()
 
 
 def blend_logged_scores(rows: DataFrame, scores: DataFrame, folder: Folder) -> DataFrame:

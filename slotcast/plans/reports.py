@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, fields
 from typing import Any
 
 from slotcast.functions.metrics import score_value
@@ -34,4 +34,4 @@ def describe_blend(blend: Blend) -> dict[str, Any]:
 
 def blend_from(description: dict[str, Any]) -> Blend:
     """The inverse of `describe_blend`."""
-    return Blend(**{name: value for name, value in description.items() if name != "score"})
+    return Blend(**{field.name: description[field.name] for field in fields(Blend)})

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotcast.frames import small_frame
 from slotcast.models.blending import THREE_MODEL_GRID, TWO_MODEL_GRID, Cases, highest_r2
+from slotcast.models.cross_fitting import HeldOutFit, cross_fit
 from slotcast.operators import scores as score_log
 from slotcast.operators.forecast_checks import check_forecasts, profile_forecasts
 from slotcast.plans.ensemble import (
@@ -84,6 +86,28 @@ def ridge_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, [(cases.n_rows, *values)], f"n_rows bigint, {doubles}")
 
 
+def stack_cross_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge against grid, each scored only on the folds that its weights were not fitted to.
+
+    A row belongs to the first fold that scored it.
+    """
+    first_fold = F.min("fold_no").alias("fold_no")
+    cases = complete_cases(*_past_run(spark, data_dir), LOGGED_MODELS, first_fold)
+    result = cross_fit(materialize(cases, "cases"), LOGGED_MODELS)
+
+    def row(fit: HeldOutFit) -> tuple:
+        blend, scope = fit.blend, (fit.fold_no is None, fit.fold_no or 0, fit.n_rows)
+        numbers = (blend.intercept, *blend.weights.values(), blend.r2, fit.heldout_r2)
+        return (blend.method, *scope, *numbers, result.chosen().blend.method)
+
+    schema = (
+        "method string, overall boolean, fold_no bigint, n_rows bigint, intercept double,"
+        " weight_a double, weight_b double, weight_c double, fit_r2 double, heldout_r2 double,"
+        " chosen string"
+    )
+    return small_frame(spark, map(row, result.fits if result else []), schema)
+
+
 def ensemble_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the test rows by the better of ridge and grid, and write the prediction file."""
     return blend_logged_scores(*_past_run(spark, data_dir), output_folder(spark, "submission"))

@@ -159,6 +159,62 @@ ENSEMBLE_FORECAST = _on_scores(
     """,
 )
 
+_STACKED = clip("(intercept + weight_a * a + weight_b * b + weight_c * c)")
+_PIVOT = f"({_determinant('sa', 'sb', 'sc')})"
+
+CROSS_FITTED_STACKS = _on_scores(
+    """
+    SELECT method, overall, fold_no, n_rows, intercept, weight_a, weight_b, weight_c, fit_r2,
+           heldout_r2,
+           (SELECT method FROM unseen WHERE overall ORDER BY heldout_r2 DESC, method LIMIT 1)
+               AS chosen
+    FROM fits JOIN seen USING (method, overall, fold_no)
+              JOIN unseen USING (method, overall, fold_no)
+    WHERE (SELECT count(DISTINCT own_fold) FROM cases) > 1
+    """,
+    cases="""
+        SELECT demand, a, b, c, own_fold FROM triples JOIN (
+            SELECT past_id, min(fold_no) AS own_fold FROM by_fold
+            WHERE model_name IN ('a', 'b', 'c') GROUP BY past_id
+        ) USING (past_id)
+    """,
+    sides="""
+        SELECT false AS overall, fold_no, cases.*
+        FROM cases JOIN (SELECT DISTINCT own_fold AS fold_no FROM cases) ON own_fold <> fold_no
+        UNION ALL SELECT true, 0, * FROM cases
+    """,
+    ridges=f"""
+        SELECT 'ridge' AS method, overall, fold_no,
+               ({_determinant("sy", "sb", "sc")}) / {_PIVOT} AS weight_a,
+               ({_determinant("sa", "sy", "sc")}) / {_PIVOT} AS weight_b,
+               ({_determinant("sa", "sb", "sy")}) / {_PIVOT} AS weight_c,
+               my - weight_a * ma - weight_b * mb - weight_c * mc AS intercept
+        FROM (SELECT overall, fold_no, avg(demand) AS my, avg(a) AS ma, avg(b) AS mb, avg(c) AS mc,
+                     {_scatter("demand")} AS sy, {_scatter("a")} AS sa, {_scatter("b")} AS sb,
+                     {_scatter("c")} AS sc
+              FROM sides GROUP BY overall, fold_no)
+    """,
+    grids=f"""
+        SELECT 'grid' AS method, overall, fold_no, percent_a / 100, percent_b / 100,
+               percent_c / 100, 0
+        FROM sides, (SELECT percent_a, percent_b, percent_c FROM grid_errors)
+        GROUP BY overall, fold_no, percent_a, percent_b, percent_c
+        QUALIFY row_number() OVER (PARTITION BY overall, fold_no
+                                   ORDER BY round({rmse(_GRID_VALUE)}, 12), percent_a, percent_b) = 1
+    """,
+    fits="FROM ridges UNION ALL FROM grids",
+    seen=f"""
+        SELECT method, overall, fold_no, {r2(_STACKED)} AS fit_r2
+        FROM fits JOIN sides USING (overall, fold_no) GROUP BY method, overall, fold_no
+    """,
+    unseen=f"""
+        SELECT method, own_fold IS NULL AS overall, coalesce(own_fold, 0) AS fold_no,
+               count(*) AS n_rows, {r2(_STACKED)} AS heldout_r2
+        FROM cases JOIN fits ON own_fold = fits.fold_no AND NOT fits.overall
+        GROUP BY GROUPING SETS ((method, own_fold), (method))
+    """,
+)
+
 FORECAST_FAULTS = with_steps(
     """
     SELECT entry_name, count(*) AS n_rows, (SELECT count(*) FROM expected) AS n_expected,
