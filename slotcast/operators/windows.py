@@ -60,6 +60,56 @@ def running_totals(
     return result.unionByName(hot.select(*result.columns))
 
 
+def with_neighbours(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    weight: Column,
+) -> DataFrame:
+    """Add the ``values`` of the ``preceding`` and ``following`` row, and a ``running_total``.
+
+    ``order`` is unique within a group. The two structs are null at the ends of the group.
+    """
+    carried = F.struct(*values)
+
+    def within(part: DataFrame, group: Sequence[str]) -> DataFrame:
+        ordered = Window.partitionBy(*group).orderBy(*order)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return part.withColumns(
+            {
+                "preceding": F.lag(carried).over(ordered),
+                "following": F.lead(carried).over(ordered),
+                "running_total": F.sum(weight).over(so_far),
+            }
+        )
+
+    ordinary, chunked = _cut_hot_groups(frame, keys, order)
+    result = within(ordinary, keys)
+    if chunked is None:
+        return result
+
+    chunk, by_chunk = [*keys, "_chunk"], Window.partitionBy(*keys).orderBy("_chunk")
+    ends = chunked.groupBy(*chunk).agg(
+        F.min_by(carried, F.struct(*order)).alias("_first"),
+        F.max_by(carried, F.struct(*order)).alias("_last"),
+        F.sum(weight).alias("_weight"),
+    )
+    beyond = ends.select(
+        *chunk,
+        F.lag("_last").over(by_chunk).alias("_preceding"),
+        F.lead("_first").over(by_chunk).alias("_following"),
+        (F.sum("_weight").over(by_chunk) - F.col("_weight")).alias("_before"),
+    )
+    across_chunks = {
+        "preceding": F.coalesce("preceding", "_preceding"),
+        "following": F.coalesce("following", "_following"),
+        "running_total": F.col("_before") + F.col("running_total"),
+    }
+    hot = within(chunked, chunk).join(beyond, chunk).withColumns(across_chunks)
+    return result.unionByName(hot.select(*result.columns))
+
+
 def trailing_windows(
     frame: DataFrame,
     keys: Sequence[str],

@@ -17,8 +17,9 @@ MINUTE = "split_part(time_text, ':', 2)::INT"
 SLOT = f"({HOUR} * 4 + {MINUTE} // 15)"
 LAST_DAY = "(SELECT max(day_no) FROM demand_train)"
 
+VALID_MESSAGES = f"SELECT * FROM demand_feed WHERE {KEY_OK} AND {CLOCK_OK} AND {DEMAND_OK}"
 WINNERS = f"""
-    SELECT * FROM demand_feed WHERE {KEY_OK} AND {CLOCK_OK} AND {DEMAND_OK}
+    {VALID_MESSAGES}
     QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY sent_at DESC, message_id DESC) = 1
 """
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.operators.readings import latest_day
+from slotcast.plans.history import ReadingHistory
 from slotcast.plans.upkeep import EncodedTable, LagTable, StatisticsTable, TrainTable
 from slotcast.queries.data import ROW_KEY, output_folder, train_and_test
 from slotcast.sources.tables import TRAIN_COLUMNS, read_table
@@ -17,6 +18,24 @@ def train_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.read().select(*TRAIN_COLUMNS, "outcome", "message_id")
 
 
+def reading_history(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
+    """Every version of every reading, with its period of validity and the demand that it replaced.
+
+    The feed is absorbed in ``n_batches`` that cover equal spans of time.
+    """
+    history = ReadingHistory(output_folder(spark, "history"))
+    history.create(read_table(spark, data_dir, "demand_train"))
+    feed, second = read_table(spark, data_dir, "demand_feed"), F.unix_seconds("sent_at")
+    first, last = feed.agg(F.min(second), F.max(second)).first()
+    if first is not None:
+        span = (last - first) // n_batches + 1
+        for start in range(first, last + 1, span):
+            history.absorb(feed.where(second.between(start, start + span - 1)))
+    period = ("version_no", "message_id", "valid_from", "valid_to")
+    values = ("geohash", "day_no", "time_text", "demand", "previous_demand")
+    return history.read().select("row_id", *period, *values)
+
+
 def encode_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test encodings made before train's last day, then refreshed by reading that day alone."""
     train, test = train_and_test(spark, data_dir)

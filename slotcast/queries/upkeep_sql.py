@@ -1,6 +1,15 @@
 """The results of `slotcast.queries.upkeep` as DuckDB SQL, computed afresh instead of by updates."""
 
-from slotcast.queries.data_sql import LAST_DAY, SLOT, WINNERS, Rows, on_readings, select, with_steps
+from slotcast.queries.data_sql import (
+    LAST_DAY,
+    SLOT,
+    VALID_MESSAGES,
+    WINNERS,
+    Rows,
+    on_readings,
+    select,
+    with_steps,
+)
 from slotcast.queries.encodings_sql import KEY_STATISTICS, smoothed_means
 from slotcast.queries.lags_sql import yesterday
 
@@ -14,6 +23,17 @@ _MERGED = """
 """
 MERGED_TRAIN = with_steps(_MERGED, winners=WINNERS)
 
+READING_VERSIONS = with_steps(
+    """
+    SELECT row_id, (count(message_id) OVER in_order)::INT AS version_no, message_id,
+           sent_at AS valid_from, lead(sent_at) OVER in_order AS valid_to,
+           geohash, day_no, time_text, demand, lag(demand) OVER in_order AS previous_demand
+    FROM versions
+    WINDOW in_order AS (PARTITION BY row_id ORDER BY sent_at NULLS FIRST, message_id)
+    """,
+    versions=f"FROM (FROM demand_train UNION ALL BY NAME SELECT DISTINCT * FROM ({VALID_MESSAGES}))",
+)
+
 REPAIRED_STATISTICS = with_steps(
     """
     SELECT *, (demand_sum + 15 * (SELECT avg(demand) FROM merged)) / (n_rows + 15) AS smoothed_mean

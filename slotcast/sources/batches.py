@@ -7,24 +7,31 @@ lets a restarted job replay its last step safely. Old batches are never changed
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.frames import union_all
+from slotcast.sources.file_index import files_holding, write_indexed
 from slotcast.sources.folders import Folder
 from slotcast.sources.scratch import materialize
 
 COMPACT_SHARE = 0.25
 _PREFIX = "batch_no="
+_INDEX_FILE = "_index.json"
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Numbered batches, used either as the parts of a growing table or as its whole versions."""
+    """Numbered batches, used either as the parts of a growing table or as its whole versions.
+
+    With ``index_by``, an integer column, every batch records which ids each of its files can hold.
+    """
 
     folder: Folder
     partition_by: Sequence[str] = ()
+    index_by: str | None = None
 
     def numbers(self) -> list[int]:
         """The published batches in ascending order."""
@@ -45,8 +52,15 @@ class BatchTable:
 
     def append(self, frame: DataFrame, batch_no: int) -> DataFrame:
         """Publish a batch unless it is there already, and return it as stored."""
-        part = self.part(batch_no)
-        return part.publish(lambda to: to.write_table(frame, self.partition_by)).read_table()
+
+        def fill(staging: Folder) -> None:
+            if self.index_by:
+                index = write_indexed(frame, staging, self.index_by, self.partition_by)
+                staging.write_json(_INDEX_FILE, index)
+            else:
+                staging.write_table(frame, self.partition_by)
+
+        return self.part(batch_no).publish(fill).read_table()
 
     def batch(self, batch_no: int) -> DataFrame:
         return self.part(batch_no).read_table()
@@ -56,8 +70,21 @@ class BatchTable:
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """All batches, or the given ones, together and with their ``batch_no``."""
-        example = self.part(0 if self.has(0) else self.last_number())
         paths = [self.part(number).path for number in numbers] if numbers else [self.folder.path]
+        return self._read_paths(paths)
+
+    def lookup(self, ids: DataFrame, numbers: Sequence[int]) -> DataFrame:
+        """`read` for the rows with one of the ``ids``, from the files that can hold any of them."""
+        files = {
+            (part / name).path: key_range
+            for part in map(self.part, numbers)
+            for name, key_range in part.read_json(_INDEX_FILE).items()
+        }
+        keys = ids.select(self.index_by)
+        return self._read_paths(files_holding(keys, files)).join(keys, self.index_by, "left_semi")
+
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
+        example = self.part(0 if self.has(0) else self.last_number())
         reader = self.folder.spark.read.schema(example.table_schema().add("batch_no", "long"))
         return reader.option("basePath", self.folder.path).parquet(*paths)
 
@@ -69,20 +96,22 @@ class KeyedTable:
     An update costs the size of the change, and a reader lays the batches over the last whole copy.
     Every ``compact_every`` batches a new copy is written, but only if the changes since the last
     have reached `COMPACT_SHARE` of it, so compaction too costs in proportion to what changed.
+    A table with a single integer key can be ``indexed``, and then offers `lookup`.
     """
 
     folder: Folder
     keys: Sequence[str]
     compact_every: int = 20
     partition_by: Sequence[str] = ()
+    indexed: bool = False
 
     @property
     def changes(self) -> BatchTable:
-        return BatchTable(self.folder, self.partition_by)
+        return BatchTable(self.folder, self.partition_by, self.keys[0] if self.indexed else None)
 
     @property
     def _compacted(self) -> BatchTable:
-        return BatchTable(self.folder / "_compacted", self.partition_by)
+        return replace(self.changes, folder=self.folder / "_compacted")
 
     def upsert(self, changed: DataFrame, batch_no: int) -> DataFrame:
         """Apply a batch with one row per changed key, and return that batch as stored."""
@@ -106,12 +135,23 @@ class KeyedTable:
         if start == last:
             return base
 
-        values = [name for name in base.columns if name not in self.keys]
         changes = self.changes.read(range(start + 1, last + 1))
-        latest = F.max_by(F.struct(*values), "batch_no").alias("row")
-        newest = changes.groupBy(*self.keys).agg(latest)
         unchanged = base.join(changes, list(self.keys), "left_anti")
-        return unchanged.unionByName(newest.select(*self.keys, "row.*")).select(*base.columns)
+        return unchanged.unionByName(self._newest(changes)).select(*base.columns)
+
+    def lookup(self, ids: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``ids``. No file is read that cannot hold one of them."""
+        last = self.changes.last_number()
+        start, _ = self._last_copy(last)
+        found = [self.changes.lookup(ids, range(start + 1 if start else 0, last + 1))]
+        if start:
+            found.append(self._compacted.lookup(ids, [start]))
+        return self._newest(union_all(found))
+
+    def _newest(self, batches: DataFrame) -> DataFrame:
+        values = [name for name in batches.columns if name not in (*self.keys, "batch_no")]
+        latest = F.max_by(F.struct(*values), "batch_no").alias("row")
+        return batches.groupBy(*self.keys).agg(latest).select(*self.keys, "row.*")
 
     def _last_copy(self, last: int) -> tuple[int, Folder]:
         """The newest whole copy up to batch ``last``, and its number. Batch 0 is the first."""

@@ -112,9 +112,10 @@ class Folder:
         finally:
             stream.close()
 
-    def write_table(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> Folder:
+    def write_table(self, frame: DataFrame, partition_by: Sequence[str] = (), **options) -> Folder:
         """Write a new Parquet table with its schema, so that it reads back even when empty."""
-        frame.write.mode("errorifexists").partitionBy(*partition_by).parquet(self.path)
+        writer = frame.write.mode("errorifexists").options(**options)
+        writer.partitionBy(*partition_by).parquet(self.path)
         self.write_json(_SCHEMA_FILE, frame.schema.jsonValue())
         return self
 
