@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.clock import with_clock
@@ -10,6 +10,7 @@ from slotcast.operators.encoding import smoothed_mean_sql
 from slotcast.operators.rolling import ALL_ROLLING
 from slotcast.sources.batches import KeyedTable
 from slotcast.streaming.job import StreamJob, land
+from slotcast.streaming.tails import changed_tails
 
 
 class CellSlotEncoding(StreamJob):
@@ -43,43 +44,27 @@ class CellSlotEncoding(StreamJob):
 class RollingState(StreamJob):
     """Each cell's rolling statistics at its newest reading, whatever order readings arrive in.
 
-    A cell's stored row carries its 16 newest readings as ``tail``. An older one can never again be
-    part of a span, so a batch only has to be merged with the tails of the cells that it touches.
+    Spark's state holds a cell's 16 newest readings. A batch reads nothing that was stored, and
+    writes one row for each cell whose statistics it changed.
     """
 
     TAIL_ROWS = max(statistic.span for statistic in ALL_ROLLING)
-    READING = ("day_no", "slot", "row_id", "demand")
+    output_mode = "update"
 
     @property
     def _cells(self) -> KeyedTable:
         return KeyedTable(self.folder / "cells", ["geohash"])
 
     def plan(self, readings: DataFrame) -> DataFrame:
-        return with_clock(readings).select("geohash", *self.READING)
+        return changed_tails(with_clock(readings), self.TAIL_ROWS)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        candidates = batch
-        if batch_no > 0:
-            stored = self._cells.read(through=batch_no - 1)
-            touched = stored.join(batch.select("geohash").distinct(), "geohash", "left_semi")
-            candidates = batch.unionByName(touched.select("geohash", F.inline("tail")))
-
-        # Spark applies a filter on row_number in every task before the shuffle as well, so even the
-        # busiest cell sends on only one tail per task.
-        newest_first = Window.partitionBy("geohash").orderBy(*map(F.desc, self.READING[:3]))
-        tails = (
-            candidates.withColumn("age", F.row_number().over(newest_first))
-            .where(F.col("age") <= self.TAIL_ROWS)
-            .withColumn("newest_day", F.first("day_no").over(newest_first))
-            .where("day_no = newest_day")
-        )
-        cells = tails.groupBy("geohash", "day_no").agg(
+        cells = batch.groupBy("geohash", "day_no").agg(
             F.min_by("slot", "age").alias("slot"),
             F.min_by("row_id", "age").alias("last_row_id"),
             *(each.of_newest(F.col("age")).alias(each.name) for each in ALL_ROLLING),
-            F.collect_list(F.struct(*self.READING)).alias("tail"),
         )
-        self._cells.upsert(cells, batch_no)
+        land(cells, batch_no, self._cells)
 
     def result(self) -> DataFrame:
-        return self._cells.read().drop("tail")
+        return self._cells.read()

@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from slotcast.queries import streams, streams_sql
+from slotcast.sources import indexed
 from slotcast.sources.folders import Folder
 from slotcast.sources.tables import read_table, table_path
 from slotcast.streaming.feed import DistrictHourly, FeedIngest
 from slotcast.streaming.job import read_stream
-from slotcast.streaming.scores import ErrorMonitor, ScoreBlend
+from slotcast.streaming.scores import ArchivingErrorMonitor, ErrorMonitor, ScoreBlend
 from slotcast.streaming.serving import FeatureServing, ModelServing
 from slotcast.streaming.statistics import CellSlotEncoding, RollingState
 from tests import made_up
@@ -27,6 +28,7 @@ JOBS = {
     RollingState: (["demand_train"], streams_sql.NEWEST_ROLLING),
     ScoreBlend: (["past_scores"], streams_sql.BLENDED_SCORES),
     ErrorMonitor: (["past_rows", "past_scores"], streams_sql.HOURLY_ERRORS),
+    ArchivingErrorMonitor: (["past_rows", "past_scores"], streams_sql.HOURLY_ERRORS),
 }
 
 
@@ -142,7 +144,7 @@ def rows_scanned(frame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
-@pytest.mark.parametrize("job", [DistrictHourly, ScoreBlend, ErrorMonitor])
+@pytest.mark.parametrize("job", [DistrictHourly, RollingState, ScoreBlend, ErrorMonitor])
 def test_the_cost_of_a_batch_does_not_grow_with_history(job, folder, tmp_path, monkeypatch):
     """Each batch brings 20 new rows, and one late change to a row of the batch before."""
     folder.spark.conf.set("spark.sql.shuffle.partitions", "1")
@@ -152,6 +154,7 @@ def test_the_cost_of_a_batch_does_not_grow_with_history(job, folder, tmp_path, m
         score = {"model_name": "a", "fold_no": 1, "log_score": batch_no / 10}
         tables = {
             "demand_feed": [message(99 * batch_no + n, batch_no, n, day_no=batch_no) for n in ids],
+            "demand_train": [reading(99 * batch_no + n, f"cell{n}") for n in ids],
             "past_rows": [reading(None, past_id=n) for n in ids[1:]],
             "past_scores": [score | {"past_id": n} for n in ids],
         }
@@ -172,6 +175,36 @@ def test_the_cost_of_a_batch_does_not_grow_with_history(job, folder, tmp_path, m
     assert read[-1] == read[2] < 100 and written[-1] == written[2] < 30
 
 
+def test_an_archiving_monitor_holds_no_state_and_still_counts_late_events(
+    folder, tmp_path, monkeypatch
+):
+    """Each batch brings 20 rows and their scores. The tenth also goes back to the first one's ids."""
+    inbox, score = Inbox(tmp_path, JOBS[ErrorMonitor][0]), {"model_name": "a", "fold_no": 1}
+    for batch_no in range(10):
+        ids = list(range(20 * batch_no, 20 * batch_no + 20))
+        scored = [(n, 0.1) for n in ids]
+        if batch_no == 9:
+            scored += [(1, 0.1), (2, 0.7)]
+        # Row 0 comes nine batches after its score.
+        measured = [n for n in ids if n] + [0] * (batch_no == 9)
+        scores = [score | {"past_id": n, "log_score": value} for n, value in scored]
+        inbox.put("past_rows", made_up.arrow("past_rows", [reading(None, past_id=n) for n in measured]))
+        inbox.put("past_scores", made_up.arrow("past_scores", scores))
+
+    rows_read = []
+
+    def choose_and_count(ids, files, choose=indexed.files_holding):
+        chosen = choose(ids, files)
+        rows_read.append(sum(files[path].n_rows for path in chosen))
+        return chosen
+
+    monkeypatch.setattr(indexed, "files_holding", choose_and_count)
+    result = inbox.run(ArchivingErrorMonitor(folder))
+    assert rows_read == [0] * 9 + [39] and not (folder / "checkpoint/state").exists()
+    assert result.first().n_cases == 201
+    assert_same_rows(result, run_sql(streams_sql.HOURLY_ERRORS, inbox.path))
+
+
 def test_scores_of_any_fold_number_count(folder, tmp_path):
     inbox, scores = Inbox(tmp_path, ["past_scores"]), [(1, 0.1), (9, 0.2), (9, 0.4), (-1, 0.5)]
     for part in (scores[:2], scores[1:]):
