@@ -20,13 +20,15 @@ from slotcast.errors import DataCheckError
 from slotcast.models.settings import FULL, Budget
 from slotcast.operators.lags import REFERENCE_DAY
 from slotcast.plans.forecast import SCHEMES, STAGES, run_forecast
+from slotcast.plans.publishing import ForecastTable
 from slotcast.queries.data import OUTPUT_SETTING, stream
 from slotcast.session import build_session
 from slotcast.sources.folders import Folder
 from slotcast.sources.inputs import FILE_FORMATS
 from slotcast.sources.tables import read_table
+from slotcast.sources.versions import VersionedTable
 from slotcast.streaming.feed import DistrictHourly, FeedIngest
-from slotcast.streaming.scores import ErrorMonitor, ScoreBlend
+from slotcast.streaming.scores import ArchivingErrorMonitor, ErrorMonitor, ScoreBlend
 from slotcast.streaming.serving import FeatureServing, ModelServing
 from slotcast.streaming.statistics import CellSlotEncoding, RollingState
 
@@ -40,6 +42,7 @@ STREAMS = {
     "model_scoring": (ModelServing, ["demand_test"]),
     "score_blend": (ScoreBlend, ["past_scores"]),
     "error_monitor": (ErrorMonitor, ["past_rows", "past_scores"]),
+    "error_archive": (ArchivingErrorMonitor, ["past_rows", "past_scores"]),
 }
 
 
@@ -90,6 +93,11 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--format", choices=FILE_FORMATS, help="default: by the paths' endings")
     forecast.add_argument("--reference-day", type=int, default=REFERENCE_DAY)
     forecast.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    forecast.add_argument("--publish-to", help="a table that gets the forecast as its next version")
+
+    versions = command("versions", _versions)
+    versions.add_argument("table", help="the folder of a table of versions")
+    versions.add_argument("--keep", type=int, help="first expire all but this many of the newest")
 
     streaming = command("stream", _stream)
     streaming.add_argument("job", choices=list(STREAMS))
@@ -148,9 +156,21 @@ def _forecast(options: argparse.Namespace) -> None:
         stop_after=options.stop_after,
     )
     if run.finished():
+        if options.publish_to:
+            run.publish_to(ForecastTable(Folder(run.folder.spark, options.publish_to)))
         print(json.dumps(run.report(), indent=2))
 
 
+def _versions(options: argparse.Namespace) -> None:
+    """List the readable versions of a published table."""
+    table = VersionedTable(Folder(build_session(), options.table))
+    unused = [] if options.keep is None else table.expire(options.keep)
+    for number in table.live_numbers():
+        print(f"{number}: {json.dumps(table.version(number).facts)}")
+    for part in unused:
+        print(f"no longer needed: {part.path}")
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     spark = build_session()

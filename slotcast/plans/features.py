@@ -234,14 +234,18 @@ class HistoryFeatures:
         )
         return cls(folder)
 
-    def matrix(self, readings: DataFrame) -> DataFrame:
-        """The readings' features by ``row_id`` and ``day_no``."""
+    def matrix(self, readings: DataFrame, exact: Sequence[str] = ()) -> DataFrame:
+        """The readings' features by ``row_id`` and ``day_no``.
+
+        Those named in ``exact`` also come unrounded and with their nulls, as ``exact_<name>``.
+        """
         enriched = enrich(
             prepare(readings),
             Fills(self.folder / "fills").global_defaults(),
             PreviousDay(self.folder / "previous_day").lags_and_rolling(),
         )
-        return to_matrix(enriched, ["row_id", "day_no"], HISTORY_FEATURES)
+        kept = ["row_id", "day_no", *(f"{name} AS exact_{name}" for name in exact)]
+        return to_matrix(enriched, kept, HISTORY_FEATURES)
 
 
 def _filled_rows(

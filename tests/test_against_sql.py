@@ -23,6 +23,8 @@ from slotcast.queries import (
     matrices_sql,
     profiling,
     profiling_sql,
+    publishing,
+    publishing_sql,
     row_features,
     row_features_sql,
     splits,
@@ -88,10 +90,13 @@ SQL_OF = {
     blending.blend_two_grid: blending_sql.TWO_MODEL_GRID,
     blending.blend_three_grid: blending_sql.THREE_MODEL_GRID,
     blending.ridge_stack: blending_sql.RIDGE_STACK,
+    blending.stack_cross_fitted: blending_sql.CROSS_FITTED_STACKS,
     blending.ensemble_submission: blending_sql.ENSEMBLE_FORECAST,
     blending.submission_checks: blending_sql.FORECAST_FAULTS,
     blending.submission_profile: blending_sql.FORECAST_PROFILES,
+    publishing.forecast_publish_versions: publishing_sql.PUBLISHED_VERSIONS,
     upkeep.train_upsert: upkeep_sql.MERGED_TRAIN,
+    upkeep.reading_history: upkeep_sql.READING_VERSIONS,
     upkeep.encode_refresh: upkeep_sql.REFRESHED_ENCODINGS,
     upkeep.encode_backfill: upkeep_sql.REPAIRED_STATISTICS,
     upkeep.lag_backfill: upkeep_sql.REPAIRED_LAGS,
@@ -102,6 +107,7 @@ SQL_OF = {
     streams.stream_test_features: streams_sql.SERVED_FEATURES,
     streams.stream_score_blend: streams_sql.BLENDED_SCORES,
     streams.stream_error_monitor: streams_sql.HOURLY_ERRORS,
+    streams.stream_error_archive: streams_sql.HOURLY_ERRORS,
 }
 
 NEED_TWO_DAYS = (
@@ -124,7 +130,10 @@ DEFINED_WITHOUT_ROWS = (
     blending.blend_two_grid,
     blending.blend_three_grid,
     blending.ridge_stack,
+    blending.stack_cross_fitted,
+    publishing.forecast_publish_versions,
     upkeep.train_upsert,
+    upkeep.reading_history,
     upkeep.encode_backfill,
     upkeep.lag_backfill,
     streams.stream_district_hourly,
