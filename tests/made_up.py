@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast.models.settings import Budget
 from slotcast.sources.tables import CSV_NAMES, TABLE_COLUMNS
 
-BRIEF = Budget(round_limit=3, min_refit_rounds=2)
+# Three long strides, all in one forest.
+BRIEF = Budget(round_limit=3, min_refit_rounds=2, forest_step=3.0, stride=100)
 
 NAN, INF = math.nan, math.inf
 HOT_CELL = "u33dc0"

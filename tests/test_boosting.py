@@ -1,28 +1,34 @@
-"""Fitting, stopping and saving boosted trees, on a small made-up regression problem."""
+"""Fitting, stopping, continuing and saving boosted trees, on a small made-up regression problem."""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from slotcast.errors import DataCheckError
-from slotcast.models import boosting
-from slotcast.models.boosting import Booster
+from slotcast.models import stages, trees
+from slotcast.models.boosting import Booster, Examples
 from slotcast.models.settings import FOLD_MODELS, HOLDOUT_MODELS, Budget, TreeSettings
+from slotcast.models.stopping import Patience, Tolerance
 from slotcast.session import concurrently
+from slotcast.sources.folders import Folder
 from tests.compare import assert_same_rows
 
 INPUTS = ["signal", "noise", "constant"]
-SMALL = TreeSettings(learning_rate=0.5, share=0.8, min_leaf_rows=2, max_depth=2, max_rounds=4)
+SMALL = TreeSettings(0.5, share=0.8, min_leaf_rows=2, max_depth=2, max_rounds=4, forest_step=1)
+STUMPS = replace(SMALL, learning_rate=0.2, max_depth=1, max_rounds=5000, patience=4, forest_step=0.6)
 
 
 def problem(spark, start=0, n_rows=200):
     uniform = "pmod(hash(id, {}), 1000) / 1000"
-    return spark.range(start, start + n_rows).selectExpr(
+    return spark.range(start, start + n_rows, numPartitions=1).selectExpr(
         "id AS row_id",
         f"{uniform.format(1)} AS signal",
         f"{uniform.format(2)} AS noise",
@@ -32,8 +38,7 @@ def problem(spark, start=0, n_rows=200):
 
 
 def fitted(matrix, settings=SMALL, inputs=INPUTS):
-    with boosting.examples(matrix, inputs) as rows:
-        return boosting.fit(rows, settings)
+    return stages.fit(Examples.of(matrix, inputs), settings)
 
 
 def rmse(booster, matrix):
@@ -41,12 +46,55 @@ def rmse(booster, matrix):
     return booster.with_score(matrix).agg(error).first()[0]
 
 
+def scores(booster, matrix) -> list[float]:
+    return [row.log_score for row in booster.with_score(matrix).orderBy("row_id").collect()]
+
+
+@pytest.fixture(scope="module")
+def valid(spark):
+    return problem(spark, 5000, 1000)
+
+
+@pytest.fixture(scope="module")
+def rows(spark, valid):
+    return Examples.of(problem(spark), INPUTS, valid)
+
+
+@pytest.fixture(scope="module")
+def undisturbed(rows):
+    return stages.fit(rows, STUMPS)
+
+
+@pytest.fixture
+def grown():
+    """For each forest that is grown during the test, the number of rounds before it."""
+    with patch.object(trees, "grow", wraps=trees.grow) as grow:
+        yield lambda: [call.args[2] for call in grow.call_args_list]
+
+
 @pytest.mark.parametrize(
-    ("curve", "patience", "best"),
+    ("errors", "patience", "best"),
     [([3], 2, 1), ([3, 2, 2, 2], 5, 2), ([3, 2, 4, 1], 2, 4), ([3, 2, 4, 4, 1], 2, 2)],
 )
-def test_best_round(curve, patience, best):
-    assert boosting.best_round(curve, patience) == best
+def test_best_round(errors, patience, best):
+    assert Patience(patience).kept_rounds(errors) == best
+
+
+@pytest.mark.parametrize(
+    ("errors", "kept"),
+    [([3], 1), ([3, 4, 1], 1), ([6, 4, 3, 1], 2), ([9, 6, 4], 3), ([0.02, 0.004, 0.0001], 2)],
+)
+def test_rounds_within_a_tolerance(errors, kept):
+    assert Tolerance(0.5).kept_rounds(errors) == kept
+
+
+def test_the_tolerance_rule_keeps_what_spark_ml_keeps(rows):
+    vectors = rows.with_residuals()
+    plain = GBTRegressor(featuresCol=trees.VECTOR, maxDepth=1, maxIter=9, stepSize=0.25)
+    stopping = plain.copy().setParams(validationIndicatorCol="held_out", validationTol=0.02)
+    whole = plain.fit(vectors.where("NOT held_out"))
+    errors = whole.evaluateEachIteration(vectors.where("held_out"), "squared")
+    assert 1 < Tolerance(0.02).kept_rounds(errors) == stopping.fit(vectors).getNumTrees < 9
 
 
 def test_trees_keep_within_their_leaf_limits():
@@ -55,32 +103,40 @@ def test_trees_keep_within_their_leaf_limits():
 
 
 def test_budgets():
-    assert Budget().limit(FOLD_MODELS["a"]).max_rounds == 3000
+    assert Budget().limit(FOLD_MODELS["a"]) == FOLD_MODELS["a"]
     assert Budget(round_limit=4000).limit(FOLD_MODELS["a"]).max_rounds == 3000
     assert [Budget().refit(SMALL, best).max_rounds for best in (1, 155, 1000)] == [200, 201, 1300]
+    assert [settings.forest_rounds for settings in HOLDOUT_MODELS.values()] == [20, 20, 10]
+    assert Budget(forest_step=0).limit(FOLD_MODELS["a"]).forest_rounds == 1
+    assert Budget(stride=2).limit(SMALL).learning_rate == 0.75
 
 
-def test_a_round_removes_the_learning_rate_of_what_its_tree_explains(spark):
+@pytest.mark.parametrize("forest_step", [0, 0.75])
+def test_a_round_removes_the_learning_rate_of_what_its_tree_explains(spark, forest_step):
     two_steps = spark.range(100).selectExpr(
         "id AS row_id", "id % 2 AS big", "id div 2 % 2 AS small", "10D * big + 2 * small AS target"
     )
-    settings = TreeSettings(0.25, share=1, min_leaf_rows=1, max_depth=1, max_rounds=3)
+    settings = TreeSettings(0.25, 1, 1, max_depth=1, max_rounds=3, forest_step=forest_step)
     booster = fitted(two_steps, settings, ["big", "small"])
-    assert rmse(booster, two_steps) == pytest.approx(0.75**2)
-
-
-@pytest.mark.parametrize(("first_valid_id", "needs_more_attempts"), [(1000, False), (5000, True)])
-def test_early_stopping_keeps_the_best_round(spark, folder, first_valid_id, needs_more_attempts):
-    valid = problem(spark, first_valid_id, 1000)
-    settings = replace(SMALL, max_depth=1, max_rounds=30, patience=2)
-    with boosting.examples(problem(spark), INPUTS) as rows:
-        with patch.object(boosting, "fit", wraps=boosting.fit) as fit:
-            booster = boosting.fit_with_early_stopping(rows, valid, settings)
-    attempts = [call.args[1].max_rounds for call in fit.call_args_list]
-    assert attempts == ([4, 30] if needs_more_attempts else [4])
-    assert booster.stopped_by == "patience"
-    assert (booster.rounds > settings.patience) == needs_more_attempts
-    assert len(booster.curve) == booster.rounds + settings.patience
+    assert rmse(booster, two_steps) == pytest.approx(np.hypot(5 * 0.75**3, 1))
+
+
+def test_single_rounds_equal_boosting_by_hand(spark):
+    matrix = problem(spark).selectExpr("row_id", "floor(10 * signal) AS x", "target")
+    x, target = matrix.toPandas()[["x", "target"]].to_numpy().T
+    score = np.full(len(x), target.mean())
+    for _ in range(6):
+        left = target - score
+        stumps = [np.where(x <= at, left[x <= at].mean(), left[x > at].mean()) for at in range(9)]
+        score += 0.3 * min(stumps, key=lambda stump: np.sum((left - stump) ** 2))
+    settings = TreeSettings(0.3, 1, 1, max_depth=1, max_rounds=6, forest_step=0)
+    np.testing.assert_allclose(scores(fitted(matrix, settings, ["x"]), matrix), score, atol=1e-5)
+
+
+def test_early_stopping_keeps_the_best_round(undisturbed, valid, folder):
+    booster = undisturbed
+    assert booster.stopped_by == "patience" and booster.rounds > STUMPS.patience
+    assert len(booster.curve) == booster.rounds + STUMPS.patience
     assert booster.curve[booster.rounds - 1] == min(booster.curve)
     assert rmse(booster, valid) == pytest.approx(min(booster.curve))
 
@@ -89,6 +145,52 @@ def test_early_stopping_keeps_the_best_round(spark, folder, first_valid_id, need
     assert_same_rows(reloaded.with_score(valid), booster.with_score(valid))
 
 
+def test_a_fit_that_dies_again_and_again_gives_the_same_model(
+    rows, valid, undisturbed, folder, grown, monkeypatch
+):
+    def die(*arguments):
+        raise ConnectionError("the cluster went away")
+
+    monkeypatch.setattr(stages, "FORESTS_PER_STAGE", 2)
+    paused = stages.fit(rows, STUMPS, folder, pause_after=1)
+    assert paused.ending() == {"best_round": 6, "rounds_run": 6, "stopped_by": "pause"}
+    # First nothing of the second stage is stored, then all of it but its last file.
+    for owner, step in [(trees, "join"), (Folder, "write_json")]:
+        with patch.object(owner, step, die), pytest.raises(ConnectionError):
+            stages.fit(rows, STUMPS, folder)
+    resumed = stages.fit(rows, STUMPS, folder)
+
+    assert grown() == [0, 3, 6, 9, 6, 9, *range(6, len(undisturbed.errors), 3)]
+    assert (resumed.ending(), resumed.errors) == (undisturbed.ending(), undisturbed.errors)
+    assert scores(resumed, valid) == scores(undisturbed, valid)
+
+
+def test_rules_share_saved_rounds_and_a_finished_fit_trains_nothing(
+    rows, valid, undisturbed, folder, grown
+):
+    hasty = stages.fit(rows, STUMPS, folder, Tolerance(0.06))
+    assert hasty.stopped_by == "tolerance" and 1 < hasty.rounds < undisturbed.rounds
+    assert hasty.errors == undisturbed.errors[: hasty.rounds + 1]
+    assert grown() == list(range(0, hasty.rounds + 1, 3))
+    assert rmse(hasty, valid) == pytest.approx(hasty.curve[-2])
+    for _ in range(2):
+        assert scores(stages.fit(rows, STUMPS, folder), valid) == scores(undisturbed, valid)
+        assert grown() == list(range(0, len(undisturbed.errors), 3))
+    assert len(list(Path(folder.path).glob("*/residuals-*"))) == 1
+
+
+def test_other_rows_or_settings_never_meet_saved_rounds(spark, folder, grown):
+    matrix, one_round = problem(spark), replace(SMALL, max_rounds=1)
+    corrected = matrix.withColumn("target", F.expr("if(row_id = 7, 0.5, target)"))
+    for each, seed in [(matrix, 1), (matrix.repartition(3), 1), (corrected, 1), (matrix, 2)]:
+        stages.fit(Examples.of(each, INPUTS), replace(one_round, seed=seed), folder)
+    assert len(grown()) == len(folder.names()) == 3
+
+
+def test_a_fit_leaves_nothing_cached(spark, undisturbed):
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_a_fit_does_not_depend_on_the_order_or_layout_of_its_input(spark):
     matrix = problem(spark)
     shuffled = matrix.repartition(5, "noise").sortWithinPartitions("signal")
@@ -98,15 +200,14 @@ def test_a_fit_does_not_depend_on_the_order_or_layout_of_its_input(spark):
 def test_a_fit_does_not_depend_on_the_cluster_or_on_other_fits(spark, monkeypatch):
     matrix = problem(spark, n_rows=40_000)
 
-    def scores():
-        with boosting.examples(matrix, INPUTS, partition_rows=15_000) as rows:
-            assert rows.frame.rdd.getNumPartitions() == 3
-            return boosting.fit(rows, SMALL).with_score(problem(spark)).toArrow()
+    def scored():
+        rows = Examples.of(matrix, INPUTS, partition_rows=10_000)
+        assert rows.with_residuals().rdd.getNumPartitions() == 4
+        return scores(stages.fit(rows, SMALL), problem(spark))
 
-    alone = scores()
+    alone = scored()
     monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
-    for beside_another in concurrently(spark, [scores, scores]):
-        assert_same_rows(beside_another, alone)
+    assert concurrently(spark, [scored, scored]) == [alone, alone]
 
 
 def test_a_split_can_separate_any_two_slots(spark):
@@ -116,12 +217,15 @@ def test_a_split_can_separate_any_two_slots(spark):
 
 
 def test_importance_goes_to_the_signal(spark):
-    with boosting.examples(problem(spark), INPUTS) as rows:
-        shares = boosting.fit(rows, SMALL).importances(rows)
+    rows = Examples.of(problem(spark), INPUTS)
+    shares = stages.fit(rows, SMALL).importances(rows)
     assert sum(shares.values()) == pytest.approx(1)
     assert shares["signal"] > 0.8 and shares["constant"] == 0
 
 
-def test_there_must_be_rows_to_learn_from(spark):
-    with pytest.raises(DataCheckError, match="no rows"):
-        fitted(problem(spark, n_rows=0))
+def test_both_sides_need_rows_with_ids_of_their_own(spark):
+    some, none = problem(spark), problem(spark, n_rows=0)
+    faults = {"to learn": (none, None), "to validate": (some, none), "of its own": (some, some)}
+    for message, (matrix, held_out) in faults.items():
+        with pytest.raises(DataCheckError, match=message):
+            Examples.of(matrix, INPUTS, held_out)
