@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.frames import small_frame
@@ -49,3 +49,12 @@ def with_rank(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     table = small_frame(frame.sparkSession, shifts, "_part bigint, _shift bigint")
     ranked = stored.join(F.broadcast(table), "_part").withColumn("rank", F.expr("_place + _shift"))
     return ranked.drop("_part", "_place", "_shift")
+
+
+def best_of_each(frame: DataFrame, key: str, order: Sequence[Column | str], k: int) -> DataFrame:
+    """Each key's first ``k`` rows in ``order``, with their ``rank`` from 1.
+
+    Spark applies the limit in every task before the shuffle too, so no key gathers all its rows.
+    """
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return frame.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -94,6 +94,29 @@ def map_groups(
     return spread(frame, keys).groupBy(*keys).applyInArrow(transform_group, fields)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    transform: Callable[[pa.Table, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """`map_groups` for the keys that both frames have, with the rows of each side apart."""
+    _prepare(left.sparkSession)
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
+
+    def transform_pair(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        if not (left_rows.num_rows and right_rows.num_rows):
+            return arrow_schema.empty_table()
+        columns = transform(left_rows, right_rows)
+        return pa.Table.from_batches([_record_batch(columns, arrow_schema)])
+
+    # New names for the columns keep the sides apart even if both come from the same table.
+    first, second = (spread(x.toDF(*x.columns), keys).groupBy(*keys) for x in (left, right))
+    return first.cogroup(second).applyInArrow(transform_pair, fields)
+
+
 def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle ahead of heavy work on few bytes, for which Spark would else merge partitions."""
     return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
