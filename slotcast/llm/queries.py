@@ -1,7 +1,8 @@
 """Ready-made corpus jobs over a folder of Parquet tables, each a function of (spark, data_dir).
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality)
-and ``embeddings`` (vec_id, embedding). Vocabularies come from the folder in TOKENIZER_DIR.
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
+``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text). Vocabularies come from
+the folder in TOKENIZER_DIR.
 """
 
 from __future__ import annotations
@@ -13,10 +14,14 @@ from slotcast.frames import use_all_cores
 from slotcast.llm import chat, embedding_dedup, packing, quality_rules, sharding, simhash
 from slotcast.llm.byte_bpe import ByteBpe
 from slotcast.llm.language_id import LanguageModel
+from slotcast.llm.lexical_search import LexicalIndex
 from slotcast.llm.quality_classifier import NeighbourVote
 from slotcast.llm.token_files import TokenFiles
 from slotcast.llm.tokens import Tokenizer, read_vocabulary
-from slotcast.sources.scratch import scratch_folder
+from slotcast.llm.vector_codes import compress
+from slotcast.llm.vector_search import VectorFile
+from slotcast.operators.lookups import look_up
+from slotcast.sources.scratch import materialize, scratch_folder
 from slotcast.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -25,6 +30,9 @@ END_ID = 2
 SEQUENCE_TOKENS = 1024
 N_SHARDS = 40
 MIN_QUALITY_SCORE = 0.3
+QUERY_EVERY = 50
+N_NEIGHBOURS = 5
+N_MATCHES = 20
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +112,35 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth ``vec_id``, the five other vectors with the highest inner product."""
+    vectors = _table(spark, data_dir, "embeddings")
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return VectorFile.build(vectors).search(asked, N_NEIGHBOURS)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's four-byte code in hex, with its error and the total error of its label."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    codebooks, coded = compress(vectors)
+    stored = materialize(coded, "codes")
+    # Within a struct, a null label is a key like any other.
+    labels = stored.groupBy(F.struct("label").alias("key")).agg(F.sum("error").alias("label_error"))
+    return look_up(stored, labels, {"key": "struct(label)"}, row_id="vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, and so may have leaked it."""
+    index = LexicalIndex.build(_documents(spark, data_dir))
+    return index.search(_table(spark, data_dir, "benchmark"), N_MATCHES)
+
+
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of each document goes in the training sequences, with its ids' checksum."""
     pieces = packing.cut_pieces(documents, _tokenizer(), SEQUENCE_TOKENS)

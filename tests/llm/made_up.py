@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
+from pathlib import Path
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +85,44 @@ def odd_documents(spark: SparkSession) -> DataFrame:
     return with_clashing(frame.withColumn("source", F.lit(None).cast("string")))
 
 
+def embeddings(spark: SparkSession, rows) -> DataFrame:
+    return small_frame(spark, rows, "vec_id bigint, embedding array<double>")
+
+
+def odd_vectors() -> list[tuple[int | None, list | None]]:
+    """Ids and vectors: unusable, empty, long and large ones, repeated rows, and odd ids."""
+    return [
+        *enumerate([None, [0.1, None], [math.nan, 0.1], [math.inf], [], [0.0, -0.0, 0.0]]),
+        (10, [-0.001, 0.5, 0.25]),
+        *[(11, [0.3, -0.2, 0.1])] * 2,
+        (12, [0.3, -0.2, 0.1]),
+        (12, [0.2, 0.7]),
+        (13, [0.01] * 1001),
+        (14, [600_000.01, 0.0, -0.3]),
+        (None, [1.0, 1.0, 1.0]),
+        (-(2**63), [0.3, -0.2, 0.1]),
+        (2**63 - 1, [-0.4, -0.4, -0.4]),
+    ]
+
+
+def as_integers(rows, scale: float) -> list[tuple[int | None, list[int]]]:
+    """The rows whose vector has only finite components, each scaled and rounded down."""
+    return [
+        (id_, [math.floor(scale * x) for x in vector])
+        for id_, vector in rows
+        if vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+
+
+def run_corpus_sql(sql: str, data_dir: str) -> pa.Table:
+    """Run DuckDB SQL over whatever tables a data folder has."""
+    with duckdb.connect() as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+        return connection.sql(sql).to_arrow_table()
+
+
 def with_clashing(frame: DataFrame) -> DataFrame:
     names = [name for name in [*CLASHING, "dotted.name"] if name not in frame.columns]
     return frame.withColumns(dict.fromkeys(names, F.lit("mine")))
