@@ -133,7 +133,8 @@ def solve_ridge(
     ``scatter`` has one row for each model.
     """
     weights = np.linalg.solve(scatter[:, :-1] + penalty * np.eye(len(models)), scatter[:, -1])
-    return Blend("ridge", dict(zip(models, weights.tolist())), float(means[-1] - means[:-1] @ weights))
+    intercept = float(means[-1] - means[:-1] @ weights)
+    return Blend("ridge", dict(zip(models, weights.tolist())), intercept)
 
 
 def highest_r2(blends: Sequence[Blend]) -> Blend:

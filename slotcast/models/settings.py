@@ -79,7 +79,8 @@ class Budget:
     stride: int = 1
 
     def limit(self, settings: TreeSettings) -> TreeSettings:
-        return self._for(settings, min(settings.max_rounds, self.round_limit or settings.max_rounds))
+        most = self.round_limit or settings.max_rounds
+        return self._for(settings, min(settings.max_rounds, most))
 
     def refit(self, settings: TreeSettings, best_rounds: int) -> TreeSettings:
         """Settings for learning from all rows, which supports 30% more rounds than history did."""

@@ -81,7 +81,8 @@ class ReadingHistory:
 
 def _with_periods(versions: DataFrame) -> DataFrame:
     is_message = F.isnotnull("message_id").cast("int")
-    placed = with_neighbours(versions, ["row_id"], list(_ORDER), ["valid_from", "demand"], is_message)
+    carried = ["valid_from", "demand"]
+    placed = with_neighbours(versions, ["row_id"], list(_ORDER), carried, is_message)
     return placed.selectExpr(
         *versions.columns,
         "int(running_total) AS version_no",

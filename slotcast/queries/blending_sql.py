@@ -200,7 +200,8 @@ CROSS_FITTED_STACKS = _on_scores(
         FROM sides, (SELECT percent_a, percent_b, percent_c FROM grid_errors)
         GROUP BY overall, fold_no, percent_a, percent_b, percent_c
         QUALIFY row_number() OVER (PARTITION BY overall, fold_no
-                                   ORDER BY round({rmse(_GRID_VALUE)}, 12), percent_a, percent_b) = 1
+                                   ORDER BY round({rmse(_GRID_VALUE)}, 12),
+                                            percent_a, percent_b) = 1
     """,
     fits="FROM ridges UNION ALL FROM grids",
     seen=f"""

@@ -31,7 +31,8 @@ READING_VERSIONS = with_steps(
     FROM versions
     WINDOW in_order AS (PARTITION BY row_id ORDER BY sent_at NULLS FIRST, message_id)
     """,
-    versions=f"FROM (FROM demand_train UNION ALL BY NAME SELECT DISTINCT * FROM ({VALID_MESSAGES}))",
+    messages=f"SELECT DISTINCT * FROM ({VALID_MESSAGES})",
+    versions="FROM (FROM demand_train UNION ALL BY NAME FROM messages)",
 )
 
 REPAIRED_STATISTICS = with_steps(

@@ -47,7 +47,7 @@ def write_indexed(
 
 
 def files_holding(ids: DataFrame, files: Mapping[str, Sequence[int]]) -> list[str]:
-    """The paths of those ``files`` whose `KeyRange` has one of the values in the one-column ``ids``.
+    """The paths of those ``files`` whose `KeyRange` has a value of the one-column ``ids``.
 
     Ids are not tried against every range. A range shorter than 2**n lies in at most two aligned
     blocks of that size, so an id is joined to the ranges in its own block, once for each size.

@@ -39,7 +39,7 @@ class Folder:
         return self.path.rstrip("/").rpartition("/")[2]
 
     def child_for(self, label: str, identity: Any) -> Folder:
-        """The folder inside that belongs to ``identity``, a value that its ``repr`` fully states."""
+        """The folder inside that belongs to ``identity``, a value fully stated by its ``repr``."""
         return self / f"{label}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:20]}"
 
     def new_child(self, label: str) -> Folder:

@@ -49,7 +49,8 @@ def changed_tails(readings: DataFrame, n_rows: int) -> DataFrame:
                 aged = [(*key, age, *reading) for age, reading in enumerate(tail, start=1)]
                 yield pd.DataFrame(aged, columns=["geohash", "age", *names])
 
-    narrow = readings.selectExpr("geohash", *(f"{kind}({n}) AS {n}" for n, kind in _READING.items()))
+    typed = (F.col(name).cast(kind) for name, kind in _READING.items())
+    narrow = readings.select("geohash", *typed)
     by_cell = narrow.mapInArrow(thin_out, narrow.schema).groupBy("geohash")
     output = f"geohash string, age int, {reading_schema}"
     return by_cell.transformWithStateInPandas(KeepTail(), output, "Update", "None")

@@ -45,7 +45,8 @@ def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     for index, field in enumerate(table.schema):
         if pa.types.is_timestamp(field.type):
-            table = table.set_column(index, field.name, table[index].cast(pa.timestamp("us", "UTC")))
+            in_utc = table[index].cast(pa.timestamp("us", "UTC"))
+            table = table.set_column(index, field.name, in_utc)
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 

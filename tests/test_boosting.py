@@ -23,7 +23,7 @@ from tests.compare import assert_same_rows
 
 INPUTS = ["signal", "noise", "constant"]
 SMALL = TreeSettings(0.5, share=0.8, min_leaf_rows=2, max_depth=2, max_rounds=4, forest_step=1)
-STUMPS = replace(SMALL, learning_rate=0.2, max_depth=1, max_rounds=5000, patience=4, forest_step=0.6)
+STUMPS = TreeSettings(0.2, share=0.8, min_leaf_rows=2, max_depth=1, patience=4, forest_step=0.6)
 
 
 def problem(spark, start=0, n_rows=200):

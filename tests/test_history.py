@@ -25,7 +25,8 @@ from tests.made_up import message, reading
 
 def spoil_files_without(folder: Folder, row_id: int) -> int:
     """Overwrite with made-up bytes every file whose ids do not span ``row_id``; count them."""
-    ids_in = {file: pq.ParquetFile(file).read()["row_id"] for file in Path(folder.path).rglob("*.parquet")}
+    files = Path(folder.path).rglob("*.parquet")
+    ids_in = {file: pq.ParquetFile(file).read()["row_id"] for file in files}
     spans = {file: ids.to_pylist() for file, ids in ids_in.items() if len(ids)}
     others = [file for file, ids in spans.items() if not min(ids) <= row_id <= max(ids)]
     for file in others:
@@ -122,8 +123,10 @@ def test_parts_may_overlap_come_late_and_come_again(spark, awkward_dir, folder):
 
 def test_a_reading_with_most_of_the_versions_is_numbered_in_chunks(large_scale, tmp_path):
     rng = random.Random(0)
-    messages = [message(n, rng.randrange(50), rng.choice([1, 1, 9]), demand=n / 999) for n in range(900)]
-    data_dir = made_up.write_tables(tmp_path, demand_train=[reading(1), reading(2)], demand_feed=messages)
+    ids = rng.choices([1, 1, 9], k=900)
+    feed = [message(n, rng.randrange(50), row_id, demand=n / 999) for n, row_id in enumerate(ids)]
+    train = [reading(1), reading(2)]
+    data_dir = made_up.write_tables(tmp_path, demand_train=train, demand_feed=feed)
     history = ReadingHistory(Folder(large_scale, str(tmp_path / "history")))
     history.create(read_table(large_scale, data_dir, "demand_train"))
     found = history.absorb(read_table(large_scale, data_dir, "demand_feed")).read()

@@ -178,7 +178,7 @@ def test_the_cost_of_a_batch_does_not_grow_with_history(job, folder, tmp_path, m
 def test_an_archiving_monitor_holds_no_state_and_still_counts_late_events(
     folder, tmp_path, monkeypatch
 ):
-    """Each batch brings 20 rows and their scores. The tenth also goes back to the first one's ids."""
+    """Each batch brings 20 rows and their scores. The tenth also has ids of the first."""
     inbox, score = Inbox(tmp_path, JOBS[ErrorMonitor][0]), {"model_name": "a", "fold_no": 1}
     for batch_no in range(10):
         ids = list(range(20 * batch_no, 20 * batch_no + 20))
@@ -188,7 +188,8 @@ def test_an_archiving_monitor_holds_no_state_and_still_counts_late_events(
         # Row 0 comes nine batches after its score.
         measured = [n for n in ids if n] + [0] * (batch_no == 9)
         scores = [score | {"past_id": n, "log_score": value} for n, value in scored]
-        inbox.put("past_rows", made_up.arrow("past_rows", [reading(None, past_id=n) for n in measured]))
+        rows = [reading(None, past_id=n) for n in measured]
+        inbox.put("past_rows", made_up.arrow("past_rows", rows))
         inbox.put("past_scores", made_up.arrow("past_scores", scores))
 
     rows_read = []
