@@ -5,13 +5,15 @@ short texts hardly compress at all, the limits depend on the length. They apply
 and again to its fixed chunks, which finds junk that the rest of a document would average away.
 
 Fixed limits have to admit any kind of prose, and so let tables and padded text through.
-`Rules.fitted_to` draws the lower limits in to what is usual in one corpus.
+`Rules.fitted_to` draws the lower limits in to what is usual in one corpus. It does so for each
+script apart, since letters of several bytes compress better without being any more repetitive.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.tasks import Columns, map_batches, text_runs, utf8, with_computed
+from slotcast.sources.folders import Folder
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -44,26 +47,41 @@ _MEASURES = (
     "n_incompressible_chunks bigint, ratio double, min_ratio double, max_ratio double"
 )
 _CLASSES_PER_DOUBLING = 2
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+# The alphabets of South and Southeast Asia take three bytes a letter, of which one tells anything.
+_WIDE_ALPHABET, _WIDE_ALPHABET_LEADS, _WIDE_ALPHABET_SHARE = "wide alphabet", b"\xe0\xe1", 0.6
 _PASSAGE_BYTES = 24
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Rules:
-    """What a document must meet. ``limits`` are interpolated over the logarithm of the length."""
+    """What a document must meet. Limits are interpolated over the logarithm of the length.
+
+    ``raised_limits`` has, for a `script_of` texts, lengths with a lowest ratio of their own.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    limits: Sequence[tuple[float, float, float]] = PROSE_LIMITS
+    limits: Sequence[Sequence[float]] = PROSE_LIMITS
     level: int = 3
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
+    raised_limits: Mapping[str, Sequence[Sequence[float]]] = field(default_factory=dict)
 
-    def band(self, n_bytes: float | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def band(
+        self, n_bytes: float | np.ndarray, script: str | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and the highest ratio that passes at one length, or at each of many."""
-        sizes, lowest, highest = zip(*self.limits)
-        at, known = np.log(np.maximum(n_bytes, 1)), np.log(sizes)
-        return np.interp(at, known, lowest), np.interp(at, known, highest)
+        sizes, *edges = zip(*self.limits)
+        at = np.log(np.maximum(n_bytes, 1))
+        lowest, highest = (np.interp(at, np.log(sizes), edge) for edge in edges)
+        if script == _WIDE_ALPHABET:
+            lowest = _WIDE_ALPHABET_SHARE * lowest
+        if script in self.raised_limits:
+            sizes, raised = zip(*self.raised_limits[script])
+            lowest = np.maximum(lowest, np.interp(at, np.log(sizes), raised, left=0, right=0))
+        return lowest, highest
 
     def compressor(self) -> zstandard.ZstdCompressor:
         return zstandard.ZstdCompressor(level=self.level, write_content_size=False)
@@ -74,33 +92,58 @@ class Rules:
         text_column: str = "text",
         fence: float = 2.0,
         min_margin: float = 0.08,
-        min_texts: int = 50,
+        n_peers: int = 50,
     ) -> Rules:
         """These rules, with lower limits raised to what is usual among all ``documents``.
 
-        Texts within the present band are put in classes by length. A class's new limit lies
-        ``fence`` interquartile ranges below its first quartile, and at least the share
-        ``min_margin`` below its median. Upper limits stay, since names and numbers make sound prose
-        harder to compress. No text is shuffled, and one row for each class is collected.
+        Texts within the fixed band are put in classes by script and length. A class is compared
+        with the nearest classes of its script that hold ``n_peers`` texts, in a large corpus just
+        itself. Its limit lies ``fence`` interquartile ranges below their first quartile, and at
+        least the share ``min_margin`` below their median; with fewer peers, that margin widens as
+        their standard error does. Upper limits stay, since names and numbers make sound prose
+        harder to compress. No text is shuffled, and only a bounded histogram is collected.
 
         Texts that share their least-hashed passage count as one, so neither repeated rows nor a
-        crowd of near copies can set the standard. A class of fewer than ``min_texts`` keeps its
-        limit. Null and empty texts and other columns are ignored, long texts are read whole, and an
-        empty table changes nothing.
+        crowd of near copies can set the standard. Null and empty texts and other columns are
+        ignored, long texts are read whole, and an empty table raises no limit.
         """
-        usual = _usual_ratios(documents.select(utf8(text_column).alias("text")), self)
-        fences = {
-            size_class: min(first - fence * (third - first), (1 - min_margin) * median)
-            for size_class, n_texts, (first, median, third) in usual.collect()
-            if n_texts >= min_texts
-        }
-        # A raised limit fades out towards the neighbouring classes.
-        classes = {size_class + step for size_class in fences for step in (-1, 0, 1)}
-        raised = {2 ** (each / _CLASSES_PER_DOUBLING): fences.get(each, 0) for each in classes}
-        sizes = sorted({*raised, *(size for size, _, _ in self.limits)})
-        lowest, highest = self.band(np.array(sizes))
-        lowest = np.maximum(lowest, [raised.get(size, 0) for size in sizes])
-        return replace(self, limits=tuple(zip(sizes, lowest.tolist(), highest.tolist())))
+        fixed = replace(self, raised_limits={})
+        histogram = _usual_ratios(documents.select(utf8(text_column).alias("text")), fixed)
+
+        def limit(of_script: pd.DataFrame, size_class: int) -> float:
+            ratios, counts = _peers(of_script, size_class, n_peers, fixed)
+            shares = [0.25, 0.5, 0.75]
+            low, median, high = np.quantile(ratios, shares, weights=counts, method="inverted_cdf")
+            margin = min_margin * max(1, n_peers / counts.sum()) ** 0.5
+            return float(min(low - fence * (high - low), (1 - margin) * median))
+
+        raised = {}
+        for script, rows in histogram.toArrow().to_pandas().groupby("script"):
+            first, last = int(rows.size_class.min()), int(rows.size_class.max())
+            inner = [[_size_of(each), limit(rows, each)] for each in range(first, last + 1)]
+            # Beyond the lengths that were seen, the limit fades out to the fixed one.
+            ends = map(_size_of, (first - 1, last + 1))
+            before, after = ([size, float(fixed.band(size, script)[0])] for size in ends)
+            raised[script] = [before, *inner, after]
+        return replace(self, raised_limits=raised)
+
+    def save(self, folder: Folder) -> None:
+        """Keep fitted rules, so that later batches are judged by the same limits."""
+        folder.write_json("rules.json", asdict(self))
+
+    @classmethod
+    def load(cls, folder: Folder) -> Rules:
+        return cls(**folder.read_json("rules.json"))
+
+
+def script_of(text: bytes) -> str:
+    """A class of scripts that compress alike: mostly the bytes per character, to half a byte."""
+    if text.isascii():
+        return "1.0 bytes"
+    leads = text.translate(None, _CONTINUATION_BYTES)
+    if 2 * len(leads.translate(None, _WIDE_ALPHABET_LEADS)) < len(leads):
+        return _WIDE_ALPHABET
+    return f"{round(2 * len(text) / max(len(leads), 1)) / 2} bytes"
 
 
 def judge(documents: DataFrame, rules: Rules = Rules(), text_column: str = "text") -> DataFrame:
@@ -123,13 +166,14 @@ def judge(documents: DataFrame, rules: Rules = Rules(), text_column: str = "text
     """
 
     def measure(texts: pa.Array) -> Columns:
-        compressor, (lowest, highest) = rules.compressor(), rules.band(rules.chunk_bytes)
-        rows = []
-        for text in texts.to_pylist():
-            chunks = [_ratio(chunk, compressor) for chunk in _chunks(text, rules.chunk_bytes)]
-            odd = sum(ratio < lowest for ratio in chunks), sum(ratio > highest for ratio in chunks)
+        compressor, chunk_band = rules.compressor(), cache(partial(rules.band, rules.chunk_bytes))
+        contents, rows = texts.to_pylist(), []
+        for text in contents:
+            chunks = _chunks(text, rules.chunk_bytes)
+            judged = [(_ratio(each, compressor), *chunk_band(script_of(each))) for each in chunks]
+            odd = sum(x < low for x, low, _ in judged), sum(x > high for x, _, high in judged)
             rows.append((*_count_words(text), len(chunks), *odd, _ratio(text, compressor)))
-        return [*zip(*rows), *rules.band(pc.binary_length(texts).to_numpy())]
+        return [*zip(*rows), *_bands_of(contents, rules)[1:]]
 
     too_short = F.col("n_words") < rules.min_words
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -177,31 +221,57 @@ def _ratio(text: bytes, compressor: zstandard.ZstdCompressor) -> float:
     return len(compressor.compress(text)) / len(text) if text else 1.0
 
 
-def _usual_ratios(texts: DataFrame, rules: Rules) -> DataFrame:
-    """For each class of lengths: how many unrelated texts are within the band, and the quartiles.
+def _bands_of(texts: Sequence[bytes], rules: Rules) -> Columns:
+    """Each text's script, and its lowest and highest ratio."""
+    scripts, n_bytes = np.array(list(map(script_of, texts))), np.array(list(map(len, texts)))
+    bands = np.empty((2, len(texts)))
+    for script in set(scripts):
+        bands[:, scripts == script] = rules.band(n_bytes[scripts == script], script)
+    return [scripts, *bands]
+
+
+def _size_of(size_class: int | np.ndarray) -> float | np.ndarray:
+    return 2 ** (size_class / _CLASSES_PER_DOUBLING)
 
-    Ratios are rounded, so the exact quartiles need only a bounded histogram.
-    """
+
+def _usual_ratios(texts: DataFrame, rules: Rules) -> DataFrame:
+    """By script, class of lengths and rounded ratio: the ``count`` of unrelated texts in band."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         compressor = rules.compressor()
         for run in text_runs(batches):
             contents, n_bytes = run["text"].to_pylist(), pc.binary_length(run["text"]).to_numpy()
             ratios = [_ratio(text, compressor) for text in contents]
-            yield [ratios, list(map(_least_passage, contents)), n_bytes, *rules.band(n_bytes)]
+            passages = list(map(_least_passage, contents))
+            yield [ratios, passages, n_bytes, *_bands_of(contents, rules)]
 
-    schema = "ratio double, passage bigint, n_bytes bigint, min_ratio double, max_ratio double"
+    schema = "ratio double, passage bigint, n_bytes bigint, script string, low double, high double"
     size_class = F.round(_CLASSES_PER_DOUBLING * F.log2("n_bytes")).cast("int").alias("size_class")
     return (
         map_batches(texts, measure, schema)
-        .where("passage IS NOT NULL AND ratio BETWEEN min_ratio AND max_ratio")
-        .groupBy(size_class, "passage")
+        .where("passage IS NOT NULL AND ratio BETWEEN low AND high")
+        .groupBy("script", size_class, "passage")
         .agg(F.round(F.min("ratio"), 3).alias("ratio"))
-        .groupBy("size_class")
-        .agg(F.count("*"), F.percentile("ratio", [0.25, 0.5, 0.75]))
+        .groupBy("script", "size_class", "ratio")
+        .count()
     )
 
 
+def _peers(
+    histogram: pd.DataFrame, size_class: int, n_peers: int, rules: Rules
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ratios of the texts nearest in length, as they would be at this one, and their counts.
+
+    A ratio is carried over along the middle of the fixed band.
+    """
+    distance = (histogram.size_class - size_class).abs()
+    within = histogram["count"].groupby(distance).sum().cumsum()
+    near = histogram[distance <= (within >= min(n_peers, within.max())).idxmax()]
+    here, there = rules.band(_size_of(size_class)), rules.band(_size_of(near.size_class.to_numpy()))
+    trend = np.sqrt(np.prod(here) / np.prod(there, axis=0))
+    return near.ratio.to_numpy() * trend, near["count"].to_numpy()
+
+
 def _least_passage(text: bytes) -> int | None:
     """The least hash of any `_PASSAGE_BYTES` in a row, which near copies most likely share."""
     if len(text) < _PASSAGE_BYTES:

@@ -52,6 +52,11 @@ def prose(n_words: int, seed: int, language: str = "north") -> str:
     return "".join(("".join(word) or "a") + gap for word, gap in zip(drawn, gaps)).strip()
 
 
+def in_alphabet(text: str, first_letter: str) -> str:
+    """The text with a to z replaced by the 26 letters from ``first_letter`` on."""
+    return text.translate({ord("a") + n: ord(first_letter) + n for n in range(26)})
+
+
 def documents(spark: SparkSession, texts, doc_ids=None, languages=None) -> DataFrame:
     doc_ids = range(len(texts)) if doc_ids is None else doc_ids
     languages = languages or ["north"] * len(texts)

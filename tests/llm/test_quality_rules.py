@@ -6,10 +6,13 @@ import base64
 import random
 import re
 
+import numpy as np
+import zstandard
+
 from slotcast.llm import queries
 from slotcast.llm.quality_rules import Rules, judge
 from tests.compare import plan_of
-from tests.llm.made_up import counted, documents, prose
+from tests.llm.made_up import counted, documents, in_alphabet, prose
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -80,8 +83,44 @@ def test_a_crowd_of_near_copies_does_not_set_the_standard(spark):
     assert counted(verdicts, "*") == {(True, None): 200, (False, "odd_chunks"): 2000}
 
 
-def test_too_few_texts_leave_the_limits_alone(odd_documents, no_documents):
-    assert Rules().fitted_to(odd_documents) == Rules().fitted_to(no_documents) == Rules()
+def test_a_small_corpus_of_many_lengths_still_loses_its_padded_texts(spark, folder):
+    clean = [prose(int(60 * 1.02**seed), seed) for seed in range(244)]
+    padded = [prose(n, n).replace(" ", "$$$ ") for n in (150, 250, 400, 1000, 2500, 6000)]
+    frame = documents(spark, clean + padded)
+    rules = Rules.load(folder.publish(Rules().fitted_to(frame).save))
+    rejected = judge(frame, rules).where("NOT kept")
+    assert sorted(row.doc_id for row in rejected.collect()) == list(range(244, 250))
+
+
+def test_a_minority_script_is_judged_by_its_own_kind(spark):
+    majority = [prose(250 + seed, seed) for seed in range(490)]
+    minorities = [in_alphabet(prose(300 + 40 * n, 900 + n), a) for n in range(10) for a in "аक"]
+    padded = in_alphabet(prose(400, 999), "а").replace(" ", "ъъъъъъъъ ")
+    frame = documents(spark, [padded, *minorities, *majority])
+    assert counted(judge(frame, Rules().fitted_to(frame)).where("NOT kept"), "doc_id") == {(0,): 1}
+
+
+def test_a_few_odd_texts_lose_nothing_to_their_own_limits(odd_documents, no_documents):
+    fitted = judge(odd_documents, Rules().fitted_to(odd_documents))
+    assert counted(fitted, "text", "reason") == counted(judge(odd_documents), "text", "reason")
+    assert Rules().fitted_to(no_documents) == Rules()
+
+
+def test_the_verdict_equals_plain_ratios_and_quartiles(spark):
+    def ratio(text: bytes) -> float:
+        compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
+        return len(compressor.compress(text)) / len(text)
+
+    # All are 1024 bytes long, and so one class and one chunk. Some have ever more padding.
+    texts = [prose(300, n).replace(" ", "$$$ ", max(0, 3 * n - 540))[:1024] for n in range(210)]
+    ratios = np.array([ratio(text.encode()) for text in texts])
+    low, median, high = np.percentile(ratios, [25, 50, 75])
+    limit = min(low - 2 * (high - low), 0.92 * median)
+    frame = documents(spark, texts)
+    found = judge(frame, Rules().fitted_to(frame)).toPandas().sort_values("doc_id")
+    np.testing.assert_allclose(found.min_ratio, limit, atol=0.004)
+    assert found.ratio.tolist() == ratios.tolist() and 0 < (~found.kept).sum() < 30
+    assert found.kept.tolist() == ((found.min_ratio <= ratios) & (ratios <= 0.74)).tolist()
 
 
 def test_odd_rows_are_counted_as_defined(odd_documents, no_documents):
