@@ -2,11 +2,17 @@
 
 A text is cut into windows, which run through the network side by side. Every byte gets a
 probability for each language, and the document's probabilities are the mean over all its bytes.
+
+One more class stands for text in none of the languages. It is learned from the labelled windows
+with their letters swapped for others, so gibberish and unseen scripts are told apart in the same
+way whether one language is known or a hundred.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+import string
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.errors import DataCheckError
 from slotcast.frames import small_frame
 from slotcast.llm import gru
 from slotcast.llm.tasks import Columns, flatten, places_in_groups, utf8, with_computed
@@ -22,7 +29,11 @@ from slotcast.llm.tasks import Columns, flatten, places_in_groups, utf8, with_co
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 WINDOW_BYTES = 128
-EXCERPT_BYTES = 4 * WINDOW_BYTES
+# The share of every training batch that is garbled to teach the unknown class.
+_GARBLED_SHARE = 0.25
+# Code points with two, three and four bytes in UTF-8, from which made-up alphabets are taken.
+_FOREIGN_RANGES = ((0x250, 0x800), (0x800, 0xD800), (0x10000, 0x20000))
+_FOREIGN_SHARES = (0.5, 0.45, 0.05)
 # So many windows keep the network's arrays within the processor's cache.
 _WINDOWS_AT_ONCE = 2048
 
@@ -31,8 +42,9 @@ _WINDOWS_AT_ONCE = 2048
 class Training:
     """How a model is trained.
 
-    The sample holds one excerpt of `EXCERPT_BYTES` from about ``per_language`` documents of each of
-    the ``max_languages`` most frequent languages, and never more than ``max_documents`` in all.
+    The sample has about ``per_language`` documents of every language, and fewer where that would
+    make more than ``max_documents`` in all. The ``steps`` times ``batch_windows`` windows that
+    training reads are drawn from anywhere in those texts. More than ``max_languages`` is an error.
     ``n_units`` is the size of the state in each direction; the default suits a few languages.
     """
 
@@ -71,39 +83,56 @@ class LanguageModel:
         if not languages:
             return cls([], None)
         rng = np.random.default_rng(training.seed)
-        network = gru.Network.random(training.n_units, len(languages), rng)
+        network = gru.Network.random(training.n_units, len(languages) + 1, rng)
         batches = _batches(sample, training.batch_windows, rng)
         rates = np.linspace(training.rate, training.rate / 10, training.steps)
         return cls(languages, gru.train(network, batches, rates))
 
     def identify(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add ``lang_pred`` and its pooled probability ``score``, without a shuffle.
+        """Add ``lang_pred``, its ``score`` among the languages, and ``unknown``, without a shuffle.
 
-        A text that is null, empty or without a letter is `UNDETERMINED` with score 0, and so is
-        every text if no language was learned. Texts of any length are read whole. A tie goes to the
-        first language. Rows do not affect each other, so repeated rows, nulls in other columns and
-        empty tables pass through. Columns of the added names are replaced.
+        ``unknown`` is the pooled probability that the text is in none of them. A text that is null,
+        empty or without a letter is `UNDETERMINED`, with score 0 and ``unknown`` 1, and so is every
+        text if no language was learned. Texts of any length are read whole. A tie goes to the first
+        language. Rows do not affect each other, so repeated rows, nulls in other columns and empty
+        tables pass through. Columns of the added names are replaced.
         """
-        schema = "lang_pred string, score double"
+        schema = "lang_pred string, score double, unknown double"
         return with_computed(documents, utf8(text_column), self._identify, schema)
 
-    def pooled_probabilities(self, texts: pa.Array) -> np.ndarray:
-        """By (text, language), the mean probability over all bytes of the text."""
+    def keep(
+        self,
+        documents: DataFrame,
+        languages: Collection[str] | None = None,
+        text_column: str = "text",
+    ) -> DataFrame:
+        """`identify` the rows, and keep those of which at least half is in known languages.
+
+        With ``languages``, the likeliest one must be among them too.
+        """
+        wanted = list(self.languages if languages is None else languages)
+        identified = self.identify(documents, text_column)
+        return identified.where((F.col("unknown") <= 0.5) & F.col("lang_pred").isin(wanted))
+
+    def pooled_probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Over all bytes of each text: the shares of the languages, and the mean chance of none."""
         windows = _Windows(texts)
-        totals = np.zeros((len(texts), len(self.languages)))
+        totals = np.zeros((len(texts), len(self.network.bias)))
         for first in range(0, len(windows.text), _WINDOWS_AT_ONCE):
             chosen = slice(first, first + _WINDOWS_AT_ONCE)
             by_byte = self.network.probabilities(windows.symbols(chosen))
             np.add.at(totals, windows.text[chosen], by_byte.sum(axis=0).T)
-        return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
+        by_language = totals[:, : len(self.languages)]
+        known, n_bytes = (np.maximum(each.sum(axis=1), 1e-30) for each in (by_language, totals))
+        return by_language / known[:, None], np.maximum(1 - known / n_bytes, 0)
 
     def _identify(self, texts: pa.Array) -> Columns:
         if not self.languages:
-            return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
-        pooled = self.pooled_probabilities(texts)
+            return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts))]
+        shares, unknown = self.pooled_probabilities(texts)
         has_letter = np.asarray(pc.match_substring_regex(texts.cast(pa.large_string()), LETTER))
-        likeliest = np.array(self.languages, object)[pooled.argmax(axis=1)]
-        return [np.where(has_letter, likeliest, UNDETERMINED), has_letter * pooled.max(axis=1)]
+        found = np.array(self.languages, object)[shares.argmax(axis=1)], shares.max(axis=1), unknown
+        return [np.where(has_letter, *each) for each in zip(found, (UNDETERMINED, 0.0, 1.0))]
 
 
 class _Windows:
@@ -124,42 +153,64 @@ class _Windows:
 
 def _sample(
     documents: DataFrame, training: Training, text_column: str, language_column: str
-) -> list[tuple[str, bytes]]:
-    """Distinct excerpts with their language, sorted. Hashes choose the documents and the places.
+) -> list[tuple[str, str]]:
+    """Distinct windows with their language, sorted. Hashes choose the documents and the places.
 
-    A row's ``draw`` is a hash between 0 and the size of its language. Keeping the low draws thins
+    A row's draw is a hash between 0 and the size of its language. Keeping the low draws thins
     out every language where its rows lie, so none of them meets in one task.
     """
     language, text = F.col(language_column).cast("string"), F.col(text_column).cast("binary")
-    sizes = documents.where(language.isNotNull()).groupBy(language.alias("language")).count()
-    largest = sizes.orderBy(F.desc("count"), "language").limit(training.max_languages).collect()
-    size_of = small_frame(documents.sparkSession, largest, "language string, size bigint")
-
-    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - EXCERPT_BYTES + 1, F.lit(1)))
-    excerpts = documents.where(F.col(text_column).rlike(LETTER)).select(
-        language.alias("language"),
-        F.substring(text, (start + 1).cast("int"), F.lit(EXCERPT_BYTES)).alias("excerpt"),
-        F.xxhash64("doc_id", text).alias("lot"),
+    counted = documents.where(language.isNotNull()).groupBy(language.alias("language")).count()
+    sizes = counted.take(training.max_languages + 1)
+    if len(sizes) > training.max_languages:
+        raise DataCheckError(f"there are over {training.max_languages} languages; raise the limit")
+    if not sizes:
+        return []
+    n_texts = max(1, min(training.per_language, training.max_documents // len(sizes)))
+    n_windows = math.ceil(training.steps * training.batch_windows / len(sizes))
+    quotas = [(name, size, math.ceil(n_windows / min(size, n_texts))) for name, size in sizes]
+    quota_of = small_frame(documents.sparkSession, quotas, "language string, size bigint, each int")
+
+    labelled = documents.select(
+        language.alias("language"), text.alias("text"), F.xxhash64("doc_id", text).alias("lot")
     )
+    start = f"int(pmod(xxhash64(lot, n), greatest(length(text) - {WINDOW_BYTES - 1}, 1)))"
+    windows = f"transform(sequence(1, each), n -> substring(text, {start} + 1, {WINDOW_BYTES}))"
     drawn = (
-        excerpts.join(F.broadcast(size_of), "language")
-        .select(F.pmod("lot", "size").alias("draw"), "language", "excerpt")
-        .where(F.col("draw") < training.per_language)
-        .distinct()
+        labelled.join(F.broadcast(quota_of), "language")
+        .where((F.pmod("lot", "size") < n_texts) & F.col("text").cast("string").rlike(LETTER))
+        .selectExpr("language", f"explode({windows}) AS window")
     )
-    rows = drawn.orderBy(*drawn.columns).limit(training.max_documents).collect()
-    # An excerpt may begin or end within a character.
-    whole = {(row.language, row.excerpt.decode(errors="ignore")) for row in rows}
-    return sorted((name, excerpt.encode()) for name, excerpt in whole if excerpt)
+    # A window may begin or end within a character.
+    whole = {(name, window.decode(errors="ignore")) for name, window in drawn.distinct().collect()}
+    return sorted((name, window) for name, window in whole if window)
 
 
 def _batches(
-    sample: Sequence[tuple[str, bytes]], size: int, rng: np.random.Generator
+    sample: Sequence[tuple[str, str]], size: int, rng: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    languages, excerpts = zip(*sample)
-    windows = _Windows(pa.array(excerpts, pa.binary()))
-    of_window = np.array(languages, object)[windows.text]
-    _, firsts, counts = np.unique(of_window, return_index=True, return_counts=True)
+    """Windows of every language equally often, and garbled ones of the class after the last."""
+    languages, texts = zip(*sample)
+    names = np.array(languages, object)
+    _, firsts, counts = np.unique(names, return_index=True, return_counts=True)
+    n_garbled = math.ceil(_GARBLED_SHARE * size)
     while True:
         classes = rng.integers(len(counts), size=size)
-        yield windows.symbols(firsts[classes] + rng.integers(counts[classes])), classes
+        batch = [texts[number] for number in firsts[classes] + rng.integers(counts[classes])]
+        batch[:n_garbled] = [_garble(text.lower(), rng) for text in batch[:n_garbled]]
+        classes[:n_garbled] = len(counts)
+        windows = _Windows(pa.array(batch))
+        yield windows.symbols(np.searchsorted(windows.text, np.arange(size))), classes
+
+
+def _garble(text: str, rng: np.random.Generator) -> str:
+    """The text in its own letters, Latin ones or foreign ones, as a cipher or drawn one by one."""
+    letters = sorted(set(filter(str.isalpha, text)))
+    low, high = rng.choice(_FOREIGN_RANGES, p=_FOREIGN_SHARES)
+    foreign = map(chr, rng.integers(low, high - 64) + np.arange(64))
+    alphabet = list([letters or "x", string.ascii_lowercase, foreign][rng.integers(3)])
+    if rng.random() < 0.5:
+        cipher = dict(zip(letters, rng.choice(alphabet, len(letters))))
+        return "".join(cipher.get(character, character) for character in text)
+    drawn = rng.choice(alphabet, len(text))
+    return "".join(new if old.isalpha() else old for old, new in zip(text, drawn))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import codecs
+import random
+import string
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from slotcast.llm import gru, queries
+from slotcast.errors import DataCheckError
+from slotcast.llm import gru, language_id, queries
 from slotcast.llm.language_id import UNDETERMINED, LanguageModel, Training
-from tests.llm.made_up import SYLLABLES, documents, prose
+from tests.llm.made_up import SYLLABLES, documents, in_alphabet, prose
 
 BRIEF = Training(steps=40, per_language=20)
 
@@ -60,11 +64,68 @@ def test_every_position_sees_both_sides_but_no_padding(network):
 def test_the_whole_text_counts_by_its_share(model):
     parts = [prose(1000, 500, "south").encode(), prose(40_000, 501, "east").encode()]
     texts = [*parts, b" ".join(parts), parts[0] + parts[1][: len(parts[0])], parts[0].upper()]
-    pooled = model.pooled_probabilities(pa.array(texts))
+    pooled, _ = model.pooled_probabilities(pa.array(texts))
     assert model.languages == ["east", "north", "south", "west"]
     np.testing.assert_allclose(pooled[:, 0], [0, 1, 0.97, 0.5, 0], atol=0.1)
 
 
+def test_pooled_scores_equal_a_network_run_byte_by_byte(model):
+    def states(side: int, window: bytes) -> list[np.ndarray]:
+        found = [np.zeros(recurrent.shape[-1])]
+        for byte in window:
+            given, recalled = inputs[side, :, byte], found[-1] @ recurrent[side]
+            update, reset = 1 / (1 + np.exp(-given[:2] - recalled[:2]))
+            candidate = np.tanh(given[2] + reset * recalled[2])
+            found.append((1 - update) * found[-1] + update * candidate)
+        return found[1:]
+
+    inputs, recurrent, outputs, bias = model.network
+    text, chances = f"{prose(30, 1, 'east')} qqxzq {prose(20, 2, 'west')}".encode(), []
+    for start in range(0, len(text), language_id.WINDOW_BYTES):
+        window = text[start : start + language_id.WINDOW_BYTES]
+        for forward, backward in zip(states(0, window), states(1, window[::-1])[::-1]):
+            odds = np.exp(outputs[0] @ forward + outputs[1] @ backward + bias[:, 0])
+            chances.append(odds / odds.sum())
+    *known, unknown = np.mean(chances, axis=0)
+    found = np.append(*model.pooled_probabilities(pa.array([text])))
+    np.testing.assert_allclose(found, [*np.divide(known, sum(known)), unknown], atol=1e-5)
+
+
+@pytest.mark.parametrize("n_languages", [1, 2, 4, 100])
+def test_clean_text_stays_and_foreign_text_goes(spark, n_languages, monkeypatch):
+    rng = random.Random(0)
+    for number in range(len(SYLLABLES), n_languages):
+        syllables = ["".join(rng.sample(string.ascii_lowercase, 1 + n % 3)) for n in range(14)]
+        monkeypatch.setitem(SYLLABLES, f"language {number}", syllables)
+    languages = (list(SYLLABLES)[:n_languages] * 200)[:200]
+    taught = [prose(300, seed, language) for seed, language in enumerate(languages)]
+    model = LanguageModel.fit(documents(spark, taught, languages=languages))
+
+    clean = [prose(80, 1000 + seed, language) for seed, language in enumerate(languages)]
+    ideographs = "".join(map(chr, rng.sample(range(0x4E00, 0x9FFF), 300)))
+    foreign = [in_alphabet(clean[0], "а"), ideographs]
+    # Among a hundred made-up languages, scrambled Latin letters are just another of their kind.
+    if n_languages < 100:
+        letters = rng.choices(f"{string.ascii_lowercase}    ", k=600)
+        foreign += [codecs.encode(clean[0], "rot13"), "".join(letters)]
+    kept = {row.text for row in model.keep(documents(spark, clean + foreign)).collect()}
+    assert len(model.languages) == n_languages
+    assert kept <= set(clean) and len(kept) >= 0.98 * len(clean)
+
+
+def test_the_caller_may_name_the_languages_to_keep(model, labelled):
+    kept = model.keep(labelled, ["east", "west"]).collect()
+    assert {row.lang for row in kept} == {"east", "west"}
+
+
+def test_training_reads_from_all_of_a_text_and_keeps_every_language(spark):
+    frame = documents(spark, ["a" * 50_000 + "b" * 50_000, "c"], languages=["long", "rare"])
+    sample = language_id._sample(frame, Training(), "text", "lang")
+    assert {("long", "a" * 128), ("long", "b" * 128), ("rare", "c")} <= set(sample)
+    with pytest.raises(DataCheckError, match="over 1 languages"):
+        LanguageModel.fit(frame, Training(max_languages=1))
+
+
 def test_a_model_does_not_depend_on_partitions(model, labelled):
     again = LanguageModel.fit(labelled.repartition(3), BRIEF)
     assert all(map(np.array_equal, model.network, again.network))
