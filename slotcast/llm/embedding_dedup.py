@@ -29,7 +29,7 @@ from slotcast.llm.tasks import Columns, flatten, unflatten, with_computed
 from slotcast.operators.lookups import look_up, same_names
 from slotcast.sources.scratch import materialize
 
-# Crowds are looked for among so many rows. One that is overlooked costs time, but no link.
+# So many rows show the crowds and the usual distances. What they miss costs time, but no link.
 CROWD_SAMPLE_ROWS = 2048
 _MIN_CROWD_ROWS = 4
 _NO_CLIQUE = -1
@@ -66,9 +66,11 @@ def near_duplicate_vectors(
     rows = embeddings.select("vec_id", F.col("embedding").alias("vector"))
     usable = rows.where(_USABLE)
     sketch_miss = _SKETCH_SHARE * (1 - recall)
-    hashing = hashing or StableHashing.for_recall(rows.count(), min_cosine, recall + sketch_miss)
-    max_bits = sign_sketch.bit_limit(min_cosine, sketch_miss)
-    search = _Search(hashing, min_cosine, max_bits, _crowd_centres(usable, min_cosine))
+    centres, unrelated = _look_at_sample(usable, min_cosine)
+    if not hashing:
+        table_recall = recall + sketch_miss
+        hashing = StableHashing.for_recall(rows.count(), min_cosine, table_recall, unrelated)
+    search = _Search(hashing, min_cosine, sign_sketch.bit_limit(min_cosine, sketch_miss), centres)
 
     copies = usable.groupBy("vector").agg(F.expr("min(vec_id) AS label"), F.expr("count(*) AS n"))
     numbered = copies.withColumn("node", F.monotonically_increasing_id())
@@ -209,17 +211,19 @@ def _across_cliques(
     return left[across], right[across]
 
 
-def _crowd_centres(rows: DataFrame, min_cosine: float) -> list[np.ndarray]:
-    """The mean directions of the groups of linked vectors in a bounded sample, largest last."""
+def _look_at_sample(rows: DataFrame, min_cosine: float) -> tuple[list[np.ndarray], np.ndarray]:
+    """From a bounded sample: its crowds' mean directions, largest last, and unlinked cosines."""
     sample = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(CROWD_SAMPLE_ROWS).toArrow()
-    centres = []
+    centres, unrelated = [], np.empty(0)
     for _, unit in _units_by_length(sample["vector"].combine_chunks()):
-        linked = unit @ unit.T >= min_cosine
+        cosines = unit @ unit.T
+        linked = cosines >= min_cosine
+        unrelated = np.append(unrelated, cosines[np.triu(~linked, 1)])
         while (sizes := linked.sum(axis=1)).max() >= _MIN_CROWD_ROWS:
             crowd = np.flatnonzero(linked[sizes.argmax()])
             centres.insert(0, _unit(unit[crowd].sum(axis=0)))
             linked[:, crowd] = False
-    return centres
+    return centres, unrelated
 
 
 def _clique_stars(placed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ a bucket. Enough tables make it rare for a close pair to share none.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -20,6 +21,8 @@ _MIN_WIDTH = 0.05
 # over them costs about as much as shuffling them once more.
 _CHANCE_BUCKET_ROWS = 256
 _MIN_PROJECTIONS = 4
+# Pairs just beyond the threshold cannot be parted, so a projection must save this share of all.
+_LEAST_SAVING = 0.05
 _VECTORS_AT_ONCE = 1024
 
 
@@ -33,15 +36,29 @@ class StableHashing:
     seed: int = 0
 
     @classmethod
-    def for_recall(cls, n_vectors: int, min_cosine: float, recall: float) -> StableHashing:
-        """Tables in which a pair at exactly ``min_cosine`` meets with probability ``recall``."""
+    def for_recall(
+        cls, n_vectors: int, min_cosine: float, recall: float, unrelated: Sequence[float] = ()
+    ) -> StableHashing:
+        """Tables in which a pair at exactly ``min_cosine`` meets with probability ``recall``.
+
+        ``unrelated`` are the cosines of a sample of pairs that need not meet. Text embeddings often
+        share a direction, and then take more projections to part than the orthogonal ones assumed
+        without a sample.
+        """
         distance = math.sqrt(2 - 2 * min_cosine)
         width = max(_WIDTH_IN_DISTANCES * distance, _MIN_WIDTH)
-        unrelated = _same_step_probability(math.sqrt(2), width)
-        needed = math.log(_CHANCE_BUCKET_ROWS / max(n_vectors, 1), unrelated)
-        n_projections = max(math.ceil(needed), _MIN_PROJECTIONS)
-        miss = 1 - _same_step_probability(distance, width) ** n_projections
-        return cls(width, n_projections, math.ceil(math.log(1 - recall, miss)))
+        close = _same_step_probability(distance, width)
+        rounded = np.round(unrelated, 2) if len(unrelated) else [0.0]
+        cosines, counts = np.unique(rounded, return_counts=True)
+        far = np.array([_same_step_probability(math.sqrt(2 - 2 * each), width) for each in cosines])
+
+        def sharing(n_projections: int) -> float:
+            return n_vectors * np.average(far**n_projections, weights=counts)
+
+        n = _MIN_PROJECTIONS
+        while sharing(n) > max(_CHANCE_BUCKET_ROWS, sharing(n + 1) / close / (1 - _LEAST_SAVING)):
+            n += 1
+        return cls(width, n, math.ceil(math.log(1 - recall, 1 - close**n)))
 
     def buckets(self, unit: np.ndarray) -> np.ndarray:
         """The bucket numbers of ``unit`` vectors, by (vector, table)."""

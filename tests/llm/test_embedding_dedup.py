@@ -45,6 +45,31 @@ def test_pairs_on_the_threshold_meet_as_often_as_promised(n_vectors):
     assert meet.any(axis=1).mean() > 0.93
 
 
+def around_one_direction(n_vectors: int, mean_cosine: float, rng) -> np.ndarray:
+    return turned(np.tile(unit(np.ones((1, 64))), (n_vectors, 1)), math.sqrt(mean_cosine), rng)
+
+
+def test_candidates_among_vectors_that_share_a_direction_grow_slower_than_all_pairs():
+    left, right = np.split(around_one_direction(4000, 0.7, np.random.default_rng(0)), 2)
+
+    def share_of_all_pairs(n_vectors: int) -> float:
+        hashing = StableHashing.for_recall(n_vectors, 0.9, 0.999, (left * right).sum(axis=1))
+        return (hashing.buckets(left) == hashing.buckets(right)).sum(axis=1).mean()
+
+    small, medium, large = map(share_of_all_pairs, (8_000, 80_000, 800_000))
+    assert medium < 0.6 and medium < 0.5 * small and large < 0.5 * medium
+
+
+def test_the_job_finds_pairs_just_above_the_threshold_among_clustered_vectors(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    originals = around_one_direction(1500, 0.7, rng)
+    vectors = np.vstack([originals, turned(originals, 0.902, rng)])
+    small_frame(spark, enumerate(vectors), SCHEMA).write.parquet(table_path(tmp_path, "embeddings"))
+    found = queries.embedding_groups(spark, str(tmp_path)).toPandas().sort_values("vec_id").n_links
+    expected = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum() > 2900
+
+
 @pytest.mark.parametrize("n_dimensions", [8, 64, 768])
 def test_sketches_pass_pairs_on_the_threshold_and_stop_distant_ones(n_dimensions):
     rng = np.random.default_rng(0)
