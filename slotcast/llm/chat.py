@@ -35,6 +35,13 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
+def as_posts(turns: DataFrame) -> DataFrame:
+    """A table of finished turns as a log, in which every row is posted as a message of its own."""
+    said = turns.select("conv_id", "turn", "role", "text")
+    event = {"message_id": F.monotonically_increasing_id(), "seq": F.lit(0), "kind": F.lit("post")}
+    return said.withColumns(event)
+
+
 def reconstruct(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Fold a log into final messages: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
 

@@ -1,8 +1,8 @@
 """Ready-made corpus jobs over a folder of Parquet tables, each a function of (spark, data_dir).
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text). Vocabularies come from
-the folder in TOKENIZER_DIR.
+``embeddings`` (vec_id, embedding, label), ``conversations`` (conv_id, turn, role, text) and
+``benchmark`` (item_id, text). Vocabularies come from the folder in TOKENIZER_DIR.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from slotcast.llm import chat, embedding_dedup, packing, quality_rules, sharding
 from slotcast.llm.byte_bpe import ByteBpe
 from slotcast.llm.language_id import LanguageModel
 from slotcast.llm.lexical_search import LexicalIndex
+from slotcast.llm.packed_files import PackedFiles
 from slotcast.llm.quality_classifier import NeighbourVote
 from slotcast.llm.token_files import TokenFiles
 from slotcast.llm.tokens import Tokenizer, read_vocabulary
 from slotcast.llm.vector_codes import compress
 from slotcast.llm.vector_search import VectorFile
 from slotcast.operators.lookups import look_up
+from slotcast.sources.folders import Folder
 from slotcast.sources.scratch import materialize, scratch_folder
 from slotcast.sources.tables import table_path
 
@@ -35,6 +37,11 @@ N_NEIGHBOURS = 5
 N_MATCHES = 20
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans of the assistant's words as its mask."""
+    return chat.render(chat.reconstruct(chat.as_posts(_table(spark, data_dir, "conversations"))))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, after learning from the labels of four fifths of them."""
     documents, held_out = _documents(spark, data_dir), _in_fold(0, of=5)
@@ -68,7 +75,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the documents into shards of equal row counts, keeping equal texts together."""
+    """Deal the documents into shards of equal row counts. Equal texts part only where one fills."""
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     records = _table(spark, data_dir, "documents").select(
         "doc_id",
@@ -153,11 +160,16 @@ def training_sequences(documents: DataFrame) -> DataFrame:
     return packing.sequences(packing.pack(pieces, SEQUENCE_TOKENS))
 
 
+def training_shards(sequences: DataFrame, folder: Folder) -> PackedFiles:
+    """Write `training_sequences` as the shards of Arrow files that a trainer reads."""
+    return PackedFiles.write(sequences, folder, _tokenizer(), SEQUENCE_TOKENS, N_SHARDS)
+
+
 def chat_digests(events: DataFrame) -> DataFrame:
     """Format a chat log, then read each conversation's turns and masked text back from the output.
 
     A digest cannot be computed in pieces, so this audit, unlike the formatting, joins the parts of
-    a conversation in one row.
+    a conversation in one row. It takes conversations of up to about a tenth of a task's heap.
     """
 
     def turn_lines(turn: Column) -> Column:

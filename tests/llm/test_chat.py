@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from slotcast.frames import small_frame
 from slotcast.llm import chat, queries
+from slotcast.sources.tables import table_path
 from tests.compare import plan_of
 from tests.llm.made_up import counted, with_clashing
 
@@ -95,6 +96,16 @@ def test_nulls_ties_and_clashing_columns(spark):
     assert queries.chat_digests(log_of(spark, [])).count() == 0
 
 
+def test_a_table_of_finished_turns_is_formatted_with_all_its_rows(spark, tmp_path):
+    turns = [(1, 1, "assistant", "<|ok"), (1, 1, "assistant", "<|ok"), (1, 0, "user", None)]
+    table = small_frame(spark, turns, "conv_id bigint, turn int, role string, text string")
+    with_clashing(table).write.parquet(table_path(tmp_path, "conversations"))
+    text, formatted = F.col("text"), queries.formatted_chats(spark, str(tmp_path))
+    masked = chat.masked_texts(text, F.col("loss_spans"))
+    read_back = formatted.select(chat.parse_turns(text), masked)
+    assert read_back.collect() == [([("user", ""), *[("assistant", "<|ok")] * 2], ["<|ok"] * 2)]
+
+
 def test_formatting_takes_two_shuffles_and_no_python(spark):
     plan = plan_of(chat.render(chat.reconstruct(log_of(spark, posts(1, [("user", "hi")])))))
     assert plan.count("Exchange") == 2 and "Python" not in plan and "MapInArrow" not in plan

@@ -83,6 +83,17 @@ def test_islands_over_many_pools_beat_best_fit_over_all(large_scale):
     assert placed.sequence_id.nunique() <= island_of(lengths, 100).founders(1)[0].max()
 
 
+def test_an_island_that_breeds_nothing_takes_over_the_better_packing_of_its_neighbour(spark):
+    lengths, wasteful, tight = [6, 6, 4, 4], [0, 1, 2, 3], [0, 1, 0, 1]
+    packings = enumerate([tight, wasteful, wasteful])
+    rows = [(0, island, False, [7, 8, 9, 10], lengths, each, 0, 0.0) for island, each in packings]
+    islands, barren = small_frame(spark, rows, packing._ISLAND_SCHEMA), packing.Search(births=0)
+    for epoch, expected in enumerate([[2, 4, 4], [2, 2, 4], [2, 2, 2]], start=1):
+        islands = packing._evolve(islands, 10, barren, epoch)
+        residents = sorted(islands.where("NOT migrant").select("island", "n_bins").collect())
+        assert [n_bins for _, n_bins in residents] == expected
+
+
 def test_odd_rows_are_cut_packed_and_assembled(odd_documents, tokenizer, plain_ids):
     pieces = with_clashing(packing.cut_pieces(odd_documents, tokenizer, 64))
     placed = packing.pack(pieces, 64).persist()

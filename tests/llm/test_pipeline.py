@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 from collections import Counter
 
 import numpy as np
@@ -9,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from slotcast.llm.tokens import ID_TYPE
+from slotcast.errors import DataCheckError
+from slotcast.llm.packed_files import PackedFiles
+from slotcast.llm.token_files import SequenceFile
 from slotcast.sources.tables import table_path
-from tests.llm.made_up import SYLLABLES, counted, documents, odd_rows, prose
+from tests.llm.made_up import SYLLABLES, counted, documents, in_alphabet, odd_rows, prose
 
 FILTERS = [stage for _, stage in corpus_pipeline.STAGES[:-1]]
 
@@ -24,7 +27,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, plai
         "too short",
         " ".join(f"item-number-{number}" for number in range(500)),
         " ".join(str(number**5 % 99991) for number in range(200)),
-        " ".join(prose(300, 99, language) for language in SYLLABLES),
+        codecs.encode(prose(300, 99), "rot13"),
+        in_alphabet(prose(300, 97), "а"),
         clean[3],
         f"{clean[44]} more",
     ]
@@ -52,11 +56,18 @@ def test_a_stopped_run_continues_and_writes_every_token(
     corpus_pipeline.main(["--data", str(tmp_path), "--out", folder.path])
     assert "language_id: 14 rows\nnear_dedup: 12 rows" in capsys.readouterr().out
     written = {}
-    for row in (folder / "sequences").read_table().collect():
-        pieces = np.split(np.frombuffer(row.ids, ID_TYPE), np.cumsum(row.lengths))
-        written |= {doc_id: ids.tolist() for doc_id, ids in zip(row.doc_ids, pieces)}
+    for file in PackedFiles(folder / "shards").manifest().collect():
+        sequences = SequenceFile(file.uri)
+        for number, row in enumerate(sequences.table.to_pylist()):
+            ids, mask = sequences[number]
+            pieces = np.split(ids.filter(mask).to_numpy(), np.cumsum(row["lengths"]))
+            written |= {doc_id: piece.tolist() for doc_id, piece in zip(row["doc_ids"], pieces)}
     assert written == dict(enumerate(map(plain_ids, texts)))
 
+    documents(spark, ["late"]).write.mode("append").parquet(table_path(tmp_path, "documents"))
+    with pytest.raises(DataCheckError, match="other documents"):
+        corpus_pipeline.write_corpus(str(tmp_path), folder)
+
 
 @pytest.mark.parametrize("stage", FILTERS)
 def test_filters_take_odd_and_empty_tables(spark, stage, odd_documents, no_documents):
