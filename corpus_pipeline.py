@@ -9,58 +9,66 @@ that they keep, unchanged and with `DOCUMENT_COLUMNS` only; an empty table passe
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.errors import DataCheckError
 from slotcast.frames import use_all_cores
 from slotcast.llm import quality_rules, simhash
 from slotcast.llm.language_id import LETTER, LanguageModel
-from slotcast.llm.queries import packing_plan, training_sequences
+from slotcast.llm.queries import packing_plan, training_sequences, training_shards
 from slotcast.session import build_session
 from slotcast.sources.folders import Folder
+from slotcast.sources.inputs import fingerprint
 from slotcast.sources.scratch import materialize
 from slotcast.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# Well below a half, so that a text in two known languages stays.
-MIN_LANGUAGE_SCORE = 0.35
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what is too short, repetitive or incompressible, and so all null and empty texts.
 
-    The compression bands are fitted to ``docs``, and each whole text is held against them. Repeated
-    rows and nulls in other columns make no difference.
+    The compression bands are fitted to each script of ``docs``, and each whole text, however long,
+    is held against them. Repeated rows and nulls in other columns make no difference.
     """
     rules = quality_rules.Rules().fitted_to(docs)
     return quality_rules.judge(docs, rules).where("kept").select(*DOCUMENT_COLUMNS)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages that ``docs`` are marked with, and drop texts that are clearly in none.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, data_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Learn the languages that ``docs`` are marked with, and drop texts that are mostly in none.
 
-    A text stays if one language has at least `MIN_LANGUAGE_SCORE` over its whole length, whether or
-    not its own ``lang`` is set. Texts without a letter go. If no row has a ``lang``, there is
-    nothing to learn, and all other texts stay. Repeated rows share their fate.
+    A text is judged over its whole length, whether or not its own ``lang`` is set. Gibberish,
+    unseen scripts and texts without a letter go, and so do those outside ``languages``, if any are
+    named. If no row has a ``lang``, there is nothing to learn, and all texts with a letter stay.
+    Repeated rows share their fate.
     """
     model = LanguageModel.fit(docs)
-    recognised = F.col("score") >= MIN_LANGUAGE_SCORE
-    kept = recognised if model.languages else F.col("text").rlike(LETTER)
-    return model.identify(docs).where(kept).select(*DOCUMENT_COLUMNS)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER)).select(*DOCUMENT_COLUMNS)
+    return model.keep(docs, languages).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the one row with the smallest ``doc_id``.
 
     Repeated rows are duplicates too, and texts without words, null included, form one group.
+    Texts of any length are fingerprinted whole.
     """
     return simhash.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A null or empty text is just its end id."""
+    """Place every piece of every row in a sequence, repeated rows included.
+
+    A null or empty text is just its end id, and a long one is cut into as many pieces as it needs.
+    Pieces of equal length are dealt by ``doc_id``.
+    """
     return packing_plan(docs)
 
 
@@ -82,12 +90,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_corpus(data_dir: str, out: Folder) -> dict[str, int]:
-    """Keep each filter's documents in ``out``, then the packed ``sequences`` with their token ids.
+    """Keep each filter's documents in ``out``, then the packed ``sequences`` and their ``shards``.
 
-    Every table is published whole or not at all, and one that is there already is not made again.
-    So a stopped run continues after its last finished stage, and new data need a new folder.
-    Returns the number of rows in each table.
+    Every step is published whole or not at all, and one that is there already is not made again.
+    So a stopped run continues after its last finished stage. A folder that was started on other
+    documents is refused. Returns the number of rows in each table.
     """
+    source = fingerprint(out.spark, table_path(data_dir, "documents"))
+    started = (out / "input").publish(lambda to: to.write_json("documents.json", source))
+    if started.read_json("documents.json") != source:
+        raise DataCheckError(f"{out.path} was started with other documents")
 
     def publish(name: str, stage: Callable[..., DataFrame], docs: DataFrame) -> DataFrame:
         table = (out / name).publish(lambda to: to.write_table(stage(out.spark, docs, data_dir)))
@@ -97,6 +109,7 @@ def write_corpus(data_dir: str, out: Folder) -> dict[str, int]:
     for name, stage in [*STAGES[:-1], ("sequences", _fill_sequences)]:
         docs = publish(name, stage, docs)
         n_rows[name] = docs.count()
+    (out / "shards").publish(lambda to: training_shards(docs, to))
     return n_rows
 
 
