@@ -10,7 +10,7 @@ from slotcast.functions.clock import SLOTS_PER_DAY
 DEPTH_LIMIT = 30
 # Every partition sends one histogram per tree node, so partitions should be few but fit in memory.
 PARTITION_ROWS = 100_000
-FOREST_STEP = 0.2
+FOREST_STEP = 0.4
 
 
 @dataclass(frozen=True)
@@ -94,3 +94,6 @@ class Budget:
 
 
 FULL = Budget()
+# Where no feature leaks the label, the last day's error goes on falling by a hair for thousands of
+# rounds. This many come within about 5% of where patience ends, at a tenth of the cost.
+MODERATE = Budget(round_limit=400)

@@ -106,7 +106,7 @@ def test_budgets():
     assert Budget().limit(FOLD_MODELS["a"]) == FOLD_MODELS["a"]
     assert Budget(round_limit=4000).limit(FOLD_MODELS["a"]).max_rounds == 3000
     assert [Budget().refit(SMALL, best).max_rounds for best in (1, 155, 1000)] == [200, 201, 1300]
-    assert [settings.forest_rounds for settings in HOLDOUT_MODELS.values()] == [20, 20, 10]
+    assert [settings.forest_rounds for settings in HOLDOUT_MODELS.values()] == [40, 40, 20]
     assert Budget(forest_step=0).limit(FOLD_MODELS["a"]).forest_rounds == 1
     assert Budget(stride=2).limit(SMALL).learning_rate == 0.75
 

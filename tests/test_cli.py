@@ -8,6 +8,7 @@ import pytest
 
 from slotcast import cli
 from slotcast.models.settings import Budget
+from slotcast.plans.forecast import MAIN_SCHEMES
 from slotcast.sources.tables import table_path
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -33,8 +34,10 @@ def test_run_keeps_what_a_job_writes_beside_its_result(spark, awkward_dir, folde
 
 
 def test_jobs_train_at_full_length_unless_a_limit_is_given(spark, sample_dir, folder):
-    parameters = [inspect.signature(job).parameters for job in cli.jobs().values()]
-    assert {each["budget"].default for each in parameters if "budget" in each} == {Budget()}
+    options = cli._parser().parse_args(["forecast", "--train=a", "--test=b", "--out=c"])
+    assert (cli._budget(options), options.scheme) == (Budget(), "guarded_stack")
+    for name in ("boost_resume_fit", *(f"forecast_{scheme}" for scheme in MAIN_SCHEMES)):
+        assert inspect.signature(cli.jobs()[name]).parameters["budget"].default == Budget()
     command = ["run", "boost_learning_curve", "--data", sample_dir, "--out", folder.path]
     assert cli.main([*command, "--round-limit=2"]) == 0
     assert spark.read.parquet(folder.path).count() == 2
