@@ -16,6 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotcast.operators.skew import PIECES, find_hot_keys
+from slotcast.operators.windows import running_totals
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
@@ -26,6 +29,10 @@ EVENT_KINDS = ("post", DELTA, "edit", "regenerate")
 TURNS_PER_PART = 256
 EVENTS_PER_RUN = 4096
 
+_PART = ("conv_id", "part")
+_MESSAGE = (*_PART, "turn", "message_id")
+_ORDER = ("turn", "role", "text")
+
 
 def escape(text: Column) -> Column:
     return F.regexp_replace(text, r"<(\\*+)\|", r"<\\$1|")
@@ -43,7 +50,7 @@ def as_posts(turns: DataFrame) -> DataFrame:
 
 
 def reconstruct(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Fold a log into final messages: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
+    """Fold a log into messages: ``conv_id``, ``part``, ``section``, ``turn``, ``role``, ``text``.
 
     ``conv_id``, ``turn`` and ``message_id`` name the message of an event, and ``seq`` counts events
     up in the order they happened. Its ``kind`` says what ``text`` does: ``post`` opens the message,
@@ -52,14 +59,15 @@ def reconstruct(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
 
     The fold is associative, so runs of `EVENTS_PER_RUN` are folded first, each in any task, and a
     busy message never meets as single events. The log is then partitioned by conversation, in parts
-    of ``turns_per_part`` turn numbers, so a long conversation spreads over many tasks too.
+    of ``turns_per_part`` turn numbers, so a long conversation spreads over many tasks too. Where
+    turns are null or repeat, a part can have more messages than that. It is then cut into sections
+    of so many, by ranks that are counted across tasks if the part is hot.
 
     An event delivered twice counts once. At equal ``seq``, replacing comes before appending, then
     texts go alphabetically. A null ``seq`` comes first, a null text or role is empty, and a null in
     the message's name is a value like any other. Events of a null or unknown kind are ignored, and
     so are other columns. Texts of any length stay whole. An empty log gives no messages.
     """
-    message = ["conv_id", "part", "turn", "message_id"]
     known = events.where(F.col("kind").isin(*EVENT_KINDS)).select(
         "conv_id",
         F.floor(F.col("turn") / turns_per_part).alias("part"),
@@ -71,25 +79,29 @@ def reconstruct(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
         F.coalesce("text", F.lit("")).alias("text"),
         "role",
     )
-    runs = _fold(known, [*message, "run"]).repartition("conv_id", "part")
-    role = F.coalesce("role", F.lit("")).alias("role")
-    return _fold(runs, message).select("conv_id", "part", "turn", role, "text")
+    hot, runs = find_hot_keys(known, _PART), _fold(known, [*_MESSAGE, "run"])
+    if hot:
+        marked, is_hot = hot.mark(runs, _PART), F.isnotnull(PIECES)
+        ranked = _rank_in_parts(marked.where(~is_hot)).union(_rank_across(marked.where(is_hot)))
+    else:
+        ranked = _rank_in_parts(runs)
+    return ranked.selectExpr(*_PART, f"(rank - 1) div {turns_per_part} AS section", *_ORDER)
 
 
 def render(messages: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
-    """One row for each part of a conversation: ``conv_id``, ``part``, ``text``, ``loss_spans``.
+    """One row for each section: ``conv_id``, ``part``, ``section``, ``text`` and ``loss_spans``.
 
     ``messages`` come from `reconstruct`, whose partitioning is reused. A span is the ``start``,
     from 0, and ``length`` in code points of the escaped text of one message of ``loss_roles``.
     Messages go by turn, then role, then text. Those without a turn form the null part, which is the
-    last; the parts joined in order are the whole conversation.
+    last; the sections of the parts, joined in order, are the whole conversation.
     """
-    part = ["conv_id", "part"]
+    part = [*_PART, "section"]
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    earlier = Window.partitionBy(*part).orderBy("turn", "role", "text")
+    earlier = Window.partitionBy(*part).orderBy(*_ORDER)
     before = F.sum(F.length("rendered")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     turns = (
-        messages.select(*part, "turn", "role", "text")
+        messages.select(*part, *_ORDER)
         .withColumns({"header": header, "body": escape(F.col("text"))})
         .withColumn("rendered", F.concat("header", "body", F.lit(TURN_END)))
         .withColumns({"skip": F.length("header"), "length": F.length("body").cast("bigint")})
@@ -122,6 +134,23 @@ def masked_texts(text: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, cut)
 
 
+def _rank_in_parts(runs: DataFrame) -> DataFrame:
+    """The messages, each with its ``rank`` in its part, which one task folds and orders."""
+    messages = _fold(runs.repartition(*_PART), _MESSAGE).fillna({"role": ""})
+    rank = F.row_number().over(Window.partitionBy(*_PART).orderBy(*_ORDER))
+    return messages.select(*_PART, *_ORDER, rank.alias("rank"))
+
+
+def _rank_across(runs: DataFrame) -> DataFrame:
+    """The same for parts that are too much for one task."""
+    messages = _fold(runs, _MESSAGE).fillna({"role": ""})
+    placed = messages.select(
+        F.struct(*_PART).alias("owner"), F.struct(*_ORDER, "message_id").alias("message")
+    )
+    counted = running_totals(placed, ["owner"], "message", F.lit(1))
+    return counted.select("owner.*", *(f"message.{name}" for name in _ORDER), "running_total")
+
+
 def _fold(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each group, the one event that has the effect of all its events in sequence."""
     log = F.sort_array(F.collect_set(F.struct("seq", "appends", "text", "role")))

@@ -178,6 +178,7 @@ def chat_digests(events: DataFrame) -> DataFrame:
     read_back = F.struct(
         F.isnull("part").alias("last"),
         "part",
+        "section",
         F.array_join(F.transform(chat.parse_turns(F.col("text")), turn_lines), "").alias("turns"),
         F.array_join(chat.masked_texts(F.col("text"), F.col("loss_spans")), "").alias("loss"),
     )

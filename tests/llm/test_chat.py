@@ -78,6 +78,19 @@ def test_a_long_conversation_is_rendered_in_parts_and_digested_whole(spark):
     assert queries.chat_digests(log).first()[:5] == (1, 700, digests[0], len(loss), digests[1])
 
 
+def test_a_flood_of_messages_without_a_turn_is_cut_into_sections(spark, large_scale):
+    texts = [f"{number * 7 % 500:03}" for number in range(1000)]
+    events = [(None, None, n, 0, "post", "user", text) for n, text in enumerate(texts)]
+    for session in (spark, large_scale):
+        rendered = chat.render(chat.reconstruct(log_of(session, events + posts(1, [("a", "b")]))))
+        assert ("_chunk" in plan_of(rendered)) == (session is large_scale)
+        said = chat.parse_turns(F.col("text"))["text"]
+        in_order = rendered.orderBy("conv_id", "section").select(said)
+        *flood, other = (row[0] for row in in_order.collect())
+        assert list(map(len, flood)) == [256, 256, 256, 232]
+        assert sum(flood, []) == sorted(texts) and other == ["b"]
+
+
 def test_nulls_ties_and_clashing_columns(spark):
     events = [
         (None, None, None, None, "post", None, None),
