@@ -1,4 +1,4 @@
-"""The example in the package's README runs as it is written."""
+"""The examples in the package's README run as they are written."""
 
 from __future__ import annotations
 
@@ -6,12 +6,22 @@ import re
 from pathlib import Path
 
 from slotcast import llm
-from tests.llm.made_up import documents, prose
+from tests.llm.made_up import documents, embeddings, prose
+
+README = Path(llm.__file__).with_name("README.md").read_text(encoding="utf-8")
+EXAMPLES = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
 
 
 def test_the_example(spark, folder):
-    readme = Path(llm.__file__).with_name("README.md").read_text(encoding="utf-8")
     names = {"documents": documents(spark, [prose(90, 0)] * 2 + ["short"]), "folder": folder}
-    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
+    exec(EXAMPLES[0], names)
     (sequence,) = names["sequences"].collect()
     assert sequence.doc_ids == [0] and names["mask"].true_count == sum(sequence.lengths)
+
+
+def test_the_search_example(spark):
+    texts, vectors = documents(spark, ["red fox", "hen"]), [(1, [0.5] * 4), (2, [0.25] * 4)]
+    items = texts.withColumnRenamed("doc_id", "item_id")
+    names = {"documents": texts, "items": items, "embeddings": embeddings(spark, vectors)}
+    exec(EXAMPLES[1], names)
+    assert [names[name].count() for name in ("matches", "neighbours", "approximate")] == [2, 2, 2]
