@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from slotcast.errors import DataCheckError
 from slotcast.frames import row_digest
 from slotcast.functions.numbers import to_demand
 from slotcast.models.settings import PARTITION_ROWS
-from slotcast.models.trees import RESIDUAL, SCORE, VECTOR, vector_of
+from slotcast.models.trees import RESIDUAL, SCORE, VECTOR, Trees, vector_of
 from slotcast.sources.folders import Folder
 
 # A smaller partition spends longer on sending its histograms than on filling them.
@@ -94,7 +93,7 @@ class Booster:
     ``stopped_by`` names the stopping rule that ended the fit, or is 'limit' or 'pause'.
     """
 
-    model: GBTRegressionModel
+    model: Trees
     features: Sequence[str]
     start: float
     errors: Sequence[float] = ()
@@ -140,7 +139,7 @@ class Booster:
 
     @classmethod
     def load(cls, folder: Folder) -> Booster:
-        model = GBTRegressionModel.load((folder / "trees").path)
+        model = Trees.load((folder / "trees").path)
         return cls(model, **folder.read_json("booster.json"))
 
 

@@ -21,7 +21,6 @@ from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from slotcast.models import trees
 from slotcast.models.boosting import Booster, Examples
 from slotcast.models.settings import TreeSettings
 from slotcast.models.stopping import Patience, StoppingRule, has_ended
-from slotcast.models.trees import RESIDUAL, SCORE
+from slotcast.models.trees import RESIDUAL, SCORE, Trees
 from slotcast.session import concurrently
 from slotcast.sources.folders import Folder
 from slotcast.sources.scratch import scratch_folder
@@ -76,14 +75,14 @@ class _Stage:
 
     folder: Folder
     last_round: int
-    grown: GBTRegressionModel | None = None
+    grown: Trees | None = None
 
     @cached_property
     def facts(self) -> dict:
         return self.folder.read_json("stage.json")
 
-    def model(self) -> GBTRegressionModel:
-        return self.grown or GBTRegressionModel.load((self.folder / "trees").path)
+    def model(self) -> Trees:
+        return self.grown or Trees.load((self.folder / "trees").path)
 
 
 def _saved_stages(folder: Folder) -> list[_Stage]:
@@ -150,7 +149,7 @@ class _Progress:
         return self.folder / self.stages[-1].facts["residuals"]
 
     def _save(
-        self, model: GBTRegressionModel, last_round: int, errors: list[float], residuals: DataFrame
+        self, model: Trees, last_round: int, errors: list[float], residuals: DataFrame
     ) -> None:
         stored = self.folder.new_child("residuals")
 

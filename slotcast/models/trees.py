@@ -11,7 +11,11 @@ from collections.abc import Sequence
 
 from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    GBTRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +29,35 @@ VECTOR, RESIDUAL, SCORE = "_features", "label", "_score"
 _RESIDUAL_STEPS = 2.0**16
 # Spark seeds a partition's row sample with the seed plus its number, so seeds must lie far apart.
 _SEED_STRIDE = 0x9E3779B97F4A7C15
+# The most that one task holds of histograms; a forest's deep levels take several passes instead.
+_HISTOGRAM_MB = 32
+
+
+class Trees(GBTRegressionModel):
+    """A ``GBTRegressionModel`` that wraps its trees in Python objects only when they are asked for.
+
+    PySpark's own class does so as soon as it is made, at ten milliseconds a tree.
+    """
+
+    @classmethod
+    def of(cls, jvm_model) -> Trees:
+        named = jvm_model.setFeaturesCol(VECTOR).setPredictionCol(SCORE)
+        return cls(named).setFeaturesCol(VECTOR).setPredictionCol(SCORE)
+
+    @classmethod
+    def load(cls, path: str) -> Trees:
+        return cls.of(_jvm_class("GBTRegressionModel").load(path))
+
+    @property
+    def trees(self) -> list[DecisionTreeRegressionModel]:
+        return [DecisionTreeRegressionModel(tree) for tree in self._java_obj.trees()]
 
 
 def vector_of(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(f'double({name})' for name in features)})"))
 
 
-def grow(rows: DataFrame, settings: TreeSettings, rounds_before: int) -> GBTRegressionModel:
+def grow(rows: DataFrame, settings: TreeSettings, rounds_before: int) -> Trees:
     """The fit's next `TreeSettings.forest_rounds` rounds, learned in the same passes over ``rows``.
 
     Each tree draws its own rows and features. Its weight is the learning rate times the share of
@@ -45,20 +71,21 @@ def grow(rows: DataFrame, settings: TreeSettings, rounds_before: int) -> GBTRegr
         maxDepth=settings.depth,
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_leaf_rows,
+        maxMemoryInMB=_HISTOGRAM_MB,
         bootstrap=False,
         subsamplingRate=settings.share,
         featureSubsetStrategy=str(float(settings.share)),
         seed=((settings.seed << 32) + rounds_before) * _SEED_STRIDE % 2**62,
     )
     rounded = F.rint(F.col(RESIDUAL) * _RESIDUAL_STEPS) / _RESIDUAL_STEPS
-    forest = estimator.fit(rows.select(VECTOR, rounded.alias(RESIDUAL)))
+    forest = estimator._fit_java(rows.select(VECTOR, rounded.alias(RESIDUAL)))
     weights, rate = _new_array(SparkContext._jvm.double, n_trees), settings.learning_rate
     for index in range(n_trees):
         weights[index] = float(rate * (1 - rate) ** index)
-    return _model(forest._java_obj.trees(), weights, forest.numFeatures)
+    return _model(forest.trees(), weights, forest.numFeatures())
 
 
-def join(models: Sequence[GBTRegressionModel], rounds: int | None = None) -> GBTRegressionModel:
+def join(models: Sequence[Trees], rounds: int | None = None) -> Trees:
     """One model of the trees of ``models`` in order, or of only the first ``rounds`` of them."""
     jvm, sizes = SparkContext._jvm, [model.getNumTrees for model in models]
     rounds = sum(sizes) if rounds is None else rounds
@@ -72,10 +99,8 @@ def join(models: Sequence[GBTRegressionModel], rounds: int | None = None) -> GBT
     return _model(trees, weights, models[0].numFeatures)
 
 
-def _model(trees, weights, n_features: int) -> GBTRegressionModel:
-    made = _jvm_class("GBTRegressionModel")("boosted_trees", trees, weights, n_features)
-    model = GBTRegressionModel(made.setFeaturesCol(VECTOR).setPredictionCol(SCORE))
-    return model.setFeaturesCol(VECTOR).setPredictionCol(SCORE)
+def _model(trees, weights, n_features: int) -> Trees:
+    return Trees.of(_jvm_class("GBTRegressionModel")("boosted_trees", trees, weights, n_features))
 
 
 def _jvm_class(name: str):
