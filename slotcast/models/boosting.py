@@ -17,8 +17,8 @@ from slotcast.models.settings import PARTITION_ROWS
 from slotcast.models.trees import RESIDUAL, SCORE, VECTOR, Trees, vector_of
 from slotcast.sources.folders import Folder
 
-# A smaller partition spends longer on sending its histograms than on filling them.
-_MIN_PARTITION_ROWS = 5000
+# With fewer rows for each, starting one more grove costs more than it saves.
+_ROWS_WORTH_A_GROVE = 5000
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,8 @@ class Examples:
     """Rows to learn from and, marked ``held_out``, any rows by which to judge each round.
 
     ``start`` is the mean target of the former, which a model predicts before its first round.
-    ``digest`` changes with any value of any row.
+    ``digest`` changes with any value of any row. A forest is grown as ``n_groves`` jobs of
+    ``n_partitions`` tasks; both follow from the number of rows, and never from the cluster.
     """
 
     frame: DataFrame
@@ -34,6 +35,7 @@ class Examples:
     n_rows: int
     n_held_out: int
     n_partitions: int
+    n_groves: int
     start: float
     digest: str
 
@@ -44,11 +46,12 @@ class Examples:
         features: Sequence[str],
         held_out: DataFrame | None = None,
         partition_rows: int = PARTITION_ROWS,
-        min_partitions: int = 3,
+        min_tasks: int = 4,
     ) -> Examples:
         """Take rows of a stored matrix, which every stage of a fit reads again.
 
-        ``min_partitions`` lets a small fit use several cores, as far as its rows are worth it.
+        ``min_tasks`` lets a small fit use several cores, as far as its rows are worth it. They
+        divide the trees among them, since every further partition would send all histograms again.
         """
         columns = ["row_id", *features, "target"]
         frame = matrix.select(*columns, F.lit(False).alias("held_out"))
@@ -67,9 +70,9 @@ class Examples:
             raise DataCheckError("there are no rows to validate on")
         if n_ids != n_rows + n_held_out:
             raise DataCheckError("every row of a fit needs a row_id of its own")
-        least = min(min_partitions, n_rows // _MIN_PARTITION_ROWS)
-        n_partitions = max(math.ceil(n_rows / partition_rows), least)
-        return cls(frame, list(features), n_rows, n_held_out, n_partitions, start, digest)
+        n_partitions = math.ceil(n_rows / partition_rows)
+        n_groves = max(1, min(min_tasks // n_partitions, n_rows // _ROWS_WORTH_A_GROVE))
+        return cls(frame, list(features), n_rows, n_held_out, n_partitions, n_groves, start, digest)
 
     def with_residuals(self, stored: DataFrame | None = None) -> DataFrame:
         """The rows as vectors with their ``stored`` residuals, or with those before any round.

@@ -60,7 +60,8 @@ def fit(
     if rows.n_held_out and not rule:
         rule = Patience(settings.patience)
     fits = fits or scratch_folder(rows.frame.sparkSession, "fits")
-    identity = (rows.digest, rows.features, rows.n_partitions, replace(settings, patience=0))
+    layout = (rows.n_partitions, rows.n_groves)
+    identity = (rows.digest, rows.features, layout, replace(settings, patience=0))
     folder = fits.child_for("fit", identity)
     with folder.lock, _TURNS:
         progress = _Progress(rows, settings, rule, folder, _saved_stages(folder))
@@ -119,7 +120,8 @@ class _Progress:
                 superseded = caches.pop_all()
                 caches.callback(rows.persist().unpersist)
                 with superseded:
-                    forest = trees.grow(rows.where("NOT held_out"), self.settings, rounds)
+                    learned = rows.where("NOT held_out")
+                    forest = trees.grow(learned, self.settings, rounds, self.rows.n_groves)
                 if self.rule:
                     errors += forest.evaluateEachIteration(rows.where("held_out"), "squared")
                 left = F.col(RESIDUAL) - F.col(SCORE)

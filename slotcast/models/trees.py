@@ -8,6 +8,8 @@ residuals by ``RandomForestRegressor``, and then joined, with their weights, in
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import pairwise
 
 from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.models.settings import TreeSettings
+from slotcast.session import concurrently
 
 # The columns that the models read and write.
 VECTOR, RESIDUAL, SCORE = "_features", "label", "_score"
@@ -57,17 +60,28 @@ def vector_of(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(f'double({name})' for name in features)})"))
 
 
-def grow(rows: DataFrame, settings: TreeSettings, rounds_before: int) -> Trees:
-    """The fit's next `TreeSettings.forest_rounds` rounds, learned in the same passes over ``rows``.
+def grow(rows: DataFrame, settings: TreeSettings, rounds_before: int, n_groves: int = 1) -> Trees:
+    """The fit's next `TreeSettings.forest_rounds` rounds, all learned from the same residuals.
 
     Each tree draws its own rows and features. Its weight is the learning rate times the share of
-    the residual that the forest's earlier trees have left.
+    the residual that the forest's earlier trees have left. The forest is cut into up to
+    ``n_groves`` runs of trees, which grow side by side, each in its own passes over ``rows``.
     """
     n_trees = min(settings.forest_rounds, settings.max_rounds - rounds_before)
+    cuts = sorted({n_trees * grove // n_groves for grove in range(n_groves + 1)})
+    grove = partial(_grow_grove, rows, settings, rounds_before)
+    groves = [partial(grove, range(*ends)) for ends in pairwise(cuts)]
+    return groves[0]() if len(groves) == 1 else join(concurrently(rows.sparkSession, groves))
+
+
+def _grow_grove(
+    rows: DataFrame, settings: TreeSettings, rounds_before: int, places: range
+) -> Trees:
+    """The trees that have these ``places`` in their forest."""
     estimator = RandomForestRegressor(
         featuresCol=VECTOR,
         labelCol=RESIDUAL,
-        numTrees=n_trees,
+        numTrees=len(places),
         maxDepth=settings.depth,
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_leaf_rows,
@@ -75,13 +89,13 @@ def grow(rows: DataFrame, settings: TreeSettings, rounds_before: int) -> Trees:
         bootstrap=False,
         subsamplingRate=settings.share,
         featureSubsetStrategy=str(float(settings.share)),
-        seed=((settings.seed << 32) + rounds_before) * _SEED_STRIDE % 2**62,
+        seed=((settings.seed << 32) + rounds_before + places.start) * _SEED_STRIDE % 2**62,
     )
     rounded = F.rint(F.col(RESIDUAL) * _RESIDUAL_STEPS) / _RESIDUAL_STEPS
     forest = estimator._fit_java(rows.select(VECTOR, rounded.alias(RESIDUAL)))
-    weights, rate = _new_array(SparkContext._jvm.double, n_trees), settings.learning_rate
-    for index in range(n_trees):
-        weights[index] = float(rate * (1 - rate) ** index)
+    weights, rate = _new_array(SparkContext._jvm.double, len(places)), settings.learning_rate
+    for index, place in enumerate(places):
+        weights[index] = float(rate * (1 - rate) ** place)
     return _model(forest.trees(), weights, forest.numFeatures())
 
 

@@ -210,6 +210,22 @@ def test_a_fit_does_not_depend_on_the_cluster_or_on_other_fits(spark, monkeypatc
     assert concurrently(spark, [scored, scored]) == [alone, alone]
 
 
+def test_a_small_fit_divides_its_trees_and_a_large_one_its_rows(spark):
+    matrix = problem(spark, n_rows=20_000)
+    layouts = [Examples.of(matrix, INPUTS, partition_rows=n) for n in (20_000, 10_000, 2000)]
+    assert [(each.n_partitions, each.n_groves) for each in layouts] == [(1, 4), (2, 2), (10, 1)]
+    first, second = (scores(stages.fit(layouts[0], SMALL), problem(spark)) for _ in range(2))
+    assert first == second
+
+
+@pytest.mark.parametrize("n_groves", [3, 9])
+def test_groves_make_one_forest_of_different_trees(rows, n_groves):
+    settings = replace(SMALL, learning_rate=0.2, max_rounds=100)
+    forest = trees.grow(rows.with_residuals(), settings, 10, n_groves)
+    assert forest.treeWeights == pytest.approx([0.2 * 0.8**place for place in range(5)])
+    assert len({tree.toDebugString.partition("\n")[2] for tree in forest.trees}) == 5
+
+
 def test_a_split_can_separate_any_two_slots(spark):
     slots = spark.range(96 * 3).selectExpr("id AS row_id", "id % 96 AS slot", "1D * slot AS target")
     settings = TreeSettings(1, share=1, min_leaf_rows=1, max_depth=7, max_rounds=1)
