@@ -10,7 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from slotcast.llm.integers import inner_products, pack, unpack
+from slotcast.llm.integers import narrow_products, pack, unpack
+from slotcast.llm.tasks import places_in_groups
 
 # Below any score or bound.
 NO_SCORE = -(2**62)
@@ -63,18 +64,14 @@ class Approximations(NamedTuple):
 
     def bounds(self, queries: Queries) -> tuple[np.ndarray, np.ndarray]:
         """Upper bounds by (query, vector), and for each query how far the lower ones lie below."""
-        vectors = queries.of_width(len(self.cell_width))
-        upper = inner_products(vectors, self.corners)
-        upper += (np.maximum(vectors, 0) @ (self.cell_width - 1))[:, None]
-        if queries.skip_own:
-            upper[queries.ids[:, None] == self.ids] = NO_SCORE
-        return upper, abs(vectors) @ (self.cell_width - 1)
+        at_corners, above, gap = self._at_corners(queries)
+        return _raised(at_corners, above[:, None]), gap
 
     def most_promising(self, queries: Queries) -> np.ndarray:
         """By query: the upper and lower bound and the id of the vector with the best bounds."""
-        upper, gap = self.bounds(queries)
-        best = upper.argmax(axis=1)
-        highest = upper[np.arange(len(best)), best]
+        at_corners, above, gap = self._at_corners(queries)
+        best = at_corners.argmax(axis=1)
+        highest = _raised(at_corners[np.arange(len(best)), best], above)
         return np.stack([highest, np.maximum(highest - gap, NO_SCORE), self.ids[best]])
 
     def search(
@@ -104,3 +101,17 @@ class Approximations(NamedTuple):
             query, row, turn = (each[~now & ~settled] for each in (query, row, turn - n_reads))
             n_reads = min(2 * n_reads, _MOST_READS_AT_ONCE)
         return scores, ids
+
+    def _at_corners(self, queries: Queries) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Products by (query, corner). By query: what upper bounds add, and the gap below those."""
+        vectors, reach = queries.of_width(len(self.cell_width)), self.cell_width - 1
+        products = narrow_products(vectors, self.corners)
+        if queries.skip_own:
+            first = np.searchsorted(self.ids, queries.ids)
+            query, place = places_in_groups(np.searchsorted(self.ids, queries.ids, "right") - first)
+            products[query, first[query] + place] = NO_SCORE
+        return products, np.maximum(vectors, 0) @ reach, abs(vectors) @ reach
+
+
+def _raised(products: np.ndarray, by: np.ndarray) -> np.ndarray:
+    return np.where(products == NO_SCORE, NO_SCORE, products.astype(np.int64) + by)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from slotcast.errors import DataCheckError
 from slotcast.functions.numbers import is_finite
 
+_EXACT_IN_SINGLES = 2.0**24
 _EXACT_IN_DOUBLES = 2.0**53
 # Below this, products, distances and their bounds all fit in 64 bits.
 _LARGEST_SUM = 2.0**61
@@ -50,6 +51,14 @@ def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.astype(kind) @ right.astype(kind).T).astype(np.int64)
 
 
+def narrow_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`inner_products` that are only compared. They stay in single precision if that is exact."""
+    largest = float(abs(left).sum(axis=1).max(initial=0)) * float(abs(right).max(initial=0))
+    if largest < _EXACT_IN_SINGLES:
+        return left.astype(np.float32) @ right.astype(np.float32).T
+    return inner_products(left, right)
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     distances = inner_products(-2 * left, right)
     distances += squared_norms(right)
