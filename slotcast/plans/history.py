@@ -70,7 +70,7 @@ class ReadingHistory:
     def fetch(self, row_ids: Sequence[int]) -> DataFrame:
         """`read` for a few readings, from the files that can hold them."""
         ids = small_frame(self.folder.spark, [[each] for each in row_ids], "row_id bigint")
-        return _with_periods(self.table.lookup(ids).where(F.col("row_id").isin(list(row_ids))))
+        return _with_periods(self.table.lookup(ids))
 
     def as_of(self, moment: datetime) -> DataFrame:
         """Train as it was known at ``moment``, from which a forecast of that time can be redone."""

@@ -2,6 +2,9 @@
 
 Rows are written in ranges of an integer key, and each file's lowest and highest key is recorded.
 The record has one entry per file, like the listing that Spark itself keeps of any table.
+
+A file of scattered corrections spans nearly all keys. So each file also has Parquet's Bloom filter
+on its key, by which the scan for a few ids passes over it without reading a row.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ from slotcast.sources.folders import Folder
 # By default Spark joins shuffle partitions up to this size, and so fills files about this far.
 _FILE_BYTES = 64 * 2**20
 _SIGN_BIT = 63
+# Up to this many ids are named in the scan. With far more, one would pass every filter by chance.
+MAX_NAMED_IDS = 256
+_FALSE_POSITIVE_RATE = 0.001
 
 
 class KeyRange(NamedTuple):
@@ -40,7 +46,7 @@ def write_indexed(
     is_small = min_files > 1 and input_bytes(frame) < min_files * _FILE_BYTES
     ranges = [*([min_files] if is_small else []), key, F.xxhash64(*frame.columns)]
     placed = frame.repartitionByRange(*ranges).sortWithinPartitions(*partition_by, key)
-    stored = folder.write_table(placed, partition_by).read_table()
+    stored = folder.write_table(placed, partition_by, **_bloom_filter_on(key)).read_table()
     path = F.substring_index("_metadata.file_path", "/", -1 - len(partition_by))
     files = stored.groupBy(path).agg(F.min(key), F.max(key), F.count("*")).collect()
     return {unquote(name): KeyRange(*values) for name, *values in sorted(files)}
@@ -67,3 +73,26 @@ def files_holding(ids: DataFrame, files: Mapping[str, Sequence[int]]) -> list[st
         .where("id BETWEEN low AND high")
     )
     return sorted(row.path for row in hits.select("path").distinct().collect())
+
+
+def rows_with(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``stored`` whose key, the one column of ``ids``, has a value that is there.
+
+    A few ids become a filter of the scan, which then skips row groups and pages. More are joined.
+    """
+    (key,) = ids.columns
+    few = [str(row[key]) for row in ids.dropna().take(MAX_NAMED_IDS + 1)]
+    if len(few) > MAX_NAMED_IDS:
+        return stored.join(ids, key, "left_semi").select(*stored.columns)
+    return stored.where(f"`{key}` IN ({', '.join(few)})" if few else "false")
+
+
+def _bloom_filter_on(key: str) -> dict[str, object]:
+    """Writer options for a filter that shrinks, by halves from 4 MB, to suit the keys it gets."""
+    return {
+        f"parquet.bloom.filter.enabled#{key}": True,
+        f"parquet.bloom.filter.fpp#{key}": _FALSE_POSITIVE_RATE,
+        f"parquet.bloom.filter.candidates.number#{key}": 13,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.max.bytes": 4 * 2**20,
+    }

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from slotcast.frames import small_frame
-from slotcast.sources.file_index import KeyRange, files_holding, write_indexed
+from slotcast.sources.file_index import KeyRange, files_holding, rows_with, write_indexed
 from slotcast.sources.folders import Folder
 from slotcast.sources.versions import VersionedTable
 
@@ -57,7 +57,7 @@ class IndexedTable:
     def lookup(self, ids: DataFrame) -> DataFrame:
         """All rows whose key is in the same column of ``ids``, from the files that can hold one."""
         keys = ids.select(self.key).distinct()
-        return self._read(files_holding(keys, self.files())).join(keys, self.key, "left_semi")
+        return rows_with(self._read(files_holding(keys, self.files())), keys)
 
     def _parts(self) -> Parts:
         current = self.versions.current()

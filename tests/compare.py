@@ -58,3 +58,14 @@ def r2_of(demand, prediction) -> float:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(frame) -> int:
+    """How many rows computing ``frame`` takes out of files. Its session loses adaptive plans."""
+    frame.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    again = frame.select("*")
+    again.collect()
+    leaves = again._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = [leaves.apply(index) for index in range(leaves.size())]
+    scans = [node for node in nodes if node.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -14,12 +14,12 @@ from slotcast.plans.history import MIN_TRAIN_FILES, ReadingHistory
 from slotcast.plans.upkeep import TrainTable
 from slotcast.queries import upkeep_sql
 from slotcast.sources.batches import KeyedTable
-from slotcast.sources.file_index import files_holding
+from slotcast.sources.file_index import MAX_NAMED_IDS, files_holding, rows_with
 from slotcast.sources.folders import Folder
 from slotcast.sources.indexed import IndexedTable
 from slotcast.sources.tables import TRAIN_COLUMNS, read_table
 from tests import made_up
-from tests.compare import assert_same_rows, plan_of, run_sql
+from tests.compare import assert_same_rows, plan_of, rows_scanned, run_sql
 from tests.made_up import message, reading
 
 
@@ -75,6 +75,26 @@ def test_a_keyed_lookup_finds_the_newest_row_across_compactions(spark, folder):
     assert (folder / "_compacted").exists()
 
 
+def test_a_lookup_reads_no_row_of_scattered_batches_that_only_span_its_id(spark, tmp_path):
+    table = IndexedTable(Folder(spark.newSession(), str(tmp_path)), "id", "id bigint")
+    for remainder in range(3):
+        table.append(spark.range(remainder, 400_000, 4))
+    found, absent = (table.lookup(spark.range(each, each + 1)) for each in (200_001, 200_003))
+    assert len(found.inputFiles()) == len(absent.inputFiles()) == 3
+    # A Parquet page has at most 20,000 rows.
+    assert rows_scanned(absent) == 0 < rows_scanned(found) <= 20_000
+    assert found.collect() == [(200_001,)]
+
+
+@pytest.mark.parametrize("n_ids", [0, 1, MAX_NAMED_IDS // 2, MAX_NAMED_IDS])
+def test_few_ids_and_many_find_the_same_kind_of_rows(spark, n_ids):
+    ids = [-(2**63), 2**63 - 1, *range(0, 900, 3)]
+    rows = [(str(each), each) for each in [*ids, *range(50)]]
+    asked = small_frame(spark, [[each] for each in [None, *ids[:n_ids]] * 2], "k bigint")
+    found = rows_with(small_frame(spark, rows, "v string, k bigint"), asked).collect()
+    assert sorted(found) == sorted(row for row in rows if row[1] in ids[:n_ids])
+
+
 def test_a_one_row_merge_reads_only_the_files_that_can_hold_it(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -18,7 +18,7 @@ from slotcast.streaming.scores import ArchivingErrorMonitor, ErrorMonitor, Score
 from slotcast.streaming.serving import FeatureServing, ModelServing
 from slotcast.streaming.statistics import CellSlotEncoding, RollingState
 from tests import made_up
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_scanned, run_sql
 from tests.made_up import BRIEF, message, reading
 
 JOBS = {
@@ -133,17 +133,6 @@ def test_corrections_lower_a_maximum_and_empty_an_hour(folder, tmp_path):
     assert after(message(6, 30, 1, day_no=49), message(7, 30, 2, day_no=49)) == [(49, 2, 0.5)]
 
 
-def rows_scanned(frame) -> int:
-    """How many rows computing ``frame`` takes out of files."""
-    frame.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
-    again = frame.select("*")
-    again.collect()
-    leaves = again._jdf.queryExecution().executedPlan().collectLeaves()
-    nodes = [leaves.apply(index) for index in range(leaves.size())]
-    scans = [node for node in nodes if node.nodeName().startswith("Scan parquet")]
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
-
-
 @pytest.mark.parametrize("job", [DistrictHourly, RollingState, ScoreBlend, ErrorMonitor])
 def test_the_cost_of_a_batch_does_not_grow_with_history(job, folder, tmp_path, monkeypatch):
     """Each batch brings 20 new rows, and one late change to a row of the batch before."""
