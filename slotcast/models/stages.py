@@ -88,7 +88,7 @@ class _Stage:
 
 def _saved_stages(folder: Folder) -> list[_Stage]:
     names = (name for name in folder.names() if name.startswith(_PREFIX))
-    stages = (_Stage(folder / name, int(name.removeprefix(_PREFIX))) for name in names)
+    stages = (_Stage((folder / name).content(), int(name.removeprefix(_PREFIX))) for name in names)
     return sorted(stages, key=lambda stage: stage.last_round)
 
 

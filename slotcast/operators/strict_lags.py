@@ -75,5 +75,5 @@ class StrictLags:
             accepted = reviewed.where(f"NOT {IS_REFUSED}").select(*rows.columns)
             (staging / "lags").write_table(self.look_up(accepted))
 
-        folder.publish(fill)
-        return (folder / "lags").read_table().unionByName((folder / "quarantine").read_table())
+        tables = folder.publish(fill)
+        return (tables / "lags").read_table().unionByName((tables / "quarantine").read_table())

@@ -21,7 +21,7 @@ def write_report(folder: Folder, report: dict[str, Any]) -> None:
 
 
 def read_report(folder: Folder) -> dict[str, Any]:
-    return folder.read_json(REPORT_FILE)
+    return folder.content().read_json(REPORT_FILE)
 
 
 def accuracy(r2: float | None) -> dict[str, float | None]:

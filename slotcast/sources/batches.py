@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.frames import union_all
-from slotcast.sources.file_index import files_holding, write_indexed
-from slotcast.sources.folders import Folder
+from slotcast.sources.file_index import files_holding, rows_with, write_indexed
+from slotcast.sources.folders import ATTEMPT, BY_MANIFEST, Folder
 from slotcast.sources.scratch import materialize
 
 COMPACT_SHARE = 0.25
@@ -47,6 +47,10 @@ class BatchTable:
     def part(self, batch_no: int) -> Folder:
         return self.folder / f"{_PREFIX}{batch_no}"
 
+    def files_of(self, batch_no: int) -> Folder:
+        """The folder that holds a published batch, whether it came by rename or by manifest."""
+        return self.part(batch_no).content()
+
     def has(self, batch_no: int) -> bool:
         return self.part(batch_no).exists()
 
@@ -63,30 +67,36 @@ class BatchTable:
         return self.part(batch_no).publish(fill).read_table()
 
     def batch(self, batch_no: int) -> DataFrame:
-        return self.part(batch_no).read_table()
+        return self.files_of(batch_no).read_table()
 
     def latest(self) -> DataFrame:
         return self.batch(self.last_number())
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """All batches, or the given ones, together and with their ``batch_no``."""
-        paths = [self.part(number).path for number in numbers] if numbers else [self.folder.path]
-        return self._read_paths(paths)
+        return self._read_paths([self.files_of(each).path for each in numbers or self.numbers()])
 
     def lookup(self, ids: DataFrame, numbers: Sequence[int]) -> DataFrame:
         """`read` for the rows with one of the ``ids``, from the files that can hold any of them."""
         files = {
             (part / name).path: key_range
-            for part in map(self.part, numbers)
+            for part in map(self.files_of, numbers)
             for name, key_range in part.read_json(_INDEX_FILE).items()
         }
         keys = ids.select(self.index_by)
-        return self._read_paths(files_holding(keys, files)).join(keys, self.index_by, "left_semi")
+        return rows_with(self._read_paths(files_holding(keys, files)), keys)
 
     def _read_paths(self, paths: Sequence[str]) -> DataFrame:
-        example = self.part(0 if self.has(0) else self.last_number())
+        example = self.files_of(0 if self.has(0) else self.last_number())
         reader = self.folder.spark.read.schema(example.table_schema().add("batch_no", "long"))
-        return reader.option("basePath", self.folder.path).parquet(*paths)
+        renamed = [path for path in paths if path.startswith((self.folder / _PREFIX).path)]
+        others, reads = sorted(set(paths) - set(renamed)), []
+        if renamed or not others:
+            reads.append(reader.option("basePath", self.folder.path).parquet(*renamed))
+        if others:
+            base = self.folder / BY_MANIFEST
+            reads.append(reader.option("basePath", base.path).parquet(*others).drop(ATTEMPT))
+        return union_all(reads)
 
 
 @dataclass(frozen=True)
@@ -157,9 +167,9 @@ class KeyedTable:
         """The newest whole copy up to batch ``last``, and its number. Batch 0 is the first."""
         compactions = range(last - last % self.compact_every, 0, -self.compact_every)
         start = next(filter(self._compacted.has, compactions), 0)
-        return start, (self._compacted if start else self.changes).part(start)
+        return start, (self._compacted if start else self.changes).files_of(start)
 
     def _is_worth_compacting(self, last: int) -> bool:
         start, copy = self._last_copy(last)
-        changed = sum(self.changes.part(each).size_bytes() for each in range(start + 1, last + 1))
-        return changed >= COMPACT_SHARE * copy.size_bytes()
+        batches = map(self.changes.files_of, range(start + 1, last + 1))
+        return sum(batch.size_bytes() for batch in batches) >= COMPACT_SHARE * copy.size_bytes()

@@ -18,6 +18,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# 'rename' or 'manifest'. By default, only file systems known to do it atomically rename folders.
+PUBLISH_SETTING = "spark.slotcast.publish"
+_RENAMING_SCHEMES = ("file", "hdfs", "viewfs")
+# The files that the manifest <parent>/<name> publishes lie in <parent>/_data/<name>/attempt=<id>.
+BY_MANIFEST, ATTEMPT = "_data", "attempt"
+
+_MANIFEST_FILE = "_manifest.json"
 _SCHEMA_FILE = "_schema.json"
 _MADE_HERE: set[str] = set()
 _LOCKS = weakref.WeakValueDictionary()
@@ -127,18 +134,45 @@ class Folder:
         return self.spark.read.schema(self.table_schema()).parquet(self.path)
 
     def publish(self, fill: Callable[[Folder], Any]) -> Folder:
-        """Create this folder whole or not at all; do nothing if it is already there.
+        """Create this folder whole or not at all, unless it is there, and return its `content`.
 
-        ``fill`` writes into a fresh staging folder, which is then renamed into place. A stop
-        before the rename leaves only staging files, which readers skip. Like Spark's streaming
-        checkpoints, this needs a file system whose rename is atomic.
+        ``fill`` writes into a fresh folder that readers skip, so a stop shows nothing. Where a
+        folder's rename is atomic, that one is then moved here. Elsewhere it stays for good, and
+        all that appears here is a manifest naming it: one small file, which even an object store
+        shows whole or not at all.
         """
         with self.lock:
-            if self.exists():
-                return self
-            parent = self.file_system.makeQualified(self.hadoop_path).getParent().toString()
-            staging = Folder(self.spark, parent) / "_staging" / uuid.uuid4().hex
-            fill(staging)
-            if self.exists() or not self.file_system.rename(staging.hadoop_path, self.hadoop_path):
-                raise OSError(f"could not publish {self.path}; is another job writing there?")
-        return self
+            if not self.exists():
+                staged = self._stage(fill).hadoop_path
+                if self.exists() or not self.file_system.rename(staged, self.hadoop_path):
+                    raise OSError(f"could not publish {self.path}; is another job writing there?")
+        return self.content()
+
+    def content(self) -> Folder:
+        """Where the files published here lie: in this folder, or in the one its manifest names."""
+        if not self.is_file():
+            return self
+        attempt = self._parent.read_json(self.name)[ATTEMPT]
+        return self._parent / BY_MANIFEST / self.name / f"{ATTEMPT}={attempt}"
+
+    @cached_property
+    def _parent(self) -> Folder:
+        path = self.file_system.makeQualified(self.hadoop_path).getParent()
+        return Folder(self.spark, path.toString())
+
+    def _stage(self, fill: Callable[[Folder], Any]) -> Folder:
+        """Fill a fresh folder, and return what has to appear here: that folder, or its manifest."""
+        attempt = f"id-{uuid.uuid4().hex}"
+        if self._publishing_method() == "rename":
+            fill(staging := self._parent / "_staging" / attempt)
+            return staging
+        fill(staging := self._parent / BY_MANIFEST / self.name / f"{ATTEMPT}={attempt}")
+        staging.write_json(_MANIFEST_FILE, {ATTEMPT: attempt})
+        return staging / _MANIFEST_FILE
+
+    def _publishing_method(self) -> str:
+        usual = "rename" if self.uri.partition(":")[0] in _RENAMING_SCHEMES else "manifest"
+        method = self.spark.conf.get(PUBLISH_SETTING, usual)
+        if method not in ("rename", "manifest"):
+            raise ValueError(f"{PUBLISH_SETTING} must be rename or manifest, not {method!r}")
+        return method

@@ -71,7 +71,7 @@ class FeatureServing(_RowByRow):
 
     @cached_property
     def _enrichments(self) -> list[Enrichment]:
-        fitted = self.folder / "fitted"
+        fitted = (self.folder / "fitted").content()
         return [
             Fills(fitted / "fills").fixed_defaults(),
             smoothed_encoding(KeyStatistics(fitted / "encodings", self.KEY_SETS)),
