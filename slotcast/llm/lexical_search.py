@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from slotcast.llm.integers import pack, unpack
 from slotcast.llm.query_sharing import SharingGraph
 from slotcast.llm.rows import best_of_each
+from slotcast.llm.segments import publish_segment, read_blocks, require_no_index
 from slotcast.llm.tasks import (
     Columns,
     flatten,
@@ -91,6 +92,23 @@ class LexicalIndex:
         no statistic. Repeated rows are documents of their own. Other columns are ignored, and in
         the index of an empty table nothing is found.
         """
+        folder = folder or scratch_folder(documents.sparkSession, "lexical_index")
+        require_no_index(folder)
+        return cls(folder).add(documents, 0, block_documents, id_column, text_column)
+
+    def add(
+        self,
+        documents: DataFrame,
+        segment: int,
+        block_documents: int = BLOCK_DOCUMENTS,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+    ) -> LexicalIndex:
+        """Index further documents as `build` did those of segment 0, without reading those again.
+
+        A ``segment`` number is accepted once, so a retried job doubles nothing. Corpus statistics
+        are summed by each search, whose scores are therefore those of an index built in one go.
+        """
 
         def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for run in text_runs(batches):
@@ -98,9 +116,8 @@ class LexicalIndex:
                     yield from _invert(run.slice(start, block_documents))
 
         blocks = map_batches(_texts(documents, id_column, text_column), invert, _BLOCK)
-        numbered = blocks.withColumn("block_id", F.monotonically_increasing_id())
-        folder = folder or scratch_folder(documents.sparkSession, "lexical_index")
-        return cls(folder.write_table(numbered, maxRecordsPerFile=_BLOCKS_PER_FILE))
+        publish_segment(self.folder, segment, blocks, _BLOCKS_PER_FILE)
+        return self
 
     def search(
         self,
@@ -120,7 +137,7 @@ class LexicalIndex:
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
-        asked, blocks = _texts(items, id_column, text_column).distinct(), self.folder.read_table()
+        asked, blocks = _texts(items, id_column, text_column).distinct(), read_blocks(self.folder)
         size = asked.agg(F.sum(F.greatest(F.length("text"), F.lit(_LEAST_ITEM_BYTES)))).first()[0]
         n_groups = math.ceil((size or 1) / group_bytes)
         grouped = asked.withColumn("group", F.pmod(F.xxhash64("id"), n_groups))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from slotcast.llm.approximations import NO_SCORE, Approximations, Queries, approximate, is_no_worse
 from slotcast.llm.integers import as_matrix, is_usable, pack, to_integers, unpack
 from slotcast.llm.rows import best_of_each
+from slotcast.llm.segments import publish_segment, read_blocks, require_no_index
 from slotcast.llm.tasks import Columns, map_batches, map_cogroups
 from slotcast.operators.lookups import look_up, same_names
 from slotcast.sources.folders import Folder
@@ -78,6 +79,26 @@ class VectorFile:
         """
         if not 1 <= bits <= 8:
             raise ValueError(f"bits must be between 1 and 8, not {bits}")
+        file = cls(folder or scratch_folder(vectors.sparkSession, "vector_file"), tiling)
+        require_no_index(file.folder)
+        (file.folder / "_format").publish(lambda to: to.write_json("format.json", [scale, bits]))
+        if file._scale_and_bits() != [scale, bits]:
+            raise ValueError(f"{file.folder.path} was begun with another scale or number of bits")
+        return file.add(vectors, 0, id_column, vector_column)
+
+    def add(
+        self,
+        vectors: DataFrame,
+        segment: int,
+        id_column: str = "vec_id",
+        vector_column: str = "embedding",
+    ) -> VectorFile:
+        """Store further vectors as `build` did those of segment 0, without reading those again.
+
+        A ``segment`` number is accepted once, so a retried job doubles nothing. Every block has
+        cells of its own, so new vectors may lie anywhere and searches stay exact.
+        """
+        (scale, bits), tiling = self._scale_and_bits(), self.tiling
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
@@ -90,11 +111,8 @@ class VectorFile:
         rows = _integer_rows(vectors, scale, id_column, vector_column)
         in_order = rows.repartitionByRange("vector", "id").sortWithinPartitions("vector", "id")
         blocks = map_batches(in_order, cut, "approximations binary, exact binary")
-        numbered = blocks.withColumn("block_id", F.monotonically_increasing_id())
-        folder = folder or scratch_folder(vectors.sparkSession, "vector_file")
-        folder.write_table(numbered, maxRecordsPerFile=tiling.shard_blocks)
-        folder.write_json("_vectors.json", {"scale": scale})
-        return cls(folder, tiling)
+        publish_segment(self.folder, segment, blocks, tiling.shard_blocks)
+        return self
 
     def search(
         self,
@@ -112,7 +130,7 @@ class VectorFile:
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
-        scale, blocks = self.folder.read_json("_vectors.json")["scale"], self.folder.read_table()
+        (scale, _), blocks = self._scale_and_bits(), read_blocks(self.folder)
         rows = _integer_rows(queries, scale, id_column, vector_column)
         distinct = rows.groupBy(F.col("id").alias("query_id")).agg(F.min("vector").alias("vector"))
         asked = materialize(distinct, "queries")
@@ -132,6 +150,9 @@ class VectorFile:
         ranked = best_of_each(found, "query_id", [F.desc("score"), "vec_id"], k)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
+    def _scale_and_bits(self) -> list:
+        return (self.folder / "_format").content().read_json("format.json")
+
     def _tiles(self, asked: DataFrame, n_groups: int, blocks: DataFrame) -> list[DataFrame]:
         """Queries and approximations, each copied to every (``group``, ``shard``) that needs it."""
         n_shards = max(1, math.ceil(blocks.count() / self.tiling.shard_blocks))

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -91,6 +92,17 @@ def test_odd_rows(spark, odd_documents, folder):
     assert sorted(found.collect()) == brute_force(odd_rows(), items, 20)
 
 
+def test_a_grown_index_scores_as_one_built_at_once_even_after_a_failed_addition(spark, folder):
+    rows = [(n, prose(10 + n, n % 7)) for n in range(60)]
+    items = [(n, prose(6, n)) for n in range(7)]
+    index, added = LexicalIndex.build(table(spark, rows[:20]), folder), table(spark, rows[20:])
+    broken = added.selectExpr("doc_id", "if(doc_id = 59, raise_error('lost'), text) AS text")
+    with pytest.raises(Exception, match="lost"):
+        index.add(broken, 1)
+    found = index.add(added, 1).add(added, 1).search(table(spark, items, "item_id"), 30)
+    assert sorted(found.collect()) == brute_force(rows, items, 30)
+
+
 def test_a_term_that_every_document_has_scores_nothing(spark):
     index = LexicalIndex.build(table(spark, [(n, "the") for n in range(600)]))
     assert index.search(table(spark, [(1, "the")], "item_id"), 5).collect() == []

@@ -45,6 +45,16 @@ def test_a_block_bounds_every_score_and_finds_the_best(vectors, bits, k):
     assert (scores[:, len(ids) :] == NO_SCORE).all()
 
 
+@pytest.mark.parametrize("reach", [100, 2**11, 2**12, 2**28])
+def test_the_best_bound_is_exact_at_any_magnitude_and_skips_every_own_row(reach):
+    vectors = reach - np.random.default_rng(0).integers(1, 50, (40, 4))
+    ids = np.arange(len(vectors)) // 3
+    block = Approximations.read(approximate(ids, vectors, bits=6))
+    exact = np.where(ids[:, None] == ids, NO_SCORE, vectors @ vectors.T)
+    expected = [exact.max(axis=1), exact.max(axis=1), ids[exact.argmax(axis=1)]]
+    assert (block.most_promising(Queries(ids, vectors, skip_own=True)) == expected).all()
+
+
 def test_few_exact_vectors_are_read():
     class Counting(list):
         def __getitem__(self, rows):
@@ -85,6 +95,19 @@ def test_odd_rows(spark, folder):
         assert sorted(found.collect()) == brute_force(rows, rows, k, skip_own)
 
 
+def test_added_segments_are_searched_as_one_file_and_count_once(spark, folder):
+    rng = np.random.default_rng(2)
+    rows = list(enumerate((rng.normal(size=(90, 4)) * np.repeat([1, 1.5], 45)[:, None]).tolist()))
+    VectorFile.build(embeddings(spark, rows[:45]), folder, bits=3, tiling=TINY_TILES)
+    file = VectorFile(folder, TINY_TILES)
+    for segment, added in [(1, rows[45:]), (1, rows[45:]), (7, [])]:
+        file.add(embeddings(spark, added), segment)
+    found = file.search(embeddings(spark, rows[::9]), 8)
+    assert sorted(found.collect()) == brute_force(rows, rows[::9], 8)
+    pytest.raises(FileExistsError, VectorFile.build, embeddings(spark, rows), folder)
+    pytest.raises(ValueError, file.add, embeddings(spark, rows), -1)
+
+
 def test_without_queries_or_candidates_nothing_is_found(spark):
     none, one = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
     alone = VectorFile.build(one)
