@@ -1,7 +1,7 @@
 """Parquet tables that change by numbered batches, each published whole and only once.
 
-Batch n lies in ``<table>/batch_no=n``. Writing a batch number again does nothing, which is what
-lets a restarted job replay its last step safely. Old batches are never changed or removed.
+Batch n is published as ``<table>/batch_no=n``. Writing a batch number again does nothing, which is
+what lets a restarted job replay its last step safely. Old batches are never changed or removed.
 """
 
 from __future__ import annotations
