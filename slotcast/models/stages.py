@@ -2,7 +2,7 @@
 
 A folder of fits holds one folder per fit, named by a digest of its rows and of the settings that
 shape its trees. So a restart finds its own stages, changed data never meet old ones, and jobs that
-need the same rounds train them once.
+need the same rounds train them once, whatever rule or limit of whole forests ends each of them.
 
     <fit>/round-00100/trees/         rounds 1 to 100
     <fit>/round-00100/stage.json     their held-out errors, and where the residuals lie
@@ -54,6 +54,7 @@ def fit(
     Without held-out rows it runs exactly ``settings.max_rounds`` rounds. With them it ends by the
     ``rule``, which defaults to the settings' patience, and keeps the rounds that the rule keeps.
     With ``pause_after`` it returns at the first save after that many rounds, with all saved so far.
+    A fit that met its limit goes on under a higher one, if both are whole numbers of forests.
     """
     if rule and not rows.n_held_out:
         raise ValueError("a stopping rule needs held-out rows")
@@ -61,7 +62,7 @@ def fit(
         rule = Patience(settings.patience)
     fits = fits or scratch_folder(rows.frame.sparkSession, "fits")
     layout = (rows.n_partitions, rows.n_groves)
-    identity = (rows.digest, rows.features, layout, replace(settings, patience=0))
+    identity = (rows.digest, rows.features, layout, _without_ending(settings))
     folder = fits.child_for("fit", identity)
     with folder.lock, _TURNS:
         progress = _Progress(rows, settings, rule, folder, _saved_stages(folder))
@@ -70,9 +71,18 @@ def fit(
         return progress.booster()
 
 
-@dataclass(frozen=True)
+def _without_ending(settings: TreeSettings) -> TreeSettings:
+    """The settings that shape trees. The round limit does so only if it cuts a forest short."""
+    cuts_short = settings.max_rounds % settings.forest_rounds
+    return replace(settings, patience=0, max_rounds=settings.max_rounds if cuts_short else 0)
+
+
+@dataclass
 class _Stage:
-    """Saved rounds up to ``last_round``. Their trees are read only when they are asked for."""
+    """Saved rounds up to ``last_round``. Their trees are read only when they are asked for.
+
+    Only the newest stage still holds them as ``grown``, so a long fit does not fill the heap.
+    """
 
     folder: Folder
     last_round: int
@@ -102,11 +112,12 @@ class _Progress:
 
     @property
     def rounds(self) -> int:
-        return self.stages[-1].last_round if self.stages else 0
+        """The saved rounds within the limit; a fit with a higher one may have saved more."""
+        return min(self.stages[-1].last_round, self.settings.max_rounds) if self.stages else 0
 
     @property
     def errors(self) -> list[float]:
-        return [error for stage in self.stages for error in stage.facts["errors"]]
+        return [error for stage in self.stages for error in stage.facts["errors"]][: self.rounds]
 
     def is_finished(self) -> bool:
         return self._ends(self.rounds, self.errors)
@@ -163,5 +174,6 @@ class _Progress:
         published = (self.folder / f"{_PREFIX}{last_round:05}").publish(fill)
         if self.stages:
             self._residuals().discard()
+            self.stages[-1].grown = None
         self.stages.append(_Stage(published, last_round, model))
         _log.info("saved round %d of %s", last_round, self.folder.name)

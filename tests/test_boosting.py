@@ -179,6 +179,19 @@ def test_rules_share_saved_rounds_and_a_finished_fit_trains_nothing(
     assert len(list(Path(folder.path).glob("*/residuals-*"))) == 1
 
 
+def test_a_fit_goes_on_under_a_higher_limit_and_serves_a_lower_one(
+    rows, valid, undisturbed, folder, grown
+):
+    short, long = (replace(STUMPS, max_rounds=n * STUMPS.forest_rounds) for n in (2, 1000))
+    at_first = stages.fit(rows, short, folder)
+    assert (at_first.stopped_by, at_first.errors) == ("limit", undisturbed.errors[:6])
+    assert scores(stages.fit(rows, long, folder), valid) == scores(undisturbed, valid)
+    again = stages.fit(rows, short, folder)
+    assert (again.ending(), scores(again, valid)) == (at_first.ending(), scores(at_first, valid))
+    assert stages.fit(rows, replace(STUMPS, max_rounds=9), folder).errors == undisturbed.errors[:9]
+    assert grown() == list(range(0, len(undisturbed.errors), 3))
+
+
 def test_other_rows_or_settings_never_meet_saved_rounds(spark, folder, grown):
     matrix, one_round = problem(spark), replace(SMALL, max_rounds=1)
     corrected = matrix.withColumn("target", F.expr("if(row_id = 7, 0.5, target)"))
