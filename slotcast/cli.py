@@ -27,20 +27,27 @@ from slotcast.sources.folders import Folder
 from slotcast.sources.inputs import FILE_FORMATS
 from slotcast.sources.tables import read_table
 from slotcast.sources.versions import VersionedTable
-from slotcast.streaming.feed import DistrictHourly, FeedIngest
-from slotcast.streaming.scores import ArchivingErrorMonitor, ErrorMonitor, ScoreBlend
+from slotcast.streaming.feed import ArchivingFeedIngest, DistrictHourly, FeedIngest
+from slotcast.streaming.scores import (
+    ArchivingErrorMonitor,
+    ArchivingScoreBlend,
+    ErrorMonitor,
+    ScoreBlend,
+)
 from slotcast.streaming.serving import FeatureServing, ModelServing
 from slotcast.streaming.statistics import CellSlotEncoding, RollingState
 
 # Each streaming job with the tables that it reads as streams.
 STREAMS = {
     "feed_ingest": (FeedIngest, ["demand_feed"]),
+    "feed_archive": (ArchivingFeedIngest, ["demand_feed"]),
     "district_hourly": (DistrictHourly, ["demand_feed"]),
     "target_encoding": (CellSlotEncoding, ["demand_train"]),
     "rolling_state": (RollingState, ["demand_train"]),
     "test_features": (FeatureServing, ["demand_test"]),
     "model_scoring": (ModelServing, ["demand_test"]),
     "score_blend": (ScoreBlend, ["past_scores"]),
+    "score_archive": (ArchivingScoreBlend, ["past_scores"]),
     "error_monitor": (ErrorMonitor, ["past_rows", "past_scores"]),
     "error_archive": (ArchivingErrorMonitor, ["past_rows", "past_scores"]),
 }

@@ -11,6 +11,8 @@ from slotcast.functions.clock import slot_end_seconds, with_clock
 from slotcast.functions.validity import OK, reading_status
 from slotcast.operators.corrections import newest
 from slotcast.sources.batches import BatchTable, KeyedTable
+from slotcast.sources.indexed import IndexedTable
+from slotcast.streaming.archive import archiving
 from slotcast.streaming.job import StreamJob, drain, drop_repeats, land
 
 
@@ -52,6 +54,27 @@ class FeedIngest(StreamJob):
         return both.select("message_id", "row_id", "status", "slot", "delay_seconds")
 
 
+class ArchivingFeedIngest(FeedIngest):
+    """A `FeedIngest` for feeds without end, whose checkpoint never grows.
+
+    The ids seen so far lie in an indexed table instead of in Spark's state, and a batch reads just
+    the files that can hold its own. That is cheap where ids rise with time; where they do not, it
+    reads most of this one column.
+    """
+
+    @property
+    def seen(self) -> IndexedTable:
+        return IndexedTable(self.folder / "seen", "message_id", "message_id bigint")
+
+    def plan(self, feed: DataFrame) -> DataFrame:
+        return feed.withColumn("status", reading_status())
+
+    def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        with archiving(batch, self.seen) as ids:
+            messages = batch.dropDuplicates(["message_id"]).join(ids.new, "message_id")
+            super().write_batch(messages, batch_no)
+
+
 class DistrictHourly(StreamJob):
     """The count, mean and maximum of demand per district (q4), day and hour, under corrections.
 

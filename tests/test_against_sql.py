@@ -101,11 +101,13 @@ SQL_OF = {
     upkeep.encode_backfill: upkeep_sql.REPAIRED_STATISTICS,
     upkeep.lag_backfill: upkeep_sql.REPAIRED_LAGS,
     streams.stream_feed_ingest: streams_sql.MESSAGE_STATUS,
+    streams.stream_feed_archive: streams_sql.MESSAGE_STATUS,
     streams.stream_district_hourly: streams_sql.DISTRICT_HOURS,
     streams.stream_target_encoding: streams_sql.CELL_SLOT_ENCODING,
     streams.stream_rolling_state: streams_sql.NEWEST_ROLLING,
     streams.stream_test_features: streams_sql.SERVED_FEATURES,
     streams.stream_score_blend: streams_sql.BLENDED_SCORES,
+    streams.stream_score_archive: streams_sql.BLENDED_SCORES,
     streams.stream_error_monitor: streams_sql.HOURLY_ERRORS,
     streams.stream_error_archive: streams_sql.HOURLY_ERRORS,
 }

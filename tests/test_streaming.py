@@ -12,9 +12,14 @@ from slotcast.queries import streams, streams_sql
 from slotcast.sources import indexed
 from slotcast.sources.folders import Folder
 from slotcast.sources.tables import read_table, table_path
-from slotcast.streaming.feed import DistrictHourly, FeedIngest
+from slotcast.streaming.feed import ArchivingFeedIngest, DistrictHourly, FeedIngest
 from slotcast.streaming.job import read_stream
-from slotcast.streaming.scores import ArchivingErrorMonitor, ErrorMonitor, ScoreBlend
+from slotcast.streaming.scores import (
+    ArchivingErrorMonitor,
+    ArchivingScoreBlend,
+    ErrorMonitor,
+    ScoreBlend,
+)
 from slotcast.streaming.serving import FeatureServing, ModelServing
 from slotcast.streaming.statistics import CellSlotEncoding, RollingState
 from tests import made_up
@@ -23,10 +28,12 @@ from tests.made_up import BRIEF, message, reading
 
 JOBS = {
     FeedIngest: (["demand_feed"], streams_sql.MESSAGE_STATUS),
+    ArchivingFeedIngest: (["demand_feed"], streams_sql.MESSAGE_STATUS),
     DistrictHourly: (["demand_feed"], streams_sql.DISTRICT_HOURS),
     CellSlotEncoding: (["demand_train"], streams_sql.CELL_SLOT_ENCODING),
     RollingState: (["demand_train"], streams_sql.NEWEST_ROLLING),
     ScoreBlend: (["past_scores"], streams_sql.BLENDED_SCORES),
+    ArchivingScoreBlend: (["past_scores"], streams_sql.BLENDED_SCORES),
     ErrorMonitor: (["past_rows", "past_scores"], streams_sql.HOURLY_ERRORS),
     ArchivingErrorMonitor: (["past_rows", "past_scores"], streams_sql.HOURLY_ERRORS),
 }
@@ -40,6 +47,20 @@ def folder(spark, tmp_path) -> Folder:
     return Folder(session, str(tmp_path / "job"))
 
 
+@pytest.fixture
+def rows_read(monkeypatch) -> list[int]:
+    """For each lookup in an archive during the test, the rows of the files that it chose."""
+    counts = []
+
+    def choose_and_count(ids, files, choose=indexed.files_holding):
+        chosen = choose(ids, files)
+        counts.append(sum(files[path].n_rows for path in chosen))
+        return chosen
+
+    monkeypatch.setattr(indexed, "files_holding", choose_and_count)
+    return counts
+
+
 class Inbox:
     """A data folder in which files arrive one by one, each to become a batch."""
 
@@ -165,7 +186,7 @@ def test_the_cost_of_a_batch_does_not_grow_with_history(job, folder, tmp_path, m
 
 
 def test_an_archiving_monitor_holds_no_state_and_still_counts_late_events(
-    folder, tmp_path, monkeypatch
+    folder, tmp_path, rows_read
 ):
     """Each batch brings 20 rows and their scores. The tenth also has ids of the first."""
     inbox, score = Inbox(tmp_path, JOBS[ErrorMonitor][0]), {"model_name": "a", "fold_no": 1}
@@ -181,20 +202,30 @@ def test_an_archiving_monitor_holds_no_state_and_still_counts_late_events(
         inbox.put("past_rows", made_up.arrow("past_rows", rows))
         inbox.put("past_scores", made_up.arrow("past_scores", scores))
 
-    rows_read = []
-
-    def choose_and_count(ids, files, choose=indexed.files_holding):
-        chosen = choose(ids, files)
-        rows_read.append(sum(files[path].n_rows for path in chosen))
-        return chosen
-
-    monkeypatch.setattr(indexed, "files_holding", choose_and_count)
     result = inbox.run(ArchivingErrorMonitor(folder))
     assert rows_read == [0] * 9 + [39] and not (folder / "checkpoint/state").exists()
     assert result.first().n_cases == 201
     assert_same_rows(result, run_sql(streams_sql.HOURLY_ERRORS, inbox.path))
 
 
+@pytest.mark.parametrize("job", [ArchivingFeedIngest, ArchivingScoreBlend])
+def test_an_archive_is_read_only_where_old_ids_come_again(job, folder, tmp_path, rows_read):
+    """Each batch brings 20 new ids. The last repeats two of the first, one with another score."""
+    (table,), sql = JOBS[job]
+    inbox, score = Inbox(tmp_path, [table]), {"model_name": "a", "fold_no": 1}
+    for batch_no in range(4):
+        events = [(n, 0.1) for n in range(20 * batch_no, 20 * batch_no + 20)]
+        events += [(1, 0.1), (2, 0.7)] * (batch_no == 3)
+        tables = {
+            "demand_feed": [message(n, 10, n) for n, _ in events],
+            "past_scores": [score | {"past_id": n, "log_score": value} for n, value in events],
+        }
+        inbox.put(table, made_up.arrow(table, tables[table]))
+    result = inbox.run(job(folder))
+    assert rows_read == [0, 0, 0, 20] and not (folder / "checkpoint/state").exists()
+    assert_same_rows(result, run_sql(sql, inbox.path))
+
+
 def test_scores_of_any_fold_number_count(folder, tmp_path):
     inbox, scores = Inbox(tmp_path, ["past_scores"]), [(1, 0.1), (9, 0.2), (9, 0.4), (-1, 0.5)]
     for part in (scores[:2], scores[1:]):
