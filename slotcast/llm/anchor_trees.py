@@ -76,14 +76,14 @@ class BallTree(NamedTuple):
         """
         balls, candidates = np.zeros(1, int), np.zeros((1, len(entries)), bool)
         candidates[0, np.unique(entries, axis=0, return_index=True)[1]] = True
+        pivots, diameters = self.sums // self.counts[:, None], 2 * np.sqrt(self.squared_radii)
         listed, found = np.arange(len(entries)), []
         while len(balls):
             in_use = candidates.any(axis=0)
-            listed, candidates = listed[in_use], candidates[:, in_use]
-            pivots = self.sums[balls] // self.counts[balls, None]
-            away = np.where(candidates, np.sqrt(squared_distances(pivots, entries[listed])), np.inf)
-            reach = away.min(axis=1) + 2 * np.sqrt(self.squared_radii[balls])
-            candidates = away <= _MARGIN * reach[:, None]
+            listed, candidates = listed[in_use], candidates.compress(in_use, axis=1)
+            away = np.where(candidates, squared_distances(pivots[balls], entries[listed]), np.inf)
+            reach = np.sqrt(away.min(axis=1), dtype=float) + diameters[balls]
+            candidates = away <= (_MARGIN * reach[:, None]) ** 2
 
             is_owned, is_leaf = candidates.sum(axis=1) == 1, self.right_children[balls] == _NO_CHILD
             contested, opened = ~is_owned & is_leaf, ~is_owned & ~is_leaf

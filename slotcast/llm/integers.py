@@ -60,9 +60,15 @@ def narrow_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    distances = inner_products(-2 * left, right)
-    distances += squared_norms(right)
-    distances += squared_norms(left)[:, None]
+    """Between all rows of two sides, always exact, and in single precision if that suffices."""
+    left_norms, right_norms = squared_norms(left), squared_norms(right)
+    largest = 2 * (float(left_norms.max(initial=0)) + float(right_norms.max(initial=0)))
+    if largest < _EXACT_IN_SINGLES:
+        distances = left.astype(np.float32) @ (-2 * right).astype(np.float32).T
+    else:
+        distances = inner_products(-2 * left, right)
+    distances += right_norms.astype(distances.dtype)
+    distances += left_norms.astype(distances.dtype)[:, None]
     return distances
 
 

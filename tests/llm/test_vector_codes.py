@@ -68,6 +68,13 @@ def test_a_tree_assigns_and_adds_up_as_brute_force(n_points, n_clusters, spread,
     assert tree.totals(entries).tolist() == expected
 
 
+@pytest.mark.parametrize("reach", [1000, 1100, 2**12, 2**28])
+def test_the_smallest_differences_decide_at_any_magnitude(reach):
+    rng = np.random.default_rng(reach)
+    points = rng.choice([-reach, reach], (300, 1)) + rng.integers(-3, 4, (300, 4))
+    assert np.array_equal(BallTree.build(points).assign(points[:24]), nearest(points, points[:24]))
+
+
 def test_clusters_are_owned_whole_and_never_opened():
     points = clustered(4000, 12, 20, seed=0)
     tree = BallTree.build(points)
