@@ -1 +1 @@
-"""Boosted-tree models on Spark ML, and blends of their predictions."""
+"""Boosted-tree models grown by Spark aggregations, and blends of their predictions."""
