@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Keeping tasks small: enough of them for the rows, and no key that is too much for one."""
 
 from __future__ import annotations
 
@@ -9,13 +9,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.frames import fits_one_task, small_frame
+from slotcast.frames import fits_one_task, input_bytes, small_frame
 from slotcast.session import shuffle_partitions
 
 # A key is hot once it would fill a quarter of an average shuffle partition on its own.
 PIECES_PER_PARTITION = 4
 MIN_PIECE_ROWS = 64
 PIECES = "_pieces"
+# About the most rows that one task is given to sort or group.
+TASK_ROWS = 250_000
+# Wide rows get a task for this much input, as far as the session's shuffle partitions go.
+_TASK_INPUT_BYTES = 4 * 2**20
+
+_MIN_FINGERPRINTS = 2**16
+_BYTES_PER_FINGERPRINT = 16 * 2**10
+_FINGERPRINTS_PER_PIECE = 16
 
 
 @dataclass(frozen=True)
@@ -23,10 +31,13 @@ class HotKeys:
     """Hot keys by fingerprint, each with the number of pieces its rows should be cut into.
 
     Two keys with one fingerprint are merely both treated as hot; results do not depend on it.
+    ``n_rows`` counts all rows, or is 0 if they were too few to be worth counting.
     """
 
     pieces: dict[int, int]
     piece_rows: int
+    n_rows: int = 0
+    n_fingerprints: int = _MIN_FINGERPRINTS
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -36,7 +47,7 @@ class HotKeys:
         table = small_frame(
             frame.sparkSession, self.pieces.items(), f"_fingerprint bigint, {PIECES} int"
         )
-        matches = _fingerprint(key) == F.col("_fingerprint")
+        matches = _fingerprint(key, self.n_fingerprints) == F.col("_fingerprint")
         return frame.join(F.broadcast(table), matches, "left").drop("_fingerprint")
 
 
@@ -44,20 +55,43 @@ def find_hot_keys(frame: DataFrame, *keys: Sequence[str]) -> HotKeys:
     """Count the rows of one or more keys, each a list of SQL expressions, in one pass.
 
     Fewer than n values of a key can each hold more than 1/n of the rows. What is collected, and
-    later broadcast, is therefore bounded by the number of shuffle partitions, not by the data.
+    later broadcast, is therefore bounded by the number of tasks. There are far fewer fingerprints
+    than rows, so even the counts of a nearly unique key make a small shuffle.
     """
     if fits_one_task(frame):
         return HotKeys({}, MIN_PIECE_ROWS)
-    n_pieces = PIECES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
-    fingerprints = frame.select(F.explode(F.array(*map(_fingerprint, keys))).alias("fingerprint"))
+    n_pieces = len(keys) * PIECES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+    by_size = min(input_bytes(frame) // _BYTES_PER_FINGERPRINT, 2**62)
+    n_fingerprints = max(_MIN_FINGERPRINTS, _FINGERPRINTS_PER_PIECE * n_pieces, by_size)
+    of_row = F.array(*(_fingerprint(key, n_fingerprints) for key in keys))
+    fingerprints = frame.select(F.explode(of_row).alias("fingerprint"))
     counts = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("n_rows"))
     # Taking the total from the counts lets Spark reuse their shuffle instead of scanning again.
-    even_piece = f"ceil(sum(n_rows) / {len(keys) * n_pieces})"
+    even_piece = f"least(ceil(sum(n_rows) / {n_pieces}), {TASK_ROWS // 2})"
     piece_rows = counts.selectExpr(f"greatest({even_piece}, {MIN_PIECE_ROWS})").scalar()
-    hot = counts.withColumn("piece_rows", piece_rows).where("n_rows > piece_rows").collect()
-    pieces = {key.fingerprint: math.ceil(key.n_rows / key.piece_rows) for key in hot}
-    return HotKeys(pieces, hot[0].piece_rows if hot else MIN_PIECE_ROWS)
+    found = counts.withColumn("piece_rows", piece_rows).selectExpr(
+        "collect_list(struct(fingerprint, n_rows)) FILTER (WHERE n_rows > piece_rows) AS hot",
+        f"coalesce(max(piece_rows), {MIN_PIECE_ROWS}) AS piece_rows",
+        f"zeroifnull(sum(n_rows)) div {len(keys)} AS n_rows",
+    )
+    ((hot, piece_rows, n_rows),) = found.collect()
+    pieces = {key.fingerprint: math.ceil(key.n_rows / piece_rows) for key in hot}
+    return HotKeys(pieces, piece_rows, n_rows, n_fingerprints)
+
+
+def spread(frame: DataFrame, n_rows: int, key: Sequence[str]) -> DataFrame:
+    """Partition by the SQL ``key`` into as many tasks as ``n_rows`` need, if they need several.
+
+    Left alone, Spark sizes tasks by compressed bytes, and makes no more than the session's shuffle
+    partitions. Rows that are sorted, stacked or packed afterwards take many times that in memory.
+    """
+    if n_rows <= TASK_ROWS:
+        return frame
+    spark = frame.sparkSession
+    by_size = min(input_bytes(frame) / _TASK_INPUT_BYTES, shuffle_partitions(spark))
+    n_tasks, cores = max(n_rows / TASK_ROWS, by_size), spark.sparkContext.defaultParallelism
+    return frame.repartition(cores * math.ceil(n_tasks / cores), *map(F.expr, key))
 
 
-def _fingerprint(key: Sequence[str]) -> Column:
-    return F.expr(f"xxhash64({', '.join(key)})")
+def _fingerprint(key: Sequence[str], n_fingerprints: int) -> Column:
+    return F.expr(f"pmod(xxhash64({', '.join(key)}), {n_fingerprints})")

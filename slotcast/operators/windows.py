@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slotcast.operators.skew import PIECES, find_hot_keys
+from slotcast.operators.skew import PIECES, find_hot_keys, spread
 from slotcast.sources.scratch import materialize
 
 # Cuts fall at random, so aim at chunks well below a piece to keep the longest near one.
@@ -148,14 +148,14 @@ def _cut_hot_groups(
     """The rows of ordinary groups, and those of hot groups with a ``_chunk`` that rises in order.
 
     A chunk starts at every row whose hash is a multiple of a stride. That picks about
-    `CHUNKS_PER_PIECE` cuts per piece, a number bounded by the shuffle partitions, however the order
+    `CHUNKS_PER_PIECE` cuts per piece, a number bounded by that of the tasks, however the order
     values are distributed, and picks the same ones again when a task is retried.
     """
     hot = find_hot_keys(frame, keys)
     if not hot:
-        return frame, None
+        return spread(frame, hot.n_rows, keys), None
     marked = hot.mark(frame, keys)
-    ordinary = marked.where(F.isnull(PIECES)).drop(PIECES)
+    ordinary = spread(marked.where(F.isnull(PIECES)).drop(PIECES), hot.n_rows, keys)
     crowded = materialize(marked.where(F.isnotnull(PIECES)).drop(PIECES), "hot_rows")
 
     placed = crowded.withColumn("_place", F.struct(F.xxhash64(*keys), *order))
