@@ -35,7 +35,7 @@ from slotcast.operators.lags import (
     row_day_lags,
     single_day_lags,
 )
-from slotcast.operators.lookups import Enrichment, enrich
+from slotcast.operators.lookups import Copies, Enrichment, enrich
 from slotcast.operators.readings import on_day, prepare, with_origin
 from slotcast.operators.splits import (
     CELL_FOLDS,
@@ -179,8 +179,12 @@ def temporal_matrix(train: DataFrame, test: DataFrame | None, holdout: Holdout)
         [fill_and_encode, lambda: PreviousDay.fit(prepare(train)).lags_and_rolling()],
     )
     from_history = F.col("usage").isin("fit", "valid")
-    used = _rows_per_usage(rows, holdout).withColumn("from_history", from_history)
-    return to_matrix(enrich(used, encoding, history), ["usage", "row_id"], TEMPORAL_FEATURES)
+    copies = Copies(
+        lambda once: _rows_per_usage(once, holdout).withColumn("from_history", from_history),
+        {"from_history": (True, False)},
+    )
+    enriched = enrich(rows, encoding, history, copies=copies)
+    return to_matrix(enriched, ["usage", "row_id"], TEMPORAL_FEATURES)
 
 
 def guarded_matrix(train: DataFrame, test: DataFrame | None, holdout: Holdout) -> DataFrame:

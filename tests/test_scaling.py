@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from slotcast.operators import skew
+from slotcast.operators import lookups, skew
+from slotcast.operators.lags import PreviousDay
 from slotcast.operators.rolling import ALL_ROLLING, rolling_parts, with_rolling
-from tests.compare import assert_same_rows
+from slotcast.queries import matrices
+from tests.compare import assert_same_rows, plan_of
 from tests.test_skew import N_ROWS, skewed
 
 TASK_ROWS = 1000
@@ -20,9 +24,30 @@ def small_tasks(large_scale, monkeypatch):
     return large_scale
 
 
+def is_copied_after_all_shuffles(frame, column: str) -> bool:
+    plan = plan_of(frame)
+    copying = re.search(rf"Generate explode.*\[{column}#\d+\]\n", plan)
+    return copying.start() < plan.index("Exchange hashpartitioning")
+
+
 def test_rolling_windows_get_tasks_by_their_rows(small_tasks):
     readings = skewed(small_tasks)
     ordinary, hot = rolling_parts(readings, ["geohash"], ALL_ROLLING)
     assert ordinary.rdd.getNumPartitions() >= N_ROWS / TASK_ROWS
     with patch.object(skew, "TASK_ROWS", N_ROWS):
         assert_same_rows(ordinary.union(hot), with_rolling(readings, ["geohash"]))
+
+
+@pytest.mark.parametrize(("n_days", "by_day"), [(3, False), (20, True)])
+def test_a_cell_and_its_few_days_share_one_shuffle(large_scale, n_days, by_day):
+    rows = skewed(large_scale).withColumn("day_no", F.pmod(F.xxhash64("row_id"), n_days))
+    lags = PreviousDay.fit(rows, rolling=False).lags()
+    joined = lookups.enrich(rows, lags)
+    assert bool(re.search("Exchange hashpartitioning.*day_no", plan_of(joined))) == by_day
+    with patch.object(lookups, "broadcast_limit", return_value=2**30):
+        assert_same_rows(joined, lookups.enrich(rows, lags))
+
+
+def test_refit_rows_are_copied_after_all_shuffles(large_scale, awkward_dir):
+    matrix = matrices.features_temporal(large_scale, awkward_dir)
+    assert is_copied_after_all_shuffles(matrix, "usage")
