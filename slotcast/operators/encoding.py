@@ -8,6 +8,7 @@ ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,8 @@ from slotcast.operators.key_statistics import (
     summarize,
 )
 from slotcast.operators.lookups import Enrichment, Lookup, enrich
-from slotcast.operators.splits import DAY_FOLDS, balanced_folds, other_folds
+from slotcast.operators.splits import DAY_FOLDS, NOT_HELD_OUT, balanced_folds, other_folds
+from slotcast.session import concurrently
 
 # A smoothed mean counts the overall mean as this many extra readings.
 SMOOTHING_ROWS = 15
@@ -47,11 +49,31 @@ def plain_encoding(statistics: KeyStatistics) -> Enrichment:
     return Enrichment(_lookups(statistics, "demand_mean"), columns)
 
 
-def fold_encoding(folded: DataFrame, last_fold: int, first_fold: int = 1) -> Enrichment:
-    """`plain_encoding` for rows with a ``fold_no``, from the readings of any other ``own_fold``."""
-    serves = other_folds("own_fold", last_fold, first_fold)
-    statistics = KeyStatistics.pooled(folded, PLAIN_KEY_SETS, "own_fold", "fold_no", serves)
-    return plain_encoding(statistics)
+def fold_encoding(
+    folded: DataFrame, last_fold: int, first_fold: int = 1, whole_cells: bool = False
+) -> Enrichment:
+    """`plain_encoding` for rows with a ``fold_no``, from the readings of any other ``own_fold``.
+
+    With folds of ``whole_cells``, a cell's own statistics are the same in every fold that learns
+    from it. They are then fitted once, and the rows need their cell's ``own_fold`` too.
+    """
+
+    def per_fold(key_sets: Sequence[KeySet]) -> Enrichment:
+        serves = other_folds("own_fold", last_fold, first_fold)
+        return plain_encoding(KeyStatistics.pooled(folded, key_sets, "own_fold", "fold_no", serves))
+
+    if not whole_cells:
+        return per_fold(PLAIN_KEY_SETS)
+    in_cell = [key_set for key_set in PLAIN_KEY_SETS if key_set.text == GEO.text]
+    own, wider = concurrently(
+        folded.sparkSession,
+        [
+            lambda: plain_encoding(KeyStatistics.fit(folded, in_cell)),
+            lambda: per_fold([key_set for key_set in PLAIN_KEY_SETS if key_set not in in_cell]),
+        ],
+    )
+    hidden = [replace(lookup, only_if=NOT_HELD_OUT) for lookup in own.lookups]
+    return Enrichment([*hidden, *wider.lookups], {**own.columns, **wider.columns})
 
 
 def out_of_fold_encoded(train: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ midnight; the first slots of a day take the fallback.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from slotcast.operators.lookups import Enrichment, Lookup, look_up, same_names
 from slotcast.operators.packing import pack, unpack_sql
 from slotcast.operators.readings import POSITION, on_day
 from slotcast.operators.rolling import ALL_ROLLING, MEAN_4, MEAN_16, STD_4, Rolling, rolling_parts
+from slotcast.operators.splits import NOT_HELD_OUT
 from slotcast.session import concurrently
 from slotcast.sources.folders import Folder
 from slotcast.sources.scratch import scratch_folder, store
@@ -34,6 +35,7 @@ SINGLE_DAY_ROLLING = (MEAN_4, MEAN_16, STD_4)
 
 # A missing lag becomes the first of these mean demands that exists.
 FALLBACK_KEY_SETS = (GEO, SLOT, OVERALL)
+_FALLBACK_PICKS = {f"_fallback_{each.name}": (each, "demand_mean") for each in FALLBACK_KEY_SETS}
 
 
 def single_day_lags(source: DataFrame, scope: Sequence[str] = ()) -> Enrichment:
@@ -51,6 +53,26 @@ def single_day_lags(source: DataFrame, scope: Sequence[str] = ()) -> Enrichment:
     return _single_day_enrichment(profiles, same_names(*scope), fallback)
 
 
+def cell_fold_lags(on_days: DataFrame, sides: DataFrame, day_of_fold: str) -> Enrichment:
+    """`single_day_lags` by ``fold_no`` from the folds' training ``sides``, which hold whole cells.
+
+    Each side has the readings of one day, the SQL ``day_of_fold``. A cell's day is the same on
+    every side that has it, so it is taken once from ``on_days``, the readings of those days.
+    """
+    profiles, cells, wider = concurrently(
+        on_days.sparkSession,
+        [
+            lambda: _store_profiles(on_days, ["day_no"], SINGLE_DAY_ROLLING),
+            lambda: KeyStatistics.fit(on_days, [GEO], ["day_no"]),
+            lambda: KeyStatistics.fit(sides, [SLOT, OVERALL], ["fold_no"]),
+        ],
+    )
+    route = {"day_no": day_of_fold}
+    lags = _single_day_enrichment(profiles, route, cells)
+    own = [replace(each, keys=each.keys | route, only_if=NOT_HELD_OUT) for each in lags.lookups]
+    return replace(lags, lookups=[*own, *wider.lookups(_FALLBACK_PICKS)])
+
+
 def row_day_lags(train: DataFrame, reference_day: int = REFERENCE_DAY) -> Enrichment:
     """Like `single_day_lags` from ``reference_day``, except for the rows of that day itself.
 
@@ -183,9 +205,8 @@ def _profile_lookup(
 
 def _with_fallback(profiles: Lookup, means: KeyStatistics, columns: dict[str, str]) -> Enrichment:
     """An enrichment whose columns can refer to ``_fallback``."""
-    chain = {f"_fallback_{key_set.name}": (key_set, "demand_mean") for key_set in FALLBACK_KEY_SETS}
-    helpers = {"_fallback": f"coalesce({', '.join(chain)})"}
-    return Enrichment([profiles, *means.lookups(chain)], columns, helpers)
+    helpers = {"_fallback": f"coalesce({', '.join(_FALLBACK_PICKS)})"}
+    return Enrichment([profiles, *means.lookups(_FALLBACK_PICKS)], columns, helpers)
 
 
 def _single_day_enrichment(

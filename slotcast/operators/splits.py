@@ -17,6 +17,8 @@ from slotcast.sources.scratch import store
 
 CELL_FOLDS = 5
 DAY_FOLDS = 2
+# SQL: the fold that a row's copy belongs to does not hold out the row's own group.
+NOT_HELD_OUT = "own_fold IS DISTINCT FROM fold_no"
 
 # Up to this many groups of one size are ranked without looking for a way to split them.
 FEW_GROUPS = 10_000

@@ -7,7 +7,7 @@ schemes differ in where encodings and lags come from, and so in how much validat
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,6 +32,7 @@ from slotcast.operators.lags import (
     FALLBACK_KEY_SETS,
     REFERENCE_DAY,
     PreviousDay,
+    cell_fold_lags,
     row_day_lags,
     single_day_lags,
 )
@@ -125,14 +126,14 @@ def cell_fold_matrix(train: DataFrame, test: DataFrame | None = None) -> DataFra
     """
     rows = _filled_rows(train, test, Fills.fixed_defaults, cell_folds)
     folded = rows.where(_IS_TRAIN)
-    enrichments = concurrently(
+    encoding, (lags, lag_days) = concurrently(
         train.sparkSession,
         [
-            lambda: fold_encoding(folded, CELL_FOLDS, TEST_FOLD),
-            lambda: single_day_lags(_latest_day_of_folds(folded, CELL_FOLDS), ["fold_no"]),
+            lambda: fold_encoding(folded, CELL_FOLDS, TEST_FOLD, whole_cells=True),
+            lambda: _latest_day_lags(folded, CELL_FOLDS),
         ],
     )
-    enriched = enrich(_rows_per_fold(rows, CELL_FOLDS), *enrichments)
+    enriched = enrich(rows, encoding, lags, copies=_fold_copies(CELL_FOLDS, lag_days))
     return to_matrix(enriched, ["fold_no", "row_id", "usage"], BASELINE_FEATURES)
 
 
@@ -280,13 +281,19 @@ def _rows_per_fold(rows: DataFrame, n_folds: int) -> DataFrame:
     return rows.withColumn("fold_no", F.explode(folds)).withColumn("usage", usage)
 
 
-def _latest_day_of_folds(folded: DataFrame, n_folds: int) -> DataFrame:
-    """By ``fold_no``, the readings of the latest day that the fold's training side has."""
+def _fold_copies(n_folds: int, more_keys: Mapping[str, Sequence[str]] | None = None) -> Copies:
+    keys = {"fold_no": range(TEST_FOLD, n_folds + 1), **(more_keys or {})}
+    return Copies(lambda rows: _rows_per_fold(rows, n_folds), keys)
+
+
+def _latest_day_lags(folded: DataFrame, n_folds: int) -> tuple[Enrichment, dict[str, list[str]]]:
+    """Lags from the latest day of each fold's training side, and that day as a key of `Copies`."""
     learns_in = F.explode(other_folds("own_fold", n_folds, TEST_FOLD))
     days = folded.select("own_fold", "day_no").distinct().withColumn("fold_no", learns_in)
     latest = dict(days.groupBy("fold_no").max("day_no").collect())
-    sides = folded.withColumn("fold_no", learns_in)
-    by_fold = F.lit([latest.get(fold) for fold in range(TEST_FOLD, n_folds + 1)])
-    day_no = F.col("day_no")
-    # The first condition follows from the second, but can be pushed down to the scan.
-    return sides.where(day_no.isin(set(latest.values())) & (day_no == by_fold[F.col("fold_no")]))
+    by_fold = [latest.get(fold) for fold in range(TEST_FOLD, n_folds + 1)]
+    literals = ["bigint(NULL)" if day is None else f"{day}L" for day in by_fold]
+    day_of_fold = f"array({', '.join(literals)})[fold_no]"
+    on_days = folded.where(F.col("day_no").isin(set(latest.values())))
+    sides = on_days.withColumn("fold_no", learns_in).where(f"day_no = {day_of_fold}")
+    return cell_fold_lags(on_days, sides, day_of_fold), {day_of_fold: sorted(set(literals))}

@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from slotcast.operators import lookups, skew
+from slotcast.operators import encoding, lookups, skew
 from slotcast.operators.lags import PreviousDay
 from slotcast.operators.rolling import ALL_ROLLING, rolling_parts, with_rolling
 from slotcast.queries import matrices
@@ -48,6 +48,22 @@ def test_a_cell_and_its_few_days_share_one_shuffle(large_scale, n_days, by_day):
         assert_same_rows(joined, lookups.enrich(rows, lags))
 
 
+def test_whole_cells_are_fitted_once_for_all_folds(spark):
+    folded = skewed(spark).withColumns(
+        {"own_fold": F.pmod(F.hash("geohash"), 5) + 1, "road_type": F.lit(""), "lanes": F.lit(2.0)}
+    )
+    once = encoding.fold_encoding(folded, 5, whole_cells=True)
+    assert once.lookups[0].table.count() == folded.select("geohash").distinct().count()
+    rows = folded.withColumn("fold_no", F.expr("int(row_id % 5 + 1)"))
+    expected = lookups.enrich(rows, encoding.fold_encoding(folded, 5))
+    assert_same_rows(lookups.enrich(rows, once).select(*expected.columns), expected)
+
+
+def test_cell_fold_rows_are_copied_after_all_shuffles(large_scale, awkward_dir):
+    matrix = matrices.features_cell_folds(large_scale, awkward_dir)
+    assert is_copied_after_all_shuffles(matrix, "fold_no")
+
+
 def test_refit_rows_are_copied_after_all_shuffles(large_scale, awkward_dir):
     matrix = matrices.features_temporal(large_scale, awkward_dir)
     assert is_copied_after_all_shuffles(matrix, "usage")
