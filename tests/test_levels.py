@@ -6,10 +6,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
-from slotcast.models import stages
-from slotcast.models.boosting import Examples
+from slotcast.models import stages, trees
+from slotcast.models.boosting import Booster, Examples
 from slotcast.models.settings import TreeSettings
 from tests.test_boosting import INPUTS, SMALL, problem, rmse, scores
 
@@ -55,3 +56,14 @@ def test_a_missing_target_stops_a_fit(spark):
     matrix = problem(spark).withColumn("target", F.expr("if(row_id = 7, NULL, target)"))
     with pytest.raises(Exception, match="finite number"):
         stages.fit(Examples.of(matrix, INPUTS), SMALL)
+
+
+def test_spark_ml_scores_a_saved_model_alike(spark, folder):
+    matrix = problem(spark)
+    booster = stages.fit(Examples.of(matrix, INPUTS), replace(SMALL, max_depth=4))
+    booster.save(folder)
+    assert scores(Booster.load(folder), matrix) == scores(booster, matrix)
+    vectors = matrix.withColumn(trees.VECTOR, trees.vector_of(INPUTS))
+    found = GBTRegressionModel.load((folder / "trees").path).transform(vectors).orderBy("row_id")
+    sums = [row[trees.SCORE] + booster.start for row in found.collect()]
+    np.testing.assert_allclose(sums, scores(booster, matrix), rtol=1e-12)
