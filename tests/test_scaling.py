@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotcast.operators import encoding, lookups, skew
+from slotcast.operators.key_sets import GEO, GEO_SLOT
+from slotcast.operators.key_statistics import key_moment_parts
 from slotcast.operators.lags import PreviousDay
 from slotcast.operators.rolling import ALL_ROLLING, rolling_parts, with_rolling
 from slotcast.queries import matrices
@@ -38,6 +40,13 @@ def test_rolling_windows_get_tasks_by_their_rows(small_tasks):
         assert_same_rows(ordinary.union(hot), with_rolling(readings, ["geohash"]))
 
 
+def test_cell_statistics_get_tasks_by_their_rows(small_tasks):
+    readings = skewed(small_tasks)
+    (cells,) = key_moment_parts(readings, [GEO, GEO_SLOT], ["day_no"])
+    assert cells.rdd.getNumPartitions() >= N_ROWS / TASK_ROWS
+    assert cells.agg(F.sum("n_rows")).first()[0] == 2 * N_ROWS
+
+
 @pytest.mark.parametrize(("n_days", "by_day"), [(3, False), (20, True)])
 def test_a_cell_and_its_few_days_share_one_shuffle(large_scale, n_days, by_day):
     rows = skewed(large_scale).withColumn("day_no", F.pmod(F.xxhash64("row_id"), n_days))
