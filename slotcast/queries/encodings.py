@@ -24,7 +24,7 @@ from slotcast.operators.key_sets import (
     PLAIN_KEY_SETS,
 )
 from slotcast.operators.key_statistics import KeyStatistics, key_moments, summarize
-from slotcast.operators.lookups import enrich
+from slotcast.operators.lookups import Copies, enrich
 from slotcast.operators.splits import CELL_FOLDS, cell_folds, other_folds
 from slotcast.plans.features import PLAIN_ENCODINGS, SMOOTHED_ENCODINGS
 from slotcast.queries.data import ROW_KEY, prepared_rows, prepared_test, prepared_train
@@ -70,8 +70,9 @@ def encode_in_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     train = prepared_train(spark, data_dir)
     needed = train.select("row_id", "geohash", "slot", "road_type", "lanes", "demand")
     folded = materialize(enrich(use_all_cores(needed), cell_folds(train, "own_fold")), "folded")
-    rows = folded.withColumn("fold_no", F.explode(other_folds("own_fold", CELL_FOLDS)))
-    encoded = enrich(rows, fold_encoding(folded, CELL_FOLDS))
+    folds, learns_in = range(1, CELL_FOLDS + 1), F.explode(other_folds("own_fold", CELL_FOLDS))
+    copies = Copies(lambda rows: rows.withColumn("fold_no", learns_in), {"fold_no": folds})
+    encoded = enrich(folded, fold_encoding(folded, CELL_FOLDS, whole_cells=True), copies=copies)
     return encoded.selectExpr("fold_no AS held_out_fold", "row_id", *PLAIN_ENCODINGS)
 
 

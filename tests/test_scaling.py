@@ -13,7 +13,7 @@ from slotcast.operators.key_sets import GEO, GEO_SLOT
 from slotcast.operators.key_statistics import key_moment_parts
 from slotcast.operators.lags import PreviousDay
 from slotcast.operators.rolling import ALL_ROLLING, rolling_parts, with_rolling
-from slotcast.queries import matrices
+from slotcast.queries import encodings, matrices
 from tests.compare import assert_same_rows, plan_of
 from tests.test_skew import N_ROWS, skewed
 
@@ -68,6 +68,11 @@ def test_whole_cells_are_fitted_once_for_all_folds(spark):
     assert_same_rows(lookups.enrich(rows, once).select(*expected.columns), expected)
 
 
+def test_training_sides_are_copied_after_all_shuffles(large_scale, awkward_dir):
+    encoded = encodings.encode_in_fold(large_scale, awkward_dir)
+    assert is_copied_after_all_shuffles(encoded, "fold_no")
+
+
 def test_cell_fold_rows_are_copied_after_all_shuffles(large_scale, awkward_dir):
     matrix = matrices.features_cell_folds(large_scale, awkward_dir)
     assert is_copied_after_all_shuffles(matrix, "fold_no")
