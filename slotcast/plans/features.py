@@ -152,7 +152,7 @@ def day_fold_matrix(
     (rows, encoding), lags = concurrently(
         train.sparkSession, [fill_and_encode, lambda: row_day_lags(prepare(train), reference_day)]
     )
-    enriched = enrich(_rows_per_fold(rows, DAY_FOLDS), encoding, lags)
+    enriched = enrich(rows, encoding, lags, copies=_fold_copies(DAY_FOLDS))
     return to_matrix(enriched, ["fold_no", "row_id", "usage"], DAY_FOLD_FEATURES)
 
 

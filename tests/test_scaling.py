@@ -81,3 +81,8 @@ def test_cell_fold_rows_are_copied_after_all_shuffles(large_scale, awkward_dir):
 def test_refit_rows_are_copied_after_all_shuffles(large_scale, awkward_dir):
     matrix = matrices.features_temporal(large_scale, awkward_dir)
     assert is_copied_after_all_shuffles(matrix, "usage")
+
+
+def test_day_fold_rows_are_copied_after_all_shuffles(large_scale, awkward_dir):
+    matrix = matrices.features_day_folds(large_scale, awkward_dir)
+    assert is_copied_after_all_shuffles(matrix, "fold_no")
