@@ -15,7 +15,7 @@ from slotcast.operators.lags import PreviousDay
 from slotcast.operators.rolling import ALL_ROLLING, rolling_parts, with_rolling
 from slotcast.queries import encodings, matrices
 from tests.compare import assert_same_rows, plan_of
-from tests.test_skew import N_ROWS, skewed
+from tests.test_skew import N_ROWS, largest_share, skewed
 
 TASK_ROWS = 1000
 
@@ -47,6 +47,15 @@ def test_cell_statistics_get_tasks_by_their_rows(small_tasks):
     assert cells.agg(F.sum("n_rows")).first()[0] == 2 * N_ROWS
 
 
+@pytest.mark.parametrize("hot", ["'hot'", "string(id % 499)"])
+def test_a_large_lookup_gets_tasks_by_its_rows(small_tasks, hot):
+    rows = skewed(small_tasks, hot=hot)
+    table = rows.groupBy("geohash").count()
+    joined = lookups.look_up(rows, table, lookups.same_names("geohash"))
+    assert largest_share(joined) < 3 * TASK_ROWS / N_ROWS
+    assert_same_rows(joined, rows.join(table, "geohash").select(*joined.columns))
+
+
 @pytest.mark.parametrize(("n_days", "by_day"), [(3, False), (20, True)])
 def test_a_cell_and_its_few_days_share_one_shuffle(large_scale, n_days, by_day):
     rows = skewed(large_scale).withColumn("day_no", F.pmod(F.xxhash64("row_id"), n_days))
