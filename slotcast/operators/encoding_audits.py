@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.frames import small_frame, union_all
@@ -25,11 +26,13 @@ from slotcast.operators.key_statistics import COMPLETE_KEY, KEY, KeyStatistics
 from slotcast.operators.lookups import enrich
 from slotcast.session import concurrently
 
+_SIDES = ("encoding", "demand")
 # The correlation that is left within groups. Constant values are tested for directly, as their
 # variance may be rounding noise.
 _POOLED_CORRELATION = """
-    CASE WHEN bool_or(encoding_varies) AND bool_or(demand_varies)
-         THEN try_divide(sum(n * covariance), sqrt(sum(n * encoding_var) * sum(n * demand_var))) END
+    CASE WHEN bool_or(encoding_min < encoding_max) AND bool_or(demand_min < demand_max)
+         THEN try_divide(
+             sum(n * covariance), sqrt(sum(n * encoding_var_pop) * sum(n * demand_var_pop))) END
 """
 
 
@@ -58,38 +61,65 @@ def encoding_leakage(train: DataFrame) -> DataFrame:
         "past_days": (past_days, PLACE_AND_TIME_KEY_SETS),
     }
     encoded = concurrently(train.sparkSession, [encode for encode, _ in schemes.values()])
+    centre = train.agg(F.avg("demand")).first()[0] or 0.0
     return union_all(
-        demand_correlations(rows, key_sets).select(F.lit(name).alias("scheme"), "*")
+        demand_correlations(rows, key_sets, centre).select(F.lit(name).alias("scheme"), "*")
         for rows, (name, (_, key_sets)) in zip(encoded, schemes.items())
     )
 
 
-def demand_correlations(encoded: DataFrame, key_sets: Sequence[KeySet]) -> DataFrame:
+def demand_correlations(
+    encoded: DataFrame, key_sets: Sequence[KeySet], centre: float = 0.0
+) -> DataFrame:
     """For every key set, how its ``<key set>_mean`` correlates with demand.
 
     The cases are the rows with an encoding and a complete key. ``overall_corr`` is taken over them
     all, and ``within_corr`` after removing each key's means. Each is null if a side is constant.
+
+    Cases are aggregated once, by key, and both correlations follow from the keys' moments. A
+    ``centre`` near the mean demand keeps that accurate where demand hardly varies.
     """
     stacked = ", ".join(
-        f"'{each.name}', {each.text_sql}, {each.number_sql}, {each.name}_mean" for each in key_sets
+        f"{index}, {each.text_sql}, {each.number_sql}, {each.name}_mean"
+        for index, each in enumerate(key_sets)
     )
     cases = encoded.selectExpr(
         "demand", f"stack({len(key_sets)}, {stacked}) AS ({', '.join(KEY)}, encoding)"
     ).where(f"encoding IS NOT NULL AND {COMPLETE_KEY}")
-    groups = cases.groupingSets([KEY, ["key_set"]], *KEY).agg(
-        F.expr("grouping(key_text) = 0 AS by_key"),
+    moments = product(_SIDES, ("sum", "var_pop", "min", "max"))
+    groups = cases.groupBy(*KEY).agg(
         F.expr("count(*) AS n"),
+        F.expr("count(demand) AS n_pairs"),
+        F.expr("sum(encoding) FILTER (WHERE demand IS NOT NULL) AS paired_sum"),
         F.expr("covar_pop(encoding, demand) AS covariance"),
-        *(F.expr(f"var_pop({side}) AS {side}_var") for side in ("encoding", "demand")),
-        *(F.expr(f"min({side}) < max({side}) AS {side}_varies") for side in ("encoding", "demand")),
-    )
-    pooled = groups.groupBy("key_set", "by_key").agg(
-        F.expr("sum(n) AS n"), F.expr(_POOLED_CORRELATION).alias("correlation")
+        *(F.expr(f"{moment}({side}) AS {side}_{moment}") for side, moment in moments),
     )
-    names = [(each.name, 0) for each in key_sets]
-    always = small_frame(encoded.sparkSession, names, "key_set string, n bigint")
-    return union_all([pooled, always]).groupBy("key_set").agg(
-        F.expr("max(n) AS n_cases"),
-        F.expr("max(correlation) FILTER (WHERE NOT by_key) AS overall_corr"),
-        F.expr("max(correlation) FILTER (WHERE by_key) AS within_corr"),
+    counts = {"encoding": "n", "paired": "n_pairs", "demand": "n_pairs"}
+    means = {side: F.try_divide(f"{side}_sum", n) - centre for side, n in counts.items()}
+    names = [each.name for each in key_sets]
+    by_key_set = groups.withColumns({**means, "key_set": F.lit(names)[F.col("key_set")]})
+    pooled = by_key_set.groupBy("key_set").agg(
+        F.expr("sum(n) AS n_cases"),
+        _overall_correlation().alias("overall_corr"),
+        F.expr(_POOLED_CORRELATION).alias("within_corr"),
     )
+    no_cases = [(name, 0) for name in names]
+    always = small_frame(encoded.sparkSession, no_cases, "key_set string, n_cases bigint")
+    largest = (F.max(name).alias(name) for name in pooled.columns[1:])
+    return union_all([pooled, always]).groupBy("key_set").agg(*largest)
+
+
+def _overall_correlation() -> Column:
+    """Aggregate: the correlation over the cases of all groups, from each group's moments."""
+
+    def covariance(n: str, within: str, x: str, y: str) -> str:
+        between = f"sum({n} * {x} * {y}) - sum({n} * {x}) * sum({n} * {y}) / sum({n})"
+        means_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
+        return f"try_divide(sum({n} * {within}) + if({means_vary}, {between}, 0D), sum({n}))"
+
+    shared = covariance("n_pairs", "covariance", "paired", "demand")
+    of_encoding = covariance("n", "encoding_var_pop", "encoding", "encoding")
+    of_demand = covariance("n_pairs", "demand_var_pop", "demand", "demand")
+    vary = " AND ".join(f"min({side}_min) < max({side}_max)" for side in _SIDES)
+    spread = f"sqrt(greatest({of_encoding} * {of_demand}, 0D))"
+    return F.expr(f"CASE WHEN {vary} THEN try_divide({shared}, {spread}) END")

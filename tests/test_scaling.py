@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotcast.operators import encoding, lookups, skew
-from slotcast.operators.key_sets import GEO, GEO_SLOT
+from slotcast.operators.encoding_audits import demand_correlations
+from slotcast.operators.key_sets import GEO, GEO_SLOT, SLOT
 from slotcast.operators.key_statistics import key_moment_parts
 from slotcast.operators.lags import PreviousDay
 from slotcast.operators.rolling import ALL_ROLLING, rolling_parts, with_rolling
@@ -95,3 +96,14 @@ def test_refit_rows_are_copied_after_all_shuffles(large_scale, awkward_dir):
 def test_day_fold_rows_are_copied_after_all_shuffles(large_scale, awkward_dir):
     matrix = matrices.features_day_folds(large_scale, awkward_dir)
     assert is_copied_after_all_shuffles(matrix, "fold_no")
+
+
+def test_correlations_aggregate_each_case_once(spark):
+    means = {"geo_mean": F.expr("demand + length(geohash)"), "slot_mean": F.expr("slot - demand")}
+    encoded = skewed(spark).withColumns(means)
+    report = demand_correlations(encoded, [GEO, SLOT])
+    assert "Expand" not in plan_of(report)
+    table = encoded.toPandas()
+    expected = {name: table.demand.corr(table[f"{name}_mean"]) for name in ("geo", "slot")}
+    found = dict(report.select("key_set", "overall_corr").collect())
+    assert found == pytest.approx(expected, rel=1e-9)
