@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.frames import split_generated_code
 from slotcast.functions.clock import SLOTS_PER_DAY
 from slotcast.functions.numbers import to_target
 from slotcast.operators.readings import POSITION, latest_day
@@ -118,19 +119,23 @@ def feature_drift(matrix: DataFrame, features: Sequence[str], max_shift: float =
     ``shift`` is the difference of the means in refit deviations; null for a constant feature. A
     feature has ``drifted`` if that exceeds ``max_shift``, or if it was constant and test has any
     other value. Unpivoting is fused with the aggregation, and is far faster than hundreds of
-    aggregates side by side.
+    aggregates side by side. It groups by numbers, so no text is handled for each value.
     """
     sides = ("refit", "test")
+    rows = matrix.where(F.col("usage").isin(*sides))
+    flagged = split_generated_code(rows.select(F.expr("int(usage = 'test') AS side"), *features))
+    values = flagged.select("side", F.posexplode(F.array(*features)).alias("place", "value"))
+    moments = {"mean": "avg", "std": "stddev_pop", "low": "min", "high": "max"}
     measures = [
-        F.expr(f"{aggregate}(value) FILTER (WHERE usage = '{side}') AS {side}_{name}")
-        for side in sides
-        for name, aggregate in (("mean", "avg"), ("std", "stddev_pop"))
+        F.expr(f"max({name}) FILTER (WHERE side = {index}) AS {side}_{name}")
+        for index, side in enumerate(sides)
+        for name in ("mean", "std")
     ]
     return (
-        matrix.where(F.col("usage").isin(*sides))
-        .unpivot("usage", list(features), "feature", "value")
-        .groupBy("feature")
-        .agg(*measures, F.expr("min(value) < max(value) AS varies"))
+        values.groupBy("place", "side")
+        .agg(*(F.expr(f"{aggregate}(value) AS {name}") for name, aggregate in moments.items()))
+        .groupBy(F.lit(list(features))[F.col("place")].alias("feature"))
+        .agg(*measures, F.expr("min(low) < max(high) AS varies"))
         .withColumn("shift", F.expr("try_divide(test_mean - refit_mean, refit_std)"))
         .withColumn("drifted", F.coalesce(F.abs("shift") > max_shift, "varies"))
         .drop("varies")

@@ -13,6 +13,7 @@ from slotcast.operators.encoding_audits import demand_correlations
 from slotcast.operators.key_sets import GEO, GEO_SLOT, SLOT
 from slotcast.operators.key_statistics import key_moment_parts
 from slotcast.operators.lags import PreviousDay
+from slotcast.operators.profiles import feature_drift
 from slotcast.operators.rolling import ALL_ROLLING, rolling_parts, with_rolling
 from slotcast.queries import encodings, matrices
 from tests.compare import assert_same_rows, plan_of
@@ -107,3 +108,14 @@ def test_correlations_aggregate_each_case_once(spark):
     expected = {name: table.demand.corr(table[f"{name}_mean"]) for name in ("geo", "slot")}
     found = dict(report.select("key_set", "overall_corr").collect())
     assert found == pytest.approx(expected, rel=1e-9)
+
+
+def test_drift_handles_no_text_for_each_value(spark):
+    usage = "array('fit', 'refit', 'test')[int(id div 2)] AS usage"
+    matrix = spark.range(6).selectExpr(usage, "float(id) AS rising", "float(1) AS flat")
+    report = feature_drift(matrix, ["rising", "flat"])
+    assert not re.search(r"keys=\[feature.*partial_avg", plan_of(report))
+    assert sorted(report.collect()) == [
+        ("flat", 1, 0, 1, 0, None, False),
+        ("rising", 2.5, 0.5, 4.5, 0.5, 4, True),
+    ]
