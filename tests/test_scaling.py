@@ -15,7 +15,9 @@ from slotcast.operators.key_statistics import key_moment_parts
 from slotcast.operators.lags import PreviousDay
 from slotcast.operators.profiles import feature_drift
 from slotcast.operators.rolling import ALL_ROLLING, rolling_parts, with_rolling
+from slotcast.plans import upkeep
 from slotcast.queries import encodings, matrices
+from slotcast.sources.tables import read_table
 from tests.compare import assert_same_rows, plan_of
 from tests.test_skew import N_ROWS, largest_share, skewed
 
@@ -119,3 +121,13 @@ def test_drift_handles_no_text_for_each_value(spark):
         ("flat", 1, 0, 1, 0, None, False),
         ("rising", 2.5, 0.5, 4.5, 0.5, 4, True),
     ]
+
+
+def test_a_lag_backfill_stores_and_joins_one_lookup(spark, awkward_dir, folder):
+    names = ("demand_train", "demand_test", "demand_feed")
+    train, test, feed = (read_table(spark, awkward_dir, name) for name in names)
+    lags = upkeep.LagTable(folder / "lags", upkeep.TrainTable(folder / "train").create(train))
+    lags.create(test).train.merge(feed)
+    with patch.object(upkeep, "look_up", wraps=upkeep.look_up) as look_up:
+        assert not lags.backfill().isEmpty()
+    assert look_up.call_count == 1
