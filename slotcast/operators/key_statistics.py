@@ -13,12 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slotcast.frames import fits_one_task, union_all
+from slotcast.frames import union_all
 from slotcast.functions import moments
 from slotcast.operators.key_sets import GEO, KeySet
 from slotcast.operators.lookups import Lookup, same_names
 from slotcast.operators.packing import pack, unpack_sql
-from slotcast.operators.skew import spread
+from slotcast.operators.skew import aggregate_within
 from slotcast.sources.folders import Folder
 from slotcast.sources.scratch import store
 
@@ -56,10 +56,10 @@ def aggregate_by_key(
 
     parts, coarse = [], [labelled(reduced(others), others)] if others else []
     if in_cell:
-        cells = reduced(in_cell).where("geohash IS NOT NULL")
-        n_rows = 0 if fits_one_task(readings) else readings.count()
-        by_cell = labelled(spread(cells.repartition("geohash"), n_rows, ["geohash"]), in_cell)
-        parts.append(by_cell.withColumn("key_text", F.col("geohash")))
+        finer = sorted({column for key_set in in_cell for column in key_set.columns} - {"geohash"})
+        located = readings.where("geohash IS NOT NULL")
+        cells = aggregate_within(located, ["geohash"], [*finer, *scope], aggregates)
+        parts.append(labelled(cells, in_cell).withColumn("key_text", F.col("geohash")))
     if areas:
         totals = cells.groupBy("geohash", *scope).agg(*merges) if in_cell else reduced(areas)
         coarse.append(labelled(totals, areas))

@@ -93,5 +93,28 @@ def spread(frame: DataFrame, n_rows: int, key: Sequence[str]) -> DataFrame:
     return frame.repartition(cores * math.ceil(n_tasks / cores), *map(F.expr, key))
 
 
+def aggregate_within(
+    frame: DataFrame, key: Sequence[str], finer: Sequence[str], aggregates: Sequence[Column]
+) -> DataFrame:
+    """``aggregates`` by the columns ``key`` and a few ``finer`` values, partitioned by ``key``.
+
+    Such groups are nearly as many as the rows, so rows are `spread` before they are grouped. Only
+    those of hot keys, which shrink a lot and would overfill a task, are grouped where they lie.
+    """
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key, *finer).agg(*aggregates)
+
+    hot = find_hot_keys(frame, key)
+    if hot.n_rows <= TASK_ROWS:
+        return grouped(frame).repartition(*key)
+    if not hot:
+        return grouped(spread(frame, hot.n_rows, key))
+    marked = hot.mark(frame, key)
+    ordinary = grouped(spread(marked.where(F.isnull(PIECES)), hot.n_rows, key))
+    # A union of frames that are partitioned alike keeps that partitioning.
+    return ordinary.union(spread(grouped(marked.where(F.isnotnull(PIECES))), hot.n_rows, key))
+
+
 def _fingerprint(key: Sequence[str], n_fingerprints: int) -> Column:
     return F.expr(f"pmod(xxhash64({', '.join(key)}), {n_fingerprints})")

@@ -51,6 +51,19 @@ def test_cell_statistics_get_tasks_by_their_rows(small_tasks):
     assert cells.agg(F.sum("n_rows")).first()[0] == 2 * N_ROWS
 
 
+@pytest.mark.parametrize(
+    ("hot", "n_by_bytes"), [("'hot'", 1), ("string(id % 499)", 0), ("NULL", 0)]
+)
+def test_only_hot_cells_are_grouped_in_tasks_sized_by_bytes(small_tasks, hot, n_by_bytes):
+    readings = skewed(small_tasks, hot=hot).withColumn("own_fold", F.expr("row_id % 3"))
+    (cells,) = key_moment_parts(readings, [GEO, GEO_SLOT], ["own_fold"])
+    plan = plan_of(cells)
+    assert plan.count("ENSURE_REQUIREMENTS") == n_by_bytes
+    assert plan.count("REPARTITION_BY_NUM") == 1 + n_by_bytes
+    with patch.object(skew, "TASK_ROWS", N_ROWS):
+        assert_same_rows(cells, *key_moment_parts(readings, [GEO, GEO_SLOT], ["own_fold"]))
+
+
 @pytest.mark.parametrize("hot", ["'hot'", "string(id % 499)"])
 def test_a_large_lookup_gets_tasks_by_its_rows(small_tasks, hot):
     rows = skewed(small_tasks, hot=hot)
