@@ -28,3 +28,15 @@ def test_all_stages_of_all_fits_share_blocks_that_are_built_once(spark, monkeypa
     for min_leaf_rows in (2, 5):
         stages.fit(rows, replace(SMALL, min_leaf_rows=min_leaf_rows))
     assert n_built.value == rows.n_partitions
+
+
+def test_stages_leave_no_shuffle_behind(spark):
+    def shuffles() -> set[str]:
+        tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+        return set(tracker.shuffleStatuses().keys().mkString(",").split(","))
+
+    rows = Examples.of(problem(spark), INPUTS, partition_rows=50)
+    stages.fit(rows, SMALL)
+    of_rows = shuffles()
+    stages.fit(rows, replace(SMALL, max_rounds=8))
+    assert shuffles() <= of_rows
