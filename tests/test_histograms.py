@@ -45,3 +45,16 @@ def test_levels_cache_no_histograms(spark):
     assert persist.call_count == 1
     for tree, expected in zip(found.trees, trees.grow(whole, settings, 0).trees, strict=True):
         assert tree.toDebugString == expected.toDebugString
+
+
+@pytest.mark.parametrize(("largest", "n_passes"), [(2**28, 1), (2**40, 2)])
+def test_one_pass_sums_and_counts_rows_as_long_as_that_is_exact(largest, n_passes):
+    random = np.random.default_rng(1)
+    bins = (random.random(4095) < 0.01).astype(np.uint8)
+    cases = random.integers(-largest, largest // 4, len(bins)) + 1j
+    bundles = [Bundle([0], bins, np.arange(2, dtype=np.uint8)[None])]
+    histogram = np.zeros((1, 3), complex)
+    with patch.object(np, "bincount", wraps=np.bincount) as passes:
+        count_rows([histogram], [np.ones_like(bins)], cases, bundles, np.array([0, 3]))
+    assert passes.call_count == n_passes
+    assert histogram[0].tolist() == [cases[bins == each].sum() for each in range(3)]
