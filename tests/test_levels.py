@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -9,9 +10,10 @@ import pytest
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
-from slotcast.models import stages, trees
+from slotcast.models import levels, stages, trees
 from slotcast.models.boosting import Booster, Examples
 from slotcast.models.settings import TreeSettings
+from slotcast.models.tree import SPLIT, Tree
 from tests.test_boosting import INPUTS, SMALL, problem, rmse, scores
 
 
@@ -67,3 +69,24 @@ def test_spark_ml_scores_a_saved_model_alike(spark, folder):
     found = GBTRegressionModel.load((folder / "trees").path).transform(vectors).orderBy("row_id")
     sums = [row[trees.SCORE] + booster.start for row in found.collect()]
     np.testing.assert_allclose(sums, scores(booster, matrix), rtol=1e-12)
+
+
+def test_a_wide_level_is_searched_without_a_copy_of_its_histogram():
+    n_leaves, n_features, n_bins = 128, 40, 96
+    settings = TreeSettings(1, share=1, min_leaf_rows=1)
+    grower = levels._Grower(settings, [np.arange(n_bins - 1.0)] * n_features)
+    # Every second leaf is empty. The others have two rows that only one feature tells apart.
+    filled, cells = np.arange(0, n_leaves, 2), np.zeros((n_leaves, n_features, n_bins), complex)
+    cells[filled, :, 0] = 2j
+    cells[filled, filled % n_features] = 0
+    cells[filled, filled % n_features, filled % 90] = -(2**16) + 1j
+    cells[filled, filled % n_features, -1] = 2**16 + 1j
+    sapling = levels._Sapling(0, Tree(np.empty(0, SPLIT), np.zeros(n_leaves)), range(n_leaves))
+
+    tracemalloc.start()
+    tree = grower._split(sapling, cells.reshape(n_leaves, -1)).tree
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected = [(leaf, leaf % n_features, leaf % 90, 2) for leaf in filled]
+    assert tree.splits[["leaf", "feature", "bin", "gain"]].tolist() == expected
+    assert peak < cells.nbytes / 4
