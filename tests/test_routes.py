@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -50,3 +51,16 @@ def test_a_long_model_of_any_depths_scores_as_by_hand(spark):
     found = Trees(trees, weights, 3).with_score(rows, list("abc")).toPandas().sort_values("index")
     expected = sum(weight * by_hand(tree, columns) for tree, weight in zip(trees, weights))
     np.testing.assert_array_equal(found[SCORE], expected)
+
+
+def test_the_answers_of_a_large_block_are_packed_as_they_are_found():
+    n_rows, n_bins = 100_000, 96
+    splits = [np.array([(0, 0, 0, at, 0, 1)], SPLIT) for at in range(n_bins)]
+    routes = Routes([Tree(each, np.zeros(2)) for each in splits], "bin")
+    bins, sides = (np.arange(n_rows) % n_bins).astype(np.uint8), np.arange(2, dtype=np.uint8)
+    tracemalloc.start()
+    n_above = sum(routes.pick([sides] * n_bins, lambda feature: bins, n_rows))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    np.testing.assert_array_equal(n_above, bins)
+    assert peak < 0.75 * n_rows * n_bins
