@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tracemalloc
 from dataclasses import replace
 
@@ -14,6 +15,7 @@ from slotcast.models import levels, stages, trees
 from slotcast.models.boosting import Booster, Examples
 from slotcast.models.settings import TreeSettings
 from slotcast.models.tree import SPLIT, Tree
+from slotcast.sources.shipping import ship_library
 from tests.test_boosting import INPUTS, SMALL, problem, rmse, scores
 
 
@@ -90,3 +92,18 @@ def test_a_wide_level_is_searched_without_a_copy_of_its_histogram():
     expected = [(leaf, leaf % n_features, leaf % 90, 2) for leaf in filled]
     assert tree.splits[["leaf", "feature", "bin", "gain"]].tolist() == expected
     assert peak < cells.nbytes / 4
+
+
+def test_workers_exempt_their_modules_from_garbage_collection_once(spark):
+    def exempt_after_each_step(reports):
+        grower = levels._Grower(TreeSettings(1, share=1, min_leaf_rows=1), [np.zeros(1)])
+        list(grower.advance([], []))
+        yield gc.get_freeze_count()
+        later = [[] for _ in range(1000)]
+        list(grower.advance(later[0], []))
+        yield gc.get_freeze_count()
+
+    ship_library(spark)
+    task = spark.sparkContext.parallelize([], 1)
+    first, second = task.mapPartitions(exempt_after_each_step).collect()
+    assert 10_000 < second <= first
