@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
 from slotcast.models import blocks, stages
 from slotcast.models.boosting import Examples
+from slotcast.models.trees import Trees
 from tests.test_boosting import INPUTS, SMALL, problem
 
 
@@ -40,3 +42,12 @@ def test_stages_leave_no_shuffle_behind(spark):
     of_rows = shuffles()
     stages.fit(rows, replace(SMALL, max_rounds=8))
     assert shuffles() <= of_rows
+
+
+def test_importances_come_from_the_errors_that_the_stages_recorded(spark, folder):
+    rows = Examples.of(problem(spark), INPUTS, problem(spark, 5000), partition_rows=100)
+    stages.fit(rows, SMALL, folder, pause_after=1)
+    booster = stages.fit(rows, SMALL, folder)
+    by_scoring = replace(booster, fit_errors={}).importances(rows)
+    with patch.object(Trees, "errors", side_effect=AssertionError("the rows were scored again")):
+        assert booster.importances(rows) == pytest.approx(by_scoring, abs=1e-12)
