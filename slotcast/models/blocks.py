@@ -173,6 +173,12 @@ class BinnedRows:
         residuals.cleanShuffleDependencies()
 
 
+def as_reals(rows: DataFrame, features: Sequence[str]) -> list[str]:
+    """SQL for the features as doubles or, at half the bytes, as the floats that they are."""
+    types = dict(rows.dtypes)
+    return [name if types.get(name) == "float" else f"double({name})" for name in features]
+
+
 def _edges(values: np.ndarray, max_bins: int) -> np.ndarray:
     """Midpoints between all distinct values or, of too many, those nearest to even quantiles."""
     distinct, counts = np.unique(values, return_counts=True)

@@ -56,7 +56,7 @@ class Routes:
         packed, step = answers.view(np.uint8), 1 + _ANSWERS_AT_A_TIME // (n_rows + 1)
         for feature, first, bounds in self._asked:
             values = column(feature)
-            bounds = bounds.astype(values.dtype)
+            bounds = rounded_down(bounds, values.dtype)
             for done in range(0, len(bounds), step):
                 above = np.packbits(values > bounds[done : done + step, None], axis=1)
                 packed[first + done : first + done + len(above), : above.shape[1]] = above
@@ -73,6 +73,15 @@ class Routes:
         return leaves
 
 
+def rounded_down(bounds: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    """``bounds`` in a narrower ``dtype``, with the same values of that type above each of them."""
+    with np.errstate(over="ignore"):
+        narrow = bounds.astype(dtype)
+    if narrow.dtype.kind == "f":
+        np.nextafter(narrow, narrow.dtype.type(-np.inf), out=narrow, where=narrow > bounds)
+    return narrow
+
+
 def decode(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
     """What ``table`` holds for each of the byte ``codes``.
 

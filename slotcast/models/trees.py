@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.models.blocks import RESIDUAL, BinnedRows, Blocks
+from slotcast.models.blocks import RESIDUAL, BinnedRows, Blocks, as_reals
 from slotcast.models.export import save_for_spark_ml
 from slotcast.models.levels import grow_trees
 from slotcast.models.routes import Routes
@@ -51,7 +51,8 @@ class Trees:
         def score(*values: pa.Array) -> pa.Array:
             return pa.array(sum(self._steps(values)))
 
-        return rows.withColumn(SCORE, F.arrow_udf(score, "double")(*_doubles(features)))
+        values = map(F.expr, as_reals(rows, features))
+        return rows.withColumn(SCORE, F.arrow_udf(score, "double")(*values))
 
     def errors(self, rows: DataFrame, features: Sequence[str]) -> list[float]:
         """The mean square of what is left of `RESIDUAL` after each round."""
@@ -66,7 +67,7 @@ class Trees:
                     squares[index] += np.square(left).sum()
             yield pa.record_batch({"n_rows": [n_rows], "squares": [squares]})
 
-        cases = rows.select(RESIDUAL, *_doubles(features))
+        cases = rows.selectExpr(RESIDUAL, *as_reals(rows, features))
         by_task = cases.mapInArrow(sums, "n_rows bigint, squares array<double>")
         by_round = by_task.select("n_rows", F.posexplode("squares")).groupBy("pos")
         means = by_round.agg(F.sum("col") / F.sum("n_rows"))

@@ -64,3 +64,17 @@ def test_the_answers_of_a_large_block_are_packed_as_they_are_found():
     tracemalloc.stop()
     np.testing.assert_array_equal(n_above, bins)
     assert peak < 0.75 * n_rows * n_bins
+
+
+def test_floats_are_scored_unwidened_and_take_the_turns_of_their_doubles(spark):
+    values = np.float32(1) + np.arange(6, dtype=np.float32) * np.finfo(np.float32).eps
+    bounds = [*values.tolist(), *(values[:-1].astype(float) + values[1:]) / 2, 1e300, -1e300]
+    trees = [Tree(np.array([(0, 0, 0, 0, at, 1)], SPLIT), np.arange(2.0)) for at in bounds]
+    expected = [sum(value > bound for bound in bounds) for value in values.tolist()]
+    picked = Routes(trees).pick([tree.values for tree in trees], lambda feature: values, 6)
+    assert sum(picked).tolist() == expected
+
+    rows = spark.createDataFrame([(value,) for value in values.tolist()], "a float")
+    scored = Trees(trees, [1] * len(trees), 1).with_score(rows, ["a"])
+    assert [row[SCORE] for row in sorted(scored.collect())] == expected
+    assert "as double" not in scored._jdf.queryExecution().executedPlan().toString()
