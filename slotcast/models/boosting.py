@@ -137,6 +137,10 @@ class Booster:
         rounds = {"best_round": self.rounds, "rounds_run": len(self.errors)}
         return {**rounds, "stopped_by": self.stopped_by}
 
+    def continues(self, other: Booster) -> bool:
+        """Whether this model has the features and all the rounds of ``other``, and perhaps more."""
+        return list(self.features) == list(other.features) and self.model.begins_with(other.model)
+
     def with_score(self, matrix: DataFrame, name: str = "log_score") -> DataFrame:
         """Add the model's estimate of the target."""
         scored = self.model.with_score(matrix, self.features)
@@ -168,7 +172,19 @@ class Booster:
 
 
 def with_predictions(matrix: DataFrame, boosters: Mapping[str, Booster]) -> DataFrame:
-    """Add ``pred_<name>``, the demand that each of the models predicts."""
+    """Add ``pred_<name>``, the demand that each of the models predicts.
+
+    Versions of one model, of which the longest begins with all the others, share their trees.
+    """
+    longest = max(boosters.values(), key=lambda booster: booster.rounds, default=None)
+    if len(boosters) > 1 and all(map(longest.continues, boosters.values())):
+        rounds = [booster.rounds for booster in boosters.values()]
+        predictions = {
+            f"pred_{name}": to_demand(F.col(SCORE)[index] + booster.start)
+            for index, (name, booster) in enumerate(boosters.items())
+        }
+        scored = longest.model.with_scores_after(matrix, longest.features, rounds)
+        return scored.withColumns(predictions).drop(SCORE)
     for name, booster in boosters.items():
         scored = booster.with_score(matrix, f"pred_{name}")
         matrix = scored.withColumn(f"pred_{name}", to_demand(F.col(f"pred_{name}")))

@@ -6,7 +6,7 @@ import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,28 @@ class Trees:
         values = map(F.expr, as_reals(rows, features))
         return rows.withColumn(SCORE, F.arrow_udf(score, "double")(*values))
 
+    def with_scores_after(
+        self, rows: DataFrame, features: Sequence[str], rounds: Sequence[int]
+    ) -> DataFrame:
+        """Add `SCORE` as an array: the weighted sum after each of these numbers of ``rounds``."""
+        ship_library(rows.sparkSession)
+
+        def scores(*values: pa.Array) -> pa.Array:
+            running = enumerate(accumulate(self._steps(values)), start=1)
+            sums = {done: total for done, total in running if done in rounds}
+            by_row = np.column_stack([sums[done] for done in rounds]).ravel()
+            return pa.ListArray.from_arrays(np.arange(0, len(by_row) + 1, len(rounds)), by_row)
+
+        values = map(F.expr, as_reals(rows, features))
+        return rows.withColumn(SCORE, F.arrow_udf(scores, "array<double>")(*values))
+
+    def begins_with(self, other: Trees) -> bool:
+        """Whether the rounds of ``other`` are the first of these."""
+        return list(self.treeWeights[: other.getNumTrees]) == list(other.treeWeights) and all(
+            np.array_equal(own.splits, its.splits) and np.array_equal(own.values, its.values)
+            for own, its in zip(self.trees, other.trees)
+        )
+
     def errors(self, rows: DataFrame, features: Sequence[str]) -> list[float]:
         """The mean square of what is left of `RESIDUAL` after each round."""
         ship_library(rows.sparkSession)
