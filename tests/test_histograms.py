@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
-from slotcast.models import trees
-from slotcast.models.blocks import Bundle
+from slotcast.models import blocks, levels, trees
+from slotcast.models.blocks import Block, Bundle
 from slotcast.models.boosting import Examples
 from slotcast.models.histograms import count_rows, teams
 from tests.test_boosting import INPUTS, SMALL, problem
@@ -58,3 +58,33 @@ def test_one_pass_sums_and_counts_rows_as_long_as_that_is_exact(largest, n_passe
         count_rows([histogram], [np.ones_like(bins)], cases, bundles, np.array([0, 3]))
     assert passes.call_count == n_passes
     assert histogram[0].tolist() == [cases[bins == each].sum() for each in range(3)]
+
+
+def made_up_block(number: int, n_rows: int, n_learned: int, n_values: int) -> Block:
+    """Three features, of which the first two have ``n_values`` bins that differ between blocks."""
+    random = np.random.default_rng(number)
+    narrow = random.integers(n_values, size=(2, n_rows)) + 5 * (number % 8)
+    columns = np.vstack([narrow, random.integers(80 + number, size=n_rows)]).astype(np.uint8)
+    draws = random.integers(2**32, size=n_learned, dtype=np.uint32)
+    return Block(number, n_learned, draws, blocks._bundled(columns), random.normal(size=n_rows))
+
+
+def test_blocks_that_bundle_alike_are_counted_together():
+    shapes = [(20_000, 15_000, 12), (900, 900, 40), (900, 0, 12), (20_000, 20_000, 12)]
+    parts = [made_up_block(number, *shape) for number, shape in enumerate(shapes)]
+    grower = levels._Grower(replace(SMALL, max_depth=4), [np.arange(95.0)] * 3)
+    roots = [levels._Sapling.new(each) for each in range(3)]
+    saplings = [*roots, *dict(grower.advance(roots, grower.report(roots, parts))).values()]
+    with patch("slotcast.models.histograms.teams", wraps=teams) as counting:
+        together = list(grower._histograms(saplings, parts))
+    assert [call.args[1] for call in counting.call_args_list] == [35_000, 900]
+    apart = zip(*(grower._histograms(saplings, [part]) for part in parts))
+    for found, expected in zip(together, apart, strict=True):
+        np.testing.assert_array_equal(found, sum(expected))
+
+
+def test_a_task_collects_only_a_bounded_number_of_rows(monkeypatch):
+    monkeypatch.setattr(levels, "_ROWS_COUNTED_TOGETHER", 2500)
+    parts = (made_up_block(number, 1000, 900, 12) for number in range(7))
+    runs = [[block.number for block in run] for run in levels._runs(parts)]
+    assert runs == [[0, 1, 2], [3, 4, 5], [6]]
