@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
+from slotcast.frames import row_digest
+from slotcast.models.boosting import Examples
 from slotcast.operators.splits import Holdout
-from slotcast.plans.features import temporal_matrix
+from slotcast.plans.features import TEMPORAL_FEATURES, temporal_matrix
 from slotcast.sources.tables import read_table
 
 # The JVM interprets longer methods, however often they run.
@@ -20,3 +24,20 @@ def test_every_method_of_the_temporal_matrix_is_short_enough_to_be_compiled(spar
     generated = matrix._jdf.queryExecution().debug().codegenToSeq()
     sizes = [generated.apply(index)._3().maxMethodCodeSize() for index in range(generated.size())]
     assert 0 < min(sizes) and max(sizes) <= MOST_COMPILED_BYTES
+
+
+def test_wide_rows_are_digested_by_a_short_method(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    values = [f"float(hash(id, '{name}')) AS {name}" for name in (*TEMPORAL_FEATURES, "target")]
+    folder.write_table(spark.range(50).selectExpr("id AS row_id", *values))
+    matrix = session.read.parquet(folder.path)
+    frames = type(matrix)
+    with patch.object(frames, "first", autospec=True, side_effect=frames.first) as first:
+        held_out = matrix.where("row_id < 10")
+        rows = Examples.of(matrix.where("row_id >= 10"), TEMPORAL_FEATURES, held_out)
+    assert rows.digest == rows.frame.agg(row_digest(rows.frame.columns)).first()[0]
+    generated = first.call_args.args[0]._jdf.queryExecution().debug().codegenToSeq()
+    steps = [generated.apply(index) for index in range(generated.size())]
+    sizes = [step._3().maxMethodCodeSize() for step in steps if "XXH64" in step._2()]
+    assert 0 < max(sizes) < MOST_COMPILED_BYTES / 4
