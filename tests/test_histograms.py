@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -13,6 +14,7 @@ from slotcast.models import blocks, levels, trees
 from slotcast.models.blocks import Block, Bundle
 from slotcast.models.boosting import Examples
 from slotcast.models.histograms import count_rows, teams
+from slotcast.models.tree import SPLIT, Tree
 from tests.test_boosting import INPUTS, SMALL, problem
 
 
@@ -88,3 +90,16 @@ def test_a_task_collects_only_a_bounded_number_of_rows(monkeypatch):
     parts = (made_up_block(number, 1000, 900, 12) for number in range(7))
     runs = [[block.number for block in run] for run in levels._runs(parts)]
     assert runs == [[0, 1, 2], [3, 4, 5], [6]]
+
+
+def test_a_task_reports_a_forest_without_holding_all_its_histograms():
+    n_trees, n_leaves, part = 40, 128, made_up_block(0, 500, 500, 40)
+    grower = levels._Grower(SMALL, [np.arange(95.0)] * 3)
+    wide = Tree(np.empty(0, SPLIT), np.zeros(n_leaves))
+    saplings = [levels._Sapling(each, wide, range(n_leaves)) for each in range(n_trees)]
+    tracemalloc.start()
+    reports = list(grower.report(saplings, [part]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [round_no for round_no, _ in reports] == list(range(n_trees))
+    assert peak < n_trees * np.zeros((n_leaves, grower.starts[-1]), complex).nbytes / 3
